@@ -1,9 +1,9 @@
 """Loads that pass validation but change history in ways that other loads do not.
 
 Every key of a load is compared with history, and raises *signals* such as a tenfold count or a new
-municipality. How often each signal normally fires is learned from the other loads. A load's score
-is the log-likelihood ratio of the rates that it shows against those usual rates, summed over the
-signals that it raises more often than usual.
+municipality. How often each signal normally fires is learned from the other loads. The evidence of
+a signal is the log-likelihood ratio of the load's rate against that usual rate, and a load's score
+is its strongest evidence. A sum would let one odd school count once for every signal it raises.
 """
 
 from __future__ import annotations
@@ -38,8 +38,9 @@ from rollcall.spec import LOAD_ID, TableSpec
 # Keys of one load share a sender, so they are not independent evidence. At this correlation even a
 # national release weighs no more than 50 independent keys, and cannot define "usual" on its own.
 _CORRELATION_WITHIN_LOAD = 0.02
-# A score above this is rarer than about one in a thousand among ordinary loads.
-SUSPECT_SCORE = 12.0
+# Chance reaches a score s in at most exp(-s) of ordinary loads per signal. Over all 33 signals, this
+# score gives a false alarm for about one load in a thousand at most.
+SUSPECT_SCORE = 10.4
 
 
 def _as_bits(conditions: list[str]) -> str:
@@ -110,8 +111,8 @@ def signal_rates(history: DataFrame, loaded: DataFrame, spec: TableSpec) -> Data
 def score_suspect_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the accepted loads by how implausibly they change history, the most suspect first.
 
-    ``main_signal`` is the largest part of a load's score. It comes with the keys it was tested on,
-    the rate in this load and the usual rate; all four are null if nothing is above the usual.
+    ``signal`` is what gave the score. It comes with the keys it was tested on, its rate in this load
+    and its usual rate; all four are null if nothing fires more often than usual.
     """
     data = Dataset(spark, data_dir)
     loaded = accepted_rows(data.raw_tables)
@@ -124,22 +125,21 @@ def score_suspect_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     evidence = """IF(rate > usual_rate, weight * (
         rate * ln(rate / usual_rate) + IF(rate < 1, (1 - rate) * ln((1 - rate) / (1 - usual_rate)), 0)
     ), 0D)"""
-    main = """max(struct(round(evidence, 6), signal AS main_signal, keys, rate, usual_rate))
-              FILTER (WHERE evidence > 0)"""
+    strongest = "max(struct(evidence, signal, keys, rate, usual_rate)) FILTER (WHERE evidence > 0)"
     loads = (
         look_up(rates, pooled, ["signal"])
         .withColumn("usual_rate", F.expr(usual_rate))
-        .withColumn("evidence", F.expr(evidence))
+        .withColumn("evidence", F.expr(f"round({evidence}, 3)"))
         .groupBy(LOAD_ID)
-        .agg(*named(score="round(sum(evidence), 3)", main=main))
+        .agg(*named(score="max(evidence)", strongest=strongest))
     )
     return rank_rows(loads, [F.desc("score"), LOAD_ID], name="rank").selectExpr(
         "rank",
         LOAD_ID,
         "score",
         f"score > {SUSPECT_SCORE} AS suspect",
-        "main.main_signal",
-        "main.keys AS keys_tested",
-        "round(main.rate, 4) AS rate",
-        "round(main.usual_rate, 4) AS usual_rate",
+        "strongest.signal",
+        "strongest.keys AS keys_tested",
+        "round(strongest.rate, 4) AS rate",
+        "round(strongest.usual_rate, 4) AS usual_rate",
     )

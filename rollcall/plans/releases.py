@@ -97,7 +97,7 @@ def scan_zipped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         files = unpack_routed(archives, [spec]).drop("status")
         return read_table_files(files, spec).withColumnsRenamed(shared_count_names(spec))
 
-    return per_table(COUNT_TABLES, rows)
+    return per_table(COUNT_TABLES, rows).selectExpr("archive_id", "* EXCEPT (archive_id)")
 
 
 def republished_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.census import KEY, MATRICULAS, SCHOOL, TURMAS, YEAR
+from rollcall.census import KEY, MATRICULAS, TURMAS
 from rollcall.operators.conform import cast_typed
 from rollcall.operators.frames import union_all
 from rollcall.operators.joins import hot_keys, salted_join
@@ -80,7 +80,8 @@ def _pair_batch(change: Change, batch: DataFrame) -> None:
 
 
 def _hour(timestamp: str) -> str:
-    return f"timestampdiff(HOUR, TIMESTAMP_NTZ '1900-01-01', {timestamp})"
+    """Whole hours since a fixed moment; unlike ``timestampdiff``, free of the session's zone."""
+    return f"(({timestamp} - TIMESTAMP_NTZ '1900-01-01') div INTERVAL 1 HOUR)"
 
 
 def settle_unpaired(warehouse: Warehouse) -> None:
@@ -92,7 +93,7 @@ def settle_unpaired(warehouse: Warehouse) -> None:
     newest, settled = change.marks.get(_STREAM, -1), change.marks.get(_SETTLED, -1)
     if newest == settled:
         return
-    keys = [LOAD_ID, YEAR, SCHOOL, "matriculas_at"]
+    keys = [*_SENT_WITH, "matriculas_at"]
     waiting = change.read(_ENROLMENTS).where(f"batch_id > {settled}")
     paired = change.read(PAIRS).where("turmas_at IS NOT NULL").select(keys).distinct()
     alone = salted_join(waiting, paired, keys, "left_anti", hot_keys(waiting, keys))
