@@ -1,3 +1,11 @@
 """Rollcall turns yearly school-census releases into typed history and indicators, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python helpers that run inside tasks travel by value, so executors need no copy of this
+# package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from itertools import groupby
+
 from rollcall.functions.literals import literal, literals
 from rollcall.spec import Field, TableSpec
 
@@ -30,7 +33,7 @@ MISSING_TOKENS = (
 
 _MISSING = literals(MISSING_TOKENS)
 _INTEGER = literal(r"\A\s*+[+-]?\d++\s*+\z")
-_DIGITS_THAT_ALWAYS_FIT = {"smallint": 4, "int": 9, "bigint": 18}
+_BITS = {"smallint": 16, "int": 32, "bigint": 64}
 
 
 def is_missing(text: str) -> str:
@@ -66,12 +69,17 @@ def fault(field: Field) -> str:
 
 
 def is_faulty(spec: TableSpec) -> str:
-    """True if any field of a text row has a fault."""
+    """True if :func:`fault` finds something in any field of a text row.
+
+    This runs on every row of every load, so all numbers are checked by one match over their joined
+    texts. A check per column is twice as slow: its generated code is too long for the JIT compiler.
+    """
     numbers = [field for field in spec.fields if not field.is_text]
-    checks = [f"{fault(field)} IS NOT NULL" for field in spec.fields if field.is_text]
-    if numbers:
-        faults = ", ".join(map(fault, numbers))
-        checks.append(f"(NOT {_all_plain(numbers)} AND coalesce({faults}) IS NOT NULL)")
+    joined = "".join(f"coalesce({field.name}, ''), " for field in numbers)
+    alike = groupby(map(_sound_number, numbers))
+    sound_row = "".join(f"(?>(?:{pattern});){{{len(list(run))}}}" for pattern, run in alike)
+    checks = [f"concat_ws(';', {joined}'') NOT RLIKE {literal(_whole(sound_row))}"]
+    checks += [f"{fault(field)} IS NOT NULL" for field in spec.fields if field.is_text]
     return "(" + " OR ".join(checks) + ")"
 
 
@@ -85,20 +93,27 @@ def row_faults(spec: TableSpec) -> str:
     return f"filter(array({findings}), finding -> finding.fault IS NOT NULL)"
 
 
-def _all_plain(numbers: list[Field]) -> str:
-    """True if every number is a short run of digits.
-
-    Nearly all rows are like that, and this clears them with one match instead of one per column.
-    """
-    row = ", ".join(f"coalesce({field.name}, '')" for field in numbers)
-    pattern = ";".join(
-        rf"\d{{{int(field.required)},{_DIGITS_THAT_ALWAYS_FIT[field.type]}}}+" for field in numbers
-    )
-    whole_row = literal(rf"\A{pattern}\z")
-    return f"(concat_ws(';', {row}) RLIKE {whole_row})"
-
-
 def normalize_name(text: str) -> str:
     """Lower case with single spaces; null if nothing is left. Accents are kept."""
     white_space = literal(r"\s+")
     return f"nullif(trim(regexp_replace(lower({text}), {white_space}, ' ')), '')"
+
+
+def _whole(pattern: str) -> str:
+    return rf"\A{pattern}\z"
+
+
+def _sound_number(field: Field) -> str:
+    """A pattern for exactly the texts that are no fault in a numeric field, commonest first."""
+    highest = 2 ** (_BITS[field.type] - 1) - 1
+    digits = str(highest)
+    fewer_digits = rf"\d{{1,{len(digits) - 1}}}+"
+    # A number of equal length is lower if it shares some leading digits and then has a lower one.
+    lower = [
+        rf"{digits[:place]}[0-{int(digit) - 1}]\d{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    in_range = rf"[+-]?0*(?:{'|'.join([fewer_digits, *lower, digits])})|-0*{highest + 1}"
+    missing = [] if field.required else map(re.escape, MISSING_TOKENS)
+    return "|".join([fewer_digits, rf"\s*+(?:{in_range})\s*+", *missing])

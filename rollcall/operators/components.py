@@ -1,36 +1,42 @@
 """Connected components by randomised contraction.
 
-Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020. In each step every
-node merges into the first of itself and its neighbours in a fresh pseudo-random order. The graph
-loses a constant share of its nodes per step, so even a chain takes only logarithmically many, and
-each step is smaller than the last.
+After Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020. In each step
+all nodes draw fresh pseudo-random lots and merge into the lowest lot around them. The graph loses a
+constant share of its nodes per step, so even a chain takes only logarithmically many.
+
+Here "around" reaches beyond a node's neighbours, to all that its chunk of edges connects it to.
+That saves the long tail of steps over an almost empty graph.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rollcall.functions.literals import named
 from rollcall.operators.joins import Lookup, look_up
-from rollcall.session import checkpoint, measured_checkpoint
+from rollcall.session import checkpoint, scratch_table
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node``, ``component`` (its lowest node) and ``size``, from a frame of node pairs.
+def connected_components(links: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
+    """``node``, ``component`` (its lowest node) and ``size``, from pairs of bigint nodes.
 
-    Nodes that are linked only to themselves get no row.
+    Nodes that are linked only to themselves get no row. A task holds about ``chunk_edges`` edges in
+    memory at a time.
     """
-    edges, any_left = _simplify(links.toDF("a", "b"))
-    if not any_left:
-        return edges.selectExpr("a AS node", "a AS component", "0L AS size")
-
+    edges = _simplify(links.toDF("a", "b"))
     steps: list[Lookup] = []
-    while any_left:
-        merges = Lookup(_choose_leaders(edges, seed=len(steps)), ["node"])
+    while not edges.isEmpty():
+        merges = Lookup(_choose_leaders(edges, len(steps), chunk_edges), ["node"])
         steps.append(merges)
         half_moved = merges.join(edges.selectExpr("a AS node", "b"))
         moved = merges.join(half_moved.selectExpr("b AS node", "leader AS a"))
-        edges, any_left = _simplify(moved.selectExpr("a", "leader AS b"))
+        edges = _simplify(moved.selectExpr("a", "leader AS b"))
+    if not steps:
+        return edges.selectExpr("a AS node", "a AS component", "0L AS size")
 
     # Going backwards joins the small late steps first and touches the large first one only once.
     roots = steps.pop().table
@@ -44,14 +50,47 @@ def connected_components(links: DataFrame) -> DataFrame:
     return look_up(roots, summary, ["leader"]).drop("leader")
 
 
-def _simplify(edges: DataFrame) -> tuple[DataFrame, bool]:
-    """The edges without loops and repeats, and whether there are any."""
-    simple = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    stored, measured = measured_checkpoint(simple, edges="count(*)")
-    return stored, measured["edges"] > 0
+def _simplify(edges: DataFrame) -> DataFrame:
+    """Store the edges without loops and repeats.
+
+    A checkpoint would not do: it keeps Spark's size estimate, which each step's joins cube, until
+    planning spends minutes multiplying numbers of a million digits.
+    """
+    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return scratch_table(ordered.distinct())
+
+
+def _choose_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+    """For each node, the node with the lowest lot that any one chunk of edges connects it to."""
+
+    def offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk: list[pa.RecordBatch] = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= chunk_edges:
+                yield _leaders_within(pa.Table.from_batches(chunk))
+                chunk = []
+        if chunk:
+            yield _leaders_within(pa.Table.from_batches(chunk))
+
+    return (
+        edges.select("a", "b", *named(lot_a=f"xxhash64({seed}, a)", lot_b=f"xxhash64({seed}, b)"))
+        .mapInArrow(offer_leaders, "node bigint, offer bigint")
+        .groupBy("node")
+        .agg(*named(leader=f"min_by(offer, xxhash64({seed}, offer))"))
+    )
+
 
+def _leaders_within(edges: pa.Table) -> pa.RecordBatch:
+    ends, lots = (np.concatenate([edges[f"{p}a"], edges[f"{p}b"]]) for p in ("", "lot_"))
+    nodes, first_seen, node_of_end = np.unique(ends, return_index=True, return_inverse=True)
+    by_lot = np.argsort(lots[first_seen])
+    nodes, (a, b) = nodes[by_lot], np.argsort(by_lot)[node_of_end].reshape(2, -1)
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    first_of_edge = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS first"
-    offers = edges.selectExpr(first_of_edge, "explode(array(a, b)) AS node")
-    return offers.groupBy("node").agg(*named(leader=f"min_by(first, xxhash64({seed}, first))"))
+    # Hook the higher root of each edge under the lower one, flatten the trees, and repeat.
+    parent = np.arange(len(nodes))
+    while (parent[a] != parent[b]).any():
+        np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+    return pa.record_batch({"node": nodes, "offer": nodes[parent]})

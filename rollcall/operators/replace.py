@@ -22,10 +22,17 @@ def replace_by_key(
     A batch may hold many loads, ordered by the SQL expression ``turn``. The result is that of
     applying them one after another, for the price of one: per key, only the last load's rows stay.
     """
-    last_turns = Lookup(batch.groupBy(*keys).agg(*named(_last=f"max({turn or 0})")), keys)
+    span = named(_first=f"min({turn or 0})", _last=f"max({turn or 0})")
+    replaced = contested = turns = Lookup(batch.groupBy(*keys).agg(*span), keys)
+    if not turns.is_small:
+        # A new year's release has too many keys to broadcast, but few that the target or a second
+        # load also holds. Finding those takes a shuffle of keys and may spare two of whole rows.
+        held = target.select(*keys).distinct()
+        replaced = Lookup(held.join(turns.table, list(keys), "left_semi"), keys)
+        contested = Lookup(turns.table.where("_first != _last"), keys)
     if turn:
-        batch = last_turns.join(batch).where(f"_last IS NULL OR _last = {turn}")
-    kept = last_turns.join(target, "left_anti")
+        batch = contested.join(batch).where(f"_last IS NULL OR _last = {turn}")
+    kept = replaced.join(target, "left_anti")
     return kept.select(target.columns).unionByName(batch.select(target.columns))
 
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollcall.functions.literals import named
+from rollcall.session import scratch_table
 
 
 def one_edit_pairs(texts: DataFrame, by: Sequence[str], column: str) -> DataFrame:
@@ -24,18 +25,24 @@ def one_edit_pairs(texts: DataFrame, by: Sequence[str], column: str) -> DataFram
     a, b = f"{column}_a", f"{column}_b"
     # Only hashes are shuffled once per character; the texts rejoin the few pairs that are found.
     texts = texts.select(*by, column, *named(id=f"xxhash64({group}{column})"))
-    shortened = f"xxhash64({group}overlay({column} PLACING '' FROM place FOR 1))"
-    deletions = (
-        texts.where(f"{column} != ''")
-        .selectExpr("*", f"explode(sequence(1, length({column}))) AS place")
-        .select("id", "place", *named(shortened=shortened))
-        .hint("shuffle_hash")
+    # The place after the last character deletes nothing, and so stands for the whole text.
+    variants = texts.selectExpr("*", f"explode(sequence(1, length({column}) + 1)) AS place").select(
+        "id",
+        *named(
+            variant=f"xxhash64({group}overlay({column} PLACING '' FROM place FOR 1))",
+            deleted=f"IF(place > length({column}), NULL, place)",
+        ),
     )
-    replaced = deletions.join(deletions.withColumnRenamed("id", "other"), ["shortened", "place"])
-    whole = texts.selectExpr("id AS shortened", "id AS other").hint("shuffle_hash")
-    inserted = deletions.join(whole, "shortened")
-    candidates = replaced.where("id < other").select("id", "other")
-    candidates = candidates.union(inserted.select("id", "other"))
+    shared = scratch_table(
+        variants.selectExpr("*", "min(id) OVER (PARTITION BY variant) AS lowest")
+        .selectExpr("*", "max(id) OVER (PARTITION BY variant) AS highest")
+        .where("lowest < highest")
+        .select(variants.columns)
+    )
+    others = shared.withColumnRenamed("id", "other")
+    replaced = shared.join(others, ["variant", "deleted"]).where("id < other")
+    inserted = shared.where("deleted IS NOT NULL").join(others.where("deleted IS NULL"), "variant")
+    candidates = replaced.select("id", "other").union(inserted.select("id", "other"))
     pairs = candidates.join(texts.withColumnRenamed(column, a), "id").join(
         texts.withColumnsRenamed({column: b, "id": "other"}), ["other", *by]
     )

@@ -32,29 +32,33 @@ def indicator_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly totals for every mix of the state, owner and location filters of a dashboard.
 
     ``rolled_up`` adds 4, 2 and 1 for the filters that are left out. SQL's ``CUBE`` would count a
-    school twice in a subtotal when its rows disagree, so schools are merged per subtotal first.
-    That step reuses the joins' partitioning: the eightfold rows are never shuffled.
+    school twice in a subtotal when its rows disagree and put it in several cells. So only the
+    schools in a single cell are added up before the eightfold expansion; the few *straddlers* go
+    through it one by one and are merged afterwards.
     """
     data = Dataset(spark, data_dir)
     features = shown_by_any_row("connected", "accessible")
-    schools = active_schools(data.escolas, *_ROLLED_UP_BITS, **features).repartition(*KEY)
-    kept = {name: f"IF((rolled_up & {bit}) = 0, {name}, NULL)" for name, bit in _ROLLED_UP_BITS.items()}
-    cell = [YEAR, *_ROLLED_UP_BITS, "rolled_up"]
+    schools = active_schools(data.escolas, *_ROLLED_UP_BITS, **features)
+    straddler = f"IF(count(*) OVER (PARTITION BY {YEAR}, {SCHOOL}) > 1, {SCHOOL}, NULL)"
+    figures = {
+        "schools": "count(*)",
+        "connected_schools": "count_if(connected)",
+        "accessible_schools": "count_if(accessible)",
+        "classes": "sum(classes)",
+        "pupils": "sum(pupils)",
+    }
+    filters = {name: f"IF((rolled_up & {bit}) = 0, {name}, NULL)" for name, bit in _ROLLED_UP_BITS.items()}
+    merged = {name: f"IF(straddler IS NULL, sum({name}), max({name}))" for name in figures}
     return (
         with_counts(schools, data.turmas, data.matriculas)
+        .withColumn("straddler", F.expr(straddler))
+        .groupBy(YEAR, *_ROLLED_UP_BITS, "straddler")
+        .agg(*named(**figures))
         .selectExpr("*", "explode(sequence(0, 7)) AS rolled_up")
-        .groupBy(*KEY, *named(**kept), "rolled_up", "classes", "pupils")
-        .agg(*named(connected="bool_or(connected)", accessible="bool_or(accessible)"))
-        .groupBy(*cell)
-        .agg(
-            *named(
-                schools="count(*)",
-                connected_schools="count_if(connected)",
-                accessible_schools="count_if(accessible)",
-                classes="sum(classes)",
-                pupils="sum(pupils)",
-            )
-        )
+        .groupBy(YEAR, *named(**filters), "rolled_up", "straddler")
+        .agg(*named(**merged))
+        .groupBy(YEAR, *_ROLLED_UP_BITS, "rolled_up")
+        .agg(*named(**{name: f"sum({name})" for name in figures}))
     )
 
 

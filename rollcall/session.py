@@ -71,11 +71,15 @@ def measured_checkpoint(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dic
     return checkpoint(rows.observe(observation, *columns)), observation.get
 
 
-def scratch_table(rows: DataFrame, split_by: str) -> DataFrame:
-    """Like :func:`checkpoint`, for rows that are read again one ``split_by`` value at a time."""
+def scratch_table(rows: DataFrame, *split_by: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet.
+
+    Readers can then skip columns and ``split_by`` values, and Spark plans with the true size of the
+    files instead of carrying its earlier estimates forward.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.partitionBy(split_by).parquet(folder)
+    rows.write.partitionBy(list(split_by)).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

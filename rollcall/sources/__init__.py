@@ -1,9 +1 @@
 """Readers and writers: web pages, ZIP archives, CSV files, JDBC and the Parquet warehouse."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The few Python helpers that run inside tasks all live in this package. Sending them by value
-# means that executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

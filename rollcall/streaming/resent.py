@@ -29,22 +29,25 @@ def start_dropping_resent_rows(
     distinct row; use the RocksDB state store, as :func:`rollcall.session.build_session` does.
     """
 
-    # Spark's streaming deduplication has no map-side step and would send every copy of a row to
-    # the same task. Dropping copies within each Arrow batch first cuts a flood ten-thousandfold.
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
     def apply(change: Change, batch: DataFrame) -> None:
         change.append(distinct_table(spec), batch)
 
     typed = cast_typed(raw_rows, spec, "drop").select(spec.columns)
-    new_rows = typed.mapInArrow(drop_nearby_copies, typed.schema).dropDuplicates()
+    new_rows = typed.mapInArrow(_drop_nearby_copies, typed.schema).dropDuplicates()
     warehouse.create_if_absent({distinct_table(spec): typed.schema})
     return start_stream(new_rows, warehouse, f"distinct_{spec.name}", apply, every)
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The map-side step that Spark's streaming deduplication lacks.
+
+    Without it, every copy of a row that floods the stream would be sent to the same task.
+    """
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
 def stream_drop_resent_rows(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
