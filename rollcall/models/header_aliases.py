@@ -24,6 +24,7 @@ SUGGEST_FROM_SCORE = 0.65
 
 _HEADER = ["table_name", "header_name"]
 _NAMES = delimited.rename_aliases("header", HEADER_ALIASES)
+_ABSENT_COLUMNS = f"array_except({TABLE_COLUMNS}, names)"
 _TEXT_SHAPE = -2
 
 
@@ -41,13 +42,15 @@ def suggest_header_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     in_history = F.broadcast(per_table(TABLES, lambda spec: _history_shapes(data, spec)))
     overlap = "sum(least(share, nvl(history_share, 0D))) FILTER (WHERE share IS NOT NULL)"
     longer_name = "greatest(length(header_name), length(column_name))"
+    name_similarity = f"1 - levenshtein(header_name, column_name) / {longer_name}"
+    score = "cbrt(name_similarity * absent_share * nvl(value_overlap, 0.5D))"
     scored = (
         candidates.join(_unknown_shapes(files), _HEADER, "left")
         .join(in_history, ["table_name", "column_name", "shape"], "left")
         .groupBy(*candidates.columns)
         .agg(*named(value_overlap=f"round({overlap}, 4)"))
-        .select("*", *named(name_similarity=f"1 - levenshtein(header_name, column_name) / {longer_name}"))
-        .select("*", *named(score="cbrt(name_similarity * absent_share * nvl(value_overlap, 0.5D))"))
+        .withColumn("name_similarity", F.expr(name_similarity))
+        .withColumn("score", F.expr(score))
     )
     return top_k(scored, [F.desc("score"), "column_name"], 1, by=_HEADER).selectExpr(
         *_HEADER,
@@ -68,7 +71,7 @@ def _candidates(files: DataFrame) -> DataFrame:
         .count()
         .selectExpr("*", f"explode(array_except(names, {TABLE_COLUMNS})) AS header_name")
     )
-    lacking = layouts.selectExpr("*", f"explode(array_except({TABLE_COLUMNS}, names)) AS column_name")
+    lacking = layouts.withColumn("column_name", F.explode(F.expr(_ABSENT_COLUMNS)))
     return (
         lacking.groupBy(*_HEADER, "column_name")
         .agg(F.sum("count").alias("lacking"))

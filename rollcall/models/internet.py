@@ -33,7 +33,8 @@ def nested_rates(
     for depth in range(1, len(traits) + 1):
         group = f"OVER (PARTITION BY {', '.join(traits[:depth])})"
         prior = prior_examples if depth > 1 else 0
-        rate = f"try_divide(sum(hits) {group} + {prior} * probability, sum(answers) {group} + {prior})"
+        hits = f"sum(hits) {group} + {prior} * probability"
+        rate = f"try_divide({hits}, sum(answers) {group} + {prior})"
         cells = cells.withColumn("probability", F.expr(f"nvl({rate}, probability)"))
     return cells.select(*traits, "probability")
 

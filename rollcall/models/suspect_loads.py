@@ -38,8 +38,8 @@ from rollcall.spec import LOAD_ID, TableSpec
 # Keys of one load share a sender, so they are not independent evidence. At this correlation even a
 # national release weighs no more than 50 independent keys, and cannot define "usual" on its own.
 _CORRELATION_WITHIN_LOAD = 0.02
-# Chance reaches a score s in at most exp(-s) of ordinary loads per signal. Over all 33 signals, this
-# score gives a false alarm for about one load in a thousand at most.
+# Per signal, chance reaches a score s in at most exp(-s) of ordinary loads. Over all 33 signals,
+# this score gives a false alarm for about one load in a thousand at most.
 SUSPECT_SCORE = 10.4
 
 
@@ -96,9 +96,8 @@ def signal_rates(history: DataFrame, loaded: DataFrame, spec: TableSpec) -> Data
         .agg(*named(basis="min(basis)", old="min_by(old, basis)"))
     )
     reports = checkpoint(loaded.groupBy(LOAD_ID, *KEY).agg(summed.alias("new")))
-    tests = [f"'{spec.name}.unknown_school', basis IS NULL"] + [
-        f"concat('{spec.name}.', basis, '.{name}'), {condition}" for name, condition in signals.items()
-    ]
+    tests = [f"concat('{spec.name}.', basis, '.{name}'), {when}" for name, when in signals.items()]
+    tests.append(f"'{spec.name}.unknown_school', basis IS NULL")
     return (
         salted_join(reports, baselines, KEY, "left", hot_keys(reports, KEY))
         .selectExpr(LOAD_ID, f"stack({len(tests)}, {', '.join(tests)}) AS (signal, fired)")
@@ -111,20 +110,21 @@ def signal_rates(history: DataFrame, loaded: DataFrame, spec: TableSpec) -> Data
 def score_suspect_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the accepted loads by how implausibly they change history, the most suspect first.
 
-    ``signal`` is what gave the score. It comes with the keys it was tested on, its rate in this load
-    and its usual rate; all four are null if nothing fires more often than usual.
+    ``signal`` is what gave the score. It comes with the keys it was tested on, its rate in this
+    load and its usual rate; all four are null if nothing fires more often than usual.
     """
     data = Dataset(spark, data_dir)
     loaded = accepted_rows(data.raw_tables)
     rates = in_parallel(spark, lambda s: signal_rates(data.silver(s), loaded[s], s), TABLES)
     weight = F.expr(f"keys / (1 + (keys - 1) * {_CORRELATION_WITHIN_LOAD}D)")
     rates = checkpoint(union_all(rates).withColumn("weight", weight))
-    pooled = rates.groupBy("signal").agg(*named(all_weight="sum(weight)", hits="sum(weight * rate)"))
+    totals = named(all_weight="sum(weight)", hits="sum(weight * rate)")
+    pooled = rates.groupBy("signal").agg(*totals)
 
     usual_rate = "(hits - weight * rate + 0.5D) / (all_weight - weight + 1)"
-    evidence = """IF(rate > usual_rate, weight * (
-        rate * ln(rate / usual_rate) + IF(rate < 1, (1 - rate) * ln((1 - rate) / (1 - usual_rate)), 0)
-    ), 0D)"""
+    when_fired = "rate * ln(rate / usual_rate)"
+    when_quiet = "IF(rate < 1, (1 - rate) * ln((1 - rate) / (1 - usual_rate)), 0)"
+    evidence = f"IF(rate > usual_rate, weight * ({when_fired} + {when_quiet}), 0D)"
     strongest = "max(struct(evidence, signal, keys, rate, usual_rate)) FILTER (WHERE evidence > 0)"
     loads = (
         look_up(rates, pooled, ["signal"])

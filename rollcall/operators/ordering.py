@@ -101,7 +101,8 @@ def with_neighbours(
 
 def _slice(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     # The cuts come from a sample, so the checkpoint is what makes both readers agree on them.
-    return checkpoint(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*by, *order)
+    return checkpoint(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
 
 
 def _within_slice(by: Sequence[str], order: Sequence[Column | str]):

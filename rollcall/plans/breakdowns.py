@@ -47,7 +47,9 @@ def indicator_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         "classes": "sum(classes)",
         "pupils": "sum(pupils)",
     }
-    filters = {name: f"IF((rolled_up & {bit}) = 0, {name}, NULL)" for name, bit in _ROLLED_UP_BITS.items()}
+    filters = {
+        name: f"IF((rolled_up & {bit}) = 0, {name}, NULL)" for name, bit in _ROLLED_UP_BITS.items()
+    }
     merged = {name: f"IF(straddler IS NULL, sum({name}), max({name}))" for name in figures}
     return (
         with_counts(schools, data.turmas, data.matriculas)
@@ -66,7 +68,9 @@ def municipality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipalities ranked within their state and year by their share of connected schools."""
     data = Dataset(spark, data_dir)
     schools = active_schools(data.escolas, STATE, MUNICIPALITY, **shown_by_any_row("connected"))
-    figures = named(schools="count(*)", pupils="sum(pupils)", pct_connected=share_where("connected"))
+    figures = named(
+        schools="count(*)", pupils="sum(pupils)", pct_connected=share_where("connected")
+    )
     municipalities = (
         with_pupils(schools.where(f"{MUNICIPALITY} IS NOT NULL"), data.matriculas)
         .groupBy(YEAR, STATE, MUNICIPALITY)

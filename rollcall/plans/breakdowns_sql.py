@@ -22,9 +22,11 @@ def _cube_level(rolled_up: int) -> str:
 INDICATOR_CUBE = union(map(_cube_level, range(8)))
 
 MUNICIPALITY_RANKING = f"""
-    SELECT *, rank() OVER (PARTITION BY nu_ano_censo, sg_uf ORDER BY pct_connected DESC)::INT AS rank
+    SELECT *,
+           rank() OVER (PARTITION BY nu_ano_censo, sg_uf ORDER BY pct_connected DESC)::INT AS rank
     FROM (
-        SELECT nu_ano_censo, sg_uf, co_municipio, count(*) AS schools, sum(pupils)::BIGINT AS pupils,
+        SELECT nu_ano_censo, sg_uf, co_municipio,
+               count(*) AS schools, sum(pupils)::BIGINT AS pupils,
                {rounded("100 * " + count_where("connected"), "count(*)")} AS pct_connected
         FROM {schools_by("sg_uf", "co_municipio")} WHERE co_municipio IS NOT NULL GROUP BY ALL)"""
 

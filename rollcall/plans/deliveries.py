@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from rollcall.plans.promotion import Promotion, RawTables
 from rollcall.session import checkpoint, scratch_table, side_by_side
 from rollcall.sources import delimited
 from rollcall.sources.blobs import list_files
+from rollcall.sources.csv_pieces import open_csv_files
 from rollcall.sources.dataset import Dataset
 from rollcall.sources.warehouse import Warehouse
 from rollcall.spec import LOAD_ID, TableSpec
@@ -38,8 +39,8 @@ def read_table_files(files: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def open_table_files(paths: DataFrame) -> DataFrame:
-    """Turn files given by ``table_name`` and ``path`` into files with ``content``, read once."""
-    return scratch_table(delimited.open_csv_files(paths), "table_name")
+    """Turn files given by ``table_name``, ``path`` and ``n_bytes`` into ``content``, read once."""
+    return scratch_table(open_csv_files(paths), "table_name")
 
 
 def replace_raw(warehouse: Warehouse, files: DataFrame) -> RawTables:
@@ -54,12 +55,15 @@ def replace_raw(warehouse: Warehouse, files: DataFrame) -> RawTables:
         for table_name, count in unknown.orderBy(F.desc("count"), "table_name").take(20):
             log.warning("Ignored %d files for the unknown table %r", count, table_name)
 
-    side_by_side(warehouse.spark, *(partial(write, spec) for spec in TABLES), warn_of_unknown_tables)
+    writes = [partial(write, spec) for spec in TABLES]
+    side_by_side(warehouse.spark, *writes, warn_of_unknown_tables)
     stored = change.commit()
     return {spec: stored.read(spec.raw_table) for spec in TABLES}
 
 
-def load_files(warehouse: Warehouse, files: DataFrame, source: str, turn: str = LOAD_ID) -> Promotion:
+def load_files(
+    warehouse: Warehouse, files: DataFrame, source: str, turn: str = LOAD_ID
+) -> Promotion:
     """Load CSV files, given as ``load_id``, ``table_name`` and ``content``, through raw to silver.
 
     Further columns of ``files`` are kept on the raw rows, where ``turn`` may refer to them.
@@ -68,13 +72,15 @@ def load_files(warehouse: Warehouse, files: DataFrame, source: str, turn: str =
     return Promotion(warehouse, raw, source, files=files.where(FOR_KNOWN_TABLE), turn=turn).run()
 
 
-def load_csv_paths(warehouse: Warehouse, paths: Mapping[str, str], load_id: int) -> Promotion:
-    """Load files from storage as one load. ``paths`` maps table names to paths or patterns."""
+def load_csv_paths(
+    warehouse: Warehouse, paths: Iterable[tuple[str, str]], load_id: int
+) -> Promotion:
+    """Load files from storage as one load. ``paths`` pairs table names with paths or patterns."""
     listed = union_all(
         list_files(warehouse.spark, path).selectExpr(
-            f"{load_id}L AS {LOAD_ID}", f"{literal(table)} AS table_name", "path"
+            f"{load_id}L AS {LOAD_ID}", f"{literal(table)} AS table_name", "path", "n_bytes"
         )
-        for table, path in paths.items()
+        for table, path in paths
     )
     return load_files(warehouse, open_table_files(listed), "csv paths")
 
@@ -103,17 +109,18 @@ def refresh_raw(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     warehouse = Warehouse.for_job(spark, "refresh_raw", warehouse_dir)
     start = warehouse.begin()
     for spec in TABLES:
-        if spec.raw_table not in start:
-            start.adopt(spec.raw_table, data.path(f"raw_{spec.name}"), stored_schema(spec.raw_table))
+        if (table := spec.raw_table) not in start:
+            start.adopt(table, data.path(f"raw_{spec.name}"), stored_schema(table))
     before, files = start.commit(), _delivered_files(data)
     after = replace_raw(warehouse, files)
+    lacks_school = f"int({SCHOOL} IS NULL)"
 
     def counts(spec: TableSpec) -> DataFrame:
         parts = union_all(
             [
                 before.read(spec.raw_table).select(*named(rows_before="1")),
                 files.where(f"table_name = '{spec.name}'").select(*named(files="1")),
-                after[spec].select(*named(rows_after="1", null_school_ids=f"int({SCHOOL} IS NULL)")),
+                after[spec].select(*named(rows_after="1", null_school_ids=lacks_school)),
             ]
         )
         return parts.agg(*named(**{name: f"nvl(sum({name}), 0)" for name in parts.columns}))
@@ -127,6 +134,22 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_files(files.select("file_id", "table_name", "content"), ESCOLAS)
 
 
+def skip_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A receipt for every delivered file: the records that loading keeps, pads and skips."""
+    files = Dataset(spark, data_dir).read("csv_files")
+    counts = named(
+        kept="count_if(size(fields) <= header_fields)",
+        padded="count_if(size(fields) < header_fields)",
+        skipped="count_if(size(fields) > header_fields)",
+    )
+    records = delimited.read_records(files.select("file_id", "content"))
+    return (
+        files.select("file_id", "table_name", *named(readable=delimited.has_records()))
+        .join(records.groupBy("file_id").agg(*counts), "file_id", "left")
+        .fillna(0)
+    )
+
+
 def malformed_csv_records(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

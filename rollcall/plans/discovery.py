@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.literals import literal, named
-from rollcall.operators.frames import union_all
 from rollcall.operators.joins import Lookup, look_up
 from rollcall.session import checkpoint
 from rollcall.sources import links

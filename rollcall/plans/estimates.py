@@ -18,7 +18,7 @@ from rollcall.census import (
 from rollcall.functions.literals import named
 from rollcall.operators.frames import union_all
 from rollcall.operators.sampling import stratified_sample
-from rollcall.plans.schools import active_rows
+from rollcall.plans.schools import filter_active
 from rollcall.sources.dataset import Dataset
 
 # 2**14 hashes give a standard error of 0.8%, and exact counts below that many schools.
@@ -37,7 +37,7 @@ def approx_distinct_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     moves an estimate, and the running figure is a union of the yearly sketches.
     """
     yearly = (
-        active_rows(Dataset(spark, data_dir).escolas)
+        filter_active(Dataset(spark, data_dir).escolas)
         .groupBy(STATE, YEAR)
         .agg(F.theta_sketch_agg(SCHOOL, _THETA_SIZE_LOG2).alias("sketch"))
     )
@@ -79,12 +79,12 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     watched = ((ESCOLAS, MUNICIPALITY), (TURMAS, SCHOOL), (MATRICULAS, SCHOOL))
     return union_all(
-        _heavy_values(data.silver(spec), column).selectExpr(f"'{spec.name}.{column}' AS source", "*")
+        _heavy_values(data.silver(spec), column, source=f"{spec.name}.{column}")
         for spec, column in watched
     )
 
 
-def _heavy_values(rows: DataFrame, column: str) -> DataFrame:
+def _heavy_values(rows: DataFrame, column: str, source: str) -> DataFrame:
     """Sketch each input partition, and merge in two levels so that no task gets all sketches."""
     sketch = f"approx_top_k_accumulate(bigint({column}), {_TRACKED_VALUES})"
     # The cut lies midway between 0.5% and 1%, and at most 134 values can reach it.
@@ -98,12 +98,12 @@ def _heavy_values(rows: DataFrame, column: str) -> DataFrame:
         .agg(*named(most_frequent=most_frequent, n="sum(n)"))
         .selectExpr("n", "inline(most_frequent) AS (value, n_rows)")
         .where("n_rows >= 0.0075 * n")
-        .drop("n")
+        .select(F.lit(source).alias("source"), "value", "n_rows")
     )
 
 
 def audit_sample(spark: SparkSession, data_dir: str, one_in: int = 50, seed: int = 0) -> DataFrame:
     """A repeatable sample of active schools from every state and year, with weights."""
-    schools = active_rows(Dataset(spark, data_dir).escolas).select(YEAR, STATE, SCHOOL)
+    schools = filter_active(Dataset(spark, data_dir).escolas).select(YEAR, STATE, SCHOOL)
     sample = stratified_sample(schools, [YEAR, STATE], one_in, seed)
     return sample.withColumnRenamed("stratum_size", "stratum_schools")

@@ -6,11 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.functions.literals import named
 from rollcall.plans.deliveries import load_files, open_table_files
 from rollcall.plans.gold import publish_indicators
 from rollcall.plans.layers import set_up_layers
-from rollcall.plans.promotion import Promotion
 from rollcall.plans.releases import ARCHIVE_SOURCE, extract_releases
 from rollcall.plans.reports import write_dashboard
 from rollcall.session import side_by_side
@@ -47,7 +45,7 @@ def run_census(warehouse: Warehouse, pages: DataFrame, archives: DataFrame) -> D
     audit = warehouse.begin()
     side_by_side(
         spark,
-        lambda: log_load_counts(promotion),
+        promotion.log_counts,
         lambda: audit.overwrite(RELEASES, extraction.releases),
         lambda: audit.overwrite(QUALITY_CHECKS, promotion.check_quality()),
         lambda: write_dashboard(spark.table(view), warehouse.folder.uri),
@@ -56,13 +54,9 @@ def run_census(warehouse: Warehouse, pages: DataFrame, archives: DataFrame) -> D
     return spark.table(view)
 
 
-def log_load_counts(promotion: Promotion) -> None:
-    counts = named(read="sum(raw_rows)", applied="sum(IF(applied, raw_rows, 0))")
-    for table in sorted(promotion.verdicts.groupBy("table_name").agg(*counts).collect()):
-        log.info("%s: %d rows read, %d of them in applied loads", *table)
-
-
-def census_full_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def census_full_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Find, unpack, load and check each portal's latest release; publish view and dashboard."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.for_job(spark, "census_full_run", warehouse_dir, in_catalog=True)

@@ -21,7 +21,7 @@ _LOCAL_NAME = [MUNICIPALITY, "name"]
 def deduplicate_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     """One whole, unchanged row per school and year, as a primary key would give.
 
-    The latest load wins, then the row with the fewest nulls, then the lowest values in column order.
+    The latest load wins, then the row with the fewest nulls, then the lowest by column order.
     """
     values = [name for name in ESCOLAS.columns if name not in KEY]
     # The row sits inside its own sort key, so a plain minimum picks it, starting on the map side.
@@ -53,7 +53,8 @@ def municipality_directory(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count_distinct(SCHOOL).alias("schools"))
         .join(most_frequent("no_municipio", spellings="count(*)"), MUNICIPALITY, "left")
         .join(most_frequent(STATE), MUNICIPALITY, "left")
-        .select(MUNICIPALITY, "no_municipio", STATE, *named(spellings="nvl(spellings, 0)"), "schools")
+        .fillna({"spellings": 0})
+        .select(MUNICIPALITY, "no_municipio", STATE, "spellings", "schools")
     )
 
 

@@ -21,7 +21,8 @@ def _most_frequent(column: str) -> str:
     return f"""(
         SELECT co_municipio, {column} FROM escolas WHERE {column} IS NOT NULL
         GROUP BY co_municipio, {column}
-        QUALIFY 1 = row_number() OVER (PARTITION BY co_municipio ORDER BY count(*) DESC, {column}))"""
+        QUALIFY 1 = row_number() OVER (PARTITION BY co_municipio ORDER BY count(*) DESC, {column})
+    )"""
 
 
 MUNICIPALITY_DIRECTORY = f"""
@@ -35,7 +36,8 @@ MUNICIPALITY_DIRECTORY = f"""
 # DuckDB's edit distance counts bytes, of which a code point has up to four. It only narrows the
 # pairs down; the test after it looks for a place around which both names agree.
 SIMILAR_SCHOOL_NAMES = f"""
-    WITH names AS (SELECT co_municipio, name, list(co_entidade) AS ids FROM {_BEARERS} GROUP BY ALL),
+    WITH names AS (
+        SELECT co_municipio, name, list(co_entidade) AS ids FROM {_BEARERS} GROUP BY ALL),
     near AS MATERIALIZED (
         SELECT a.co_municipio, a.name AS name_a, b.name AS name_b,
                len(a.ids) AS schools_a, len(b.ids) AS schools_b,
@@ -56,4 +58,5 @@ SCHOOL_IDENTITY_CLUSTERS = f"""
         SELECT DISTINCT co_entidade, co_entidade AS school FROM escolas
         UNION
         SELECT co_entidade, namesake FROM reach JOIN links USING (school))
-    SELECT co_entidade, min(school) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY ALL"""
+    SELECT co_entidade, min(school) AS cluster_id, count(*) AS cluster_size
+    FROM reach GROUP BY ALL"""

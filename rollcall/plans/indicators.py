@@ -27,7 +27,7 @@ from rollcall.functions.aggregates import (
 )
 from rollcall.functions.literals import named
 from rollcall.operators.joins import join_facts
-from rollcall.plans.schools import active_rows, active_schools, shown_by_any_row, with_counts
+from rollcall.plans.schools import active_schools, filter_active, shown_by_any_row, with_counts
 from rollcall.sources.dataset import Dataset
 
 GROUP = (YEAR, STATE, OWNER, LOCATION)
@@ -111,6 +111,6 @@ def school_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined rows behind the gold table, with labels, features and counts, for drill-down."""
     data = Dataset(spark, data_dir)
     derived = named(**LABELS, accessible=FEATURES["accessible"], connected=FEATURES["connected"])
-    schools = active_rows(data.escolas).select(*KEY, SCHOOL_NAME, STATE, MUNICIPALITY, *derived)
+    schools = filter_active(data.escolas).select(*KEY, SCHOOL_NAME, STATE, MUNICIPALITY, *derived)
     counts = [data.turmas.select(*KEY, "qt_tur_bas"), data.matriculas.select(*KEY, "qt_mat_bas")]
     return join_facts(schools, counts, KEY)

@@ -113,7 +113,9 @@ def refresh_by_year(
     return parts
 
 
-def create_layers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def create_layers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Set up the layers afresh, move existing raw and silver rows in, and describe the result."""
     data = Dataset(spark, data_dir)
     raw = data.raw_tables

@@ -110,7 +110,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     parsers = (f"WHEN '{t}' THEN {parse_integer('text', t)}" for t in ("smallint", "int", "bigint"))
-    typed = named(number=f"CASE type {' '.join(parsers)} END", word="IF(type = 'string', text, NULL)")
+    number = f"CASE type {' '.join(parsers)} END"
+    typed = named(number=number, word="IF(type = 'string', text, NULL)")
     per_value = named(
         n="sum(count)", missing="sum(IF(text IS NULL, count, 0))", longest="max(length(text))"
     )
@@ -127,7 +128,9 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.groupBy(*column).agg(*per_column)
 
 
-def superseded_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def superseded_rows(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store and return an audit copy of the count rows that the accepted loads will delete."""
     data = Dataset(spark, data_dir)
     loaded = accepted_rows(data.raw_tables, COUNT_TABLES)

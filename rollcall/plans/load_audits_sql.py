@@ -38,7 +38,8 @@ COLUMN_PROFILE = union(
            {"NULL" if field.is_text else "min(value)"}::BIGINT AS min_value,
            {"NULL" if field.is_text else "max(value)"}::BIGINT AS max_value,
            (max(length(written)) FILTER (WHERE NOT is_missing))::INT AS max_length
-    FROM (SELECT {field.name} AS written, {missing(field.name)} AS is_missing, {typed(field)} AS value
+    FROM (SELECT {field.name} AS written, {missing(field.name)} AS is_missing,
+                 {typed(field)} AS value
           FROM raw_{spec.name})"""
     for spec in TABLES
     for field in spec.fields

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.census import (
     COUNT_TABLES,
     ESCOLAS,
+    HEADER_ALIASES,
     SCHOOL,
     TABLES,
     TURMAS,
@@ -20,7 +22,13 @@ from rollcall.census import (
 from rollcall.functions.literals import named
 from rollcall.functions.values import is_faulty
 from rollcall.operators import replace
-from rollcall.operators.conform import cast_typed, faulty_rows, stamp_loaded_at, utc_now
+from rollcall.operators.conform import (
+    cast_typed,
+    conform_columns,
+    faulty_rows,
+    stamp_loaded_at,
+    utc_now,
+)
 from rollcall.operators.frames import per_table, union_all
 from rollcall.plans.layers import start_history
 from rollcall.plans.promotion import Promotion, raw_year_part
@@ -40,7 +48,22 @@ def pending_loads(
     return Promotion(warehouse, data.raw_tables, "raw tables", specs)
 
 
-def upsert_schools(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def load_frames(
+    warehouse: Warehouse, frames: Mapping[TableSpec, DataFrame], load_id: int
+) -> Promotion:
+    """Apply DataFrames from any Spark source as one load. Their headers may drift as files' do."""
+    raw = {
+        spec: conform_columns(rows, spec.columns, HEADER_ALIASES).selectExpr(
+            f"{load_id}L AS {LOAD_ID}", "*"
+        )
+        for spec, rows in frames.items()
+    }
+    return Promotion(warehouse, raw, "frames", list(raw)).run()
+
+
+def upsert_schools(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Apply the accepted loads to the school history, and return the new table.
 
     A fault in a load's count rows rejects its school rows too. ``load_id`` is null on older rows.
@@ -50,7 +73,9 @@ def upsert_schools(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return warehouse.read(ESCOLAS.silver_table).select(LOAD_ID, *ESCOLAS.columns)
 
 
-def upsert_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def upsert_counts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Apply the accepted loads to class and enrolment history together, and return both tables."""
     warehouse = Warehouse.for_job(spark, "upsert_counts", warehouse_dir)
     pending_loads(warehouse, Dataset(spark, data_dir), COUNT_TABLES).run()
@@ -106,15 +131,18 @@ def promote_with_quarantine(
     """
     raw = Dataset(spark, data_dir).raw(ESCOLAS)
     change = Warehouse.for_job(spark, "promote_with_quarantine", warehouse_dir).begin()
+    typed = stamp_loaded_at(cast_typed(raw, ESCOLAS, "drop"))
     side_by_side(
         spark,
-        lambda: change.overwrite("typed.escolas", stamp_loaded_at(cast_typed(raw, ESCOLAS, "drop"))),
+        lambda: change.overwrite("typed.escolas", typed),
         lambda: change.overwrite(ESCOLAS.quarantine_table, faulty_rows(raw, ESCOLAS)),
     )
     return change.commit().read("typed.escolas").select(LOAD_ID, *ESCOLAS.columns)
 
 
-def replace_by_key(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def replace_by_key(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Merge all sound raw rows into history as one batch, and account for the rows of each year.
 
     Loads play no role here, and faulty rows are left out one by one. Years that the batch lacks
@@ -157,7 +185,7 @@ def replace_by_key(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return (
         per_table(TABLES, years)
         .groupBy("table_name", YEAR)
-        .agg(*named(**{name: f"count({name})" for name in ("rows_before", "inserted", "rows_after")}))
+        .agg(*(F.count(name).alias(name) for name in ("rows_before", "inserted", "rows_after")))
         .select("table_name", YEAR, "rows_before", *deleted, "inserted", "rows_after")
     )
 

@@ -7,7 +7,8 @@ from rollcall.plans.schools_sql import KEY, count_where, union
 UPSERT_SCHOOLS = WITH_LOADS + "SELECT * FROM new_escolas"
 
 UPSERT_COUNTS = WITH_LOADS + union(
-    f"SELECT '{spec.name}' AS table_name, load_id, {KEY}, {shared_counts(spec)} FROM new_{spec.name}"
+    f"""SELECT '{spec.name}' AS table_name, load_id, {KEY}, {shared_counts(spec)}
+        FROM new_{spec.name}"""
     for spec in COUNT_TABLES
 )
 

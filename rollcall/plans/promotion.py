@@ -36,7 +36,7 @@ log = logging.getLogger(__name__)
 RawTables = Mapping[TableSpec, DataFrame]
 
 _LOAD_TABLE = [LOAD_ID, "table_name"]
-_TALLIES = {name: f"nvl(sum({name}), 0)" for name in ("raw_rows", "faulty_rows", "unreadable_files")}
+_TALLIES = {n: f"nvl(sum({n}), 0)" for n in ("raw_rows", "faulty_rows", "unreadable_files")}
 
 
 def raw_year_part(spec: TableSpec) -> str:
@@ -44,7 +44,35 @@ def raw_year_part(spec: TableSpec) -> str:
     return year_part(parse_integer(spec.year_column, "int"))
 
 
-def accepted_rows(raw: RawTables, specs: Sequence[TableSpec] = TABLES) -> dict[TableSpec, DataFrame]:
+def judge_loads(raw: RawTables, files: DataFrame | None = None) -> DataFrame:
+    """Counts per load, table and year part, with the whole load's verdict as ``accepted``.
+
+    However large a load is, it has at most about 140 such rows. ``opens_load`` marks one of them.
+    """
+
+    def findings(spec: TableSpec) -> DataFrame:
+        found = named(
+            part=raw_year_part(spec),
+            raw_rows="1",
+            faulty_rows=f"int({is_faulty(spec)})",
+            unreadable_files="0",
+        )
+        return raw[spec].select(LOAD_ID, *found)
+
+    evidence = per_table(raw, findings)
+    if files is not None:
+        unreadable = named(unreadable_files=f"int(NOT {has_records()})")
+        evidence = union_all([evidence, files.select(*_LOAD_TABLE, *unreadable)])
+    verdict = named(
+        accepted=f"sum(faulty_rows + unreadable_files) OVER (PARTITION BY {LOAD_ID}) = 0",
+        opens_load=f"row_number() OVER (PARTITION BY {LOAD_ID} ORDER BY table_name, part) = 1",
+    )
+    return evidence.groupBy(*_LOAD_TABLE, "part").agg(*named(**_TALLIES)).select("*", *verdict)
+
+
+def accepted_rows(
+    raw: RawTables, specs: Sequence[TableSpec] = TABLES
+) -> dict[TableSpec, DataFrame]:
     """The typed rows of accepted loads for ``specs``. Loads are judged on all of ``raw``."""
     faulty = union_all(rows.where(is_faulty(spec)).select(LOAD_ID) for spec, rows in raw.items())
     rejected = Lookup(faulty.distinct(), [LOAD_ID])
@@ -83,7 +111,7 @@ class Promotion:
         self.specs, self.turn = specs, turn
         self.before = warehouse.snapshot()
         self.tally, self._found = measured_checkpoint(
-            self._judge(files),
+            self._mark_pending(judge_loads(raw, files)),
             parts="collect_set(IF(pending, struct(table_name, part), NULL))",
             tables_with_skips="collect_set(IF(pending, NULL, table_name))",
             rejected_loads="count_if(opens_load AND NOT accepted)",
@@ -93,30 +121,14 @@ class Promotion:
         self.change = self.before.begin(resume_as=f"loads{self._found['fingerprint']}")
         self.loaded_at = datetime.fromisoformat(self.change.remember("started", str(utc_now())))
         self._pending: dict[TableSpec, DataFrame] = {}
-        if self._found["rejected_loads"]:
+        self.rejected_loads: int = self._found["rejected_loads"]
+        if self.rejected_loads:
             message = "Rejected %d loads from %s, the first being %d; %s lists them all"
-            rejected, first = self._found["rejected_loads"], self._found["first_rejected"]
-            log.warning(message, rejected, source, first, LOAD_LOG)
-
-    def _judge(self, files: DataFrame | None) -> DataFrame:
-        """Counts and verdicts per load, table and year part; a load has few such rows."""
-
-        def findings(spec: TableSpec) -> DataFrame:
-            faulty = f"int({is_faulty(spec)})"
-            found = named(part=raw_year_part(spec), raw_rows="1", faulty_rows=faulty)
-            return self.raw[spec].select(LOAD_ID, *found, *named(unreadable_files="0"))
-
-        evidence = per_table(self.raw, findings)
-        if files is not None:
-            unreadable = named(unreadable_files=f"int(NOT {has_records()})")
-            evidence = union_all([evidence, files.select(*_LOAD_TABLE, *unreadable)])
-        in_load = f"PARTITION BY {LOAD_ID}"
-        tally = (
-            evidence.groupBy(*_LOAD_TABLE, "part")
-            .agg(*named(**_TALLIES))
-            .selectExpr("*", f"sum(faulty_rows + unreadable_files) OVER ({in_load}) = 0 AS accepted")
-            .selectExpr("*", f"row_number() OVER ({in_load} ORDER BY table_name, part) = 1 AS opens_load")
-        )
+            first = self._found["first_rejected"]
+            log.warning(message, self.rejected_loads, source, first, LOAD_LOG)
+
+    def _mark_pending(self, tally: DataFrame) -> DataFrame:
+        """Add ``pending``: accepted, meant for one of this run's tables, and not applied before."""
         wanted = F.col("accepted") & F.col("table_name").isin([spec.name for spec in self.specs])
         if LOAD_LOG not in self.before:
             return tally.withColumn("pending", wanted)
@@ -150,14 +162,16 @@ class Promotion:
         if table in self.change.written:
             log.info("%s is already staged", table)
         elif parts:
-            merged = replace_by_key(self._history(spec), self.pending_rows(spec), spec.key, self.turn)
+            batch = self.pending_rows(spec)
+            merged = replace_by_key(self._history(spec), batch, spec.key, self.turn)
             self.change.overwrite(table, merged, spec.year_column, parts)
         elif table not in self.change:
             self.change.clear(table, stored_schema(table))
 
     def run(self) -> Promotion:
         """Stage whatever is not staged yet and publish everything at once."""
-        side_by_side(self.spark, *(partial(self.stage, spec) for spec in self.specs), self._stage_log)
+        tables = [partial(self.stage, spec) for spec in self.specs]
+        side_by_side(self.spark, *tables, self._stage_log)
         self.change.commit()
         return self
 
@@ -188,13 +202,19 @@ class Promotion:
         loads = self.verdicts.join(deletions, _LOAD_TABLE, "left")
         return loads.select(*_LOAD_TABLE, "accepted", "raw_rows", *effects)
 
+    def log_counts(self) -> None:
+        counts = named(read="sum(raw_rows)", applied="sum(IF(pending, raw_rows, 0))")
+        for table in sorted(self.tally.groupBy("table_name").agg(*counts).take(len(self.raw))):
+            log.info("%s: %d rows read, %d of them in loads applied now", *table)
+
     def check_quality(self) -> DataFrame:
-        """Run the quality checks on the silver rows of these loads, against the rows read.
+        """Run the quality checks on the silver rows that this run added, against the rows offered.
 
-        Older history is left out: with it, the volume check could never pass a second time.
+        Older history and loads that were applied earlier are left out. With them, the volume check
+        could never pass a second time.
         """
-        counted = self.tally.groupBy("table_name").sum("raw_rows")
-        raw_rows = dict(counted.take(len(self.raw)))
+        offered = self.tally.where("pending OR NOT accepted").groupBy("table_name").sum("raw_rows")
+        raw_rows = dict(offered.take(len(self.raw)))
 
         def added_rows(spec: TableSpec) -> DataFrame:
             rows = self.change.read(spec.silver_table, self.parts(spec))

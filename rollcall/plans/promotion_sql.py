@@ -65,7 +65,7 @@ def _typed_tables(spec: TableSpec) -> str:
 
 def _loaded_tables(spec: TableSpec) -> str:
     return f"""
-        accepted_{spec.name} AS (SELECT * FROM sound_{spec.name} ANTI JOIN rejected USING (load_id)),
+        accepted_{spec.name} AS (FROM sound_{spec.name} ANTI JOIN rejected USING (load_id)),
         new_{spec.name} AS {upserted(spec, f"accepted_{spec.name}")}"""
 
 

@@ -84,7 +84,8 @@ def fact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
 
     def keys(spec: TableSpec) -> DataFrame:
-        return data.silver(spec).select(*KEY, *named(active=IS_ACTIVE if spec is ESCOLAS else "NULL"))
+        active = IS_ACTIVE if spec is ESCOLAS else "NULL"
+        return data.silver(spec).selectExpr(*KEY, f"{active} AS active")
 
     def coverage(rows: str) -> str:
         return f"""named_struct(

@@ -65,9 +65,10 @@ FACT_COVERAGE = union(
     for spec in COUNT_TABLES
 )
 
+_NO_POWER = "in_energia_inexistente = 1"
 _RULES = [
     ("escolas", "broadband_without_internet", "in_banda_larga = 1 AND in_internet = 0"),
-    ("escolas", "mains_without_power", "in_energia_rede_publica = 1 AND in_energia_inexistente = 1"),
+    ("escolas", "mains_without_power", f"in_energia_rede_publica = 1 AND {_NO_POWER}"),
     *(
         (spec.name, rule, condition)
         for spec in COUNT_TABLES

@@ -25,7 +25,7 @@ from rollcall.sources.archives import (
     unpack_routed,
     unpack_skipped,
 )
-from rollcall.sources.blobs import with_body
+from rollcall.sources.blobs import list_files, with_body
 from rollcall.sources.dataset import Dataset
 from rollcall.sources.warehouse import Warehouse
 from rollcall.spec import LOAD_ID, TableSpec
@@ -49,9 +49,28 @@ def extract_releases(pages: DataFrame, archives: DataFrame, folder: str) -> Extr
     written = checkpoint(extract_routed(selected, TABLES, folder))
     outcomes = written.groupBy("archive_id", "status").agg(F.sum("n_bytes").alias("csv_bytes"))
     status = named(status="nvl(status, IF(url IS NULL, 'no_release', 'not_downloaded'))")
-    releases = look_up(chosen, outcomes, ["archive_id"]).select(*chosen.columns, *status, "csv_bytes")
-    files = written.where(f"status = '{OK}'").select("archive_id", "table_name", "path")
-    return Extraction(releases, files)
+    releases = look_up(chosen, outcomes, ["archive_id"])
+    releases = releases.select(*chosen.columns, *status, "csv_bytes")
+    return Extraction(releases, written.where(f"status = '{OK}'").drop("status"))
+
+
+def list_archives(spark: SparkSession, *patterns: str) -> DataFrame:
+    """ZIP files on storage as a table of archives. A file keeps its id until it is changed."""
+    return list_files(spark, *patterns).selectExpr(
+        "xxhash64(*) AS archive_id", "path AS url", "modified_at AS fetched_at", "path"
+    )
+
+
+def load_archives(warehouse: Warehouse, archives: DataFrame) -> tuple[Promotion, DataFrame]:
+    """Load each complete archive as one load, in order of download.
+
+    Also returns the ``load_id`` and ``status`` of the unreadable and incomplete archives.
+    """
+    archives = with_body(archives.withColumnRenamed("archive_id", LOAD_ID), LOAD_ID, "fetched_at")
+    unpacked = scratch_table(unpack_routed(archives, TABLES), "table_name")
+    by_download = f"struct(fetched_at, {LOAD_ID})"
+    promotion = load_files(warehouse, unpacked.drop("status"), ARCHIVE_SOURCE, by_download)
+    return promotion, unpacked.where("table_name IS NULL").select(LOAD_ID, "status")
 
 
 def _archives(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -122,13 +141,8 @@ def backfill_archives(
 
     An unreadable, incomplete or rejected archive is reported and stops nothing.
     """
-    archives = _archives(spark, data_dir, "fetched_at").withColumnRenamed("archive_id", LOAD_ID)
-    unpacked = scratch_table(unpack_routed(archives, TABLES), "table_name")
     warehouse = Warehouse.for_job(spark, "backfill_archives", warehouse_dir)
-    by_download = f"struct(fetched_at, {LOAD_ID})"
-    promotion = load_files(warehouse, unpacked.drop("status"), ARCHIVE_SOURCE, by_download)
-
-    failed = unpacked.where("table_name IS NULL").selectExpr(LOAD_ID, "status", "0L AS raw_rows")
+    promotion, failed = load_archives(warehouse, Dataset(spark, data_dir).read("release_zips"))
     judged = promotion.verdicts.groupBy(
         LOAD_ID, *named(status="IF(accepted, 'accepted', 'rejected')")
     ).agg(F.sum("raw_rows").alias("raw_rows"))
@@ -138,6 +152,6 @@ def backfill_archives(
     return (
         union_all([failed, judged])
         .join(live.groupBy(LOAD_ID).agg(*named(**live_rows)), LOAD_ID, "left")
-        .fillna(0, list(live_rows))
+        .fillna(0)
         .withColumnRenamed(LOAD_ID, "archive_id")
     )

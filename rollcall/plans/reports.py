@@ -56,6 +56,11 @@ def _without_ties(*order: Column) -> list[Column]:
     return [*order, *map(F.asc_nulls_last, COLUMNS)]
 
 
+def preview(gold: DataFrame, rows: int = 3) -> DataFrame:
+    """The first gold rows in the table's own order, which starts at the earliest year."""
+    return top_k(gold, gold_order(), rows).select("rank", *COLUMNS)
+
+
 def format_report(gold: DataFrame, *kept: str) -> DataFrame:
     """The ``kept`` columns, then every gold column as display text under its heading."""
     shown = [
@@ -96,11 +101,19 @@ def dashboard_top_three(
 
 
 def indicator_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first three gold rows in the table's own order, which starts at the earliest year."""
-    return top_k(indicator_table(spark, data_dir), gold_order(), 3).select("rank", *COLUMNS)
+    """The first three rows of the gold table, as shown at the end of a run."""
+    return preview(indicator_table(spark, data_dir))
+
+
+def order_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold table with each row's ``position``: by year, then largest schools first.
+
+    Stored tables and BI tools keep no row order, so the order travels as a column.
+    """
+    return rank_rows(indicator_table(spark, data_dir), gold_order()).select("position", *COLUMNS)
 
 
 def indicator_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole gold table as report cells: row ``position``, column ``label`` and ``display``."""
-    numbered = rank_rows(indicator_table(spark, data_dir), gold_order())
-    return format_report(numbered, "position").unpivot("position", None, "label", "display")
+    report = format_report(order_indicators(spark, data_dir), "position")
+    return report.unpivot("position", None, "label", "display")

@@ -8,7 +8,8 @@ from rollcall.plans.schools_sql import union
 
 def _ranked(order: str) -> str:
     tie_breakers = ", ".join(f"{column} NULLS LAST" for column in COLUMNS)
-    return f"(SELECT row_number() OVER (ORDER BY {order}, {tie_breakers}) AS place, * FROM ({_GOLD}))"
+    place = f"row_number() OVER (ORDER BY {order}, {tie_breakers})"
+    return f"(SELECT {place} AS place, * FROM ({_GOLD}))"
 
 
 def _display(column: str) -> str:
@@ -25,6 +26,8 @@ _IN_GOLD_ORDER = _ranked(
 INDICATOR_PREVIEW = f"""
     SELECT place::INT AS rank, * EXCLUDE (place) FROM {_IN_GOLD_ORDER} WHERE place <= 3"""
 
+ORDER_INDICATORS = f"SELECT place AS position, * EXCLUDE (place) FROM {_IN_GOLD_ORDER}"
+
 INDICATOR_REPORT = f"WITH ordered AS MATERIALIZED {_IN_GOLD_ORDER} " + union(
     f"SELECT place AS position, '{heading}' AS label, {_display(column)} AS display FROM ordered"
     for column, heading in zip(COLUMNS, HEADINGS, strict=True)

@@ -15,13 +15,13 @@ from rollcall.functions.literals import named
 HAS_KEY = " AND ".join(f"{column} IS NOT NULL" for column in KEY)
 
 
-def active_rows(escolas: DataFrame) -> DataFrame:
+def filter_active(escolas: DataFrame) -> DataFrame:
     return escolas.where(IS_ACTIVE)
 
 
 def active_schools(escolas: DataFrame, *dimensions: str, **aggregates: str) -> DataFrame:
     """One row per year, school and ``dimensions``, with aggregates over its active rows."""
-    rows = active_rows(escolas)
+    rows = filter_active(escolas)
     if not aggregates:
         return rows.select(*KEY, *dimensions).distinct()
     return rows.groupBy(*KEY, *dimensions).agg(*named(**aggregates))

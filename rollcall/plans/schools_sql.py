@@ -28,7 +28,8 @@ def schools_by(*dimensions: str) -> str:
 def rounded(numerator: str, denominator: str) -> str:
     """An exact quotient at two decimals, half away from zero."""
     n, d = f"({numerator})::HUGEINT", f"nullif({denominator}, 0)::HUGEINT"
-    return f"(sign({n}) * sign({d}) * ((200 * abs({n}) + abs({d})) // (2 * abs({d}))))::DOUBLE / 100"
+    hundredths = f"(200 * abs({n}) + abs({d})) // (2 * abs({d}))"
+    return f"(sign({n}) * sign({d}) * ({hundredths}))::DOUBLE / 100"
 
 
 def count_where(condition: str) -> str:

@@ -23,7 +23,8 @@ STATE_YEAR_OVER_YEAR = f"""
     WITH schools AS {schools_by("sg_uf")},
     states AS (
         SELECT now.nu_ano_censo, now.sg_uf, count(*) AS schools, sum(now.pupils)::BIGINT AS pupils,
-               100 * sum(now.pupils - was.pupils) / nullif(sum(was.pupils + 0 * now.pupils), 0) AS same
+               100 * sum(now.pupils - was.pupils)
+                   / nullif(sum(was.pupils + 0 * now.pupils), 0) AS same
         FROM schools now
         LEFT JOIN schools was ON {_A_YEAR_APART} AND was.sg_uf IS NOT DISTINCT FROM now.sg_uf
         GROUP BY ALL)
@@ -93,7 +94,8 @@ CONNECTIVITY_PROJECTION = f"""
         FROM schools now JOIN schools was ON {_A_YEAR_APART} AND was.co_municipio = now.co_municipio
         GROUP BY ALL),
     projected AS (
-        SELECT co_municipio, 2024 AS year, coalesce(gain, 0) AS gain, coalesce(loss, 0) AS loss, share
+        SELECT co_municipio, 2024 AS year,
+               coalesce(gain, 0) AS gain, coalesce(loss, 0) AS loss, share
         FROM (SELECT co_municipio, avg(connected::INT) AS share
               FROM schools WHERE nu_ano_censo = 2024 GROUP BY ALL)
         LEFT JOIN rates USING (co_municipio)

@@ -24,7 +24,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from pyspark.sql import DataFrame
 
 from rollcall.sources.blobs import FileRow, file_system, map_files, open_file
-from rollcall.sources.delimited import CENSUS_CSV, CsvFormat, cut_into_pieces
+from rollcall.sources.csv_pieces import cut_stream
+from rollcall.sources.delimited import CENSUS_CSV, CsvFormat
 from rollcall.sources.storage import Folder
 from rollcall.spec import TableSpec
 
@@ -68,7 +69,7 @@ class _Archive:
         """A member as small CSV files. A damaged one ends in None, which is an unreadable file."""
         try:
             with self.open(pos) as member:
-                yield from cut_into_pieces(member, csv)
+                yield from cut_stream(member, csv)
         except _DAMAGE:
             yield None
 

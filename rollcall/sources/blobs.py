@@ -9,6 +9,7 @@ from __future__ import annotations
 import io
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, BinaryIO
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs as arrow_files
@@ -23,8 +24,14 @@ _OUTPUT_BATCH_BYTES = 32 << 20
 
 
 def list_files(spark: SparkSession, *patterns: str) -> DataFrame:
-    """``path``, ``modificationTime`` and ``length`` of matching files, which are not read."""
-    return spark.read.format("binaryFile").load(list(patterns)).drop("content")
+    """``path``, ``n_bytes`` and ``modified_at``, in UTC, of the matching files. None is read."""
+    modified_at = "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS modified_at"
+    listing = spark.read.format("binaryFile").load(list(patterns))
+    found = listing.selectExpr("path", "length AS n_bytes", modified_at)
+    # The source gives no row for a file of zero bytes, but such a file has to reject its load.
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in listing.inputFiles()]
+    matched = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    return found.union(matched.join(found, "path", "left_anti").selectExpr("path", "0L", "NULL"))
 
 
 def with_body(files: DataFrame, *columns: str) -> DataFrame:

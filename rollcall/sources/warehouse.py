@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os.path
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -197,12 +197,10 @@ class Warehouse:
     def begin(self) -> Change:
         return Change(self, self.version)
 
-    def create_if_absent(self, schemas: Mapping[str, StructType | str]) -> None:
+    def create_if_absent(self, table: str, schema: StructType) -> None:
         change = self.begin()
-        for table, schema in schemas.items():
-            if table not in change:
-                change.clear(table, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-        if change.written:
+        if table not in change:
+            change.clear(table, schema)
             change.commit()
 
     def locate(self, folder: str) -> str:

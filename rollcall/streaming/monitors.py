@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rollcall.census import TABLES
 from rollcall.functions.literals import named
@@ -42,7 +43,7 @@ def start_quality_monitor(
     def apply(change: Change, batch: DataFrame) -> None:
         change.overwrite(DAILY_QUALITY, batch)
 
-    warehouse.create_if_absent({DAILY_QUALITY: daily.schema})
+    warehouse.create_if_absent(DAILY_QUALITY, daily.schema)
     return start_stream(daily, warehouse, "quality_monitor", apply, every, "complete")
 
 
@@ -62,7 +63,7 @@ def start_release_watch(
         newest = top_k(merged, [F.desc("year")], 1, by=["site"]).drop("rank")
         change.overwrite(ANNOUNCED_RELEASES, newest)
 
-    warehouse.create_if_absent({ANNOUNCED_RELEASES: _ANNOUNCEMENT})
+    warehouse.create_if_absent(ANNOUNCED_RELEASES, StructType.fromDDL(_ANNOUNCEMENT))
     return start_stream(pages, warehouse, "release_watch", apply, every)
 
 

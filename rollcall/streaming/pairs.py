@@ -46,7 +46,7 @@ def start_pairing(
             classes.withColumnRenamed(LOADED_AT, "turmas_at").select(_CLASS),
         ]
     )
-    warehouse.create_if_absent({PAIRS: arrivals.schema})
+    warehouse.create_if_absent(PAIRS, arrivals.schema)
     return start_stream(arrivals, warehouse, _STREAM, _pair_batch, every)
 
 
@@ -55,13 +55,16 @@ def _pair_batch(change: Change, batch: DataFrame) -> None:
     numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     arrived, loads = measured_checkpoint(numbered, first=f"min({LOAD_ID})", last=f"max({LOAD_ID})")
 
-    def remember(table: str, columns: list[str]) -> DataFrame:
+    def remember(table: str, columns: list[str], staged_at: str) -> DataFrame:
         """Store one side's arrivals, and return its rows so far that may share a load with any."""
-        change.append(table, arrived.where(f"{columns[-1]} IS NOT NULL").select(*columns, "batch_id"))
+        own_rows = arrived.where(f"{staged_at} IS NOT NULL")
+        change.append(table, own_rows.select(*columns, "batch_id"))
         return change.read(table).where(F.col(LOAD_ID).between(loads["first"], loads["last"]))
 
     enrolments, classes = side_by_side(
-        spark, lambda: remember(_ENROLMENTS, _ENROLMENT), lambda: remember(_CLASSES, _CLASS)
+        spark,
+        lambda: remember(_ENROLMENTS, _ENROLMENT, "matriculas_at"),
+        lambda: remember(_CLASSES, _CLASS, "turmas_at"),
     )
     # With the hour in the join key, rows that are far apart in time never even meet.
     enrolments = enrolments.withColumn("hour", F.expr(_hour("matriculas_at")))

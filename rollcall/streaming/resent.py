@@ -34,7 +34,7 @@ def start_dropping_resent_rows(
 
     typed = cast_typed(raw_rows, spec, "drop").select(spec.columns)
     new_rows = typed.mapInArrow(_drop_nearby_copies, typed.schema).dropDuplicates()
-    warehouse.create_if_absent({distinct_table(spec): typed.schema})
+    warehouse.create_if_absent(distinct_table(spec), typed.schema)
     return start_stream(new_rows, warehouse, f"distinct_{spec.name}", apply, every)
 
 

@@ -34,7 +34,7 @@ MEMBERS = {
     TURMAS: ["TURMAS.csv", "edição/tabela_turma.csv", "../turmas_b.csv"],
     MATRICULAS: ["z_matricula.csv", "MATRICULA_SUL.CSV", "matricula/a.csv"],
 }
-OTHER_MEMBERS = ["dados/", "escolas.csv", "matrículas.csv", "turmas.csv.bak", "escolas/microdados.csv"]
+OTHER_MEMBERS = ["d/", "escolas.csv", "matrículas.csv", "turmas.csv.bak", "escolas/microdados.csv"]
 LINKS = [
     '<a href="{path}">Baixar</a>',
     "<A class=x HREF='{site}{path}' >  2029 </A >",
@@ -55,24 +55,22 @@ def tables(seed):
     random = Random(seed)
     data = {}
     for spec in TABLES:
-        data[spec.name] = _with_repeats(
-            random, [{**_typed(random, spec), "_loaded_at": random.choice(MOMENTS)} for _ in range(220)]
-        )
+        data[spec.name] = _stamped_with_repeats(random, [_typed(random, spec) for _ in range(220)])
         resent = [{**_as_text(random, row), "load_id": 40} for row in data[spec.name][:25]]
         loaded = [
             {**_text(random, spec, faults=0.3 if load % 4 == 0 else 0), "load_id": load}
             for load in random.choices([*range(-2, 12), 3, 3, 3, 3, 3], k=200)
         ]
-        stamped = [{**row, "_loaded_at": random.choice(MOMENTS)} for row in resent + loaded]
-        data[f"raw_{spec.name}"] = _with_repeats(random, stamped)
+        data[f"raw_{spec.name}"] = _stamped_with_repeats(random, resent + loaded)
     data["csv_files"] = [_delivered_file(random, file_id) for file_id in range(45)]
     data["release_zips"] = _archives(random)
     data["index_pages"] = [_page(random, page_id) for page_id in random.sample(range(100), 40)]
     return data
 
 
-def _with_repeats(random, rows):
-    rows = rows + random.choices(rows, k=len(rows) // 8)
+def _stamped_with_repeats(random, rows):
+    rows = [{**row, "_loaded_at": random.choice(MOMENTS)} for row in rows]
+    rows += random.choices(rows, k=len(rows) // 8)
     return random.sample(rows, len(rows))
 
 
@@ -97,7 +95,8 @@ def _as_text(random, row):
         if value is None:
             return random.choice([None, "", "NA", "#N/A N/A", "null"])
         if isinstance(value, int):
-            return random.choice(["{}", "{}", "{}", " {}\t", "{:+}", "{:030}", "\x0b{}\n"]).format(value)
+            form = random.choice(["{}", "{}", "{}", " {}\t", "{:+}", "{:030}", "\x0b{}\n"])
+            return form.format(value)
         return value
 
     return {name: spell(value) for name, value in row.items()}
@@ -123,7 +122,8 @@ def _csv(random, spec, faults):
     quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     writer = csv.writer(text, delimiter=";", lineterminator=ending, quoting=quoting)
     text.write(random.choice(["", ending]))
-    writer.writerow(random.choice([name, name.upper(), f" {name}\t"]) for name in columns + repeated)
+    header = [random.choice([name, name.upper(), f" {name}\t"]) for name in columns + repeated]
+    writer.writerow(header)
     for _ in range(random.choice([0, 3, 8, 15])):
         row = _text(random, spec, faults)
         fields = [row.get(name, "?") for name in columns] + ["second"] * len(repeated)
@@ -154,8 +154,8 @@ def _archives(random):
         whole = zipped(members, random.choice([zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED]))
         content = random.choice([whole] * 16 + [None, b"", b"<html>404</html>", whole[:-30]])
         url = random.choice(SITES[:1] * 3 + SITES[:9]) + random.choice(PATHS)
-        at = random.choice(MOMENTS)
-        archives.append({"archive_id": archive_id, "url": url, "fetched_at": at, "content": content})
+        download = {"archive_id": archive_id, "url": url, "fetched_at": random.choice(MOMENTS)}
+        archives.append({**download, "content": content})
     return archives
 
 

@@ -314,6 +314,16 @@ def scan_csv(folder):
                 yield file["file_id"], *row.values()
 
 
+@job("file_id table_name readable kept padded skipped")
+def skip_bad_lines(folder):
+    for file in read_rows(folder, "csv_files"):
+        header, *body = records(file["content"]) or [[]]
+        padded = sum(len(record) < len(header) for record in body)
+        skipped = sum(len(record) > len(header) for record in body)
+        kept = len(body) - skipped
+        yield file["file_id"], file["table_name"], bool(header), kept, padded, skipped
+
+
 @job("file_id record_no header_fields record_fields action record_text")
 def malformed_csv_records(folder):
     for file in read_rows(folder, "csv_files"):

@@ -3,11 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from rollcall.operators.joins import HOT_KEY_ROWS
 from rollcall.session import build_session
 from rollcall.sources.warehouse import Warehouse
 from tests import awkward
-from tests.helpers import settings, write_dataset
+from tests.helpers import AS_IF_LARGE, settings, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -57,12 +56,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Send small tables down the paths meant for large ones: no broadcasts, salting, many tasks."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-        HOT_KEY_ROWS[0]: "4",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -16,6 +16,14 @@ from rollcall.sources.dataset import SCHEMAS
 
 NOON = datetime(2026, 3, 2, 12)
 
+# These send small tables down the paths meant for large ones: no broadcasts, salting, many tasks.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.rollcall.hotKeyRows": "4",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),

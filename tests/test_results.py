@@ -1,18 +1,12 @@
 """Every job with a fixed result, against plain SQL or a brute-force version of it."""
 
-import importlib
-import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from rollcall.jobs import all_jobs
-from tests import brute_force
-from tests.helpers import assert_matches_sql, assert_same_rows, settings
+from tests.expected import JOBS, assert_right
+from tests.helpers import AS_IF_LARGE, settings
 
-JOBS = all_jobs()
-
-# Their figures are unrounded results of floating-point arithmetic. All others must match exactly.
-UNROUNDED = {"connectivity_projection", "forecast_enrolment", "impute_class_counts"}
 # These are held to their guarantees in test_estimates.py and test_models.py instead.
 OPEN_ENDED = {
     "approx_distinct_schools",
@@ -28,35 +22,41 @@ OPEN_ENDED = {
 FIXED = sorted(JOBS.keys() - OPEN_ENDED)
 
 
-def sql_for(name):
-    module = f"{JOBS[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
+def check(spark, name, folder):
+    assert_right(JOBS[name](spark, folder), name, folder)
 
 
-def check(result, name, folder):
-    if query := sql_for(name):
-        assert_matches_sql(result, folder, query, tolerance=1e-6 if name in UNROUNDED else 0.0)
-    else:
-        assert_same_rows(result.toArrow().to_pylist(), brute_force.JOBS[name](folder))
+@pytest.fixture(scope="class")
+def outcomes(request, spark):
+    """Check the class's selected jobs four at a time, since small jobs are mostly planning."""
+    folder = request.getfixturevalue(request.cls.dataset)
+    selected = [test for test in request.session.items if test.cls is request.cls]
+    names = [test.callspec.params["name"] for test in selected]
+    with settings(spark, request.cls.settings), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(check, spark, name, folder) for name in names}
 
 
 @pytest.mark.parametrize("name", FIXED)
-def test_sample_census(spark, sample_dir, name):
-    check(JOBS[name](spark, sample_dir), name, sample_dir)
+class EveryJob:
+    def test_result(self, outcomes, name):
+        outcomes[name].result()
 
 
-@pytest.mark.parametrize("name", FIXED)
-def test_awkward_census_on_the_large_table_paths(spark, awkward_dir, as_if_large, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        check(JOBS[name](spark, awkward_dir), name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in OPEN_ENDED:
-        assert result.isEmpty()
-    else:
-        check(result, name, empty_dir)
+class TestSampleCensus(EveryJob):
+    dataset = "sample_dir"
+    settings = {}
+
+
+class TestAwkwardCensusOnTheLargeTablePaths(EveryJob):
+    dataset = "awkward_dir"
+    settings = {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}
+
+
+class TestEmptyTables(EveryJob):
+    dataset = "empty_dir"
+    settings = {}
+
+
+@pytest.mark.parametrize("name", sorted(OPEN_ENDED))
+def test_open_ended_jobs_find_nothing_in_empty_tables(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).collect() == []
