@@ -13,8 +13,9 @@ from pyspark.sql import SparkSession
 from rollcall.jobs import all_jobs, stores_tables
 from rollcall.plans import deliveries, full_run, gold, indicators, layers, releases, reports
 from rollcall.plans.promotion import Promotion
-from rollcall.session import build_session
+from rollcall.session import build_session, checkpoint
 from rollcall.sources.dataset import Dataset
+from rollcall.sources.jdbc import URL_SETTING, Database, write_jdbc
 from rollcall.sources.warehouse import Warehouse
 
 log = logging.getLogger("rollcall")
@@ -60,7 +61,8 @@ def _load(options: argparse.Namespace) -> int:
 def _load_archives(options: argparse.Namespace) -> int:
     """Load the ZIP files that were not loaded before, oldest first. Fails if any is left out."""
     warehouse = _warehouse(options)
-    archives = releases.list_archives(warehouse.spark, *options.paths)
+    found = releases.list_archives(warehouse.spark, *options.paths)
+    archives = releases.archives_not_loaded(warehouse, found)
     promotion, failed = releases.load_archives(warehouse, archives)
     if unusable := failed.count():
         log.warning("Left out %d unreadable or incomplete archives", unusable)
@@ -76,12 +78,14 @@ def _dashboard(options: argparse.Namespace) -> int:
 
 
 def _job(options: argparse.Namespace) -> int:
-    """Run one job and show its first rows, or write them all as Parquet."""
-    job = all_jobs()[options.name]
+    """Run one job and show its first rows, or write them all to Parquet or to a database."""
+    spark, job = _session(), all_jobs()[options.name]
     stored_in = {"warehouse_dir": options.warehouse} if stores_tables(job) else {}
-    result = job(_session(), options.data, **stored_in)
+    result = job(spark, options.data, **stored_in)
     if options.output:
         result.write.parquet(options.output)
+    elif options.jdbc_table:
+        write_jdbc(checkpoint(result), Database(spark.conf.get(URL_SETTING)), options.jdbc_table)
     else:
         result.show(truncate=False)
     return SUCCESS
@@ -138,6 +142,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=sorted(all_jobs()), metavar="NAME")
     job.add_argument("--data", required=True, help="folder of the input tables, or a warehouse")
     job.add_argument("--warehouse", help="where a job that stores tables keeps them")
-    job.add_argument("--output", help="a new folder for the result")
+    target = job.add_mutually_exclusive_group()
+    target.add_argument("--output", help="a new folder for the result")
+    target.add_argument("--jdbc-table", help=f"a table to refill, in the database at {URL_SETTING}")
     command("jobs", _jobs, needs_warehouse=False)
     return parser

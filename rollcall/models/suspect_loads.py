@@ -27,8 +27,9 @@ from rollcall.census import (
 )
 from rollcall.functions.literals import named
 from rollcall.operators.frames import union_all
-from rollcall.operators.joins import hot_keys, look_up, salted_join
+from rollcall.operators.joins import look_up, salted_join
 from rollcall.operators.ordering import rank_rows
+from rollcall.operators.skew import hot_keys
 from rollcall.plans.promotion import accepted_rows
 from rollcall.plans.schools import HAS_KEY
 from rollcall.session import checkpoint, in_parallel

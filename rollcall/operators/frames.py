@@ -1,4 +1,4 @@
-"""Putting several DataFrames together."""
+"""Putting DataFrames together and spreading them out."""
 
 from __future__ import annotations
 
@@ -21,3 +21,15 @@ def per_table(specs: Iterable[TableSpec], build: Callable[[TableSpec], DataFrame
     return union_all(
         build(spec).selectExpr(f"{literal(spec.name)} AS table_name", "*") for spec in specs
     )
+
+
+def use_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:
+    """Spread a plain scan that would leave half the cores idle; never shuffle a larger one.
+
+    Splits are sized by stored bytes, which say little about the work in compressed pages and
+    archives.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, unique_column)

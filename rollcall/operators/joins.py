@@ -8,19 +8,15 @@ measured, and otherwise salt the hot keys.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from rollcall.operators.skew import HotKeys, hot_keys, is_hot, key_hash
 from rollcall.session import in_parallel, measured_checkpoint
 
-# A key is hot from about this many rows on; the Spark setting overrides the default.
-HOT_KEY_ROWS = ("spark.rollcall.hotKeyRows", "20000")
-_SAMPLED_ROWS_OF_A_HOT_KEY = 50
-_MOST_HOT_KEYS = 1000
-
 
 class Lookup:
     """A table with one row per key, computed once and then joined to rows of any skew.
@@ -65,52 +61,38 @@ def join_facts(
     hot, *hot_in_facts = in_parallel(spark, lambda rows: hot_keys(rows, keys), [entities, *facts])
     for fact, hot_in_fact in zip(facts, hot_in_facts, strict=True):
         entities = salted_join(entities, fact, keys, how, hot, hot_in_fact)
-        hot = hot | hot_in_fact
+        hot = {key: hot.get(key, 1) * hot_in_fact.get(key, 1) for key in {*hot, *hot_in_fact}}
     return entities
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> set[int]:
-    """Hashes of the keys that are worth salting, estimated from a sample.
-
-    Only the hottest thousand are returned. Any other key holds under a thousandth of the rows and
-    is simply joined unsalted, so the estimate decides balance and never results.
-    """
-    threshold = int(rows.sparkSession.conf.get(*HOT_KEY_ROWS))
-    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / threshold)
-    sample = rows.select(*keys).sample(fraction, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    hottest = counts.where(f"count >= {threshold * fraction}").orderBy(F.desc("count"))
-    return {row.key_hash for row in hottest.take(_MOST_HOT_KEYS)}
-
-
 def salted_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     how: str,
-    hot_left: Collection[int],
-    hot_right: Collection[int] = (),
+    hot_left: HotKeys,
+    hot_right: HotKeys | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
     """An equi-join that deals the rows of hot keys over many tasks and copies their partners.
 
     The key columns must have the same types on both sides. ``hot_right`` is for ``inner`` and
-    ``left`` joins only, and must come from :func:`hot_keys` of ``right``.
+    ``left`` joins only; for ``left``, its keys must really occur in ``right``.
     """
     salts = []
     if hot_left:
-        left, right = _salt(left, right, _is_among(keys, hot_left), "_left_salt")
+        left, right = _salt(left, right, _ways(left, keys, hot_left), "_left_salt")
         salts.append("_left_salt")
     if not hot_right:
         return join_on(left, right, [*keys, *salts], how, null_safe).drop(*salts)
 
-    # A key that is hot on the right has partners for sure, so a copy that meets none is surplus.
     can_match = "true" if null_safe else " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    is_copied = f"({_is_among(keys, hot_right)} AND {can_match})"
-    right, left = _salt(right.withColumn("_met", F.lit(True)), left, is_copied, "_right_salt")
+    ways = f"IF({can_match}, {_ways(right, keys, hot_right)}, 1)"
+    right, left = _salt(right.withColumn("_met", F.lit(True)), left, ways, "_right_salt")
     salts.append("_right_salt")
     joined = join_on(left, right, [*keys, *salts], how, null_safe)
-    return joined.where(f"_met OR NOT {is_copied}").drop("_met", *salts)
+    # A key that is hot on the right has partners for sure, so a copy that meets none is surplus.
+    return joined.where(f"_met OR {ways} = 1").drop("_met", *salts)
 
 
 def join_on(
@@ -124,19 +106,19 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def _is_among(keys: Sequence[str], hashes: Collection[int]) -> str:
-    listed = ", ".join(f"{value}L" for value in sorted(hashes))
-    return f"xxhash64({', '.join(keys)}) IN ({listed})"
+def _ways(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> str:
+    """SQL: the number of tasks over which a row's key is dealt."""
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hottest_first = sorted(hot.items(), key=lambda entry: -entry[1])
+    entries = ", ".join(f"{hashed}L, {min(tasks, most)}" for hashed, tasks in hottest_first)
+    return f"IF({is_hot(keys, hot)}, map({entries})[{key_hash(keys)}], 1)"
 
 
-def _salt(
-    dealt: DataFrame, copied: DataFrame, is_hot: str, salt: str
-) -> tuple[DataFrame, DataFrame]:
+def _salt(dealt: DataFrame, copied: DataFrame, ways: str, salt: str) -> tuple[DataFrame, DataFrame]:
     # The input partition makes a good salt: it separates even identical rows, and unlike a random
     # number it is the same when a lost task runs again.
-    ways = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own_salt = F.expr(f"IF({is_hot}, spark_partition_id() % {ways}, 0)")
-    every_salt = F.expr(f"explode(sequence(0, IF({is_hot}, {ways - 1}, 0)))")
+    own_salt = F.expr(f"spark_partition_id() % {ways}")
+    every_salt = F.expr(f"explode(sequence(0, {ways} - 1))")
     return dealt.withColumn(salt, own_salt), copied.withColumn(salt, every_salt)
 
 

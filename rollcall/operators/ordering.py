@@ -1,8 +1,8 @@
 """Ranks, running totals and neighbours in groups of any size.
 
-A plain window sorts a whole group in one task. Here the rows are first cut into even ranges, or
-*slices*, of the overall order. Windows then run inside a slice, and a group that crosses a cut is
-stitched together from one summary row per slice.
+A plain window sorts a whole group in one task. Here the rows of hot groups are first cut into even
+ranges, or *slices*, of their order. Windows then run inside a slice, and a group that crosses a cut
+is stitched together from one summary row per slice. All other groups stay whole.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.joins import join_on, look_up
+from rollcall.operators.skew import hot_keys, is_hot
 from rollcall.session import checkpoint
 
 _SLICE = "_slice"
@@ -55,7 +56,7 @@ def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **weights: str
 ) -> DataFrame:
     """Add, per keyword, the sum of that SQL expression over the group up to and with each row."""
-    sliced = _slice(rows, by, order)
+    all_rows, sliced = _slice(rows, by, order)
     earlier = _across_slices(by).rowsBetween(Window.unboundedPreceding, -1)
     sums = sliced.groupBy(*by, _SLICE).agg(
         *(F.expr(f"sum({weight}) AS {name}") for name, weight in weights.items())
@@ -68,7 +69,7 @@ def running_totals(
         name: F.expr(f"sum(coalesce({weight}, 0))").over(so_far) + F.expr(f"coalesce(_{name}, 0)")
         for name, weight in weights.items()
     }
-    return _stitch(sliced, seams, by).withColumns(totals).select(*rows.columns, *weights)
+    return _stitch(all_rows, seams, by).withColumns(totals).select(*rows.columns, *weights)
 
 
 def with_neighbours(
@@ -79,10 +80,11 @@ def with_neighbours(
     Those two are structs of the ``order`` and ``values`` columns, and null at the group's ends.
     ``order`` sorts ascending with nulls first, and must be unique within a group.
     """
-    sliced = _slice(rows, by, order).withColumn("_row", F.struct(*order, *values))
+    all_rows, sliced = _slice(rows, by, order)
+    row = F.struct(*order, *values)
     across, within = _across_slices(by), _within_slice(by, order)
     ends = sliced.groupBy(*by, _SLICE).agg(
-        F.count("*").alias("size"), F.min("_row").alias("first"), F.max("_row").alias("last")
+        F.count("*").alias("size"), F.min(row).alias("first"), F.max(row).alias("last")
     )
     seams = ends.select(
         *by,
@@ -91,18 +93,32 @@ def with_neighbours(
         F.lag("last").over(across).alias("_before"),
         F.lead("first").over(across).alias("_after"),
     )
-    return _stitch(sliced, seams, by).select(
+    return _stitch(all_rows, seams, by).select(
         *rows.columns,
         (F.row_number().over(within) + F.expr("coalesce(_offset, 0)")).alias("position"),
-        F.coalesce(F.lag("_row").over(within), "_before").alias("previous"),
-        F.coalesce(F.lead("_row").over(within), "_after").alias("next"),
+        F.coalesce(F.lag(row).over(within), "_before").alias("previous"),
+        F.coalesce(F.lead(row).over(within), "_after").alias("next"),
     )
 
 
-def _slice(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    # The cuts come from a sample, so the checkpoint is what makes both readers agree on them.
-    in_ranges = rows.repartitionByRange(*by, *order)
-    return checkpoint(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
+def _slice(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
+) -> tuple[DataFrame, DataFrame]:
+    """All rows with their slice, and those of them that belong to groups that were cut."""
+
+    def cut(hot_rows: DataFrame) -> DataFrame:
+        # The cuts come from a sample, so it takes a checkpoint to make all readers agree on them.
+        in_ranges = hot_rows.repartitionByRange(*by, *order)
+        return checkpoint(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
+
+    if not by:
+        sliced = cut(rows)
+        return sliced, sliced
+    rows = checkpoint(rows)
+    hot = hot_keys(rows, by)
+    whole = rows.where(f"NOT {is_hot(by, hot)}").withColumn(_SLICE, F.lit(0))
+    sliced = cut(rows.where(is_hot(by, hot))) if hot else whole.limit(0)
+    return whole.union(sliced), sliced
 
 
 def _within_slice(by: Sequence[str], order: Sequence[Column | str]):
@@ -113,9 +129,9 @@ def _across_slices(by: Sequence[str]):
     return Window.partitionBy(*by).orderBy(_SLICE)
 
 
-def _stitch(sliced: DataFrame, seams: DataFrame, by: Sequence[str]) -> DataFrame:
+def _stitch(rows: DataFrame, seams: DataFrame, by: Sequence[str]) -> DataFrame:
     # Only a slice's first and last group can continue in another one. That leaves at most two rows
     # per shuffle partition to broadcast, whatever the size of the data.
     keys = [*by, _SLICE]
     crossing = seams.dropna(how="all", subset=[c for c in seams.columns if c not in keys])
-    return join_on(sliced, F.broadcast(crossing), keys, "left", null_safe=True)
+    return join_on(rows, F.broadcast(crossing), keys, "left", null_safe=True)

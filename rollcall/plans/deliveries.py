@@ -138,9 +138,9 @@ def skip_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A receipt for every delivered file: the records that loading keeps, pads and skips."""
     files = Dataset(spark, data_dir).read("csv_files")
     counts = named(
-        kept="count_if(size(fields) <= header_fields)",
+        kept=f"count_if({delimited.FITS_HEADER})",
         padded="count_if(size(fields) < header_fields)",
-        skipped="count_if(size(fields) > header_fields)",
+        skipped=f"count_if(NOT {delimited.FITS_HEADER})",
     )
     records = delimited.read_records(files.select("file_id", "content"))
     return (
@@ -160,7 +160,7 @@ def malformed_csv_records(
     files = Dataset(spark, data_dir).read("csv_files").select("file_id", "content")
     described = named(
         record_fields="size(fields)",
-        action="IF(size(fields) > header_fields, 'dropped', 'padded')",
+        action=f"IF({delimited.FITS_HEADER}, 'padded', 'dropped')",
         record_text=f"array_join(fields, {literal(delimited.CENSUS_CSV.separator)})",
     )
     misfits = checkpoint(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.literals import literal, named
+from rollcall.operators.frames import use_all_cores
 from rollcall.operators.joins import Lookup, look_up
 from rollcall.session import checkpoint
 from rollcall.sources import links
@@ -88,39 +89,40 @@ def choose_releases(pages: DataFrame, archives: DataFrame) -> DataFrame:
     )
 
 
-def _pages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return Dataset(spark, data_dir).read("index_pages").select(*columns)
+def _pages_to_parse(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    pages = Dataset(spark, data_dir).read("index_pages")
+    return use_all_cores(pages.select("page_id", *columns, "html"), "page_id")
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link of every crawled page, with its visible text."""
-    return links.extract_links(_pages(spark, data_dir, "page_id", "html"))
+    return links.extract_links(_pages_to_parse(spark, data_dir))
 
 
 def release_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that announce a census release, with their year and absolute address."""
-    return find_candidates(_pages(spark, data_dir, "page_id", "site", "html")).drop("site")
+    return find_candidates(_pages_to_parse(spark, data_dir, "site")).drop("site")
 
 
 def latest_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest release on every crawled page; pages that list none show zero candidates."""
-    pages = _pages(spark, data_dir, "page_id", "site", "html")
-    best = best_candidates(find_candidates(pages), ["page_id"])
-    return pages.drop("html").join(best, "page_id", "left").fillna({"candidates": 0})
+    pages = Dataset(spark, data_dir).read("index_pages").select("page_id", "site")
+    best = best_candidates(release_candidates(spark, data_dir), ["page_id"])
+    return pages.join(best, "page_id", "left").fillna({"candidates": 0})
 
 
 def release_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each release link was seen, whether it is still listed, and how often it was fetched."""
     data = Dataset(spark, data_dir)
-    pages = data.read("index_pages")
+    candidates = find_candidates(_pages_to_parse(spark, data_dir, "site", "fetched_at"))
     sightings = named(
         year="max(year)",
         pages="count(DISTINCT page_id)",
         first_seen="min(fetched_at)",
         last="max(struct(fetched_at, page_id))",
     )
-    seen = checkpoint(find_candidates(pages).groupBy("site", "url").agg(*sightings))
-    newest = newest_pages(pages).selectExpr("site", "page_id AS newest_page_id")
+    seen = checkpoint(candidates.groupBy("site", "url").agg(*sightings))
+    newest = newest_pages(data.read("index_pages")).selectExpr("site", "page_id AS newest_page_id")
     downloads = data.read("release_zips").groupBy("url").agg(F.count("*").alias("downloads"))
     return look_up(look_up(seen, newest, ["site"]), downloads, ["url"]).selectExpr(
         "site",

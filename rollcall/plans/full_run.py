@@ -40,18 +40,20 @@ def run_census(warehouse: Warehouse, pages: DataFrame, archives: DataFrame) -> D
     files = open_table_files(extraction.files.withColumnRenamed("archive_id", LOAD_ID))
     promotion = load_files(warehouse, files, ARCHIVE_SOURCE)
 
-    log.info("Checking quality and publishing")
-    view = publish_indicators(warehouse)
+    log.info("Checking quality")
     audit = warehouse.begin()
     side_by_side(
         spark,
         promotion.log_counts,
         lambda: audit.overwrite(RELEASES, extraction.releases),
         lambda: audit.overwrite(QUALITY_CHECKS, promotion.check_quality()),
-        lambda: write_dashboard(spark.table(view), warehouse.folder.uri),
     )
     audit.commit()
-    return spark.table(view)
+
+    log.info("Publishing the indicators and the dashboard")
+    indicators = spark.table(publish_indicators(warehouse))
+    write_dashboard(indicators, warehouse.folder.uri)
+    return indicators
 
 
 def census_full_run(

@@ -94,8 +94,11 @@ def start_history(
 
 
 def _copy_silver(change: Change, data: Dataset, spec: TableSpec) -> None:
-    rows = data.silver(spec).selectExpr("*", f"CAST(NULL AS bigint) AS {LOAD_ID}")
-    change.overwrite(spec.silver_table, rows, by_year=spec.year_column)
+    change.overwrite(spec.silver_table, _of_no_load(data.silver(spec)), by_year=spec.year_column)
+
+
+def _of_no_load(rows: DataFrame) -> DataFrame:
+    return rows.drop(LOAD_ID).selectExpr("*", f"CAST(NULL AS bigint) AS {LOAD_ID}")
 
 
 def refresh_by_year(
@@ -116,7 +119,10 @@ def refresh_by_year(
 def create_layers(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Set up the layers afresh, move existing raw and silver rows in, and describe the result."""
+    """Set up the layers afresh, move existing raw and silver rows in, and describe the result.
+
+    The raw rows become one batch: they do not keep their load ids.
+    """
     data = Dataset(spark, data_dir)
     raw = data.raw_tables
     warehouse = Warehouse.for_job(spark, "create_layers", warehouse_dir, in_catalog=True)
@@ -125,7 +131,7 @@ def create_layers(
     side_by_side(
         spark,
         *(partial(_copy_silver, change, data, spec) for spec in TABLES),
-        *(partial(change.overwrite, spec.raw_table, raw[spec]) for spec in TABLES),
+        *(partial(change.overwrite, spec.raw_table, _of_no_load(raw[spec])) for spec in TABLES),
     )
     change.commit()
     return union_all(_describe(warehouse, table) for table in DECLARED_COLUMNS)

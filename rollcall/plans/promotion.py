@@ -45,7 +45,7 @@ def raw_year_part(spec: TableSpec) -> str:
 
 
 def judge_loads(raw: RawTables, files: DataFrame | None = None) -> DataFrame:
-    """Counts per load, table and year part, with the whole load's verdict as ``accepted``.
+    """Counts and a checksum per load, table and year part, and whether the load is ``accepted``.
 
     However large a load is, it has at most about 140 such rows. ``opens_load`` marks one of them.
     """
@@ -56,6 +56,7 @@ def judge_loads(raw: RawTables, files: DataFrame | None = None) -> DataFrame:
             raw_rows="1",
             faulty_rows=f"int({is_faulty(spec)})",
             unreadable_files="0",
+            checksum=f"hash({', '.join(spec.columns)})",
         )
         return raw[spec].select(LOAD_ID, *found)
 
@@ -67,7 +68,8 @@ def judge_loads(raw: RawTables, files: DataFrame | None = None) -> DataFrame:
         accepted=f"sum(faulty_rows + unreadable_files) OVER (PARTITION BY {LOAD_ID}) = 0",
         opens_load=f"row_number() OVER (PARTITION BY {LOAD_ID} ORDER BY table_name, part) = 1",
     )
-    return evidence.groupBy(*_LOAD_TABLE, "part").agg(*named(**_TALLIES)).select("*", *verdict)
+    sums = named(**_TALLIES, checksum="try_sum(checksum)")
+    return evidence.groupBy(*_LOAD_TABLE, "part").agg(*sums).select("*", *verdict)
 
 
 def accepted_rows(
@@ -92,7 +94,7 @@ class Promotion:
     Constructing it judges the loads. :meth:`stage` writes one table out of sight, and :meth:`run`
     stages the rest and publishes all of them together with entries in the load log. Loads that the
     log shows as applied, under the same ``source``, are passed over, so a repeated run adds no row
-    twice. After a stop, a new promotion of the same loads reuses the tables already staged.
+    twice. After a stop, a new promotion of the same rows reuses the tables already staged.
 
     ``files`` are the CSV files that the rows came from, if any. ``turn`` is the SQL expression over
     raw rows that puts the loads in order.

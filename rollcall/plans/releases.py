@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from rollcall.census import COUNT_TABLES, TABLES, shared_count_names
 from rollcall.functions.literals import named
-from rollcall.operators.frames import per_table, union_all
+from rollcall.operators.frames import per_table, union_all, use_all_cores
 from rollcall.operators.joins import look_up
 from rollcall.operators.ordering import with_neighbours
 from rollcall.plans.deliveries import load_files, read_table_files
 from rollcall.plans.discovery import choose_releases
+from rollcall.plans.layers import LOAD_LOG
 from rollcall.session import checkpoint, scratch_folder, scratch_table
 from rollcall.sources import delimited
 from rollcall.sources.archives import (
@@ -61,6 +62,16 @@ def list_archives(spark: SparkSession, *patterns: str) -> DataFrame:
     )
 
 
+def archives_not_loaded(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
+    """Leave out the archives that were applied before, so that a daily run does not unpack them."""
+    stored = warehouse.snapshot()
+    if LOAD_LOG not in stored:
+        return archives
+    applied = stored.read(LOAD_LOG).where(f"applied AND source = '{ARCHIVE_SOURCE}'")
+    ids = applied.selectExpr(f"{LOAD_ID} AS archive_id").distinct()
+    return look_up(archives, ids, ["archive_id"], "left_anti")
+
+
 def load_archives(warehouse: Warehouse, archives: DataFrame) -> tuple[Promotion, DataFrame]:
     """Load each complete archive as one load, in order of download.
 
@@ -74,7 +85,8 @@ def load_archives(warehouse: Warehouse, archives: DataFrame) -> tuple[Promotion,
 
 
 def _archives(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return with_body(Dataset(spark, data_dir).read("release_zips"), "archive_id", *columns)
+    archives = Dataset(spark, data_dir).read("release_zips")
+    return use_all_cores(with_body(archives, "archive_id", *columns), "archive_id")
 
 
 def extract_latest_releases(
@@ -103,7 +115,7 @@ def skipped_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that are lost because only a table's first matching member is loaded."""
     files = checkpoint(unpack_skipped(_archives(spark, data_dir), TABLES))
     members = files.drop("content")
-    rows = delimited.skip_bad_lines(delimited.read_records(files))
+    rows = delimited.read_records(files).where(delimited.FITS_HEADER)
     marked = union_all([members, rows.selectExpr(*members.columns, "true AS is_row")])
     return marked.groupBy(*members.columns).agg(F.count("is_row").alias("lost_rows"))
 
@@ -142,7 +154,7 @@ def backfill_archives(
     An unreadable, incomplete or rejected archive is reported and stops nothing.
     """
     warehouse = Warehouse.for_job(spark, "backfill_archives", warehouse_dir)
-    promotion, failed = load_archives(warehouse, Dataset(spark, data_dir).read("release_zips"))
+    promotion, failed = load_archives(warehouse, _archives(spark, data_dir, "fetched_at"))
     judged = promotion.verdicts.groupBy(
         LOAD_ID, *named(status="IF(accepted, 'accepted', 'rejected')")
     ).agg(F.sum("raw_rows").alias("raw_rows"))

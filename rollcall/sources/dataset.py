@@ -59,9 +59,13 @@ class Dataset:
         return self.read(spec.name)
 
     def raw(self, spec: TableSpec) -> DataFrame:
-        """Pending loads: ``load_id``, the data columns as text, and ``_loaded_at``."""
+        """Pending loads: ``load_id``, the data columns as text, and ``_loaded_at``.
+
+        In a warehouse, the rows that no load brought count as load 0.
+        """
         if spec.raw_table in self.stored:
-            return self.stored.read(spec.raw_table)
+            rows = self.stored.read(spec.raw_table).select(LOAD_ID, *spec.columns, LOADED_AT)
+            return rows.fillna({LOAD_ID: 0})
         return self.read(f"raw_{spec.name}")
 
     @cached_property

@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from rollcall.functions.literals import literal, literals, named
 from rollcall.operators.conform import normalize_nulls
 
-_RECORDS_PER_BLOCK = 2000
+# SQL over a record: it is a row. Records with more fields than their header are not.
+FITS_HEADER = "size(fields) <= header_fields"
+
+_RECORDS_PER_BLOCK = 1000
 
 
 @dataclass(frozen=True)
@@ -43,10 +46,10 @@ class CsvFormat:
 CENSUS_CSV = CsvFormat()
 
 
-def has_records(content: str = "content") -> str:
-    """SQL condition: the file holds at least a header. Any other file is unreadable."""
+def has_records() -> str:
+    """SQL condition: ``content`` holds at least a header. Any other file is unreadable."""
     first_record = literal(r"[^\r\n]|\r(?!\n)")
-    return f"coalesce(CAST({content} AS string) RLIKE {first_record}, false)"
+    return f"coalesce(CAST(content AS string) RLIKE {first_record}, false)"
 
 
 def normalize_headers(names: str) -> str:
@@ -75,41 +78,19 @@ def read_headers(files: DataFrame, csv: CsvFormat = CENSUS_CSV) -> DataFrame:
 
 
 def read_records(files: DataFrame, csv: CsvFormat = CENSUS_CSV, **per_header: str) -> DataFrame:
-    """One row per record after the header: ``record_no``, ``fields`` and ``header_fields``.
+    """One row per record after the header: ``header_fields``, ``fields`` and ``record_no``.
 
     Each ``per_header`` expression over the normalized array ``header`` adds a column; it is
-    evaluated once per block of records, not once per record. The blocks are shuffled before they
-    are split into fields, which spreads a large file over the whole cluster.
+    evaluated once per block of records, not once per record.
     """
-    carried = [name for name in files.columns if name != "content"]
-    all_records = f"regexp_extract_all({_text(csv)}, {_record_pattern(csv)}, 0)"
-    cut_into_blocks = f"""
-        inline(transform(
-            sequence(1, greatest(size(records) - 1, 1), {_RECORDS_PER_BLOCK}),
-            first_no -> named_struct(
-                'header', get(records, 0),
-                'first_no', first_no,
-                'block', slice(records, first_no + 1, {_RECORDS_PER_BLOCK}))))"""
-    blocks = (
-        files.select(*carried, *named(records=all_records))
-        .selectExpr(*carried, cut_into_blocks)
-        .repartition(*carried, "first_no", F.expr("get(block, 0)"))
-        .withColumn("header", F.expr(normalize_headers(_fields("header", csv))))
-        .select(*carried, "first_no", "block", *named(header_fields="size(header)", **per_header))
-    )
-    split_block = f"posexplode(transform(block, record -> {_fields('record', csv)}))"
     return (
-        blocks.selectExpr("*", f"{split_block} AS (offset, fields)")
+        _blocks(files, csv, per_header)
+        .selectExpr("*", f"posexplode({_split_block(csv)}) AS (offset, fields)")
         .withColumn("record_no", F.expr("CAST(first_no AS bigint) + offset"))
         .drop("first_no", "block", "offset")
     )
 
 
-def skip_bad_lines(records: DataFrame) -> DataFrame:
-    """Drop records with more fields than their header. Shorter ones stay, to be padded."""
-    return records.where("size(fields) <= header_fields")
-
-
 def scan_csv(
     files: DataFrame,
     columns: Sequence[str],
@@ -118,18 +99,50 @@ def scan_csv(
 ) -> DataFrame:
     """The rows of all files as the text ``columns``.
 
-    Of equal header names the first counts. Columns that a file lacks and missing values are null;
-    everything else stays as written.
+    Records with more fields than their header are skipped. Of equal header names the first counts.
+    Missing values, and columns that a file or a short record lacks, are null; everything else stays
+    as written.
+    """
+    useful_aliases = {old: new for old, new in (aliases or {}).items() if new in columns}
+    header = rename_aliases("header", useful_aliases)
+    places = f"transform(array({literals(columns)}), c -> int(array_position({header}, c)) - 1)"
+    row = ", ".join(f"get(fields, places[{n}]) AS {name}" for n, name in enumerate(columns))
+    kept = f"filter({_split_block(csv)}, fields -> {FITS_HEADER})"
+    rows = _blocks(files, csv, {"places": places}).selectExpr(
+        *_carried(files), f"inline(transform({kept}, fields -> struct({row})))"
+    )
+    return normalize_nulls(rows, columns)
+
+
+def _blocks(files: DataFrame, csv: CsvFormat, per_header: Mapping[str, str]) -> DataFrame:
+    """Each file's records in arrays named ``block``, with the number of the first as ``first_no``.
+
+    Blocks are shuffled before they are split into fields, which is most of the work. That spreads a
+    large file over the whole cluster.
     """
-    header = rename_aliases("header", aliases or {})
-    places = (
-        f"transform(array({literals(columns)}), "
-        f"wanted -> CAST(array_position({header}, wanted) AS int) - 1)"
+    carried = _carried(files)
+    cut_into_blocks = f"""
+        inline(transform(
+            sequence(1, greatest(size(records) - 1, 1), {_RECORDS_PER_BLOCK}),
+            first_no -> named_struct(
+                'header', get(records, 0),
+                'first_no', first_no,
+                'block', slice(records, first_no + 1, {_RECORDS_PER_BLOCK}))))"""
+    return (
+        files.select(*carried, *named(records=_records(csv)))
+        .selectExpr(*carried, cut_into_blocks)
+        .repartition(*carried, "first_no", F.expr("get(block, 0)"))
+        .withColumn("header", F.expr(normalize_headers(_fields("header", csv))))
+        .select(*carried, "first_no", "block", *named(header_fields="size(header)", **per_header))
     )
-    carried = [name for name in files.columns if name != "content"]
-    records = skip_bad_lines(read_records(files, csv, places=places))
-    placed = {name: f"get(fields, places[{index}])" for index, name in enumerate(columns)}
-    return normalize_nulls(records.select(*carried, *named(**placed)), columns)
+
+
+def _carried(files: DataFrame) -> list[str]:
+    return [name for name in files.columns if name != "content"]
+
+
+def _split_block(csv: CsvFormat) -> str:
+    return f"transform(block, record -> {_fields('record', csv)})"
 
 
 def _text(csv: CsvFormat) -> str:
@@ -140,6 +153,13 @@ def _record_pattern(csv: CsvFormat) -> str:
     return literal(rf'(?:[^"\r\n]++|{csv.quoted_field}|"|\r(?!\n))++')
 
 
+def _records(csv: CsvFormat) -> str:
+    """SQL: a file's records. Files without quotes take a plain split."""
+    return rf"""IF(contains(content, X'22'),
+        regexp_extract_all({_text(csv)}, {_record_pattern(csv)}, 0),
+        array_remove(split(replace({_text(csv)}, '\r\n', '\n'), '\n'), ''))"""
+
+
 def _fields(record: str, csv: CsvFormat) -> str:
     """SQL: the unquoted fields of a record. Records without quotes take a plain split."""
     separator = csv.separator_pattern

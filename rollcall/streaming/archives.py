@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollcall.census import SCHOOL, TABLES
 from rollcall.functions.literals import named
 from rollcall.operators.conform import stamp_loaded_at, utc_now
-from rollcall.operators.frames import per_table
+from rollcall.operators.frames import per_table, use_all_cores
 from rollcall.plans.deliveries import read_table_files
 from rollcall.plans.layers import stored_schema
 from rollcall.session import scratch_table, side_by_side
@@ -34,7 +34,8 @@ def start_archive_ingest(
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        unpacked = scratch_table(unpack_routed(batch, TABLES), "table_name")
+        arrived = use_all_cores(batch, "archive_id")
+        unpacked = scratch_table(unpack_routed(arrived, TABLES), "table_name")
         files = unpacked.selectExpr(f"archive_id AS {LOAD_ID}", "table_name", "content")
         failed = unpacked.where("table_name IS NULL").select("archive_id", "url", "status")
         appended = {spec.raw_table: read_table_files(files, spec) for spec in TABLES}

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from rollcall.census import TABLES
 from rollcall.functions.literals import named
-from rollcall.operators.frames import per_table
+from rollcall.operators.frames import per_table, use_all_cores
 from rollcall.operators.ordering import top_k
 from rollcall.plans.discovery import find_candidates
 from rollcall.plans.load_audits import VIOLATIONS, inspect_raw
@@ -57,7 +57,8 @@ def start_release_watch(
 
     def apply(change: Change, batch: DataFrame) -> None:
         first_link = "min(struct(fetched_at AS first_seen, page_id, pos, url))"
-        arrived = _announcements(find_candidates(batch), first_link, "count(DISTINCT page_id)")
+        candidates = find_candidates(use_all_cores(batch, "page_id"))
+        arrived = _announcements(candidates, first_link, "count(DISTINCT page_id)")
         both = arrived.unionByName(change.read(ANNOUNCED_RELEASES))
         merged = _announcements(both, "min(struct(first_seen, page_id, url))", "sum(pages)")
         newest = top_k(merged, [F.desc("year")], 1, by=["site"]).drop("rank")

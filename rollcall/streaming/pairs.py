@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rollcall.census import KEY, MATRICULAS, TURMAS
 from rollcall.operators.conform import cast_typed
 from rollcall.operators.frames import union_all
-from rollcall.operators.joins import hot_keys, salted_join
+from rollcall.operators.joins import salted_join
+from rollcall.operators.skew import hot_keys
 from rollcall.plans.schools import HAS_KEY
 from rollcall.session import in_parallel, measured_checkpoint, side_by_side
 from rollcall.sources.dataset import Dataset

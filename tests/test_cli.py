@@ -5,7 +5,8 @@ import uuid
 import pytest
 
 from rollcall.cli import main
-from tests.helpers import bag, write_dataset, zipped
+from rollcall.sources import jdbc
+from tests.helpers import bag, school, settings, write_dataset, zipped
 
 SCHOOLS = "NU_ANO_CENSO;CO_ENTIDADE;SG_UF;TP_SITUACAO_FUNCIONAMENTO\n{year};1;QR;1\n"
 CLASSES = "NU_ANO_CENSO;CO_ENTIDADE;QT_TUR_BAS\n{year};1;4\n"
@@ -59,6 +60,7 @@ def test_archives_on_disk_load_once_and_feed_any_job(spark, rollcall, warehouse,
         (tmp_path / f"{year}.zip").write_bytes(release(year=year, n=(year - 2022) * 50))
         assert rollcall("load-archives", f"{tmp_path}/*.zip") == 0
     assert bag(warehouse.read("silver.matriculas"), "qt_mat_bas") == {(50,): 1, (100,): 1, (9,): 2}
+    assert bag(warehouse.read("raw.turmas"), "nu_ano_censo") == {("2024",): 1}
 
     output = f"{tmp_path}/jumps"
     assert main(["job", "enrolment_jumps", "--data", warehouse.folder.uri, "--output", output]) == 0
@@ -85,6 +87,15 @@ def test_a_full_run_reports_failed_checks_and_can_be_repeated(
     assert (tmp_path / "warehouse" / "dashboard.html").exists()
 
 
+def test_a_result_can_be_handed_to_a_database(spark, tmp_path):
+    folder = write_dataset(tmp_path / "data", escolas=[school(2024, 1), school(2024, 2)])
+    database = jdbc.Database(f"jdbc:derby:{tmp_path}/db;create=true")
+    with settings(spark, {jdbc.URL_SETTING: database.url}):
+        assert main(["job", "indicator_table", "--data", folder, "--jdbc-table", "gold"]) == 0
+    stored = jdbc.read_jdbc_table(spark, database, "gold")
+    assert bag(stored, "ds_dependencia", "total_escolas") == {("Não Informado", 2): 1}
+
+
 def test_a_failure_gives_exit_code_one(rollcall, tmp_path):
     assert rollcall("run", "--data", f"{tmp_path}/nowhere") == 1
 

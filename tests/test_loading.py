@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 
 from rollcall.census import MATRICULAS, TABLES, TURMAS
+from rollcall.operators.conform import conform_columns
 from rollcall.plans import deliveries, gold, load_audits, loads
 from rollcall.plans.indicators import indicators
 from rollcall.plans.layers import LOAD_LOG, start_history
+from rollcall.plans.promotion import Promotion
 from rollcall.sources.dataset import Dataset
 from rollcall.sources.warehouse import Change
 from tests import brute_force
@@ -83,6 +85,17 @@ def test_a_crash_between_tables_shows_nothing_and_the_restart_finishes_the_rest(
     assert stamps == [{(promotion.loaded_at,): n} for n in (1, 2, 1)]
 
 
+def test_a_staged_table_is_not_reused_for_a_load_that_was_corrected_since(spark, warehouse):
+    def promotion(count):
+        rows = spark.sql(f"SELECT 2024 AS nu_ano_censo, 1 AS co_entidade, {count} AS qt_tur_bas")
+        text = conform_columns(rows, TURMAS.columns).selectExpr("1L AS load_id", "*")
+        return Promotion(warehouse, {TURMAS: text}, "test", [TURMAS])
+
+    promotion(5).stage(TURMAS)
+    promotion(6).run()
+    assert bag(warehouse.read(TURMAS.silver_table), "qt_tur_bas") == {(6,): 1}
+
+
 def test_a_merge_keeps_the_files_of_other_years(spark, pending_dir, warehouse, caplog):
     start_history(warehouse, Dataset(spark, pending_dir), copy=True)
     tables = [spec.silver_table for spec in TABLES]

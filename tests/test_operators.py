@@ -61,7 +61,8 @@ def test_sliced_windows_equal_plain_ones(spark):
         "nullif(id % 5, 0) AS w",
     )
     over = "OVER (PARTITION BY g ORDER BY t)"
-    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "9"}):
+    two_hot_groups = {"spark.sql.shuffle.partitions": "9", "spark.rollcall.hotKeyRows": "40"}
+    with settings(spark, {**AS_IF_LARGE, **two_hot_groups}):
         totals = ordering.running_totals(rows, ["g"], ["t"], total="w")
         neighbours = ordering.with_neighbours(rows, ["g"], ["t"], ["w"])
         ranked = ordering.rank_rows(rows, [F.desc("t")])
