@@ -115,9 +115,10 @@ def _ways(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> str:
 
 
 def _salt(dealt: DataFrame, copied: DataFrame, ways: str, salt: str) -> tuple[DataFrame, DataFrame]:
-    # The input partition makes a good salt: it separates even identical rows, and unlike a random
-    # number it is the same when a lost task runs again.
-    own_salt = F.expr(f"spark_partition_id() % {ways}")
+    # The input partition separates even identical rows. Unlike a random number, this salt comes out
+    # the same when a lost task runs again.
+    values = ", ".join(f"`{name}`" for name, kind in dealt.dtypes if "map<" not in kind)
+    own_salt = F.expr(f"IF({ways} = 1, 0, pmod(xxhash64(spark_partition_id(), {values}), {ways}))")
     every_salt = F.expr(f"explode(sequence(0, {ways} - 1))")
     return dealt.withColumn(salt, own_salt), copied.withColumn(salt, every_salt)
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 HotKeys = Mapping[int, int]
 
 HOT_KEY_ROWS_SETTING = "spark.rollcall.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 20_000
-_SAMPLED_ROWS_OF_A_HOT_KEY = 50
+_DEFAULT_HOT_KEY_ROWS = 2000
+_SAMPLED_ROWS_OF_A_HOT_KEY = 20
 _MOST_HOT_KEYS = 1000
 
 
