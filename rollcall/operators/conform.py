@@ -37,7 +37,9 @@ def normalize_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def enforce_constraints(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Pass text rows through, but fail the job at the first fault and say what it is."""
     message = f"concat({literal(f'Faulty {spec.name} row: ')}, to_json({row_faults(spec)}))"
-    return rows.where(f"IF({is_faulty(spec)}, raise_error({message}), 1) = 1")
+    # The partition id pins the check in place. Spark would otherwise push it below a join, where it
+    # fails on rows that the join removes.
+    return rows.where(f"IF({is_faulty(spec)}, raise_error({message}), spark_partition_id()) >= 0")
 
 
 def faulty_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:

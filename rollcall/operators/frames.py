@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.functions.literals import literal
+from rollcall.session import in_parallel
 from rollcall.spec import TableSpec
 
 
@@ -23,6 +24,14 @@ def per_table(specs: Iterable[TableSpec], build: Callable[[TableSpec], DataFrame
     )
 
 
+def per_table_in_parallel(
+    spark: SparkSession, specs: Sequence[TableSpec], build: Callable[[TableSpec], DataFrame]
+) -> DataFrame:
+    """:func:`per_table` for a ``build`` that runs Spark jobs of its own."""
+    built = dict(zip(specs, in_parallel(spark, build, specs), strict=True))
+    return per_table(specs, lambda spec: built[spec])
+
+
 def use_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:
     """Spread a plain scan that would leave half the cores idle; never shuffle a larger one.
 

@@ -144,7 +144,7 @@ def skip_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     records = delimited.read_records(files.select("file_id", "content"))
     return (
-        files.select("file_id", "table_name", *named(readable=delimited.has_records()))
+        files.select("file_id", "table_name", *named(readable=delimited.HAS_RECORDS))
         .join(records.groupBy("file_id").agg(*counts), "file_id", "left")
         .fillna(0)
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,22 +53,24 @@ def _select_list(expressions: Mapping[str, str]) -> str:
     return ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
 
 
-def indicator_query(labelled: bool = True) -> str:
+def indicator_query(by: Sequence[str] | None = None) -> str:
     """Spark SQL for the indicators, over ``{escolas}``, ``{turmas}`` and ``{matriculas}``.
 
     The figures are defined on the plain left join of the three tables, in which repeated keys
     multiply rows. Those rows are never made. Each table is reduced to one row per key, and every
     sum is weighted by the number of rows that the other two tables have for that key.
 
-    Groups are formed by code, so with ``labelled`` several rows may carry the same labels.
+    ``by`` names any school columns to group by. Without it, the groups are those of the gold table.
+    They are formed by code and shown by label, so several rows may carry the same labels.
     """
-    key, group = ", ".join(KEY), ", ".join(GROUP)
+    key, group = ", ".join(KEY), ", ".join(by or GROUP)
+    school_in_group = ", ".join(dict.fromkeys([*KEY, *(by or GROUP)]))
     rows_with = {feature: f"count_if({condition})" for feature, condition in FEATURES.items()}
     weighted = {feature: f"e.{feature} * nvl(t.n, 1) * nvl(m.n, 1)" for feature in FEATURES}
-    shown = f"{YEAR}, {STATE}, {_select_list(LABELS)}" if labelled else group
+    shown = group if by else f"{YEAR}, {STATE}, {_select_list(LABELS)}"
     return f"""
         WITH e AS (
-            SELECT {key}, {STATE}, {OWNER}, {LOCATION}, count(*) AS n, {_select_list(rows_with)}
+            SELECT {school_in_group}, count(*) AS n, {_select_list(rows_with)}
             FROM {{escolas}} WHERE {IS_ACTIVE} GROUP BY ALL
         ), t AS (
             SELECT {key}, count(*) AS n, sum(qt_tur_bas) AS total FROM {{turmas}} GROUP BY ALL
@@ -84,10 +86,10 @@ def indicator_query(labelled: bool = True) -> str:
 
 
 def indicators(
-    escolas: DataFrame, turmas: DataFrame, matriculas: DataFrame, labelled: bool = True
+    escolas: DataFrame, turmas: DataFrame, matriculas: DataFrame, by: Sequence[str] | None = None
 ) -> DataFrame:
     """:func:`indicator_query` over three DataFrames."""
-    query = indicator_query(labelled)
+    query = indicator_query(by)
     return escolas.sparkSession.sql(query, escolas=escolas, turmas=turmas, matriculas=matriculas)
 
 

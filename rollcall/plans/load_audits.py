@@ -24,11 +24,10 @@ from rollcall.functions.values import (
     unless_missing,
 )
 from rollcall.operators import replace
-from rollcall.operators.frames import per_table, union_all
+from rollcall.operators.frames import per_table, per_table_in_parallel, union_all
 from rollcall.operators.joins import look_up
 from rollcall.operators.ordering import with_neighbours
 from rollcall.plans.promotion import accepted_rows, key_versions
-from rollcall.session import in_parallel
 from rollcall.sources.dataset import Dataset
 from rollcall.sources.warehouse import Warehouse
 from rollcall.spec import LOAD_ID, TableSpec
@@ -139,9 +138,8 @@ def superseded_rows(
         rows = replace.superseded_rows(data.silver(spec), loaded[spec], spec.key, LOAD_ID)
         return rows.withColumnsRenamed(shared_count_names(spec))
 
-    found = dict(zip(COUNT_TABLES, in_parallel(spark, doomed, COUNT_TABLES)))
     change = Warehouse.for_job(spark, "superseded_rows", warehouse_dir).begin()
-    change.overwrite(SUPERSEDED_ROWS, per_table(COUNT_TABLES, found.get))
+    change.overwrite(SUPERSEDED_ROWS, per_table_in_parallel(spark, COUNT_TABLES, doomed))
     return change.commit().read(SUPERSEDED_ROWS)
 
 
@@ -166,7 +164,7 @@ def load_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(*KEY, LOAD_ID, "old_rows", "new_rows", *named(change=change))
         )
 
-    return per_table(TABLES, dict(zip(TABLES, in_parallel(spark, changes, TABLES))).get)
+    return per_table_in_parallel(spark, TABLES, changes)
 
 
 def enrolment_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from rollcall.plans.layers import LOAD_LOG, stored_schema
 from rollcall.plans.quality import check_tables
 from rollcall.plans.schools import HAS_KEY
 from rollcall.session import measured_checkpoint, side_by_side
-from rollcall.sources.delimited import has_records
+from rollcall.sources.delimited import HAS_RECORDS
 from rollcall.sources.warehouse import Warehouse, year_part
 from rollcall.spec import LOAD_ID, LOADED_AT, TableSpec
 
@@ -62,7 +62,7 @@ def judge_loads(raw: RawTables, files: DataFrame | None = None) -> DataFrame:
 
     evidence = per_table(raw, findings)
     if files is not None:
-        unreadable = named(unreadable_files=f"int(NOT {has_records()})")
+        unreadable = named(unreadable_files=f"int(NOT {HAS_RECORDS})")
         evidence = union_all([evidence, files.select(*_LOAD_TABLE, *unreadable)])
     verdict = named(
         accepted=f"sum(faulty_rows + unreadable_files) OVER (PARTITION BY {LOAD_ID}) = 0",
@@ -72,12 +72,17 @@ def judge_loads(raw: RawTables, files: DataFrame | None = None) -> DataFrame:
     return evidence.groupBy(*_LOAD_TABLE, "part").agg(*sums).select("*", *verdict)
 
 
+def rejected_loads(raw: RawTables) -> Lookup:
+    """The ids of the loads that have a faulty row in any table."""
+    faulty = union_all(rows.where(is_faulty(spec)).select(LOAD_ID) for spec, rows in raw.items())
+    return Lookup(faulty.distinct(), [LOAD_ID])
+
+
 def accepted_rows(
     raw: RawTables, specs: Sequence[TableSpec] = TABLES
 ) -> dict[TableSpec, DataFrame]:
     """The typed rows of accepted loads for ``specs``. Loads are judged on all of ``raw``."""
-    faulty = union_all(rows.where(is_faulty(spec)).select(LOAD_ID) for spec, rows in raw.items())
-    rejected = Lookup(faulty.distinct(), [LOAD_ID])
+    rejected = rejected_loads(raw)
     return {spec: cast_typed(rejected.join(raw[spec], "left_anti"), spec, "none") for spec in specs}
 
 

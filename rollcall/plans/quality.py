@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,28 +32,34 @@ def check_tables(
     spark: SparkSession,
     read: Callable[[TableSpec], DataFrame],
     expected_rows: Mapping[TableSpec, int | None],
+    only: Collection[str] | None = None,
 ) -> DataFrame:
-    """The volume, school-id and year checks of each table in ``expected_rows``."""
-    specs = {spec.name: spec for spec in expected_rows}
-    checks = {
-        spec.name: [
-            expectations.expect_row_count(rows),
+    """The volume, school-id and year checks of each table, or ``only`` those of some names."""
+
+    def checks(spec: TableSpec) -> list[expectations.Expectation]:
+        standard = [
+            expectations.expect_row_count(expected_rows[spec]),
             expectations.expect_not_null(SCHOOL, "school_id_not_null"),
             expectations.expect_between(YEAR, *VALID_YEARS, "year_in_range"),
         ]
-        for spec, rows in expected_rows.items()
-    }
-    return expectations.quality_report(spark, lambda name: read(specs[name]), checks)
+        return [check for check in standard if only is None or check.name in only]
+
+    specs = {spec.name: spec for spec in expected_rows}
+    wanted = {name: checks(spec) for name, spec in specs.items()}
+    return expectations.quality_report(spark, lambda name: read(specs[name]), wanted)
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(
+    spark: SparkSession, data_dir: str, only: Collection[str] | None = None
+) -> DataFrame:
     """Check that each silver table has its raw table's row count, school ids and valid years."""
     data = Dataset(spark, data_dir)
 
     def raw_rows(spec: TableSpec) -> int | None:
         return expectations.try_measure(spec.raw_table, lambda: data.raw(spec), ["count(*)"])[0]
 
-    return check_tables(spark, data.silver, dict(zip(TABLES, in_parallel(spark, raw_rows, TABLES))))
+    expected_rows = dict(zip(TABLES, in_parallel(spark, raw_rows, TABLES)))
+    return check_tables(spark, data.silver, expected_rows, only)
 
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

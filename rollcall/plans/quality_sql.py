@@ -17,11 +17,16 @@ def _checks(table: str) -> list[str]:
     ]
 
 
-QUALITY_REPORT = f"""
-    SELECT *, observed = expected AS passed,
-           bool_and(observed = expected) OVER (PARTITION BY table_name) AS table_passed,
-           bool_and(observed = expected) OVER () AS all_passed
-    FROM ({union(check for table in TABLE_NAMES for check in _checks(table))})"""
+def report_on(condition: str) -> str:
+    return f"""
+        SELECT *, observed = expected AS passed,
+               bool_and(observed = expected) OVER (PARTITION BY table_name) AS table_passed,
+               bool_and(observed = expected) OVER () AS all_passed
+        FROM ({union(check for table in TABLE_NAMES for check in _checks(table))})
+        WHERE {condition}"""
+
+
+QUALITY_REPORT = report_on("true")
 
 
 def _rows_of_key(table: str) -> str:

@@ -18,19 +18,21 @@ def _display(column: str) -> str:
     return rf"regexp_replace(printf('%.2f', coalesce({column}, 0)::DOUBLE), '(\.00|0)$', '')"
 
 
-_IN_GOLD_ORDER = _ranked(
+DISPLAYED = dict(zip(HEADINGS, map(_display, COLUMNS), strict=True))
+BY_SCHOOL_SIZE = _ranked("media_alunos_escola DESC NULLS LAST")
+IN_GOLD_ORDER = _ranked(
     """nu_ano_censo, media_alunos_escola DESC NULLS LAST,
     pct_escolas_conectadas DESC NULLS LAST, pct_com_acessibilidade DESC NULLS LAST"""
 )
 
 INDICATOR_PREVIEW = f"""
-    SELECT place::INT AS rank, * EXCLUDE (place) FROM {_IN_GOLD_ORDER} WHERE place <= 3"""
+    SELECT place::INT AS rank, * EXCLUDE (place) FROM {IN_GOLD_ORDER} WHERE place <= 3"""
 
-ORDER_INDICATORS = f"SELECT place AS position, * EXCLUDE (place) FROM {_IN_GOLD_ORDER}"
+ORDER_INDICATORS = f"SELECT place AS position, * EXCLUDE (place) FROM {IN_GOLD_ORDER}"
 
-INDICATOR_REPORT = f"WITH ordered AS MATERIALIZED {_IN_GOLD_ORDER} " + union(
-    f"SELECT place AS position, '{heading}' AS label, {_display(column)} AS display FROM ordered"
-    for column, heading in zip(COLUMNS, HEADINGS, strict=True)
+INDICATOR_REPORT = f"WITH ordered AS MATERIALIZED {IN_GOLD_ORDER} " + union(
+    f"SELECT place AS position, '{heading}' AS label, {display} AS display FROM ordered"
+    for heading, display in DISPLAYED.items()
 )
 
 DASHBOARD_TOP_THREE = f"""
@@ -41,4 +43,4 @@ DASHBOARD_TOP_THREE = f"""
            replace(printf('%,d', coalesce(total_matriculas, 0)), ',', '.') AS matriculas_text,
            printf('%.1f', coalesce(razao_alunos_turma, 0)) AS alunos_turma_text,
            pct_com_acessibilidade, pct_escolas_conectadas
-    FROM {_ranked("media_alunos_escola DESC NULLS LAST")} WHERE place <= 3"""
+    FROM {BY_SCHOOL_SIZE} WHERE place <= 3"""

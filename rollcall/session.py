@@ -31,7 +31,12 @@ RECOMMENDED_SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with the recommended settings. No result depends on them."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("rollcall").config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName("rollcall").config(map=merged).getOrCreate()
+    # Spark 4.1 logs a harmless stack trace for every path pattern that it reads.
+    spark._jvm.org.apache.logging.log4j.core.config.Configurator.setLevel(
+        "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink", "ERROR"
+    )
+    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from rollcall.functions.literals import literal, literals, named
 from rollcall.operators.conform import normalize_nulls
 
+# SQL over a file: it holds at least a header. Any other file is unreadable.
+HAS_RECORDS = r"coalesce(CAST(content AS string) RLIKE '[^\r\n]|\r(?!\n)', false)"
 # SQL over a record: it is a row. Records with more fields than their header are not.
 FITS_HEADER = "size(fields) <= header_fields"
 
@@ -46,12 +48,6 @@ class CsvFormat:
 CENSUS_CSV = CsvFormat()
 
 
-def has_records() -> str:
-    """SQL condition: ``content`` holds at least a header. Any other file is unreadable."""
-    first_record = literal(r"[^\r\n]|\r(?!\n)")
-    return f"coalesce(CAST(content AS string) RLIKE {first_record}, false)"
-
-
 def normalize_headers(names: str) -> str:
     """SQL: an array of header names, trimmed and in lower case."""
     padding = literal(r"(?U)\A\s+|\s+\z")
@@ -70,7 +66,7 @@ def read_headers(files: DataFrame, csv: CsvFormat = CENSUS_CSV) -> DataFrame:
     """One row per readable file, with its normalized names as the array ``header``."""
     first_record = f"regexp_extract({_text(csv)}, {_record_pattern(csv)}, 0)"
     return (
-        files.where(has_records())
+        files.where(HAS_RECORDS)
         .withColumn("header", F.expr(first_record))
         .withColumn("header", F.expr(normalize_headers(_fields("header", csv))))
         .drop("content")

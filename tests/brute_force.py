@@ -18,6 +18,7 @@ from tests.helpers import read_rows, run_sql, write_dataset
 
 JOBS = {}
 SPECS = {spec.name: spec for spec in TABLES}
+ALIASES = {"co_turma": "id_turma", "co_matricula": "id_matricula"}
 BITS = {"smallint": 16, "int": 32, "bigint": 64}
 
 
@@ -314,6 +315,30 @@ def scan_csv(folder):
                 yield file["file_id"], *row.values()
 
 
+@job("table_name file_id nu_ano_censo co_entidade " + " ".join(f"qt_{c}" for c in COUNTS))
+def conform_columns(folder):
+    for file in read_rows(folder, "csv_files"):
+        if file["table_name"] in ("turmas", "matriculas"):
+            for row in text_rows(file["content"], file["table_name"]):
+                yield file["table_name"], file["file_id"], *row.values()
+
+
+@job("table_name column_name files")
+def normalize_headers(folder):
+    files = Counter()
+    for file in read_rows(folder, "csv_files"):
+        for header in records(file["content"])[:1]:
+            files.update({(file["table_name"], name.strip().lower()) for name in header})
+    return [(*name, count) for name, count in files.items()]
+
+
+@job("table_name former_name column_name files")
+def rename_aliases(folder):
+    for table, name, files in map(dict.values, normalize_headers(folder)):
+        if name in ALIASES:
+            yield table, name, ALIASES[name], files
+
+
 @job("file_id table_name readable kept padded skipped")
 def skip_bad_lines(folder):
     for file in read_rows(folder, "csv_files"):
@@ -336,13 +361,12 @@ def malformed_csv_records(folder):
 
 @job("file_id column_name table_name drift position aliased")
 def header_drift(folder):
-    aliases = {"co_turma": "id_turma", "co_matricula": "id_matricula"}
     for file in read_rows(folder, "csv_files"):
         table, found = file["table_name"], records(file["content"])
         if table not in SPECS or not found:
             continue
         written = [name.strip().lower() for name in found[0]]
-        names, wanted = [aliases.get(name, name) for name in written], SPECS[table].columns
+        names, wanted = [ALIASES.get(name, name) for name in written], SPECS[table].columns
         for name in {*names, *wanted}:
             if name not in names:
                 yield file["file_id"], name, table, "absent", None, False

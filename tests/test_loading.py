@@ -8,7 +8,7 @@ import pytest
 from rollcall.census import MATRICULAS, TABLES, TURMAS
 from rollcall.operators.conform import conform_columns
 from rollcall.plans import deliveries, gold, load_audits, loads
-from rollcall.plans.indicators import indicators
+from rollcall.plans.indicators import GROUP, indicators
 from rollcall.plans.layers import LOAD_LOG, start_history
 from rollcall.plans.promotion import Promotion
 from rollcall.sources.dataset import Dataset
@@ -115,7 +115,7 @@ def test_a_gold_refresh_redoes_changed_years_and_equals_a_rebuild(spark, pending
     changed = gold.refresh_indicators(warehouse)
     assert bag(changed, "nu_ano_censo", "change", "total_turmas") == {(2024, "update", 9): 1}
     assert warehouse.snapshot().parts_changed_since(before, [gold.INDICATOR_TABLE]) == {2024}
-    rebuilt = indicators(*(warehouse.read(spec.silver_table) for spec in TABLES), labelled=False)
+    rebuilt = indicators(*(warehouse.read(spec.silver_table) for spec in TABLES), by=GROUP)
     assert bag(warehouse.read(gold.INDICATOR_TABLE)) == bag(rebuilt)
     assert gold.refresh_indicators(warehouse).isEmpty()
 

@@ -114,7 +114,7 @@ def test_extraction_writes_only_routed_members_of_sound_archives(spark, tmp_path
 def test_only_routed_members_are_inflated_and_a_damaged_one_is_unreadable(spark):
     whole = zipped(RELEASE, zipfile.ZIP_STORED)
     stored = files(spark, whole.replace(b"\n30\n", b"\n99\n"), whole.replace(b"\n20\n", b"\n99\n"))
-    unreadable = archives.unpack_routed(stored, TABLES).where(f"NOT {delimited.has_records()}")
+    unreadable = archives.unpack_routed(stored, TABLES).where(f"NOT {delimited.HAS_RECORDS}")
     assert bag(unreadable, "archive_id", "table_name") == {(1, "matriculas"): 1}
 
 
