@@ -34,7 +34,8 @@ def refresh_indicators(warehouse: Warehouse) -> DataFrame:
     """
     before = warehouse.snapshot()
     change = before.begin()
-    parts = refresh_by_year(change, INDICATOR_TABLE, TABLES, partial(indicators, by=GROUP))
+    silver = [spec.silver_table for spec in TABLES]
+    parts = refresh_by_year(change, INDICATOR_TABLE, silver, partial(indicators, by=GROUP))
     new = change.commit().read(INDICATOR_TABLE, parts)
     versions = {"old": before.read(INDICATOR_TABLE, parts, if_absent=new.schema), "new": new}
 

@@ -94,22 +94,22 @@ def start_history(
 
 
 def _copy_silver(change: Change, data: Dataset, spec: TableSpec) -> None:
-    change.overwrite(spec.silver_table, _of_no_load(data.silver(spec)), by_year=spec.year_column)
+    change.overwrite(spec.silver_table, of_no_load(data.silver(spec)), by_year=spec.year_column)
 
 
-def _of_no_load(rows: DataFrame) -> DataFrame:
+def of_no_load(rows: DataFrame) -> DataFrame:
+    """Give rows the null ``load_id`` of history that is older than every load."""
     return rows.drop(LOAD_ID).selectExpr("*", f"CAST(NULL AS bigint) AS {LOAD_ID}")
 
 
 def refresh_by_year(
-    change: Change, table: str, specs: Sequence[TableSpec], build: Callable[..., DataFrame]
+    change: Change, table: str, sources: Sequence[str], build: Callable[..., DataFrame]
 ) -> set[int] | None:
-    """Bring a table that ``build`` derives from silver tables, year by year, up to date.
+    """Bring a table that ``build`` derives from ``sources``, year by year, up to date.
 
-    Only the years whose silver files differ from those of the last refresh are computed again.
+    Only the years whose source files differ from those of the last refresh are computed again.
     Returns their parts, or None if that was all of them.
     """
-    sources = [spec.silver_table for spec in specs]
     parts = change.parts_changed_since(change.marks.get(table, []), sources)
     change.overwrite(table, build(*(change.read(source, parts) for source in sources)), YEAR, parts)
     change.marks[table] = [folder for source in sources for folder in change.folders(source)]
@@ -131,7 +131,7 @@ def create_layers(
     side_by_side(
         spark,
         *(partial(_copy_silver, change, data, spec) for spec in TABLES),
-        *(partial(change.overwrite, spec.raw_table, _of_no_load(raw[spec])) for spec in TABLES),
+        *(partial(change.overwrite, spec.raw_table, of_no_load(raw[spec])) for spec in TABLES),
     )
     change.commit()
     return union_all(_describe(warehouse, table) for table in DECLARED_COLUMNS)

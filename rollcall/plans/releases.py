@@ -46,7 +46,8 @@ def extract_releases(pages: DataFrame, archives: DataFrame, folder: str) -> Extr
     """Unpack each site's latest release into ``folder``. Sites may share an archive."""
     chosen = checkpoint(choose_releases(pages, archives))
     wanted = chosen.select("archive_id").distinct()
-    selected = look_up(with_body(archives, "archive_id"), wanted, ["archive_id"], "left_semi")
+    stored = use_all_cores(with_body(archives, "archive_id"), "archive_id")
+    selected = look_up(stored, wanted, ["archive_id"], "left_semi")
     written = checkpoint(extract_routed(selected, TABLES, folder))
     outcomes = written.groupBy("archive_id", "status").agg(F.sum("n_bytes").alias("csv_bytes"))
     status = named(status="nvl(status, IF(url IS NULL, 'no_release', 'not_downloaded'))")

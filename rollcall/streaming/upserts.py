@@ -1,7 +1,7 @@
 """Replacing by key from a stream of raw rows.
 
-The state is the silver table itself, whose rows remember their load. Nothing is held in executor
-memory, however many rows one key has.
+The state is a warehouse table whose rows remember their load. Nothing is held in executor memory,
+however many rows one key has.
 """
 
 from __future__ import annotations
@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.census import ESCOLAS, MATRICULAS, STATE, YEAR
+from rollcall.census import ESCOLAS, FEATURES, IS_ACTIVE, KEY, MATRICULAS, STATE, YEAR
 from rollcall.functions.literals import named
 from rollcall.operators.conform import cast_typed, faulty_rows, stamp_loaded_at
 from rollcall.operators.replace import merge_by_turn
-from rollcall.plans.layers import refresh_by_year, start_history, stored_schema
-from rollcall.plans.schools import active_schools, shown_by_any_row
+from rollcall.plans.layers import of_no_load, refresh_by_year, start_history, stored_schema
 from rollcall.session import measured_checkpoint, side_by_side
 from rollcall.sources.dataset import Dataset
 from rollcall.sources.warehouse import Change, Warehouse, year_part
@@ -22,58 +21,75 @@ from rollcall.spec import LOAD_ID, TableSpec
 from rollcall.streaming.sink import start_stream
 
 STATE_TOTALS = "gold.state_totals"
+_COUNTED_SCHOOLS = "live.counted_schools"
 
 
-def merge_batch(change: Change, batch: DataFrame, spec: TableSpec) -> None:
-    """Merge raw rows into the years of silver that they touch, and quarantine the faulty ones."""
-
-    def merge() -> None:
-        table = spec.silver_table
-        typed, found = measured_checkpoint(
-            stamp_loaded_at(cast_typed(batch, spec, "drop")),
-            parts=f"collect_set({year_part(spec.year_column)})",
-        )
-        history = change.read(table, found["parts"], if_absent=stored_schema(table))
-        merged = merge_by_turn(history, typed, spec.key, LOAD_ID)
-        change.overwrite(table, merged, spec.year_column, found["parts"])
-
-    def quarantine() -> None:
-        change.append(spec.quarantine_table, faulty_rows(batch, spec))
-
-    side_by_side(batch.sparkSession, merge, quarantine)
+def merge_batch(change: Change, table: str, typed_rows: DataFrame) -> None:
+    """Merge rows into the years of a table that they touch; per key, the highest load wins."""
+    batch, found = measured_checkpoint(typed_rows, parts=f"collect_set({year_part(YEAR)})")
+    if parts := found["parts"]:
+        merged = merge_by_turn(change.read(table, parts), batch, KEY, LOAD_ID)
+        change.overwrite(table, merged, YEAR, parts)
 
 
 def start_upserts(
     raw_rows: DataFrame, warehouse: Warehouse, spec: TableSpec, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a silver table current: each key has the rows of the highest load that holds it."""
+    """Keep a silver table current, and set faulty rows aside in its quarantine table."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        merge_batch(change, batch, spec)
+        typed = stamp_loaded_at(cast_typed(batch, spec, "drop"))
+        side_by_side(
+            batch.sparkSession,
+            lambda: merge_batch(change, spec.silver_table, typed),
+            lambda: change.append(spec.quarantine_table, faulty_rows(batch, spec)),
+        )
 
+    warehouse.create_if_absent(spec.silver_table, stored_schema(spec.silver_table))
     return start_stream(raw_rows, warehouse, f"upsert_{spec.name}", apply, every)
 
 
 def start_state_totals(
-    raw_schools: DataFrame, warehouse: Warehouse, every: str | None = None
+    history: DataFrame, raw_schools: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the school history and ``gold.state_totals`` current, in one commit per batch."""
+    """Keep ``gold.state_totals`` current. ``history`` is read on the very first start only.
 
-    def apply(change: Change, batch: DataFrame) -> None:
-        merge_batch(change, batch, ESCOLAS)
-        refresh_by_year(change, STATE_TOTALS, [ESCOLAS], state_totals)
+    Of each school row, the stream keeps just the few columns that the totals depend on.
+    """
+
+    def refresh_totals(change: Change) -> None:
+        refresh_by_year(change, STATE_TOTALS, [_COUNTED_SCHOOLS], _state_totals)
 
+    def apply(change: Change, batch: DataFrame) -> None:
+        merge_batch(change, _COUNTED_SCHOOLS, _counted_columns(cast_typed(batch, ESCOLAS, "drop")))
+        refresh_totals(change)
+
+    first = warehouse.begin()
+    if _COUNTED_SCHOOLS not in first:
+        first.overwrite(_COUNTED_SCHOOLS, _counted_columns(of_no_load(history)), YEAR)
+        refresh_totals(first)
+        first.commit()
     return start_stream(raw_schools, warehouse, "state_totals", apply, every)
 
 
-def state_totals(escolas: DataFrame) -> DataFrame:
+def _counted_columns(escolas: DataFrame) -> DataFrame:
+    features = {feature: FEATURES[feature] for feature in ("connected", "accessible")}
+    return escolas.select(LOAD_ID, *KEY, STATE, *named(active=IS_ACTIVE, **features))
+
+
+def _state_totals(rows: DataFrame) -> DataFrame:
     totals = named(
         schools="count(*)",
         connected_schools="count_if(connected)",
         accessible_schools="count_if(accessible)",
     )
-    schools = active_schools(escolas, STATE, **shown_by_any_row("connected", "accessible"))
-    return schools.groupBy(YEAR, STATE).agg(*totals)
+    return (
+        rows.where("active")
+        .groupBy(*KEY, STATE)
+        .agg(*named(connected="bool_or(connected)", accessible="bool_or(accessible)"))
+        .groupBy(YEAR, STATE)
+        .agg(*totals)
+    )
 
 
 def stream_upsert_enrolments(
@@ -96,10 +112,5 @@ def stream_state_totals(
     """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.for_job(spark, "stream_state_totals", warehouse_dir)
-    start_history(warehouse, data, [ESCOLAS])
-    start_state_totals(data.stream("raw_escolas"), warehouse).awaitTermination()
-    change = warehouse.begin()
-    if STATE_TOTALS not in change:
-        refresh_by_year(change, STATE_TOTALS, [ESCOLAS], state_totals)
-        change.commit()
-    return change.read(STATE_TOTALS)
+    start_state_totals(data.escolas, data.stream("raw_escolas"), warehouse).awaitTermination()
+    return warehouse.read(STATE_TOTALS)
