@@ -33,7 +33,7 @@ MISSING_TOKENS = (
 
 _MISSING = literals(MISSING_TOKENS)
 _INTEGER = literal(r"\A\s*+[+-]?\d++\s*+\z")
-_BITS = {"smallint": 16, "int": 32, "bigint": 64}
+_HIGHEST = {"smallint": 2**15 - 1, "int": 2**31 - 1, "bigint": 2**63 - 1}
 
 
 def is_missing(text: str) -> str:
@@ -63,7 +63,9 @@ def fault(field: Field) -> str:
         verdicts[f"{text} NOT RLIKE {_INTEGER}"] = "'bad_integer'"
         verdicts[f"try_cast({text} AS {field.type}) IS NULL"] = "'out_of_range'"
     elif field.max_length is not None:
-        verdicts[f"length({text}) > {field.max_length}"] = "'too_long'"
+        # Counting bytes is free, and spares counting the characters of nearly every text.
+        limit = field.max_length
+        verdicts[f"octet_length({text}) > {limit} AND length({text}) > {limit}"] = "'too_long'"
     cases = " ".join(f"WHEN {condition} THEN {verdict}" for condition, verdict in verdicts.items())
     return f"CASE {cases} END"
 
@@ -78,7 +80,10 @@ def is_faulty(spec: TableSpec) -> str:
     joined = "".join(f"coalesce({field.name}, ''), " for field in numbers)
     alike = groupby(map(_sound_number, numbers))
     sound_row = "".join(f"(?>(?:{pattern});){{{len(list(run))}}}" for pattern, run in alike)
-    checks = [f"concat_ws(';', {joined}'') NOT RLIKE {literal(_whole(sound_row))}"]
+    # Most rows hold nothing but short runs of digits, which this first alternative settles sooner.
+    plain_row = "".join(f"{_short_number(field)};" for field in numbers)
+    pattern = literal(rf"\A(?:{plain_row}|{sound_row})\z")
+    checks = [f"concat_ws(';', {joined}'') NOT RLIKE {pattern}"]
     checks += [f"{fault(field)} IS NOT NULL" for field in spec.fields if field.is_text]
     return "(" + " OR ".join(checks) + ")"
 
@@ -99,15 +104,15 @@ def normalize_name(text: str) -> str:
     return f"nullif(trim(regexp_replace(lower({text}), {white_space}, ' ')), '')"
 
 
-def _whole(pattern: str) -> str:
-    return rf"\A{pattern}\z"
+def _short_number(field: Field) -> str:
+    """A pattern for runs of digits that are too short to overflow the field."""
+    return rf"\d{{1,{len(str(_HIGHEST[field.type])) - 1}}}+"
 
 
 def _sound_number(field: Field) -> str:
     """A pattern for exactly the texts that are no fault in a numeric field, commonest first."""
-    highest = 2 ** (_BITS[field.type] - 1) - 1
+    highest, fewer_digits = _HIGHEST[field.type], _short_number(field)
     digits = str(highest)
-    fewer_digits = rf"\d{{1,{len(digits) - 1}}}+"
     # A number of equal length is lower if it shares some leading digits and then has a lower one.
     lower = [
         rf"{digits[:place]}[0-{int(digit) - 1}]\d{{{len(digits) - place - 1}}}"
