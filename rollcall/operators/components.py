@@ -10,6 +10,7 @@ That saves the long tail of steps over an almost empty graph.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from rollcall.functions.literals import named
 from rollcall.operators.joins import Lookup, look_up
-from rollcall.session import checkpoint, scratch_table
+from rollcall.session import checkpoint, measured_table
 
 
 def connected_components(links: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
@@ -27,14 +28,17 @@ def connected_components(links: DataFrame, chunk_edges: int = 1_000_000) -> Data
     Nodes that are linked only to themselves get no row. A task holds about ``chunk_edges`` edges in
     memory at a time.
     """
-    edges = _simplify(links.toDF("a", "b"))
+    edges, n_edges = _simplify(links.toDF("a", "b"))
     steps: list[Lookup] = []
-    while not edges.isEmpty():
-        merges = Lookup(_choose_leaders(edges, len(steps), chunk_edges), ["node"])
+    while n_edges:
+        chunks = edges.coalesce(math.ceil(n_edges / chunk_edges))
+        merges = Lookup(_choose_leaders(chunks, len(steps), chunk_edges), ["node"])
         steps.append(merges)
+        if n_edges <= chunk_edges:
+            break
         half_moved = merges.join(edges.selectExpr("a AS node", "b"))
         moved = merges.join(half_moved.selectExpr("b AS node", "leader AS a"))
-        edges = _simplify(moved.selectExpr("a", "leader AS b"))
+        edges, n_edges = _simplify(moved.selectExpr("a", "leader AS b"))
     if not steps:
         return edges.selectExpr("a AS node", "a AS component", "0L AS size")
 
@@ -50,14 +54,15 @@ def connected_components(links: DataFrame, chunk_edges: int = 1_000_000) -> Data
     return look_up(roots, summary, ["leader"]).drop("leader")
 
 
-def _simplify(edges: DataFrame) -> DataFrame:
-    """Store the edges without loops and repeats.
+def _simplify(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count the edges without loops and repeats.
 
     A checkpoint would not do: it keeps Spark's size estimate, which each step's joins cube, until
     planning spends minutes multiplying numbers of a million digits.
     """
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return scratch_table(ordered.distinct())
+    stored, size = measured_table(ordered.distinct(), edges="count(*)")
+    return stored, size["edges"]
 
 
 def _choose_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:

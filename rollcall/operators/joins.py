@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from rollcall.operators.skew import HotKeys, hot_keys, is_hot, key_hash
+from rollcall.operators.skew import hot_after_join, hot_keys, with_heat
 from rollcall.session import in_parallel, measured_checkpoint
 
 
@@ -35,8 +35,8 @@ class Lookup:
         """``rows`` joined to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, how, self.null_safe)
-        hot = hot_keys(rows, self.keys)
-        return salted_join(rows, self.table.hint("merge"), self.keys, how, hot, (), self.null_safe)
+        table, hot = self.table.hint("merge"), hot_keys(rows, self.keys)
+        return salted_join(rows, table, self.keys, how, hot, null_safe=self.null_safe)
 
 
 def look_up(
@@ -61,7 +61,7 @@ def join_facts(
     hot, *hot_in_facts = in_parallel(spark, lambda rows: hot_keys(rows, keys), [entities, *facts])
     for fact, hot_in_fact in zip(facts, hot_in_facts, strict=True):
         entities = salted_join(entities, fact, keys, how, hot, hot_in_fact)
-        hot = {key: hot.get(key, 1) * hot_in_fact.get(key, 1) for key in {*hot, *hot_in_fact}}
+        hot = hot_after_join(hot, hot_in_fact)
     return entities
 
 
@@ -70,8 +70,8 @@ def salted_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str,
-    hot_left: HotKeys,
-    hot_right: HotKeys | None = None,
+    hot_left: DataFrame | None,
+    hot_right: DataFrame | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
     """An equi-join that deals the rows of hot keys over many tasks and copies their partners.
@@ -80,19 +80,21 @@ def salted_join(
     ``left`` joins only; for ``left``, its keys must really occur in ``right``.
     """
     salts = []
-    if hot_left:
-        left, right = _salt(left, right, _ways(left, keys, hot_left), "_left_salt")
+    if hot_left is not None:
+        left = _deal(with_heat(left, keys, hot_left, "_ways"), "_left_salt")
+        right = _copy(with_heat(right, keys, hot_left, "_ways"), "_left_salt").drop("_ways")
         salts.append("_left_salt")
-    if not hot_right:
+    if hot_right is None:
         return join_on(left, right, [*keys, *salts], how, null_safe).drop(*salts)
 
-    can_match = "true" if null_safe else " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    ways = f"IF({can_match}, {_ways(right, keys, hot_right)}, 1)"
-    right, left = _salt(right.withColumn("_met", F.lit(True)), left, ways, "_right_salt")
+    right = _deal(with_heat(right, keys, hot_right, "_ways"), "_right_salt")
+    left = _copy(with_heat(left, keys, hot_right, "_ways"), "_right_salt")
     salts.append("_right_salt")
-    joined = join_on(left, right, [*keys, *salts], how, null_safe)
+    joined = join_on(left, right.withColumn("_met", F.lit(True)), [*keys, *salts], how, null_safe)
     # A key that is hot on the right has partners for sure, so a copy that meets none is surplus.
-    return joined.where(f"_met OR {ways} = 1").drop("_met", *salts)
+    can_match = "true" if null_safe else " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    wanted = f"_met OR _ways IS NULL OR (_right_salt = 0 AND NOT ({can_match}))"
+    return joined.where(wanted).drop("_met", "_ways", *salts)
 
 
 def join_on(
@@ -106,21 +108,19 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def _ways(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> str:
-    """SQL: the number of tasks over which a row's key is dealt."""
-    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hottest_first = sorted(hot.items(), key=lambda entry: -entry[1])
-    entries = ", ".join(f"{hashed}L, {min(tasks, most)}" for hashed, tasks in hottest_first)
-    return f"IF({is_hot(keys, hot)}, map({entries})[{key_hash(keys)}], 1)"
+def _deal(rows: DataFrame, salt: str) -> DataFrame:
+    """Give the rows of each hot key its ``_ways`` salts in turn, which parts even equal rows.
+
+    They are sorted first, so a task that runs again deals them alike in whatever order they come.
+    """
+    values = ", ".join(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind)
+    in_order = rows.sortWithinPartitions("_ways", F.expr(f"IF(_ways > 1, struct({values}), NULL)"))
+    turn = "monotonically_increasing_id() + hash(spark_partition_id())"
+    return in_order.withColumn(salt, F.expr(f"int(pmod({turn}, nvl(_ways, 1)))")).drop("_ways")
 
 
-def _salt(dealt: DataFrame, copied: DataFrame, ways: str, salt: str) -> tuple[DataFrame, DataFrame]:
-    # The input partition separates even identical rows. Unlike a random number, this salt comes out
-    # the same when a lost task runs again.
-    values = ", ".join(f"`{name}`" for name, kind in dealt.dtypes if "map<" not in kind)
-    own_salt = F.expr(f"IF({ways} = 1, 0, pmod(xxhash64(spark_partition_id(), {values}), {ways}))")
-    every_salt = F.expr(f"explode(sequence(0, {ways} - 1))")
-    return dealt.withColumn(salt, own_salt), copied.withColumn(salt, every_salt)
+def _copy(rows: DataFrame, salt: str) -> DataFrame:
+    return rows.withColumn(salt, F.expr("explode(sequence(0, nvl(_ways, 1) - 1))"))
 
 
 def _bytes_of(column: str, data_type: DataType) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.joins import join_on, look_up
-from rollcall.operators.skew import hot_keys, is_hot
+from rollcall.operators.skew import hot_keys, with_heat
 from rollcall.session import checkpoint
 
 _SLICE = "_slice"
@@ -116,8 +116,12 @@ def _slice(
         return sliced, sliced
     rows = checkpoint(rows)
     hot = hot_keys(rows, by)
-    whole = rows.where(f"NOT {is_hot(by, hot)}").withColumn(_SLICE, F.lit(0))
-    sliced = cut(rows.where(is_hot(by, hot))) if hot else whole.limit(0)
+    if hot is None:
+        whole = rows.withColumn(_SLICE, F.lit(0))
+        return whole, whole.limit(0)
+    rows = with_heat(rows, by, hot, "_heat")
+    whole = rows.where("_heat IS NULL").drop("_heat").withColumn(_SLICE, F.lit(0))
+    sliced = cut(rows.where("_heat IS NOT NULL").drop("_heat"))
     return whole.union(sliced), sliced
 
 

@@ -2,40 +2,51 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The hash of each hot key, with the number of tasks that its rows would fill.
-HotKeys = Mapping[int, int]
+from rollcall.session import measured_checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.rollcall.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 2000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 20
-_MOST_HOT_KEYS = 1000
+_LEAST_HOT_SHARE = 1e-6
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate from a sample which keys have ``spark.rollcall.hotKeyRows`` rows or more.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The ``_hash`` of each hot key and the ``_tasks`` that it would fill; None if there is none.
 
-    Only the hottest thousand are returned. Any other key holds under a thousandth of the rows and
-    is simply handled whole, so the estimate decides balance and never results.
+    A key is hot if a sample says that it has ``spark.rollcall.hotKeyRows`` rows, and a millionth of
+    the rows of all such keys. No more than a million keys can have that, so the table is safe to
+    broadcast. The estimate decides balance and never results.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     in_sample = min(threshold, _SAMPLED_ROWS_OF_A_HOT_KEY)
-    sample = rows.select(*keys).sample(in_sample / threshold, seed=0)
-    counts = sample.groupBy(F.expr(key_hash(keys))).count().where(f"count >= {in_sample}")
-    hottest = counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-    return {hashed: math.ceil(count / in_sample) for hashed, count in hottest}
+    sample = rows.selectExpr(f"{_hash(keys)} AS _hash").sample(in_sample / threshold, seed=0)
+    frequent = sample.groupBy("_hash").count().where(f"count >= {in_sample}")
+    frequent, size = measured_checkpoint(frequent, sampled="sum(count)")
+    if not size["sampled"]:
+        return None
+    hot = frequent.where(F.col("count") >= size["sampled"] * _LEAST_HOT_SHARE)
+    return hot.selectExpr("_hash", f"ceil(count / {in_sample}) AS _tasks")
 
 
-def key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})"
+def hot_after_join(left: DataFrame | None, right: DataFrame | None) -> DataFrame | None:
+    """The hot keys of a join's result, in which the rows of its two sides multiply."""
+    if left is None or right is None:
+        return right if left is None else left
+    return left.union(right).groupBy("_hash").agg(F.ceil(F.product("_tasks")).alias("_tasks"))
+
 
+def with_heat(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
+    """Add the number of tasks over which to deal each row's key. It is null if that is not hot."""
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = hot.selectExpr("_hash", f"CAST(least(_tasks, {most}) AS int) AS {name}")
+    hashed = rows.withColumn("_hash", F.expr(_hash(keys)))
+    return hashed.join(F.broadcast(ways), "_hash", "left").drop("_hash")
 
-def is_hot(keys: Sequence[str], hot: HotKeys) -> str:
-    """SQL condition: the row's key is one of ``hot``."""
-    listed = ", ".join(f"{hashed}L" for hashed in hot)
-    return f"{key_hash(keys)} IN ({listed})" if hot else "false"
+
+def _hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"

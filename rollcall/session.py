@@ -74,9 +74,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def measured_checkpoint(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate SQL aggregates over them in the same pass."""
-    observation = Observation()
-    columns = [F.expr(f"{metric} AS {name}") for name, metric in metrics.items()]
-    return checkpoint(rows.observe(observation, *columns)), observation.get
+    return _measured(checkpoint, rows, metrics)
 
 
 def scratch_table(rows: DataFrame, *split_by: str) -> DataFrame:
@@ -91,6 +89,19 @@ def scratch_table(rows: DataFrame, *split_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def measured_table(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Store a :func:`scratch_table` and evaluate SQL aggregates over it in the same pass."""
+    return _measured(scratch_table, rows, metrics)
+
+
+def _measured(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, metrics: Mapping[str, str]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    columns = [F.expr(f"{metric} AS {name}") for name, metric in metrics.items()]
+    return store(rows.observe(observation, *columns)), observation.get
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor() as pool:

@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.operators import joins, ordering
+from rollcall.operators.bloom import BloomFilter
 from rollcall.operators.components import connected_components
 from rollcall.operators.replace import merge_by_turn, replace_by_key
 from rollcall.operators.sampling import stratified_sample
+from rollcall.operators.skew import hot_keys, with_heat
 from rollcall.operators.typos import one_edit_pairs
 from tests.helpers import AS_IF_LARGE, bag, physical_plan, settings
 
@@ -37,15 +39,42 @@ def test_salting_both_sides_changes_no_result(spark, as_if_large, how):
     assert bag(joined) == bag(left.join(right, "k", how))
 
 
-def test_a_lookup_spreads_a_flood_of_identical_rows(spark):
-    rows = spark.range(0, 64_000, 1, 32).selectExpr("IF(id % 2 = 0, 7, id) AS k")
-    table = spark.range(64_000).selectExpr("id AS k", "-id AS v")
+def test_a_lookup_spreads_a_flood_of_identical_rows_from_one_split(spark):
+    rows = spark.range(0, 400_000, 1, 1).selectExpr("IF(id % 2 = 0, 7, id) AS k")
+    table = spark.range(400_000).selectExpr("id AS k", "-id AS v")
     many_tasks = {"spark.sql.shuffle.partitions": "32", "spark.rollcall.hotKeyRows": "1000"}
     with settings(spark, {**AS_IF_LARGE, **many_tasks}):
         assert largest_task_share(rows.join(table, "k")) > 0.5
         assert largest_task_share(joins.look_up(rows, table, ["k"], "inner")) < 0.15
 
 
+def test_a_task_that_runs_again_deals_its_rows_alike(spark, as_if_large):
+    rows = [(1, value % 7) for value in range(60)]
+    table = spark.range(2).toDF("k")
+
+    def tasks_of(ordered_rows):
+        one_split = frame(spark, "k v", ordered_rows).coalesce(1)
+        joined = joins.salted_join(one_split, table, ["k"], "inner", hot_keys(one_split, ["k"]))
+        return bag(joined, "v", F.spark_partition_id())
+
+    assert tasks_of(rows) == tasks_of(Random(1).sample(rows, len(rows)))
+
+
+def test_thousands_of_hot_keys_are_all_split(spark, as_if_large):
+    rows = spark.range(2500 * 8).selectExpr("id % 2500 AS k")
+    marked = with_heat(rows, ["k"], hot_keys(rows, ["k"]), "ways")
+    assert bag(marked, "ways") == {(2,): 2500 * 8}
+
+
+def test_a_bloom_filter_misses_no_key_and_passes_few_others(spark):
+    keys = spark.range(2000).selectExpr("nullif(id * 10, 50) AS k")
+    rows = spark.range(20_000).selectExpr("nullif(id, 3) AS k")
+    wanted = set(bag(keys))
+    assert wanted <= set(bag(BloomFilter(keys, "k", words=1).sift(rows, "k")))
+    passed = set(bag(BloomFilter(keys, "k", words=250).sift(rows, "k")))
+    assert wanted <= passed and len(passed - wanted) < 0.06 * 18_000
+
+
 def test_a_lookup_is_broadcast_only_within_the_measured_limit(spark):
     narrow = spark.range(100).selectExpr("id AS k", "'x' AS v")
     wide = spark.range(100).selectExpr("id AS k", "repeat('x', 1000) AS v")
