@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.functions.literals import named
 from rollcall.llm.bpe import ID_BYTES, Vocabulary, decode_ids, encode_texts
 from rollcall.llm.exact_dedup import CONTENT, find_exact_copies
+from rollcall.llm.language import fit_language_model, identify_languages
 from rollcall.llm.licenses import scan_licenses
+from rollcall.llm.near_dedup import find_near_copies
 from rollcall.llm.packing import cut_into_pieces, pack_pieces
 from rollcall.llm.quality import score_quality
 from rollcall.llm.secrets import find_secrets
+from rollcall.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from rollcall.llm.urls import UrlRule, judge_urls
 
 SCHEMAS = {
@@ -25,6 +28,10 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# A third of the documents is never learned from, so that models can be judged on it.
+HELD_OUT = "(crc32(CAST(doc_id AS string)) % 3 <=> 1)"
+TOXIC_FROM = 0.7
+
 VOCABULARY_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
@@ -74,6 +81,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def train_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Fit the toxicity model to the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether that is enough to reject it."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, train_toxicity(spark, data_dir)).select(
+        "doc_id", *named(held_out=HELD_OUT, score="score", predicted=f"int(score >= {TOXIC_FROM}D)")
+    )
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences, their strictest category and the sentences that show them."""
     return scan_licenses(read_table(spark, data_dir, "documents")).select(
@@ -99,6 +120,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.75 over five-word shingles."""
+    return find_near_copies(read_table(spark, data_dir, "documents"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language, and its whole mixture as ``lang:share``."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_language_model(docs.where(f"NOT {HELD_OUT}"))
+    shares = "transform(languages, part -> format_string('%s:%.3f', part.lang, part.share))"
+    return identify_languages(docs, model).select(
+        "doc_id",
+        *named(held_out=HELD_OUT, lang_pred="lang_pred", score="score"),
+        *named(languages=f"array_join({shares}, ',')"),
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of exact copies, and a digest of its text without white space."""
     docs = read_table(spark, data_dir, "documents")

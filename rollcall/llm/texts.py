@@ -8,6 +8,7 @@ from typing import Generic, NamedTuple, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ TEXT = "coalesce(make_valid_utf8(text), '')"
 _SLICE_BYTES = 4 << 20
 
 Value = TypeVar("Value")
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 
 def boxed(docs: DataFrame) -> DataFrame:
@@ -25,19 +27,20 @@ def boxed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").alias("doc"))
 
 
-def in_batches(compute: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
-    """Apply ``compute`` to string or binary ``values``, about 4 MB of whole values at a time.
+def slices(rows: Rows, values: pa.Array | None = None) -> Iterator[Rows]:
+    """Cut ``rows`` into runs of about 4 MB of whole ``values``, by default the rows themselves."""
+    sizes = pc.binary_length(rows if values is None else values).to_numpy()
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // _SLICE_BYTES, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(rows)]):
+        yield rows[start:end]
 
-    It gets nulls as empty values.
-    """
+
+def in_batches(compute: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
+    """Apply ``compute`` to :func:`slices` of string or binary ``values``, with nulls as empty."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            batch = batch.fill_null("")
-            filled = np.cumsum(pc.binary_length(batch).to_numpy()) // _SLICE_BYTES
-            starts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
-            for start, end in zip(starts, [*starts[1:], len(batch)]):
-                yield compute(batch[start:end])
+            yield from map(compute, slices(batch.fill_null("")))
 
     return F.arrow_udf(run, returns)(values)
 
@@ -122,6 +125,11 @@ class Words(NamedTuple):
         """The text that each entry of ``codes`` belongs to."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash for each entry of ``codes``, which is the same in every process."""
+        spelled = to_list(self.distinct.cast(pa.binary()))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)[self.codes]
+
     def by_text(self, values: np.ndarray) -> list[np.ndarray]:
         """Split values that run parallel to ``codes`` into one array per text."""
         return np.split(values, self.bounds[1:-1])
