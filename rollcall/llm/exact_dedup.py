@@ -37,7 +37,7 @@ def find_exact_copies(
     The columns named in ``carry`` follow, and all others are ignored. No rows give no rows.
     """
     rows = docs.select("doc_id", "text", F.struct("doc_id", *carry).alias("carried"))
-    hashed = _mark_survivors(rows, prefix_chars).select(
+    hashed = mark_possible_copies(rows, prefix_chars).select(
         "carried",
         *named(
             full_hash=f"IF(survives, {_FULL_HASH}, NULL)",
@@ -61,13 +61,13 @@ def drop_exact_copies(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
 
     Each task passes on one row per surviving group, and all other rows are never shuffled.
     """
-    marked = _mark_survivors(boxed(docs), prefix_chars)
+    marked = mark_possible_copies(boxed(docs), prefix_chars)
     groups = marked.where("survives").groupBy(F.expr(_FULL_HASH))
     winners = groups.agg(*named(doc=f"min_by(doc, {_PRECEDENCE})"))
     return marked.where("NOT survives").select("doc").union(winners.select("doc")).select("doc.*")
 
 
-def _mark_survivors(rows: DataFrame, prefix_chars: int) -> DataFrame:
+def mark_possible_copies(rows: DataFrame, prefix_chars: int) -> DataFrame:
     """Add ``survives``, which is false only for rows that are sure to have no copy."""
     outlines = scratch_table(
         rows.select(*named(row_key=_ROW_KEY, content=CONTENT)).select(

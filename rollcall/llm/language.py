@@ -27,6 +27,8 @@ _BUCKETS = 1 << 17
 # Every language gives this share of its probability to all n-grams alike. Unlike added counts, that
 # does not favour the languages with little training text.
 _UNSEEN_SHARE = 0.01
+# Names and loanwords turn up in any language, so no single word may rule one out.
+_LOANWORD_ODDS = 1e-4
 _MAX_STEPS = 100
 _LEAST_GAIN = 0.05
 
@@ -70,7 +72,8 @@ class LanguageModel:
             for total, table in zip(totals, self.log_probabilities):
                 total += np.bincount(owners, table[buckets], len(words))
         # The n-grams of each length tell of the same letters, so their evidence is averaged.
-        return np.maximum((totals - totals.max(axis=0, initial=-np.inf)) / _LONGEST_GRAM, -200).T.copy()
+        evidence = (totals - totals.max(axis=0, initial=-np.inf)) / _LONGEST_GRAM
+        return np.maximum(evidence, np.log(_LOANWORD_ODDS)).T.copy()
 
     def _infer(self, evidence: np.ndarray) -> tuple[str, float, list[tuple[str, float]]]:
         """Start from the best single language and add others while they pay their penalty."""

@@ -50,7 +50,7 @@ def _creative_commons(terms: tuple[str, ...]) -> str:
 # Licences that one sentence names, with their category. A more exact name stands before a vaguer
 # one, which is only used if the sentence has no exact one.
 _NAMES = {
-    "MIT": ("mit license|(under( the)?|license|identifier) mit", "permissive"),
+    "MIT": ("mit license|(under( the)?|identifier) mit|license mit(?= $)", "permissive"),
     "Apache-2.0": ("apache( software)?( license)? 2([.]0)?", "permissive"),
     "BSD-3-Clause": ("bsd 3 clause|(3 clause|new|modified|revised) bsd", "permissive"),
     "BSD-2-Clause": ("bsd 2 clause|(2 clause|simplified) bsd", "permissive"),
