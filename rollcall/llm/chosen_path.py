@@ -52,9 +52,10 @@ class ChosenPath:
         shared = np.arange(self.n_tokens + 1) / self.n_tokens
         extra, sure = math.modf(1 / self.threshold)
         parted = np.zeros_like(shared)
-        for _ in range(2 * self.levels):
+        # From the leaves up. All pairs meet the same roots, so no extra child is counted on there.
+        for chance in [extra] * (2 * self.levels - 1) + [0]:
             in_child = 1 - shared + shared * parted
-            parted = in_child**sure * (1 - extra + extra * in_child)
+            parted = in_child**sure * (1 - chance + chance * in_child)
         return next(n for n in count(1) if self._agreement @ parted**n <= 0.99 * (1 - self.recall))
 
     @cached_property
@@ -126,7 +127,8 @@ class ChosenPath:
 
         def is_similar(one: np.ndarray, other: np.ndarray) -> bool:
             shared = int(np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other))
-            return shared * wanted.denominator >= (len(one) + len(other) - shared) * wanted.numerator
+            union = len(one) + len(other) - shared
+            return shared * wanted.denominator >= union * wanted.numerator
 
         def similar(row: int, others: np.ndarray) -> np.ndarray:
             return np.array([is_similar(sets[row], sets[other]) for other in others], bool)

@@ -55,7 +55,7 @@ def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known shapes."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known shapes."""
 
     def count(kind: str) -> str:
         return f"bigint(size(filter(spans, span -> span.kind = '{kind}')))"
@@ -104,7 +104,9 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode each document; return its number of tokens and digests of both results."""
     vocabulary = load_vocabulary(tokenizer_dir)
     encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)

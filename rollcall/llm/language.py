@@ -103,7 +103,8 @@ def fit_language_model(docs: DataFrame, max_languages: int = 256) -> LanguageMod
     the size of the model; more raise ``ValueError``. A language without words is not learned.
     """
     labelled = docs.where("lang IS NOT NULL").select("lang", *named(text=TEXT))
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(max_languages + 1))
+    named_languages = labelled.select("lang").distinct().take(max_languages + 1)
+    languages = sorted(row.lang for row in named_languages)
     if len(languages) > max_languages:
         raise ValueError(f"The documents have more than {max_languages} languages.")
 
@@ -115,7 +116,8 @@ def fit_language_model(docs: DataFrame, max_languages: int = 256) -> LanguageMod
                     words = Words.of(texts).bare()
                     uses = np.bincount(words.codes, minlength=len(words.distinct))
                     for owners, buckets in _ngrams(words.distinct):
-                        counts[languages.index(lang)] += np.bincount(buckets, uses[owners], _BUCKETS)
+                        seen = np.bincount(buckets, uses[owners], _BUCKETS)
+                        counts[languages.index(lang)] += seen
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "uses": counts.ravel()[cells]})
 
@@ -131,7 +133,7 @@ def fit_language_model(docs: DataFrame, max_languages: int = 256) -> LanguageMod
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row: ``doc_id``, ``lang_pred``, ``score``, and all ``languages`` with their share of words.
+    """Per row: ``doc_id``, ``lang_pred``, ``score``, and all ``languages`` with their shares.
 
     The score is the main language's share, lowered if a language outside the set fits almost as
     well. A tie goes to the first language in sorted order. A text that is null or has no letter is

@@ -1,8 +1,9 @@
 """Recognising licences by their sentences, in plain SQL and without a shuffle.
 
 After German, Manabe and Inoue, "A sentence-matching method for automatic license identification of
-source code files", ASE 2010. A text's legal sentences are normalised and replaced by the identifiers
-of the known sentences that they match. Ordered rules then look for sequences of identifiers.
+source code files", ASE 2010. A text's legal sentences are normalised and replaced by the
+identifiers of the known sentences that they match. Ordered rules then look for sequences of
+identifiers.
 """
 
 from __future__ import annotations

@@ -64,7 +64,8 @@ def drop_near_copies(docs: DataFrame, join: ChosenPath = ChosenPath()) -> DataFr
     key = f"xxhash64({', '.join(keys)})"
     rows = boxed(docs).select("doc_id", "doc", *named(text_hash=_TEXT_HASH))
     rows = BloomFilter(grouped, key).mark(rows, key, "suspect")
-    suspects = scratch_table(rows.where("suspect").withColumn("own", F.monotonically_increasing_id()))
+    suspects = rows.where("suspect").withColumn("own", F.monotonically_increasing_id())
+    suspects = scratch_table(suspects)
     winners = (
         look_up(suspects, grouped, keys, null_safe=True)
         .groupBy("label", F.expr("IF(label IS NULL, own, 0)"))
@@ -78,7 +79,7 @@ def _sketch(docs: DataFrame, join: ChosenPath) -> DataFrame:
 
     def sketch(texts: pa.Array) -> pa.Array:
         rows = [
-            (len(shingles), xxhash.xxh3_128_digest(shingles), join.minwise_tokens(shingles).tobytes())
+            (len(shingles), _fingerprint(shingles), join.minwise_tokens(shingles).tobytes())
             for shingles in join.shingle_sets(texts)
         ]
         return pa.StructArray.from_arrays(list(zip(*rows)), ["n_shingles", "fingerprint", "tokens"])
@@ -108,8 +109,8 @@ def _groups(docs: DataFrame, sketches: DataFrame, join: ChosenPath) -> DataFrame
 def _connect(docs: DataFrame, sets: DataFrame, join: ChosenPath) -> DataFrame:
     """``set_id`` and ``label``, the least ``set_id`` connected to it, for all sets with a link."""
     labels = sets.selectExpr("set_id", "set_id AS label").limit(0)
-    share_of_block = f"least(1D, greatest(1 / {join.block_sets}, n_shingles / {join.block_shingles}))"
-    sets = sets.select("set_id", "fingerprint", "first_doc", "tokens", *named(weight=share_of_block))
+    block_share = f"least(1D, greatest(1 / {join.block_sets}, n_shingles / {join.block_shingles}))"
+    sets = sets.select("set_id", "fingerprint", "first_doc", "tokens", *named(weight=block_share))
     active = sets.select("*", F.lit(join.roots).alias("nodes"), *named(label="set_id"))
     while True:
         members = _descend(active, join)
@@ -147,7 +148,7 @@ def _descend(active: DataFrame, join: ChosenPath) -> DataFrame:
 
 
 def _open_nodes(members: DataFrame) -> DataFrame:
-    """The nodes with several labels: their ``core`` label and the blocks that core and rest fill."""
+    """The nodes with several labels: their ``core`` label, and the blocks of core and rest."""
     by_label = members.groupBy("node", "label").agg(*named(weight="sum(weight)"))
     summary = named(core="max_by(label, weight)", most="max(weight)", total="sum(weight)")
     return (
@@ -205,7 +206,7 @@ def _confirm(docs: DataFrame, shortlists: DataFrame, join: ChosenPath) -> DataFr
     """Links between sets of a shortlist. Full sets are made again for the listed documents only."""
 
     def full_sets(texts: pa.Array) -> pa.Array:
-        rows = [(xxhash.xxh3_128_digest(s), s.tobytes()) for s in join.shingle_sets(texts)]
+        rows = [(_fingerprint(s), s.tobytes()) for s in join.shingle_sets(texts)]
         return pa.StructArray.from_arrays(list(zip(*rows)), ["fingerprint", "shingles"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +224,8 @@ def _confirm(docs: DataFrame, shortlists: DataFrame, join: ChosenPath) -> DataFr
 
     shortlists = scratch_table(shortlists)
     listed = BloomFilter(shortlists, "first_doc").sift(docs.select("doc_id", "text"), "doc_id")
-    shingled = listed.select(per_text(full_sets, "fingerprint binary, shingles binary").alias("set"))
+    full = per_text(full_sets, "fingerprint binary, shingles binary")
+    shingled = listed.select(full.alias("set"))
     return (
         shortlists.join(shingled.select("set.*").distinct().hint("merge"), "fingerprint", "left")
         .groupBy("shortlist")
@@ -233,5 +235,9 @@ def _confirm(docs: DataFrame, shortlists: DataFrame, join: ChosenPath) -> DataFr
     )
 
 
+def _fingerprint(shingles: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(shingles)
+
+
 def _token_matrix(tokens: pa.Array, join: ChosenPath) -> np.ndarray:
     return np.frombuffer(b"".join(to_list(tokens)), "<u2").reshape(-1, join.n_tokens)

@@ -29,8 +29,8 @@ def cut_into_pieces(
 
     Returns ``doc_id``, ``start``, ``length``, ``ids`` and ``doc_tokens``. Whole sequences come off
     first. While the rest would leave more than ``slack`` of its sequence empty, the longest full
-    share that leaves ``min_tail`` tokens comes off too. With a ``slack`` of 1, only documents longer
-    than ``capacity`` are cut. Null or empty ids give one piece that holds just ``end_id``.
+    share that leaves ``min_tail`` tokens comes off too. With a ``slack`` of 1, only documents
+    longer than ``capacity`` are cut. Null or empty ids give one piece that holds just ``end_id``.
     """
     end = f"X'{end_id.to_bytes(ID_BYTES, 'little').hex()}'"
     rest = "(doc_tokens - element_at(cuts, -1))"
@@ -60,9 +60,10 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add or replace ``sequence_id`` and ``offset``, both from 0 and without gaps.
 
     Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; other columns are
-    carried along. A class is filled in the order of ``doc_id``, nulls first, and ``start``. Repeated
-    rows are each placed, and no rows give no rows. A class of any size is numbered in even ranges,
-    and only a few numbers for each of the at most ``2 * sqrt(capacity)`` classes leave the cluster.
+    carried along. A class is filled in the order of ``doc_id``, nulls first, and ``start``.
+    Repeated rows are each placed, and no rows give no rows. A class of any size is numbered in even
+    ranges, and only a few numbers for each of the at most ``2 * sqrt(capacity)`` classes leave the
+    cluster.
     """
     order = ["class", "doc_id", "start", "length", "serial"]
     rows = scratch_table(
@@ -83,7 +84,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     unfinished = binned.where(f"bin = {full}").groupBy("class").agg(*named(tokens="sum(length)"))
     shared = _share_sequences(unfinished.collect(), capacity, n_full)
     last = f"{_as_map(shared)}[class][0]" if shared else "NULL"
-    placed = binned.select("*", *named(sequence_id=f"IF(bin < {full}, {first_sequence} + bin, {last})"))
+    sequence_id = f"IF(bin < {full}, {first_sequence} + bin, {last})"
+    placed = binned.select("*", *named(sequence_id=sequence_id))
     so_far = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("position"))
     return placed.withColumn("offset", so_far - F.col("length")).select(
         "piece.*", "sequence_id", "offset"

@@ -128,7 +128,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "n_capitals": r"regexp_count(rest, r'\p{Lu}')",
         "n_exclamations": "regexp_count(rest, '[!?]')",
     }
-    parts = _with_repeat_positions(parts.select("*", *named(word_chars="length(concat_ws('', words))")))
+    parts = parts.select("*", *named(word_chars="length(concat_ws('', words))"))
+    parts = _with_repeat_positions(parts)
     return parts.selectExpr("doc_id", *(f"bigint({sql}) AS {name}" for name, sql in counts.items()))
 
 
@@ -140,7 +141,8 @@ def _with_repeat_positions(parts: DataFrame) -> DataFrame:
     """
 
     def with_equal_neighbour(values: str, key: str) -> str:
-        own, before, after = map(key.format, ("v", f"get({values}, i - 1)", f"get({values}, i + 1)"))
+        around = "v", f"get({values}, i - 1)", f"get({values}, i + 1)"
+        own, before, after = map(key.format, around)
         return f"filter({values}, (v, i) -> {own} = {before} OR {own} = {after})"
 
     # The last two windows are padded with nulls, and so equal no other.

@@ -109,7 +109,8 @@ def _calibrate(scored: DataFrame) -> IsotonicRegressionModel:
         *named(raw_score=diagonal, label=diagonal, weight=f"1 / {_ANCHORS}")
     )
     observed = scored.select("raw_score", *named(label="double(toxic)", weight="1D"))
-    isotonic = IsotonicRegression(featuresCol="raw_score", weightCol="weight", predictionCol="score")
+    columns = {"featuresCol": "raw_score", "weightCol": "weight", "predictionCol": "score"}
+    isotonic = IsotonicRegression(**columns)
     return isotonic.fit(observed.union(anchors))
 
 

@@ -125,7 +125,7 @@ def learn_lexicon(
         .agg(*named(cell="min(cell)", uses=f"IF(min(cell) < {N_FOLDS}, sum(uses), 1)"))
         .groupBy("term")
         .agg(*tallies)
-        .select("term", "toxic", F.array(*map(F.expr, map(weight, range(N_FOLDS + 1)))).alias("weights"))
+        .select("*", *named(weights=f"array({', '.join(map(weight, range(N_FOLDS + 1)))})"))
         .where("array_max(weights) > 0")
         .orderBy(F.expr(f"{without('toxic', N_FOLDS)} * array_max(weights)").desc(), "term")
         .limit(max_terms)
@@ -136,7 +136,7 @@ def learn_lexicon(
 
 
 def _uses(texts: pa.Array, cell: int) -> Iterator[pa.RecordBatch]:
-    """The ``uses`` of each ``term`` in the texts of one ``cell``: a fold of the clean or toxic ones.
+    """The ``uses`` of each ``term`` in one ``cell``: a fold of the clean or of the toxic texts.
 
     Those in clean texts are summed. Each in a toxic text has its neighbours' hash as ``context``.
     """

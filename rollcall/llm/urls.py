@@ -109,7 +109,8 @@ def propagate(
 def _parse(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     """Each page's address, rule and linked hosts. The HTML goes no further than this scan."""
     anchors = f"regexp_extract_all(html, {literal(_ANCHOR)}, 2)"
-    endorsing = f"filter({anchors}, a -> contains(a, '//') AND a NOT RLIKE {literal(_NO_ENDORSEMENT)})"
+    endorses = f"contains(a, '//') AND a NOT RLIKE {literal(_NO_ENDORSEMENT)}"
+    endorsing = f"filter({anchors}, a -> {endorses})"
     target = _ascii_lower(f"regexp_extract(a, {literal(_LINKED_HOST)}, 1)")
     located = pages.select(
         "page_id",
@@ -126,7 +127,7 @@ def _parse(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
     first = f"coalesce({', '.join([*options, 'NULL'])})"
-    return located.selectExpr("*", f"CAST({first} AS struct<name: string, verdict: string>) AS rule")
+    return located.select("*", *named(rule=f"{first}::struct<name: string, verdict: string>"))
 
 
 def _seeds(parsed: DataFrame, blocked_words: Sequence[str]) -> DataFrame:

@@ -24,7 +24,8 @@ def documents(spark, texts, ids=None, **columns):
 
 def prose(seed, n_words, syllables="ba de fi go ku la me ni po ru sa te vi wo zu"):
     random, syllables = Random(seed), syllables.split()
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 3))) for _ in range(n_words))
+    words = (random.choices(syllables, k=random.randint(2, 3)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def words_of(text):

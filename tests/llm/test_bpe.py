@@ -14,7 +14,8 @@ from tests.llm.corpus import documents, prose
 
 TRICKY = [
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'S", "'ll", "e\u0301", "ΟΔΟΣ"),
-    *("İ", "ẞ", "½", "²", "12", "\x1c", "\x85", "\xa0", "\xad", "\u2003", "\0", "😀", "한", "\u1112\u1161"),
+    *("İ", "ẞ", "½", "²", "12", "😀", "한", "하"),
+    *("\x1c", "\x85", "\xa0", "\xad", " ", "\0"),
     *(" ", "\n", "a", "aa", "!", "!!", "ha", "the", "ing", "."),
 ]
 

@@ -74,7 +74,8 @@ def test_pairs_at_the_threshold_share_a_node_as_often_as_promised():
 
 def test_dropping_leaves_one_row_per_group_whatever_the_ids(spark):
     text, other = prose(5, 200), prose(6, 200)
-    texts = [text, text, edited(text, 1, 1), edited(text, 2, 1), other, other, prose(7, 9), None, ""]
+    texts = [text, text, edited(text, 1, 1), edited(text, 2, 1), other, other]
+    texts += [prose(7, 9), None, ""]
     docs = documents(spark, texts, [5, 5, 7, None, None, None, 7, 8, 8])
     kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes

@@ -46,10 +46,10 @@ def test_the_sample_is_packed_whole_with_little_padding(spark, sample_dir, libra
 def test_sequences_hold_a_fixed_number_of_one_class_even_if_it_is_hot(spark, as_if_large):
     random = Random(1)
     lengths = [random.randrange(700) for _ in range(2000)] + [50] * 1500 + [255, 256, 511, 90_000]
-    pieces = pack_pieces(cut_into_pieces(encoded(spark, lengths), 256, 2, min_tail=4), 256).collect()
-    assert {doc: sum(parts) - 1 for doc, parts in gapless(pieces, "doc_id", "start").items()} == dict(
-        enumerate(lengths)
-    )
+    cut = cut_into_pieces(encoded(spark, lengths), 256, 2, min_tail=4)
+    pieces = pack_pieces(cut, 256).collect()
+    covered = gapless(pieces, "doc_id", "start")
+    assert [sum(covered[doc]) - 1 for doc in range(len(covered))] == lengths
     sequences = gapless(pieces, "sequence_id", "offset")
     assert sorted(sequences) == list(range(len(sequences)))
     assert max(map(sum, sequences.values())) <= 256

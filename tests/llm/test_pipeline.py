@@ -13,7 +13,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, stored, library_tokeni
     toxic = {n: f"{prose(n, 50)} you idiot {prose(n + 500, 50)}" for n in range(120, 160)}
     odd = {200: clean[0], 201: f"{clean[1]} more", 202: "password=hunter2hunter2 ok", 203: None}
     texts = {**clean, **toxic, **odd, 204: "", 205: prose(205, 30_000), None: prose(206, 9)}
-    docs = documents(spark, [*texts.values(), clean[2]], [*texts, 2], n_chars=[0] * (len(texts) + 1))
+    rows = [*texts.values(), clean[2]]
+    docs = documents(spark, rows, [*texts, 2], n_chars=[0] * len(rows))
     verdicts = {"doc_id": range(160), "toxic": pa.array([0] * 120 + [1] * 40, pa.int32())}
     folder = stored(documents=docs, labels=spark.createDataFrame(pa.table(verdicts)))
 

@@ -22,7 +22,7 @@ def measures(text):
 
 
 def test_measures_match_brute_force(spark, stored):
-    random, parts = Random(1), ["a", "b", "ab", " ", " ", "\n", "\r\n", "\x0b", "\xa0", "😀", "#", "|"]
+    random, parts = Random(1), [*"ab  \n\x0b\xa0😀#|", "ab", "\r\n"]
     texts = ["".join(random.choices(parts, k=random.randrange(80))) for _ in range(300)]
     texts += [None, "", " \n", "a a", "a a a", "a a a a", prose(1, 60_000), "x y " * 60_000]
     verdicts = jobs.quality_verdicts(spark, stored(documents=documents(spark, texts))).collect()
@@ -46,7 +46,8 @@ def test_accuracies_are_recovered_without_labels(spark):
 
 def test_verdicts_agree_with_labels_that_were_never_seen(spark, sample_dir):
     verdicts = jobs.quality_verdicts(spark, sample_dir).where("NOT base_failed").drop("quality")
-    seen = bag(verdicts.join(jobs.read_table(spark, sample_dir, "labels"), "doc_id"), "quality", "kept")
+    labels = jobs.read_table(spark, sample_dir, "labels")
+    seen = bag(verdicts.join(labels, "doc_id"), "quality", "kept")
     assert seen[1, False] <= 0.01 * seen[1, True] and seen[0, True] <= 0.05 * seen[0, False]
 
 
@@ -54,7 +55,8 @@ def test_one_failed_rule_does_not_condemn_a_document(spark):
     good = [prose(seed, 120) for seed in range(60)]
     with_a_refrain = [f"{prose(seed, 120)}\nla\nla\nla" for seed in range(60, 72)]
     junk = [prose(seed, 60).upper().replace(" ", "#!! ") for seed in range(12)]
-    scored = score_quality(documents(spark, good + with_a_refrain + junk)).orderBy("doc_id").collect()
+    docs = documents(spark, good + with_a_refrain + junk)
+    scored = score_quality(docs).orderBy("doc_id").collect()
     assert all(-1 in row.votes for row in scored[60:])
     assert [row.quality > 0.5 for row in scored] == [True] * 72 + [False] * 12
 

@@ -76,5 +76,6 @@ def test_a_single_label_of_each_kind_is_enough_to_fit(spark):
 
 def test_held_out_accuracy(spark, sample_dir):
     held_out = jobs.toxicity_scores(spark, sample_dir).where("held_out")
-    seen = bag(held_out.join(jobs.read_table(spark, sample_dir, "labels"), "doc_id"), "toxic", "predicted")
+    known = jobs.read_table(spark, sample_dir, "labels")
+    seen = bag(held_out.join(known, "doc_id"), "toxic", "predicted")
     assert seen[1, 1] >= 4 * seen[1, 0] and seen[1, 1] >= 9 * seen[0, 1] and seen[1, 1] > 0

@@ -74,7 +74,8 @@ def test_scores_solve_the_pagerank_equations_around_a_hub(spark, as_if_large):
     for kind, (arcs, seed) in enumerate([(linked, 1), (linked.T, 0)]):
         flow = (arcs / np.maximum(arcs.sum(axis=1, keepdims=True), 1)).T
         exact = np.linalg.solve(np.eye(n) - damping * flow, (1 - damping) * np.eye(n)[seed])
-        assert [scores.get(host, (0, 0))[kind] for host in range(n)] == pytest.approx(exact, abs=3e-3)
+        found = [scores.get(host, (0, 0))[kind] for host in range(n)]
+        assert found == pytest.approx(exact, abs=3e-3)
 
 
 def test_null_ids_repeated_rows_no_rules_and_no_rows(spark):
