@@ -50,7 +50,7 @@ COUNTS = ("bas", *STAGES)
 def _count_table(name: str, prefix: str, member_pattern: str) -> TableSpec:
     counts = [Field(f"{prefix}_{count}", "int") for count in COUNTS]
     fields = (Field(YEAR, "int"), Field(SCHOOL, "bigint"), *counts)
-    return TableSpec(name, fields, KEY, YEAR, member_pattern)
+    return TableSpec(name, fields, KEY, member_pattern)
 
 
 ESCOLAS = TableSpec(
@@ -66,7 +66,6 @@ ESCOLAS = TableSpec(
         *(Field(name, "smallint") for name in (OWNER, LOCATION, STATUS, *FLAGS)),
     ),
     key=KEY,
-    year_column=YEAR,
     member_pattern="tabela_escola|ed_basica|microdados.*escolas",
 )
 TURMAS = _count_table("turmas", "qt_tur", "tabela_turma|turmas")

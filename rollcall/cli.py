@@ -11,12 +11,24 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from rollcall.jobs import all_jobs, stores_tables
-from rollcall.plans import deliveries, full_run, gold, indicators, layers, releases, reports
+from rollcall.plans import (
+    corrections,
+    daily_update,
+    deliveries,
+    discovery,
+    full_run,
+    gold,
+    indicators,
+    layers,
+    releases,
+    reports,
+)
 from rollcall.plans.promotion import Promotion
-from rollcall.session import build_session, checkpoint
+from rollcall.session import build_session
 from rollcall.sources.dataset import Dataset
 from rollcall.sources.jdbc import URL_SETTING, Database, write_jdbc
 from rollcall.sources.warehouse import Warehouse
+from rollcall.spec import LOAD_ID
 
 log = logging.getLogger("rollcall")
 
@@ -36,11 +48,33 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(options: argparse.Namespace) -> int:
-    """Rebuild a warehouse from each portal's latest release, up to the dashboard."""
-    warehouse = _warehouse(options)
-    data = Dataset(warehouse.spark, options.data)
-    view = full_run.run_census(warehouse, data.read("index_pages"), data.read("release_zips"))
+    """Rebuild a warehouse from each portal's latest release. Fails if none is usable."""
+    view = full_run.run_census(_warehouse(options), _usable_releases(options))
     reports.preview(view).show(vertical=True, truncate=False)
+    return FAILURE if view.isEmpty() else SUCCESS
+
+
+def _update(options: argparse.Namespace) -> int:
+    """Add each portal's latest release to a warehouse's history. Fails if none is usable."""
+    latest = _usable_releases(options)
+    promotion, report = daily_update.update_from_releases(_warehouse(options), latest)
+    report.groupBy("table_name", "status").count().orderBy("table_name", "status").show()
+    return SUCCESS if promotion.accepted_loads else FAILURE
+
+
+def _usable_releases(options: argparse.Namespace) -> releases.LatestReleases:
+    data = Dataset(_session(), options.data)
+    pages, archives = data.read("index_pages"), data.read("release_zips")
+    latest = releases.LatestReleases(pages, archives, options.fallback)
+    latest.require_usable()
+    return latest
+
+
+def _withdraw(options: argparse.Namespace) -> int:
+    """Take loads out of history again, and bring back the rows that they replaced."""
+    warehouse = _warehouse(options)
+    ids = warehouse.spark.createDataFrame(zip(options.load_ids), f"{LOAD_ID} bigint")
+    corrections.withdraw(warehouse, ids, options.source)
     return SUCCESS
 
 
@@ -48,6 +82,8 @@ def _setup(options: argparse.Namespace) -> int:
     """Declare a warehouse's schemas, tables and indicator view in the catalog."""
     warehouse = _warehouse(options)
     layers.set_up_layers(warehouse, options.reset)
+    if options.keep_replaced:
+        corrections.keep_replaced_rows(warehouse)
     log.info("Published %s", gold.publish_indicators(warehouse))
     return SUCCESS
 
@@ -85,7 +121,7 @@ def _job(options: argparse.Namespace) -> int:
     if options.output:
         result.write.parquet(options.output)
     elif options.jdbc_table:
-        write_jdbc(checkpoint(result), Database(spark.conf.get(URL_SETTING)), options.jdbc_table)
+        write_jdbc(result, Database(spark.conf.get(URL_SETTING)), options.jdbc_table)
     else:
         result.show(truncate=False)
     return SUCCESS
@@ -131,8 +167,19 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--catalog-prefix", default="", help="put before raw, silver and gold")
         return sub
 
-    command("run", _run).add_argument("--data", required=True, help="folder of the input tables")
-    command("setup", _setup).add_argument("--reset", action="store_true", help="empty the tables")
+    for from_portals in (command("run", _run), command("update", _update)):
+        from_portals.add_argument("--data", required=True, help="folder of the input tables")
+        from_portals.add_argument(
+            "--fallback",
+            default=discovery.USUAL_ADDRESS,
+            help="address to try for a portal that links no release; default: %(default)s",
+        )
+    setup = command("setup", _setup)
+    setup.add_argument("--reset", action="store_true", help="empty the tables")
+    setup.add_argument("--keep-replaced", action="store_true", help="let loads be withdrawn later")
+    withdraw = command("withdraw", _withdraw)
+    withdraw.add_argument("load_ids", nargs="+", type=int, metavar="LOAD_ID")
+    withdraw.add_argument("--source", required=True, help="the loads' source in the load log")
     load = command("load", _load)
     load.add_argument("files", nargs="+", type=_table_and_path, metavar="TABLE=PATH")
     load.add_argument("--load-id", type=int, help="an id is applied only once; default: the time")

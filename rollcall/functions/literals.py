@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def literal(value: str | int) -> str:
+def literal(value: str | int | None) -> str:
     if isinstance(value, str):
         escaped = value.replace("\\", "\\\\").replace("'", "\\'")
         return f"'{escaped}'"
-    return str(value)
+    return "NULL" if value is None else str(value)
 
 
 def literals(values: Iterable[str | int]) -> str:
     return ", ".join(map(literal, values))
 
 
+def is_one_of(columns: Sequence[str], rows: Iterable[Sequence[str | int | None]]) -> str:
+    """SQL: the columns hold one of ``rows``, null matching null. No value may have a slash."""
+    own = ", ".join(f"coalesce(string({column}), '')" for column in columns)
+    listed = sorted("/".join("" if value is None else str(value) for value in row) for row in rows)
+    return f"concat_ws('/', {own}) IN ({literals(listed)})" if listed else "false"
+
+
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, for ``select`` and ``agg``."""
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]

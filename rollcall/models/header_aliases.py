@@ -14,7 +14,7 @@ from rollcall.functions.literals import literals, named
 from rollcall.functions.values import parse_integer, unless_missing
 from rollcall.operators.frames import per_table
 from rollcall.operators.ordering import top_k
-from rollcall.plans.deliveries import FOR_KNOWN_TABLE, TABLE_COLUMNS
+from rollcall.plans.deliveries import FOR_KNOWN_TABLE, TABLE_COLUMNS, open_cells
 from rollcall.session import checkpoint
 from rollcall.sources import delimited
 from rollcall.sources.dataset import Dataset
@@ -96,7 +96,7 @@ def _unknown_shapes(files: DataFrame) -> DataFrame:
         column -> NOT array_contains({TABLE_COLUMNS}, column.header_name))"""
     shape = f"nvl({_number_shape('number')}, {_TEXT_SHAPE})"
     counts = (
-        delimited.read_records(files, unknown=unknown_places)
+        delimited.read_records(open_cells(files), unknown=unknown_places)
         .selectExpr("table_name", "fields", "inline(unknown)")
         .select(*_HEADER, *named(text=unless_missing("get(fields, place)")))
         .where("text IS NOT NULL")

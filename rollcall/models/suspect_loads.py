@@ -27,7 +27,7 @@ from rollcall.census import (
 )
 from rollcall.functions.literals import named
 from rollcall.operators.frames import union_all
-from rollcall.operators.joins import look_up, salted_join
+from rollcall.operators.joins import salted_join
 from rollcall.operators.ordering import rank_rows
 from rollcall.operators.skew import hot_keys
 from rollcall.plans.promotion import accepted_rows
@@ -120,7 +120,8 @@ def score_suspect_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     weight = F.expr(f"keys / (1 + (keys - 1) * {_CORRELATION_WITHIN_LOAD}D)")
     rates = checkpoint(union_all(rates).withColumn("weight", weight))
     totals = named(all_weight="sum(weight)", hits="sum(weight * rate)")
-    pooled = rates.groupBy("signal").agg(*totals)
+    # There is one row for each of the 33 signals.
+    pooled = F.broadcast(rates.groupBy("signal").agg(*totals))
 
     usual_rate = "(hits - weight * rate + 0.5D) / (all_weight - weight + 1)"
     when_fired = "rate * ln(rate / usual_rate)"
@@ -128,7 +129,7 @@ def score_suspect_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     evidence = f"IF(rate > usual_rate, weight * ({when_fired} + {when_quiet}), 0D)"
     strongest = "max(struct(evidence, signal, keys, rate, usual_rate)) FILTER (WHERE evidence > 0)"
     loads = (
-        look_up(rates, pooled, ["signal"])
+        rates.join(pooled, "signal")
         .withColumn("usual_rate", F.expr(usual_rate))
         .withColumn("evidence", F.expr(f"round({evidence}, 3)"))
         .groupBy(LOAD_ID)

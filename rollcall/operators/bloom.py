@@ -15,8 +15,8 @@ class BloomFilter:
     """The values that the SQL expression ``key`` takes in ``rows``. Null is a value like any other.
 
     The filter is a table of at most ``words`` 64-bit words, which bounds its broadcast whatever the
-    data. It errs in about 3% of cases at eight keys per word, and more often beyond. It never misses
-    a key, so an exact step behind it makes the result exact.
+    data. It errs in about 3% of cases at eight keys per word, and more often beyond. It never
+    misses a key, so an exact step behind it makes the result exact.
     """
 
     def __init__(self, rows: DataFrame, key: str, words: int = 1 << 22):

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.session import in_parallel
@@ -54,10 +54,16 @@ def expect_between(column: str, lowest: int, highest: int, name: str) -> Expecta
 
 
 def try_measure(table: str, read: Callable[[], DataFrame], measures: Sequence[str]) -> list:
-    """The values of SQL aggregates over a table, or Nones and a warning if it cannot be read."""
+    """The values of SQL aggregates over a table, or Nones and a warning if it cannot be read.
+
+    That means an absent table or column, or a damaged file. Any other failure is raised.
+    """
     try:
         return list(read().selectExpr(*measures).first())
     except (PySparkException, Py4JJavaError, KeyError) as error:
+        is_absent = isinstance(error, AnalysisException | KeyError)
+        if not is_absent and "FAILED_READ_FILE" not in str(error):
+            raise
         log.warning("Cannot read %s: %s", table, str(error).partition("\n")[0])
         return [None] * len(measures)
 

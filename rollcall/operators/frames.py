@@ -32,13 +32,16 @@ def per_table_in_parallel(
     return per_table(specs, lambda spec: built[spec])
 
 
-def use_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:
+def use_all_cores(
+    scan: DataFrame, unique_column: str, narrow: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Spread a plain scan that would leave half the cores idle; never shuffle a larger one.
 
     Splits are sized by stored bytes, which say little about the work in compressed pages and
-    archives.
+    archives. ``narrow`` chooses the rows that are wanted, before any is moved.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
+    rows = narrow(scan) if narrow else scan
     if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, unique_column)
+        return rows
+    return rows.repartition(cores, unique_column)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from rollcall.operators.bloom import BloomFilter
 from rollcall.operators.skew import hot_after_join, hot_keys, with_heat
 from rollcall.session import in_parallel, measured_checkpoint
 
@@ -38,6 +39,13 @@ class Lookup:
         table, hot = self.table.hint("merge"), hot_keys(rows, self.keys)
         return salted_join(rows, table, self.keys, how, hot, null_safe=self.null_safe)
 
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """A semi join for bulky rows, such as files: most that do not match are never shuffled."""
+        if not self.is_small:
+            key = f"struct({', '.join(self.keys)})"
+            rows = BloomFilter(self.table, key).sift(rows, key)
+        return self.join(rows, "left_semi")
+
 
 def look_up(
     rows: DataFrame,

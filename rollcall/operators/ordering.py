@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.joins import join_on, look_up
-from rollcall.operators.skew import hot_keys, with_heat
+from rollcall.operators.skew import hot_key_rows, hot_keys, with_heat
 from rollcall.session import checkpoint
 
 _SLICE = "_slice"
@@ -73,14 +73,20 @@ def running_totals(
 
 
 def with_neighbours(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], values: Sequence[str] = ()
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str] = (),
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Add each row's ``position`` in its group, and the ``previous`` and ``next`` row.
 
     Those two are structs of the ``order`` and ``values`` columns, and null at the group's ends.
-    ``order`` sorts ascending with nulls first, and must be unique within a group.
+    ``order`` sorts ascending with nulls first, and must be unique within a group. A known bound on
+    the ``largest_group`` may spare the search for hot ones.
     """
-    all_rows, sliced = _slice(rows, by, order)
+    none_is_hot = largest_group is not None and largest_group < hot_key_rows(rows.sparkSession)
+    all_rows, sliced = _leave_whole(rows) if none_is_hot else _slice(rows, by, order)
     row = F.struct(*order, *values)
     across, within = _across_slices(by), _within_slice(by, order)
     ends = sliced.groupBy(*by, _SLICE).agg(
@@ -117,14 +123,18 @@ def _slice(
     rows = checkpoint(rows)
     hot = hot_keys(rows, by)
     if hot is None:
-        whole = rows.withColumn(_SLICE, F.lit(0))
-        return whole, whole.limit(0)
+        return _leave_whole(rows)
     rows = with_heat(rows, by, hot, "_heat")
     whole = rows.where("_heat IS NULL").drop("_heat").withColumn(_SLICE, F.lit(0))
     sliced = cut(rows.where("_heat IS NOT NULL").drop("_heat"))
     return whole.union(sliced), sliced
 
 
+def _leave_whole(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    whole = rows.withColumn(_SLICE, F.lit(0))
+    return whole, whole.limit(0)
+
+
 def _within_slice(by: Sequence[str], order: Sequence[Column | str]):
     return Window.partitionBy(*by, _SLICE).orderBy(*order)
 

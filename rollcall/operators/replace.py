@@ -11,44 +11,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollcall.functions.literals import named
-from rollcall.operators.joins import Lookup, look_up
+from rollcall.operators.joins import look_up
 
 
 def replace_by_key(
-    target: DataFrame, batch: DataFrame, keys: Sequence[str], turn: str | None = None
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], turn: str = "0"
 ) -> DataFrame:
     """``target`` without the rows of the batch's keys, plus the batch.
 
     A batch may hold many loads, ordered by the SQL expression ``turn``. The result is that of
     applying them one after another, for the price of one: per key, only the last load's rows stay.
     """
-    span = named(_first=f"min({turn or 0})", _last=f"max({turn or 0})")
-    replaced = contested = turns = Lookup(batch.groupBy(*keys).agg(*span), keys)
-    if not turns.is_small:
-        # A new year's release has too many keys to broadcast, but few that the target or a second
-        # load also holds. Finding those takes a shuffle of keys and may spare two of whole rows.
-        held = target.select(*keys).distinct()
-        replaced = Lookup(held.join(turns.table, list(keys), "left_semi"), keys)
-        contested = Lookup(turns.table.where("_first != _last"), keys)
-    if turn:
-        batch = contested.join(batch).where(f"_last IS NULL OR _last = {turn}")
-    kept = replaced.join(target, "left_anti")
-    return kept.select(target.columns).unionByName(batch.select(target.columns))
+    arrivals = batch.select(*target.columns, *named(_turn=f"struct({turn})"))
+    rows = target.unionByName(arrivals, allowMissingColumns=True)
+    return latest_by_key(rows, keys, "_turn").drop("_turn")
 
 
 def merge_by_turn(target: DataFrame, batch: DataFrame, keys: Sequence[str], turn: str) -> DataFrame:
-    """Per key, the rows of both sides that have the highest ``turn``; null is the lowest.
+    """Per key, the rows of both sides that have the highest ``turn``.
 
     Unlike :func:`replace_by_key`, the result does not depend on how rows are split into batches or
-    in which order those come. ``target`` must hold one turn per key, as the result does.
+    in which order those come.
     """
-    offered = Lookup(batch.groupBy(*keys).agg(*named(_offered=f"max({turn})")), keys)
-    challenged = offered.join(target)
-    ahead = challenged.where(f"{turn} > _offered").groupBy(*keys).agg(*named(_held=f"max({turn})"))
-    arrivals = look_up(offered.join(batch), ahead, keys)
-    kept = challenged.where(f"_offered IS NULL OR {turn} >= _offered")
-    added = arrivals.where(f"_held IS NULL AND (_offered IS NULL OR {turn} = _offered)")
-    return kept.select(target.columns).unionByName(added.select(target.columns))
+    return latest_by_key(target.unionByName(batch.select(target.columns)), keys, turn)
+
+
+def latest_by_key(rows: DataFrame, keys: Sequence[str], turn: str) -> DataFrame:
+    """Per key, the rows with the highest ``turn``; null is the lowest.
+
+    Only keys are shuffled to find the few that have several turns, and only those are looked up.
+    """
+    own = f"named_struct('turn', {turn})"
+    spans = rows.groupBy(*keys).agg(*named(_first=f"min({own})", _last=f"max({own})"))
+    contested = spans.where("_first != _last").drop("_first")
+    judged = look_up(rows, contested, keys)
+    return judged.where(f"_last IS NULL OR _last = {own}").select(rows.columns)
 
 
 def superseded_rows(

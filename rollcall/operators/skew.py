@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.session import measured_checkpoint
@@ -15,6 +15,10 @@ _SAMPLED_ROWS_OF_A_HOT_KEY = 20
 _LEAST_HOT_SHARE = 1e-6
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The ``_hash`` of each hot key and the ``_tasks`` that it would fill; None if there is none.
 
@@ -22,7 +26,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     the rows of all such keys. No more than a million keys can have that, so the table is safe to
     broadcast. The estimate decides balance and never results.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    threshold = hot_key_rows(rows.sparkSession)
     in_sample = min(threshold, _SAMPLED_ROWS_OF_A_HOT_KEY)
     sample = rows.selectExpr(f"{_hash(keys)} AS _hash").sample(in_sample / threshold, seed=0)
     frequent = sample.groupBy("_hash").count().where(f"count >= {in_sample}")

@@ -3,73 +3,125 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.census import ESCOLAS, HEADER_ALIASES, SCHOOL, TABLE_NAMES, TABLES
+from rollcall.census import (
+    COUNT_TABLES,
+    ESCOLAS,
+    HEADER_ALIASES,
+    KEY,
+    SCHOOL,
+    TABLE_NAMES,
+    TABLES,
+    shared_count_names,
+)
 from rollcall.functions.literals import literal, literals, named
 from rollcall.operators.conform import stamp_loaded_at, utc_now
 from rollcall.operators.frames import per_table, union_all
-from rollcall.plans.layers import start_history, stored_schema
-from rollcall.plans.promotion import Promotion, RawTables
-from rollcall.session import checkpoint, scratch_table, side_by_side
+from rollcall.plans.layers import start_history
+from rollcall.plans.promotion import Promotion
+from rollcall.session import checkpoint, in_parallel, side_by_side
 from rollcall.sources import delimited
 from rollcall.sources.blobs import list_files
-from rollcall.sources.csv_pieces import open_csv_files
+from rollcall.sources.csv_pieces import cut_large_cells, open_csv_headers, open_spans, plan_spans
 from rollcall.sources.dataset import Dataset
-from rollcall.sources.warehouse import Warehouse
+from rollcall.sources.warehouse import Change, Warehouse
 from rollcall.spec import LOAD_ID, TableSpec
 
 log = logging.getLogger(__name__)
 
+RECEIVED_FILES = "audit.received_files"
 DROPPED_RECORDS = "quarantine.csv_records"
 FOR_KNOWN_TABLE = f"table_name IN ({literals(TABLE_NAMES)})"
 TABLE_COLUMNS = "CASE table_name {} END".format(
     " ".join(f"WHEN '{spec.name}' THEN array({literals(spec.columns)})" for spec in TABLES)
 )
 
+# Turns some rows of a table of files into pieces that fit a task, as ``content``.
+Opener = Callable[[DataFrame], DataFrame]
+
+
+def open_cells(files: DataFrame) -> DataFrame:
+    return cut_large_cells(files).drop(delimited.RECORDS_BEFORE)
+
 
-def read_table_files(files: DataFrame, spec: TableSpec) -> DataFrame:
+def already_cut(pieces: DataFrame) -> DataFrame:
+    return pieces
+
+
+def read_table_files(files: DataFrame, spec: TableSpec, opener: Opener = open_cells) -> DataFrame:
     """The text rows of the files whose ``table_name`` is that of ``spec``."""
     own = files.where(f"table_name = {literal(spec.name)}").drop("table_name")
-    return delimited.scan_csv(own, spec.columns, HEADER_ALIASES)
+    return delimited.scan_csv(opener(own), spec.columns, HEADER_ALIASES)
 
 
-def open_table_files(paths: DataFrame) -> DataFrame:
-    """Turn files given by ``table_name``, ``path`` and ``n_bytes`` into ``content``, read once."""
-    return scratch_table(open_csv_files(paths), "table_name")
+def read_count_files(files: DataFrame, opener: Opener = open_cells) -> DataFrame:
+    """The text rows of class and enrolment files in one pass, with counts named ``qt_bas`` etc."""
+    own = files.where(F.col("table_name").isin([spec.name for spec in COUNT_TABLES]))
+    columns = [*KEY, *shared_count_names(COUNT_TABLES[0]).values()]
+    return delimited.scan_csv(opener(own), columns, HEADER_ALIASES, headed=TABLE_COLUMNS)
 
 
-def replace_raw(warehouse: Warehouse, files: DataFrame) -> RawTables:
-    """Make the rows of ``files`` the whole raw layer. A table without files ends empty."""
+def stage_raw(
+    warehouse: Warehouse,
+    files: DataFrame,
+    opener: Opener = open_cells,
+    heads: DataFrame | None = None,
+) -> Change:
+    """Write the rows of ``files`` as the whole raw layer. A table without files ends empty.
+
+    ``audit.received_files`` gets every file's table name, known or not, whether it is ``readable``,
+    and its ``absent_columns``. Those come from the ``content`` of ``heads``, or else of ``files``.
+    """
     change, loaded_at = warehouse.begin(), utc_now()
 
     def write(spec: TableSpec) -> None:
-        change.overwrite(spec.raw_table, stamp_loaded_at(read_table_files(files, spec), loaded_at))
-
-    def warn_of_unknown_tables() -> None:
-        unknown = files.where(f"NOT {FOR_KNOWN_TABLE}").groupBy("table_name").count()
-        for table_name, count in unknown.orderBy(F.desc("count"), "table_name").take(20):
-            log.warning("Ignored %d files for the unknown table %r", count, table_name)
-
-    writes = [partial(write, spec) for spec in TABLES]
-    side_by_side(warehouse.spark, *writes, warn_of_unknown_tables)
-    stored = change.commit()
-    return {spec: stored.read(spec.raw_table) for spec in TABLES}
+        rows = read_table_files(files, spec, opener)
+        change.overwrite(spec.raw_table, stamp_loaded_at(rows, loaded_at))
+
+    receipts = partial(_record_files, change, files if heads is None else heads)
+    side_by_side(warehouse.spark, *(partial(write, spec) for spec in TABLES), receipts)
+    return change
+
+
+def _record_files(change: Change, files: DataFrame) -> None:
+    names = delimited.rename_aliases("header", HEADER_ALIASES)
+    absent = f"array_except({TABLE_COLUMNS}, {names})"
+    found = named(readable="header IS NOT NULL", absent_columns=absent)
+    receipts = delimited.with_header(files).select(LOAD_ID, "table_name", *found)
+    unknown, incomplete = f"({FOR_KNOWN_TABLE}) IS NOT TRUE", "size(absent_columns) > 0"
+    summary = named(
+        ignored=f"count_if({unknown})",
+        ignored_name=f"max(IF({unknown}, table_name, NULL))",
+        incomplete=f"count_if({incomplete})",
+        lack=f"max(IF({incomplete}, concat_ws(' ', table_name, 'without', absent_columns), NULL))",
+    )
+    observation = Observation()
+    change.overwrite(RECEIVED_FILES, receipts.observe(observation, *summary))
+    seen = observation.get
+    if seen["ignored"]:
+        message = "Ignored %d files, such as one for the unknown table %r; %s lists them all"
+        log.warning(message, seen["ignored"], seen["ignored_name"], RECEIVED_FILES)
+    if seen["incomplete"]:
+        message = "Absent columns load as null in %d files, such as %s; %s lists them all"
+        log.warning(message, seen["incomplete"], seen["lack"], RECEIVED_FILES)
 
 
-def load_files(
-    warehouse: Warehouse, files: DataFrame, source: str, turn: str = LOAD_ID
-) -> Promotion:
-    """Load CSV files, given as ``load_id``, ``table_name`` and ``content``, through raw to silver.
+def promote_raw(staged: Change, source: str, only_if_usable: bool = False) -> Promotion:
+    """Apply the loads of :func:`stage_raw` to silver, and publish both layers in one commit.
 
-    Further columns of ``files`` are kept on the raw rows, where ``turn`` may refer to them.
+    With ``only_if_usable``, the raw layer too stays as it was unless some load is accepted.
     """
-    raw = replace_raw(warehouse, files)
-    return Promotion(warehouse, raw, source, files=files.where(FOR_KNOWN_TABLE), turn=turn).run()
+    raw = {spec: staged.read(spec.raw_table) for spec in TABLES}
+    files = staged.read(RECEIVED_FILES).where(FOR_KNOWN_TABLE)
+    promotion = Promotion(staged.warehouse, raw, source, files=files)
+    if promotion.accepted_loads or not only_if_usable:
+        promotion.change.include(staged)
+    return promotion.run()
 
 
 def load_csv_paths(
@@ -82,7 +134,13 @@ def load_csv_paths(
         )
         for table, path in paths
     )
-    return load_files(warehouse, open_table_files(listed), "csv paths")
+    return load_stored_files(warehouse, listed, "csv paths")
+
+
+def load_stored_files(warehouse: Warehouse, files: DataFrame, source: str) -> Promotion:
+    """Load files given by ``load_id``, ``table_name``, ``path`` and ``n_bytes``."""
+    staged = stage_raw(warehouse, plan_spans(files), open_spans, heads=open_csv_headers(files))
+    return promote_raw(staged, source)
 
 
 def _delivered_files(data: Dataset) -> DataFrame:
@@ -98,9 +156,12 @@ def load_csv_deliveries(
     """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.for_job(spark, "load_csv_deliveries", warehouse_dir)
-    start_history(warehouse, data)
-    promotion = load_files(warehouse, _delivered_files(data), "deliveries")
-    return promotion.load_stats().withColumnRenamed(LOAD_ID, "delivery_id")
+    _, staged = side_by_side(
+        spark,
+        lambda: start_history(warehouse, data),
+        lambda: stage_raw(warehouse, _delivered_files(data)),
+    )
+    return promote_raw(staged, "deliveries").load_stats().withColumnRenamed(LOAD_ID, "delivery_id")
 
 
 def refresh_raw(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -108,19 +169,18 @@ def refresh_raw(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.for_job(spark, "refresh_raw", warehouse_dir)
     start = warehouse.begin()
-    for spec in TABLES:
-        if (table := spec.raw_table) not in start:
-            start.adopt(table, data.path(f"raw_{spec.name}"), stored_schema(table))
+    lacking = [spec for spec in TABLES if spec.raw_table not in start]
+    in_parallel(spark, lambda spec: start.overwrite(spec.raw_table, data.raw(spec)), lacking)
     before, files = start.commit(), _delivered_files(data)
-    after = replace_raw(warehouse, files)
-    lacks_school = f"int({SCHOOL} IS NULL)"
+    after = stage_raw(warehouse, files).commit()
+    new_rows = named(rows_after="1", null_school_ids=f"int({SCHOOL} IS NULL)")
 
     def counts(spec: TableSpec) -> DataFrame:
         parts = union_all(
             [
                 before.read(spec.raw_table).select(*named(rows_before="1")),
                 files.where(f"table_name = '{spec.name}'").select(*named(files="1")),
-                after[spec].select(*named(rows_after="1", null_school_ids=lacks_school)),
+                after.read(spec.raw_table).select(*new_rows),
             ]
         )
         return parts.agg(*named(**{name: f"nvl(sum({name}), 0)" for name in parts.columns}))
@@ -142,7 +202,7 @@ def skip_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         padded="count_if(size(fields) < header_fields)",
         skipped=f"count_if(NOT {delimited.FITS_HEADER})",
     )
-    records = delimited.read_records(files.select("file_id", "content"))
+    records = delimited.read_records(open_cells(files.select("file_id", "content")))
     return (
         files.select("file_id", "table_name", *named(readable=delimited.HAS_RECORDS))
         .join(records.groupBy("file_id").agg(*counts), "file_id", "left")
@@ -164,7 +224,7 @@ def malformed_csv_records(
         record_text=f"array_join(fields, {literal(delimited.CENSUS_CSV.separator)})",
     )
     misfits = checkpoint(
-        delimited.read_records(files)
+        delimited.read_records(cut_large_cells(files))
         .where("size(fields) != header_fields")
         .select("file_id", "record_no", "header_fields", *described)
     )

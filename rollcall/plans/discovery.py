@@ -19,7 +19,7 @@ RELEASE_TOPIC = r"(?i)microdados[^\n]*censo|censo[^\n]*microdados"
 RELEASE_YEAR = "20[12][0-9]"
 
 # Where portals usually keep a release, and how many years back to look there.
-USUAL_PATH = "/dados_abertos/microdados_censo_%s.zip"
+USUAL_ADDRESS = "{site}/dados_abertos/microdados_censo_{year}.zip"
 FALLBACK_YEARS = 4
 
 
@@ -51,30 +51,32 @@ def newest_pages(pages: DataFrame) -> DataFrame:
     return newest.select("site", "newest.*")
 
 
-def release_options(pages: DataFrame) -> DataFrame:
+def release_options(pages: DataFrame, fallback: str = USUAL_ADDRESS) -> DataFrame:
     """The addresses to try for each site: ``site``, ``url``, ``year`` and ``found_by``.
 
-    That is the best link on the site's newest page or, if the page has none, the usual address of
-    each recent year. Only the newest pages are parsed.
+    That is the best link on the site's newest page or, if the page has none, the ``fallback``
+    address with ``{site}`` and each recent ``{year}`` filled in. Only the newest pages are parsed.
     """
     newest = Lookup(newest_pages(pages), ["page_id"])
-    current = newest.join(pages.select("page_id", "site", "html"), "left_semi").drop("page_id")
+    current = newest.pick(pages.select("page_id", "site", "html")).drop("page_id")
     linked = best_candidates(find_candidates(current), ["site"])
     options = f"""IF(url IS NOT NULL,
         array(named_struct('url', url, 'year', year, 'found_by', 'link')),
         transform(
             sequence(year(fetched_at) - {FALLBACK_YEARS}, year(fetched_at)),
             recent -> named_struct(
-                'url', concat(site, format_string({literal(USUAL_PATH)}, recent)),
+                'url', replace(replace({literal(fallback)}, '{{year}}', recent), '{{site}}', site),
                 'year', recent,
                 'found_by', 'fallback')))"""
     return newest.table.join(linked, "site", "left").selectExpr("site", f"inline({options})")
 
 
-def choose_releases(pages: DataFrame, archives: DataFrame) -> DataFrame:
+def choose_releases(
+    pages: DataFrame, archives: DataFrame, fallback: str = USUAL_ADDRESS
+) -> DataFrame:
     """One row per site: its latest release, how it was found, and its newest download.
 
-    A linked release stands even if it was never downloaded; a usual address counts only if it was.
+    A linked release stands even if it was never downloaded; a fallback counts only if it was.
     Without either, all columns but ``site`` are null.
     """
     newest_download = named(archive_id="max(struct(fetched_at, archive_id)).archive_id")
@@ -82,7 +84,8 @@ def choose_releases(pages: DataFrame, archives: DataFrame) -> DataFrame:
     release = """max(struct(year, url, found_by, archive_id))
                  FILTER (WHERE found_by = 'link' OR archive_id IS NOT NULL)"""
     return (
-        look_up(checkpoint(release_options(pages)), downloads, ["url"])
+        release_options(pages, fallback)
+        .join(downloads, "url", "left")
         .groupBy("site")
         .agg(*named(release=release))
         .select("site", "release.url", "release.year", "release.found_by", "release.archive_id")

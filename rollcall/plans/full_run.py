@@ -6,10 +6,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.plans.deliveries import load_files, open_table_files
+from rollcall.plans.deliveries import load_stored_files
 from rollcall.plans.gold import publish_indicators
 from rollcall.plans.layers import set_up_layers
-from rollcall.plans.releases import ARCHIVE_SOURCE, extract_releases
+from rollcall.plans.releases import ARCHIVE_SOURCE, LatestReleases
 from rollcall.plans.reports import write_dashboard
 from rollcall.session import side_by_side
 from rollcall.sources.dataset import Dataset
@@ -22,7 +22,7 @@ RELEASES = "audit.releases"
 QUALITY_CHECKS = "audit.quality_checks"
 
 
-def run_census(warehouse: Warehouse, pages: DataFrame, archives: DataFrame) -> DataFrame:
+def run_census(warehouse: Warehouse, latest: LatestReleases) -> DataFrame:
     """Rebuild a warehouse from each portal's latest release, and return the indicator view.
 
     Bad archives, rejected loads and failed checks are reported, in the log and in the ``audit``
@@ -33,19 +33,18 @@ def run_census(warehouse: Warehouse, pages: DataFrame, archives: DataFrame) -> D
     set_up_layers(warehouse, reset=True)
 
     log.info("Extracting the latest releases")
-    folder = warehouse.locate(f"extracted/{warehouse.version}")
-    extraction = extract_releases(pages, archives, folder)
+    releases, files = latest.extract(warehouse.locate(f"extracted/{warehouse.version}"))
 
     log.info("Loading raw and silver")
-    files = open_table_files(extraction.files.withColumnRenamed("archive_id", LOAD_ID))
-    promotion = load_files(warehouse, files, ARCHIVE_SOURCE)
+    files = files.withColumnRenamed("archive_id", LOAD_ID)
+    promotion = load_stored_files(warehouse, files, ARCHIVE_SOURCE)
 
     log.info("Checking quality")
     audit = warehouse.begin()
     side_by_side(
         spark,
         promotion.log_counts,
-        lambda: audit.overwrite(RELEASES, extraction.releases),
+        lambda: audit.overwrite(RELEASES, releases),
         lambda: audit.overwrite(QUALITY_CHECKS, promotion.check_quality()),
     )
     audit.commit()
@@ -62,4 +61,5 @@ def census_full_run(
     """Find, unpack, load and check each portal's latest release; publish view and dashboard."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.for_job(spark, "census_full_run", warehouse_dir, in_catalog=True)
-    return run_census(warehouse, data.read("index_pages"), data.read("release_zips"))
+    latest = LatestReleases(data.read("index_pages"), data.read("release_zips"))
+    return run_census(warehouse, latest)

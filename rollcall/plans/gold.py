@@ -7,11 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.census import TABLES, YEAR
+from rollcall.census import YEAR
 from rollcall.functions.literals import named
 from rollcall.operators.frames import union_all
 from rollcall.plans.indicators import FIGURES, GROUP, indicator_query, indicators
-from rollcall.plans.layers import publish_view, refresh_by_year, set_up_layers, start_history
+from rollcall.plans.layers import (
+    SILVER_TABLES,
+    publish_view,
+    refresh_by_year,
+    set_up_layers,
+    start_history,
+)
 from rollcall.plans.loads import pending_loads
 from rollcall.plans.reports import RANKED_BY
 from rollcall.sources.dataset import Dataset
@@ -34,10 +40,9 @@ def refresh_indicators(warehouse: Warehouse) -> DataFrame:
     """
     before = warehouse.snapshot()
     change = before.begin()
-    silver = [spec.silver_table for spec in TABLES]
-    parts = refresh_by_year(change, INDICATOR_TABLE, silver, partial(indicators, by=GROUP))
-    new = change.commit().read(INDICATOR_TABLE, parts)
-    versions = {"old": before.read(INDICATOR_TABLE, parts, if_absent=new.schema), "new": new}
+    years = refresh_by_year(change, INDICATOR_TABLE, SILVER_TABLES, partial(indicators, by=GROUP))
+    new = change.commit().read(INDICATOR_TABLE).where(years)
+    versions = {"old": before.read(INDICATOR_TABLE, if_absent=new.schema).where(years), "new": new}
 
     kind = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
     return (
@@ -55,7 +60,7 @@ def publish_indicator_view(
     """Store history, publish the view over it, apply the pending loads, and read the view."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.for_job(spark, "publish_indicator_view", warehouse_dir, in_catalog=True)
-    start_history(warehouse, data, copy=True)
+    start_history(warehouse, data)
     set_up_layers(warehouse)
     view = publish_indicators(warehouse)
     pending_loads(warehouse, data).run()

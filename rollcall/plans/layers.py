@@ -1,25 +1,26 @@
 """The raw, silver and gold layers of a warehouse, and their tables in Spark's catalog.
 
 Raw holds the current batch as text, silver holds typed history and gold holds what is derived from
-it. Stored rows also carry the ``load_id`` that brought them; the catalog tables leave it out.
+it. Stored rows also say which load brought them; the catalog leaves that out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcall.census import TABLES, YEAR
-from rollcall.functions.literals import literal, named
+from rollcall.census import KEY, TABLES, YEAR
+from rollcall.functions.literals import is_one_of, literal, named
 from rollcall.operators.frames import union_all
 from rollcall.session import in_parallel, side_by_side
+from rollcall.sources.catalog import declare_tables
 from rollcall.sources.dataset import Dataset
 from rollcall.sources.warehouse import Change, Warehouse
-from rollcall.spec import LOAD_ID, LOADED_AT, TableSpec
+from rollcall.spec import FETCHED_AT, LOAD_ID, LOADED_AT, SOURCE, TableSpec
 
 LAYERS = ("raw", "silver", "gold")
 LOAD_LOG = "audit.load_log"
@@ -28,36 +29,43 @@ DECLARED_COLUMNS = {
     **{spec.raw_table: f"{spec.text_schema}, {LOADED_AT} timestamp_ntz" for spec in TABLES},
     **{spec.silver_table: f"{spec.typed_schema}, {LOADED_AT} timestamp_ntz" for spec in TABLES},
 }
+SILVER_TABLES = [spec.silver_table for spec in TABLES]
 
 
 def stored_schema(table: str) -> StructType:
-    return StructType.fromDDL(f"{DECLARED_COLUMNS[table]}, {LOAD_ID} bigint")
+    origin = f", {SOURCE} string, {FETCHED_AT} timestamp_ntz" if table in SILVER_TABLES else ""
+    return StructType.fromDDL(f"{DECLARED_COLUMNS[table]}, {LOAD_ID} bigint{origin}")
+
+
+def as_stored(rows: DataFrame, table: str) -> DataFrame:
+    """The stored columns of a raw or silver table, with nulls for those that ``rows`` lack."""
+    given = set(rows.columns)
+    return rows.selectExpr(
+        *(
+            f.name if f.name in given else f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
+            for f in stored_schema(table)
+        )
+    )
 
 
 def set_up_layers(warehouse: Warehouse, reset: bool = False) -> None:
     """Create the three schemas if absent and declare the six tables anew.
 
     Stored rows are kept, so this is also how a new session attaches to an existing warehouse.
-    ``reset`` empties the tables and forgets which loads were applied.
+    ``reset`` empties the tables and forgets which loads were applied and what they replaced.
     """
-    spark, change = warehouse.spark, warehouse.begin()
+    change = warehouse.begin()
     for table in DECLARED_COLUMNS:
-        name = warehouse.catalog_name(table)
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not a table of this library; choose another prefix.")
         if reset or table not in change:
-            change.clear(table, stored_schema(table))
-    if reset and LOAD_LOG in change:
-        change.clear(LOAD_LOG, change.read(LOAD_LOG).schema)
-    current = change.commit() if change.written else change
-
+            change.clear(table, stored_schema(table), KEY if table in SILVER_TABLES else ())
+    for table in (LOAD_LOG, *(spec.replaced_table for spec in TABLES)):
+        if reset and table in change:
+            change.clear(table, change.schema(table))
     for layer in LAYERS:
         name, location = warehouse.catalog_name(layer), literal(warehouse.locate(layer))
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {location}")
-    for table, columns in DECLARED_COLUMNS.items():
-        name, location = warehouse.catalog_name(table), warehouse.catalog_location(current, table)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
+        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {location}")
+    shown = {table: StructType.fromDDL(ddl).names for table, ddl in DECLARED_COLUMNS.items()}
+    declare_tables(change, shown)
 
 
 def publish_view(warehouse: Warehouse, view: str, query: str) -> str:
@@ -72,29 +80,17 @@ def publish_view(warehouse: Warehouse, view: str, query: str) -> str:
     return name
 
 
-def start_history(
-    warehouse: Warehouse, data: Dataset, specs: Sequence[TableSpec] = TABLES, copy: bool = False
-) -> None:
-    """Let the silver tables that the warehouse lacks begin as those of ``data``.
-
-    By default the files are adopted where they lie, and a table's first load rewrites it by year.
-    ``copy`` does that now, so that even the first load touches only its own years.
-    """
+def start_history(warehouse: Warehouse, data: Dataset, specs: Sequence[TableSpec] = TABLES) -> None:
+    """Let the silver tables that the warehouse lacks begin as copies of those in ``data``."""
     change = warehouse.begin()
-
-    def start(spec: TableSpec) -> None:
-        if copy or spec.silver_table in data.stored:
-            _copy_silver(change, data, spec)
-        else:
-            change.adopt(spec.silver_table, data.path(spec.name), stored_schema(spec.silver_table))
-
-    in_parallel(warehouse.spark, start, [spec for spec in specs if spec.silver_table not in change])
-    if change.written:
+    lacking = [spec for spec in specs if spec.silver_table not in change]
+    in_parallel(warehouse.spark, partial(_copy_silver, change, data), lacking)
+    if lacking:
         change.commit()
 
 
 def _copy_silver(change: Change, data: Dataset, spec: TableSpec) -> None:
-    change.overwrite(spec.silver_table, of_no_load(data.silver(spec)), by_year=spec.year_column)
+    change.overwrite(spec.silver_table, as_stored(data.silver(spec), spec.silver_table), spec.key)
 
 
 def of_no_load(rows: DataFrame) -> DataFrame:
@@ -104,16 +100,23 @@ def of_no_load(rows: DataFrame) -> DataFrame:
 
 def refresh_by_year(
     change: Change, table: str, sources: Sequence[str], build: Callable[..., DataFrame]
-) -> set[int] | None:
+) -> str:
     """Bring a table that ``build`` derives from ``sources``, year by year, up to date.
 
-    Only the years whose source files differ from those of the last refresh are computed again.
-    Returns their parts, or None if that was all of them.
+    Only the years that were written since the last refresh are computed again. Returns the SQL
+    condition that selects them.
     """
-    parts = change.parts_changed_since(change.marks.get(table, []), sources)
-    change.overwrite(table, build(*(change.read(source, parts) for source in sources)), YEAR, parts)
-    change.marks[table] = [folder for source in sources for folder in change.folders(source)]
-    return parts
+    last = change.warehouse.snapshot(change.marks.get(table, 0))
+    years = {
+        year
+        for source in sources
+        for (year, _), _ in change.partitions(source).items() ^ last.partitions(source).items()
+    }
+    changed = is_one_of([YEAR], zip(years))
+    rows = build(*(change.read(source).where(changed) for source in sources))
+    change.overwrite(table, rows, [YEAR], {(year, 0) for year in years})
+    change.marks[table] = change.version + 1
+    return changed
 
 
 def create_layers(

@@ -20,7 +20,7 @@ from rollcall.census import (
     shared_count_names,
 )
 from rollcall.functions.literals import named
-from rollcall.functions.values import is_faulty
+from rollcall.functions.values import is_faulty, typed
 from rollcall.operators import replace
 from rollcall.operators.conform import (
     cast_typed,
@@ -30,8 +30,8 @@ from rollcall.operators.conform import (
     utc_now,
 )
 from rollcall.operators.frames import per_table, union_all
-from rollcall.plans.layers import start_history
-from rollcall.plans.promotion import Promotion, raw_year_part
+from rollcall.plans.layers import as_stored, start_history
+from rollcall.plans.promotion import Promotion
 from rollcall.session import in_parallel, side_by_side
 from rollcall.sources.dataset import Dataset
 from rollcall.sources.warehouse import Snapshot, Warehouse
@@ -39,13 +39,15 @@ from rollcall.spec import LOAD_ID, TableSpec
 
 log = logging.getLogger(__name__)
 
+RAW_SOURCE = "raw tables"
+
 
 def pending_loads(
     warehouse: Warehouse, data: Dataset, specs: Sequence[TableSpec] = TABLES
 ) -> Promotion:
     """The promotion of a dataset's raw loads onto its history, judged but not yet run."""
     start_history(warehouse, data, specs)
-    return Promotion(warehouse, data.raw_tables, "raw tables", specs)
+    return Promotion(warehouse, data.raw_tables, RAW_SOURCE, specs)
 
 
 def load_frames(
@@ -131,10 +133,10 @@ def promote_with_quarantine(
     """
     raw = Dataset(spark, data_dir).raw(ESCOLAS)
     change = Warehouse.for_job(spark, "promote_with_quarantine", warehouse_dir).begin()
-    typed = stamp_loaded_at(cast_typed(raw, ESCOLAS, "drop"))
+    sound = stamp_loaded_at(cast_typed(raw, ESCOLAS, "drop"))
     side_by_side(
         spark,
-        lambda: change.overwrite("typed.escolas", typed),
+        lambda: change.overwrite("typed.escolas", sound),
         lambda: change.overwrite(ESCOLAS.quarantine_table, faulty_rows(raw, ESCOLAS)),
     )
     return change.commit().read("typed.escolas").select(LOAD_ID, *ESCOLAS.columns)
@@ -150,7 +152,7 @@ def replace_by_key(
     """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.for_job(spark, "replace_by_key", warehouse_dir)
-    start_history(warehouse, data, copy=True)
+    start_history(warehouse, data)
     before, loaded_at = warehouse.snapshot(), utc_now()
     change = before.begin()
     batches = {
@@ -159,16 +161,18 @@ def replace_by_key(
     }
 
     def merge(spec: TableSpec) -> None:
-        judged = data.raw(spec).select(*named(part=raw_year_part(spec), faulty=is_faulty(spec)))
-        parts, faulty = judged.selectExpr(
+        part = before.partition_of(*(typed(spec.field(column)) for column in spec.key))
+        judged = data.raw(spec).select(*named(part=part, faulty=is_faulty(spec)))
+        found, faulty = judged.selectExpr(
             "collect_set(part) FILTER (WHERE NOT faulty)", "count_if(faulty)"
         ).first()
         if faulty:
             log.warning("Left out %d faulty %s rows", faulty, spec.name)
-        if parts:
-            history = before.read(spec.silver_table, parts)
-            merged = replace.replace_by_key(history, batches[spec], spec.key)
-            change.overwrite(spec.silver_table, merged, spec.year_column, parts)
+        if partitions := set(map(tuple, found)):
+            table = spec.silver_table
+            history, batch = before.read(table, partitions), as_stored(batches[spec], table)
+            merged = replace.replace_by_key(history, batch, spec.key)
+            change.overwrite(table, merged, spec.key, partitions)
 
     in_parallel(spark, merge, TABLES)
     after = change.commit()

@@ -15,61 +15,57 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.census import KEY, TABLES
+from rollcall.census import KEY, SCHOOL, TABLES, VALID_YEARS, YEAR
 from rollcall.functions.literals import literal, named
 from rollcall.functions.values import is_faulty, parse_integer
 from rollcall.operators.conform import cast_typed, stamp_loaded_at, utc_now
-from rollcall.operators.frames import per_table, union_all
+from rollcall.operators.frames import per_table, per_table_in_parallel, union_all
 from rollcall.operators.joins import Lookup
 from rollcall.operators.ordering import with_neighbours
-from rollcall.operators.replace import replace_by_key
-from rollcall.plans.layers import LOAD_LOG, stored_schema
+from rollcall.plans.layers import LOAD_LOG, as_stored, stored_schema
 from rollcall.plans.quality import check_tables
 from rollcall.plans.schools import HAS_KEY
 from rollcall.session import measured_checkpoint, side_by_side
-from rollcall.sources.delimited import HAS_RECORDS
-from rollcall.sources.warehouse import Warehouse, year_part
-from rollcall.spec import LOAD_ID, LOADED_AT, TableSpec
+from rollcall.sources.warehouse import Partition, Snapshot, Warehouse
+from rollcall.spec import FETCHED_AT, LOAD_ID, LOADED_AT, SOURCE, TableSpec
 
 log = logging.getLogger(__name__)
 
 RawTables = Mapping[TableSpec, DataFrame]
 
 _LOAD_TABLE = [LOAD_ID, "table_name"]
-_TALLIES = {n: f"nvl(sum({n}), 0)" for n in ("raw_rows", "faulty_rows", "unreadable_files")}
+_COUNTS = ("raw_rows", "faulty_rows", "unreadable_files", "doubtful_rows")
+_TALLIES = {**{n: f"nvl(sum({n}), 0)" for n in _COUNTS}, "checksum": "try_sum(checksum)"}
 
 
-def raw_year_part(spec: TableSpec) -> str:
-    """SQL: the part of its silver table that a text row belongs to."""
-    return year_part(parse_integer(spec.year_column, "int"))
+def judge_loads(stored: Snapshot, raw: RawTables, files: DataFrame | None = None) -> DataFrame:
+    """Per load and table: counts, a checksum, the ``partitions`` it touches, and ``accepted``.
 
-
-def judge_loads(raw: RawTables, files: DataFrame | None = None) -> DataFrame:
-    """Counts and a checksum per load, table and year part, and whether the load is ``accepted``.
-
-    However large a load is, it has at most about 140 such rows. ``opens_load`` marks one of them.
+    ``doubtful_rows`` would fail a quality check. ``opens_load`` marks one row of each load.
     """
 
     def findings(spec: TableSpec) -> DataFrame:
-        found = named(
-            part=raw_year_part(spec),
-            raw_rows="1",
-            faulty_rows=f"int({is_faulty(spec)})",
-            unreadable_files="0",
-            checksum=f"hash({', '.join(spec.columns)})",
+        parsed = raw[spec].select(
+            LOAD_ID,
+            *named(**{column: parse_integer(column, spec.field(column).type) for column in KEY}),
+            *named(raw_rows="1", faulty_rows=f"int({is_faulty(spec)})", unreadable_files="0"),
+            *named(checksum="hash({})".format(", ".join(f"nvl({c}, '')" for c in spec.columns))),
         )
-        return raw[spec].select(LOAD_ID, *found)
+        odd_year = "{} NOT BETWEEN {} AND {}".format(YEAR, *VALID_YEARS)
+        doubtful = f"int({SCHOOL} IS NULL OR {odd_year})"
+        found = named(part=stored.partition_of(*KEY), doubtful_rows=doubtful)
+        return parsed.select("*", *found)
 
     evidence = per_table(raw, findings)
     if files is not None:
-        unreadable = named(unreadable_files=f"int(NOT {HAS_RECORDS})")
+        unreadable = named(unreadable_files="int(NOT readable)")
         evidence = union_all([evidence, files.select(*_LOAD_TABLE, *unreadable)])
     verdict = named(
         accepted=f"sum(faulty_rows + unreadable_files) OVER (PARTITION BY {LOAD_ID}) = 0",
-        opens_load=f"row_number() OVER (PARTITION BY {LOAD_ID} ORDER BY table_name, part) = 1",
+        opens_load=f"table_name = min(table_name) OVER (PARTITION BY {LOAD_ID})",
     )
-    sums = named(**_TALLIES, checksum="try_sum(checksum)")
-    return evidence.groupBy(*_LOAD_TABLE, "part").agg(*sums).select("*", *verdict)
+    sums = named(**_TALLIES, partitions="sort_array(collect_set(part))")
+    return evidence.groupBy(*_LOAD_TABLE).agg(*sums).select("*", *verdict)
 
 
 def rejected_loads(raw: RawTables) -> Lookup:
@@ -97,12 +93,15 @@ class Promotion:
     """One run that applies the accepted loads of ``raw`` to a warehouse's silver tables.
 
     Constructing it judges the loads. :meth:`stage` writes one table out of sight, and :meth:`run`
-    stages the rest and publishes all of them together with entries in the load log. Loads that the
-    log shows as applied, under the same ``source``, are passed over, so a repeated run adds no row
-    twice. After a stop, a new promotion of the same rows reuses the tables already staged.
+    stages the rest and publishes all of them together with entries in the load log. After a stop, a
+    new promotion of the same rows reuses the tables already staged.
+
+    Loads of one ``source`` take turns by ``_fetched_at``, if the raw rows have that, and then by
+    id. That holds across runs: a load that comes late does not displace a higher one. Rows of any
+    other source count as older. A load that was applied before is passed over, unless its rows have
+    changed since; then it is applied again, and adds no row twice.
 
-    ``files`` are the CSV files that the rows came from, if any. ``turn`` is the SQL expression over
-    raw rows that puts the loads in order.
+    ``files`` says for each file that the rows came from, if any, whether it was ``readable``.
     """
 
     def __init__(
@@ -112,107 +111,150 @@ class Promotion:
         source: str,
         specs: Sequence[TableSpec] = TABLES,
         files: DataFrame | None = None,
-        turn: str = LOAD_ID,
     ):
-        self.spark, self.raw, self.source = warehouse.spark, raw, source
-        self.specs, self.turn = specs, turn
+        self.spark, self.raw, self.source, self.specs = warehouse.spark, raw, source, specs
         self.before = warehouse.snapshot()
         self.tally, self._found = measured_checkpoint(
-            self._mark_pending(judge_loads(raw, files)),
-            parts="collect_set(IF(pending, struct(table_name, part), NULL))",
+            self._mark_pending(judge_loads(self.before, raw, files)),
+            pending="count_if(pending)",
             tables_with_skips="collect_set(IF(pending, NULL, table_name))",
+            revised_tables="collect_set(IF(pending AND revised, table_name, NULL))",
+            accepted_loads="count_if(opens_load AND accepted)",
             rejected_loads="count_if(opens_load AND NOT accepted)",
             first_rejected=f"min(IF(accepted, NULL, {LOAD_ID}))",
-            fingerprint=f"bit_xor(xxhash64({literal(source + turn)}, *))",
+            fingerprint=f"bit_xor(xxhash64({literal(source)}, {self.before.buckets}, *))",
         )
         self.change = self.before.begin(resume_as=f"loads{self._found['fingerprint']}")
         self.loaded_at = datetime.fromisoformat(self.change.remember("started", str(utc_now())))
-        self._pending: dict[TableSpec, DataFrame] = {}
+        searches = self._find_touched, self._find_skipped
+        self._touched, self._skipped = side_by_side(self.spark, *searches)
+        self._contests: dict[TableSpec, tuple[DataFrame, Lookup]] = {}
+        self.accepted_loads: int = self._found["accepted_loads"]
         self.rejected_loads: int = self._found["rejected_loads"]
         if self.rejected_loads:
-            message = "Rejected %d loads from %s, the first being %d; %s lists them all"
+            message = "Rejected %d loads from %s, the first being %s; %s lists them all"
             first = self._found["first_rejected"]
             log.warning(message, self.rejected_loads, source, first, LOAD_LOG)
+        if revised := ", ".join(sorted(self._found["revised_tables"])):
+            message = "Applying loads again whose %s rows have changed; %s marks them as revised"
+            log.warning(message, revised, LOAD_LOG)
 
     def _mark_pending(self, tally: DataFrame) -> DataFrame:
-        """Add ``pending``: accepted, meant for one of this run's tables, and not applied before."""
+        """Add ``pending``, for what this run applies, and ``revised``, for what has changed."""
         wanted = F.col("accepted") & F.col("table_name").isin([spec.name for spec in self.specs])
         if LOAD_LOG not in self.before:
-            return tally.withColumn("pending", wanted)
-        applied = self.before.read(LOAD_LOG).where(f"applied AND source = {literal(self.source)}")
-        tally = tally.join(applied.select(*_LOAD_TABLE, "applied"), _LOAD_TABLE, "left")
-        return tally.withColumn("pending", wanted & F.isnull("applied")).drop("applied")
-
-    @property
-    def verdicts(self) -> DataFrame:
-        """Per load and table: ``accepted``, whether this run ``applied`` it, and the counts."""
-        load = self.tally.groupBy(*_LOAD_TABLE, "accepted", F.col("pending").alias("applied"))
-        return load.agg(*named(**_TALLIES))
-
-    def parts(self, spec: TableSpec) -> set[int]:
-        """The year parts of a silver table that this run changes."""
-        return {part for table_name, part in self._found["parts"] if table_name == spec.name}
-
-    def pending_rows(self, spec: TableSpec) -> DataFrame:
-        """The typed rows of the loads that this run applies."""
-        if spec not in self._pending:
-            rows = self.raw[spec]
-            if spec.name in self._found["tables_with_skips"]:
-                skipped = self.tally.where(f"table_name = '{spec.name}' AND NOT pending")
-                rows = Lookup(skipped.select(LOAD_ID).distinct(), [LOAD_ID]).join(rows, "left_anti")
-            self._pending[spec] = stamp_loaded_at(cast_typed(rows, spec, "none"), self.loaded_at)
-        return self._pending[spec]
+            return tally.withColumns({"pending": wanted, "revised": F.lit(False)})
+        content = "struct(raw_rows, checksum)"
+        entries = self.before.read(LOAD_LOG).where(f"applied AND source = {literal(self.source)}")
+        known = entries.groupBy(*_LOAD_TABLE).agg(*named(known=f"max_by({content}, {LOADED_AT})"))
+        differs = F.expr(f"NOT known <=> {content}")
+        marks = {"pending": wanted & differs, "revised": F.isnotnull("known") & differs}
+        return tally.join(known, _LOAD_TABLE, "left").withColumns(marks).drop("known")
+
+    def _find_touched(self) -> list[tuple[str, Partition]]:
+        parts = self.tally.where("pending").selectExpr("table_name", "explode(partitions) AS part")
+        return parts.selectExpr("collect_set(struct(table_name, part))").first()[0]
+
+    def _find_skipped(self) -> Lookup | None:
+        skipped = self.tally.where("NOT pending").select(_LOAD_TABLE)
+        return Lookup(skipped, _LOAD_TABLE) if self._found["tables_with_skips"] else None
+
+    def partitions(self, spec: TableSpec) -> set[Partition]:
+        """The partitions of a silver table that this run changes."""
+        return {tuple(part) for table_name, part in self._touched if table_name == spec.name}
 
     def stage(self, spec: TableSpec) -> None:
-        """Write the changed years of one silver table, unseen by readers."""
-        table, parts = spec.silver_table, self.parts(spec)
-        if table in self.change.written:
+        """Write the changed partitions of one silver table, unseen by readers."""
+        change, table, partitions = self.change, spec.silver_table, self.partitions(spec)
+        if table in change.written:
             log.info("%s is already staged", table)
-        elif parts:
-            batch = self.pending_rows(spec)
-            merged = replace_by_key(self._history(spec), batch, spec.key, self.turn)
-            self.change.overwrite(table, merged, spec.year_column, parts)
-        elif table not in self.change:
-            self.change.clear(table, stored_schema(table))
+        elif partitions:
+            rows, contested = self._contest(spec)
+            judged = contested.join(rows)
+            if spec.replaced_table in change and spec.replaced_table not in change.written:
+                change.append(spec.replaced_table, as_stored(judged.where("replaced"), table))
+            kept = as_stored(judged.where("replaced IS NOT TRUE"), table)
+            change.overwrite(table, kept, spec.key, partitions)
+        elif table not in change:
+            change.clear(table, stored_schema(table), spec.key)
 
     def run(self) -> Promotion:
         """Stage whatever is not staged yet and publish everything at once."""
-        tables = [partial(self.stage, spec) for spec in self.specs]
-        side_by_side(self.spark, *tables, self._stage_log)
+        entries = self.outcomes().where("applied OR NOT accepted")
+        entries = entries.selectExpr(f"{literal(self.source)} AS source", "*")
+        writes = [partial(self.stage, spec) for spec in self.specs]
+        if LOAD_LOG not in self.change.written:
+            entries = stamp_loaded_at(entries, self.loaded_at)
+            writes.append(partial(self.change.append, LOAD_LOG, entries))
+        side_by_side(self.spark, *writes)
         self.change.commit()
         return self
 
-    def _stage_log(self) -> None:
-        if LOAD_LOG not in self.change.written:
-            entries = self.verdicts.where("applied OR NOT accepted")
-            entries = entries.selectExpr(f"{literal(self.source)} AS source", "*")
-            self.change.append(LOAD_LOG, stamp_loaded_at(entries, self.loaded_at))
-
-    def _history(self, spec: TableSpec) -> DataFrame:
-        table = spec.silver_table
-        return self.before.read(table, self.parts(spec), if_absent=stored_schema(table))
+    def _contest(self, spec: TableSpec) -> tuple[DataFrame, Lookup]:
+        """Stored and pending rows with their ``turn``, and the versions of keys that have several.
 
-    def load_stats(self) -> DataFrame:
-        """Per load and table, the rows read, ``deleted`` and ``inserted``.
-
-        The figures are those of applying the loads one by one in the order of their ids: a load
+        A version says whether it is ``replaced``, and how many rows it ``deleted``: those of the
+        version before it. So one pass over the keys both decides the merge and accounts for it.
+        """
+        if spec not in self._contests:
+            rows = self._rows_in_turn(spec)
+            versions = rows.where(HAS_KEY).groupBy(*KEY, "turn").count()
+            most_versions = self._found["pending"] + 1
+            chained = with_neighbours(versions, KEY, ["turn"], ["count"], most_versions)
+            fate = named(deleted="previous.count", replaced="next IS NOT NULL")
+            contested = chained.select(*KEY, "turn", *fate)
+            contested = contested.where("deleted > 0 OR replaced")
+            self._contests[spec] = rows, Lookup(contested, [*KEY, "turn"])
+        return self._contests[spec]
+
+    def _rows_in_turn(self, spec: TableSpec) -> DataFrame:
+        table, raw = spec.silver_table, self.raw[spec]
+        stored = self.before.read(table, self.partitions(spec), if_absent=stored_schema(table))
+        if spec.name in self._found["tables_with_skips"]:
+            raw = self._skipped.join(raw.withColumn("table_name", F.lit(spec.name)), "left_anti")
+        typed = cast_typed(raw, spec, "none").withColumn(SOURCE, F.lit(self.source))
+        new = as_stored(stamp_loaded_at(typed, self.loaded_at), table)
+        if spec.name in self._found["revised_tables"]:
+            # Rows without a key replace nothing, so those that are stored must not come again.
+            keyless = f"NOT ({HAS_KEY})"
+            known = stamp_loaded_at(stored.where(keyless), self.loaded_at)
+            new = new.where(HAS_KEY).union(new.where(keyless).exceptAll(known))
+
+        def with_turn(rows: DataFrame, is_new: bool) -> DataFrame:
+            own = f"{SOURCE} = {literal(self.source)}"
+            place = ", ".join(f"IF({own}, {c}, NULL) AS {c}" for c in (FETCHED_AT, LOAD_ID))
+            return rows.selectExpr("*", f"struct({place}, {is_new} AS is_new) AS turn")
+
+        return with_turn(stored, is_new=False).union(with_turn(new, is_new=True))
+
+    def outcomes(self) -> DataFrame:
+        """Per load and table: the verdict, whether this run ``applied`` it, and all counts.
+
+        ``deleted`` and ``inserted`` are the figures of applying the loads one by one: a load
         deletes the version of each key just before its own, which an earlier load may have added.
         """
 
-        def versions(spec: TableSpec) -> DataFrame:
-            return key_versions(self._history(spec), self.pending_rows(spec), n_rows="count(*)")
+        def deletions(spec: TableSpec) -> DataFrame:
+            versions = self._contest(spec)[1].table.where("turn.is_new")
+            return versions.select(f"turn.{LOAD_ID}", "deleted")
 
-        by_key = ["table_name", *KEY]
-        chained = with_neighbours(per_table(self.specs, versions), by_key, [LOAD_ID], ["n_rows"])
-        deletions = chained.groupBy(*_LOAD_TABLE).agg(F.sum("previous.n_rows").alias("deleted"))
-        effects = named(deleted="nvl(deleted, 0)", inserted="IF(applied, raw_rows, 0)")
-        loads = self.verdicts.join(deletions, _LOAD_TABLE, "left")
-        return loads.select(*_LOAD_TABLE, "accepted", "raw_rows", *effects)
+        deleted = per_table_in_parallel(self.spark, self.specs, deletions).groupBy(*_LOAD_TABLE)
+        loads = self.tally.join(deleted.agg(*named(deleted="sum(deleted)")), _LOAD_TABLE, "left")
+        effects = named(deleted="nvl(deleted, 0)", inserted="IF(pending, raw_rows, 0)")
+        verdict = ["accepted", *named(applied="pending"), "revised"]
+        return loads.select(*_LOAD_TABLE, *verdict, *_TALLIES, *effects)
+
+    def load_stats(self) -> DataFrame:
+        """Per load and table, the rows read, deleted and inserted."""
+        return self.outcomes().select(*_LOAD_TABLE, "accepted", "raw_rows", "deleted", "inserted")
 
     def log_counts(self) -> None:
-        counts = named(read="sum(raw_rows)", applied="sum(IF(pending, raw_rows, 0))")
-        for table in sorted(self.tally.groupBy("table_name").agg(*counts).take(len(self.raw))):
-            log.info("%s: %d rows read, %d of them in loads applied now", *table)
+        """Log what this run's entries in the load log add up to."""
+        of_this_run = f"{LOADED_AT} = TIMESTAMP_NTZ '{self.loaded_at}'"
+        entries = self.change.read(LOAD_LOG).where(of_this_run)
+        totals = entries.groupBy("table_name").sum("raw_rows", "deleted", "inserted")
+        for table in sorted(totals.take(len(self.raw))):
+            log.info("%s: %d new rows read, %d deleted, %d inserted", *table)
 
     def check_quality(self) -> DataFrame:
         """Run the quality checks on the silver rows that this run added, against the rows offered.
@@ -224,7 +266,7 @@ class Promotion:
         raw_rows = dict(offered.take(len(self.raw)))
 
         def added_rows(spec: TableSpec) -> DataFrame:
-            rows = self.change.read(spec.silver_table, self.parts(spec))
+            rows = self.change.read(spec.silver_table, self.partitions(spec))
             return rows.where(f"{LOADED_AT} = TIMESTAMP_NTZ '{self.loaded_at}'")
 
         expected = {spec: raw_rows.get(spec.name, 0) for spec in self.specs}

@@ -56,6 +56,8 @@ def quality_report(
     data = Dataset(spark, data_dir)
 
     def raw_rows(spec: TableSpec) -> int | None:
+        if only is not None and "row_count" not in only:
+            return None
         return expectations.try_measure(spec.raw_table, lambda: data.raw(spec), ["count(*)"])[0]
 
     expected_rows = dict(zip(TABLES, in_parallel(spark, raw_rows, TABLES)))

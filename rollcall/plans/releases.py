@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.census import COUNT_TABLES, TABLES, shared_count_names
+from rollcall.census import COUNT_TABLES, TABLE_NAMES, TABLES
 from rollcall.functions.literals import named
 from rollcall.operators.frames import per_table, union_all, use_all_cores
-from rollcall.operators.joins import look_up
+from rollcall.operators.joins import Lookup, look_up
 from rollcall.operators.ordering import with_neighbours
-from rollcall.plans.deliveries import load_files, read_table_files
-from rollcall.plans.discovery import choose_releases
+from rollcall.plans.deliveries import already_cut, promote_raw, read_count_files, stage_raw
+from rollcall.plans.discovery import USUAL_ADDRESS, choose_releases
 from rollcall.plans.layers import LOAD_LOG
+from rollcall.plans.promotion import Promotion
 from rollcall.session import checkpoint, scratch_folder, scratch_table
 from rollcall.sources import delimited
 from rollcall.sources.archives import (
@@ -29,31 +28,42 @@ from rollcall.sources.archives import (
 from rollcall.sources.blobs import list_files, with_body
 from rollcall.sources.dataset import Dataset
 from rollcall.sources.warehouse import Warehouse
-from rollcall.spec import LOAD_ID, TableSpec
+from rollcall.spec import FETCHED_AT, LOAD_ID
 
 ARCHIVE_SOURCE = "archives"
+SITE_STATUS = "nvl(status, IF(url IS NULL, 'no_release', 'not_downloaded'))"
+
+
+class NoUsableRelease(Exception):
+    """No portal has a stored release with all three tables."""
 
 
-@dataclass(frozen=True)
-class Extraction:
-    """Each site's chosen release with its ``status``, and the ``files`` that were written."""
+class LatestReleases:
+    """The release that is ``chosen`` for each site, and those ``archives``. Sites may share one."""
 
-    releases: DataFrame
-    files: DataFrame
+    def __init__(self, pages: DataFrame, archives: DataFrame, fallback: str = USUAL_ADDRESS):
+        self.chosen = checkpoint(choose_releases(pages, archives, fallback))
+        wanted = Lookup(self.chosen.select("archive_id").distinct(), ["archive_id"])
+        self.archives = use_all_cores(with_body(archives, "archive_id"), "archive_id", wanted.pick)
 
+    def extract(self, folder: str) -> tuple[DataFrame, DataFrame]:
+        """Unpack the archives. Returns each site's release with its ``status``, and the files."""
+        written = checkpoint(extract_routed(self.archives, TABLES, folder))
+        outcomes = written.groupBy("archive_id", "status").agg(*named(csv_bytes="sum(n_bytes)"))
+        releases = self.chosen.join(outcomes, "archive_id", "left")
+        releases = releases.select(*self.chosen.columns, *named(status=SITE_STATUS), "csv_bytes")
+        return releases, written.where(f"status = '{OK}'").drop("status")
 
-def extract_releases(pages: DataFrame, archives: DataFrame, folder: str) -> Extraction:
-    """Unpack each site's latest release into ``folder``. Sites may share an archive."""
-    chosen = checkpoint(choose_releases(pages, archives))
-    wanted = chosen.select("archive_id").distinct()
-    stored = use_all_cores(with_body(archives, "archive_id"), "archive_id")
-    selected = look_up(stored, wanted, ["archive_id"], "left_semi")
-    written = checkpoint(extract_routed(selected, TABLES, folder))
-    outcomes = written.groupBy("archive_id", "status").agg(F.sum("n_bytes").alias("csv_bytes"))
-    status = named(status="nvl(status, IF(url IS NULL, 'no_release', 'not_downloaded'))")
-    releases = look_up(chosen, outcomes, ["archive_id"])
-    releases = releases.select(*chosen.columns, *status, "csv_bytes")
-    return Extraction(releases, written.where(f"status = '{OK}'").drop("status"))
+    def require_usable(self) -> None:
+        """Raise :class:`NoUsableRelease`, naming the missing tables, unless one is complete."""
+        usable, lacking = (
+            route_members(self.archives, TABLES)
+            .selectExpr(f"count_if(status = '{OK}')", "collect_set(nvl2(member, NULL, table_name))")
+            .first()
+        )
+        if not usable:
+            missing = ", ".join(name for name in TABLE_NAMES if name in lacking or not lacking)
+            raise NoUsableRelease(f"No latest release is usable. Missing tables: {missing}.")
 
 
 def list_archives(spark: SparkSession, *patterns: str) -> DataFrame:
@@ -78,10 +88,11 @@ def load_archives(warehouse: Warehouse, archives: DataFrame) -> tuple[Promotion,
 
     Also returns the ``load_id`` and ``status`` of the unreadable and incomplete archives.
     """
-    archives = with_body(archives.withColumnRenamed("archive_id", LOAD_ID), LOAD_ID, "fetched_at")
-    unpacked = scratch_table(unpack_routed(archives, TABLES), "table_name")
-    by_download = f"struct(fetched_at, {LOAD_ID})"
-    promotion = load_files(warehouse, unpacked.drop("status"), ARCHIVE_SOURCE, by_download)
+    loads = archives.withColumnsRenamed({"archive_id": LOAD_ID, "fetched_at": FETCHED_AT})
+    unpacked = unpack_routed(with_body(loads, LOAD_ID, FETCHED_AT), TABLES)
+    unpacked = scratch_table(unpacked, "table_name")
+    pieces = unpacked.where("table_name IS NOT NULL").drop("status")
+    promotion = promote_raw(stage_raw(warehouse, pieces, already_cut), ARCHIVE_SOURCE)
     return promotion, unpacked.where("table_name IS NULL").select(LOAD_ID, "status")
 
 
@@ -96,7 +107,9 @@ def extract_latest_releases(
     """Choose each portal's latest release and unpack its three census files to ``extracted/``."""
     data = Dataset(spark, data_dir)
     folder = f"{warehouse_dir or scratch_folder(spark, 'extract_latest_releases')}/extracted"
-    return extract_releases(data.read("index_pages"), data.read("release_zips"), folder).releases
+    latest = LatestReleases(data.read("index_pages"), data.read("release_zips"))
+    releases, _ = latest.extract(folder)
+    return releases
 
 
 def route_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +127,7 @@ def missing_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that are lost because only a table's first matching member is loaded."""
-    files = checkpoint(unpack_skipped(_archives(spark, data_dir), TABLES))
+    files = scratch_table(unpack_skipped(_archives(spark, data_dir), TABLES))
     members = files.drop("content")
     rows = delimited.read_records(files).where(delimited.FITS_HEADER)
     marked = union_all([members, rows.selectExpr(*members.columns, "true AS is_row")])
@@ -123,13 +136,9 @@ def skipped_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_zipped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and enrolment rows, as text, straight out of all stored archives."""
-    archives = _archives(spark, data_dir)
-
-    def rows(spec: TableSpec) -> DataFrame:
-        files = unpack_routed(archives, [spec]).drop("status")
-        return read_table_files(files, spec).withColumnsRenamed(shared_count_names(spec))
-
-    return per_table(COUNT_TABLES, rows).selectExpr("archive_id", "* EXCEPT (archive_id)")
+    pieces = unpack_routed(_archives(spark, data_dir), COUNT_TABLES, only_complete=False)
+    # One task has to inflate a member, but its pieces can be parsed by many.
+    return read_count_files(pieces.drop("status"), lambda own: own.repartition(*own.columns))
 
 
 def republished_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +165,7 @@ def backfill_archives(
     """
     warehouse = Warehouse.for_job(spark, "backfill_archives", warehouse_dir)
     promotion, failed = load_archives(warehouse, _archives(spark, data_dir, "fetched_at"))
-    judged = promotion.verdicts.groupBy(
+    judged = promotion.tally.groupBy(
         LOAD_ID, *named(status="IF(accepted, 'accepted', 'rejected')")
     ).agg(F.sum("raw_rows").alias("raw_rows"))
     stored = warehouse.snapshot()

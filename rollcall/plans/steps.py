@@ -28,7 +28,7 @@ from rollcall.functions.literals import named
 from rollcall.operators import conform, joins, ordering
 from rollcall.operators.frames import per_table
 from rollcall.plans import quality, reports, schools
-from rollcall.plans.deliveries import read_table_files
+from rollcall.plans.deliveries import read_count_files
 from rollcall.plans.indicators import COLUMNS, indicator_table, indicators
 from rollcall.plans.promotion import rejected_loads
 from rollcall.sources import delimited
@@ -55,12 +55,8 @@ def rename_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all delivered class and enrolment files, as text in their tables' columns."""
-    files = Dataset(spark, data_dir).read("csv_files").select("file_id", "table_name", "content")
-
-    def rows(spec: TableSpec) -> DataFrame:
-        return read_table_files(files, spec).withColumnsRenamed(shared_count_names(spec))
-
-    return per_table(COUNT_TABLES, rows)
+    files = Dataset(spark, data_dir).read("csv_files")
+    return read_count_files(files.select("table_name", "file_id", "content"))
 
 
 def normalize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

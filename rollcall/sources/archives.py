@@ -20,6 +20,8 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
@@ -62,8 +64,16 @@ class _Archive:
         complete = len(self.routed) == len(patterns)
         self.status = UNREADABLE if self._zip is None else OK if complete else INCOMPLETE
 
-    def open(self, pos: int):
-        return self._zip.open(self.members[pos])
+    @contextmanager
+    def open(self, pos: int) -> Iterator[BinaryIO]:
+        try:
+            with self._zip.open(self.members[pos]) as member:
+                yield member
+        except OSError as error:
+            # The bzip2 decompressor has no exception of its own; storage never says this.
+            if error.args == ("Invalid data stream",):
+                raise zipfile.BadZipFile(*error.args) from error
+            raise
 
     def pieces(self, pos: int, csv: CsvFormat) -> Iterator[bytes | None]:
         """A member as small CSV files. A damaged one ends in None, which is an unreadable file."""
@@ -106,19 +116,23 @@ def route_members(archives: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
 
 
 def unpack_routed(
-    archives: DataFrame, specs: Sequence[TableSpec], csv: CsvFormat = CENSUS_CSV
+    archives: DataFrame,
+    specs: Sequence[TableSpec],
+    csv: CsvFormat = CENSUS_CSV,
+    only_complete: bool = True,
 ) -> DataFrame:
     """The routed members as CSV files: ``status``, ``table_name`` and ``content``.
 
-    An archive that does not supply all of ``specs`` gives one row with nothing but its status.
+    With ``only_complete``, an archive that lacks one of ``specs`` gives one row with just its
+    status.
     """
 
     def files(archive: _Archive) -> Iterator[tuple]:
-        if archive.status != OK:
+        if only_complete and archive.status != OK:
             yield archive.status, None, None
             return
         for table, pos in archive.routed.items():
-            yield from ((OK, table, piece) for piece in archive.pieces(pos, csv))
+            yield from ((archive.status, table, piece) for piece in archive.pieces(pos, csv))
 
     return _map_archives(archives, specs, files, "status string, table_name string, content binary")
 

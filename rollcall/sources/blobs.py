@@ -9,7 +9,6 @@ from __future__ import annotations
 import io
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, BinaryIO
-from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs as arrow_files
@@ -29,8 +28,12 @@ def list_files(spark: SparkSession, *patterns: str) -> DataFrame:
     listing = spark.read.format("binaryFile").load(list(patterns))
     found = listing.selectExpr("path", "length AS n_bytes", modified_at)
     # The source gives no row for a file of zero bytes, but such a file has to reject its load.
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in listing.inputFiles()]
-    matched = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    # The listing that Spark holds anyway is turned into rows without passing through Python.
+    java = spark._jvm
+    uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
+    path = "regexp_replace(url_decode(replace(value, '+', '%2B')), '^([^/]*):///', '$1:/') AS path"
+    matched = DataFrame(uris.toDF(), spark).selectExpr(path)
     return found.union(matched.join(found, "path", "left_anti").selectExpr("path", "0L", "NULL"))
 
 

@@ -14,9 +14,9 @@ from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
-from rollcall.session import measured_checkpoint
+from rollcall.session import checkpoint, measured_checkpoint
 from rollcall.sources.blobs import FileRow, map_files, open_file
-from rollcall.sources.delimited import CENSUS_CSV, CsvFormat
+from rollcall.sources.delimited import CENSUS_CSV, RECORDS_BEFORE, CsvFormat
 
 PIECE_BYTES = 8 << 20
 _PIECES_PER_TASK = 8
@@ -35,22 +35,59 @@ def cut_stream(
     yield header + pending
 
 
-def open_csv_files(
+def cut_large_cells(
     files: DataFrame, csv: CsvFormat = CENSUS_CSV, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
-    """Replace each file's ``path`` and ``n_bytes`` by the ``content`` of its pieces.
+    """Cut each ``content`` of over ``piece_bytes`` into pieces, and spread those over the cluster.
 
-    The pieces of one file are read by many tasks, so a file may be of any size.
+    Smaller files stay where they are. ``records_before`` lets records keep their numbers.
+    """
+
+    def cut(file: FileRow) -> Iterator[tuple[int, bytes]]:
+        before, record = 0, re.compile(csv.record.encode())
+        for piece in cut_stream(open_file(file), csv, piece_bytes):
+            yield before, piece
+            before += len(record.findall(piece)) - 1
+
+    is_large = f"octet_length(content) > {piece_bytes}"
+    pieces = map_files(files.where(is_large), cut, f"{RECORDS_BEFORE} bigint, content binary")
+    whole = files.where(f"({is_large}) IS NOT TRUE").selectExpr("*", f"0L AS {RECORDS_BEFORE}")
+    return whole.unionByName(pieces.repartition(*pieces.drop("content").columns))
+
+
+def open_csv_headers(files: DataFrame, csv: CsvFormat = CENSUS_CSV) -> DataFrame:
+    """Replace each file's ``path`` and ``n_bytes`` by its first record, as ``content``."""
+
+    def read(file: FileRow) -> Iterator[tuple[bytes]]:
+        with open_file(file) as stream:
+            header, rest = _read_header(stream, csv, io.DEFAULT_BUFFER_SIZE)
+        yield (header or rest,)
+
+    return map_files(files.drop("n_bytes"), read, "content binary")
+
+
+def plan_spans(
+    files: DataFrame, csv: CsvFormat = CENSUS_CSV, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """Divide files, given by ``path`` and ``n_bytes``, into byte spans from ``start`` to ``end``.
+
+    The spans are dealt over enough tasks for their size, so a file may be of any size.
     """
     files, size = measured_checkpoint(
         files, largest="nvl(max(n_bytes), 0)", work=f"nvl(sum(n_bytes + {_OPENING_COST_BYTES}), 1)"
     )
-    tasks = math.ceil(size["work"] / (_PIECES_PER_TASK * PIECE_BYTES))
+    n_pieces = math.ceil(size["work"] / PIECE_BYTES)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(n_pieces, cores), n_pieces // _PIECES_PER_TASK)
     if size["largest"] <= piece_bytes:
-        spans = files.selectExpr("*", "0L AS start", "n_bytes AS end")
-    else:
-        distinct = files.selectExpr("path", "path AS file", "n_bytes").distinct()
-        spans = files.join(_find_spans(distinct, csv, piece_bytes, tasks), "path")
+        return files.selectExpr("*", "0L AS start", "n_bytes AS end").repartition(tasks)
+    distinct = files.selectExpr("path", "path AS file", "n_bytes").distinct()
+    spans = files.join(_find_spans(distinct, csv, piece_bytes, tasks), "path")
+    return checkpoint(spans).repartition(tasks)
+
+
+def open_spans(spans: DataFrame, csv: CsvFormat = CENSUS_CSV) -> DataFrame:
+    """Replace each span of :func:`plan_spans` by the ``content`` of a piece."""
 
     def read(span: FileRow) -> Iterator[tuple[bytes]]:
         with open_file(span) as stream:
@@ -58,8 +95,7 @@ def open_csv_files(
             start = stream.seek(max(span["start"], len(header)))
             yield (header + stream.read(max(span["end"] - start, 0)),)
 
-    pieces = map_files(spans.repartition(tasks), read, "content binary")
-    return pieces.drop("n_bytes", "start", "end")
+    return map_files(spans, read, "content binary").drop("n_bytes", "start", "end")
 
 
 def _find_spans(files: DataFrame, csv: CsvFormat, piece_bytes: int, tasks: int) -> DataFrame:

@@ -55,7 +55,7 @@ class Dataset:
     def silver(self, spec: TableSpec) -> DataFrame:
         """Typed history: the data columns and ``_loaded_at``."""
         if spec.silver_table in self.stored:
-            return self.stored.read(spec.silver_table).drop(LOAD_ID)
+            return self.stored.read(spec.silver_table).select(*spec.columns, LOADED_AT)
         return self.read(spec.name)
 
     def raw(self, spec: TableSpec) -> DataFrame:

@@ -1,8 +1,10 @@
 """Headered CSV files whose columns drift from file to file.
 
 Spark's own CSV source binds columns by position, reads paths but not table cells, and has no mode
-that drops long records while it pads short ones. So files are split with built-in string functions
-instead, each by its own header, and any number of layouts is read in one pass.
+that drops long records while it pads short ones. With quoted line breaks it also reads each file in
+one task and rewrites the line ends in values. So files are split with built-in string functions
+instead, each by its own header, and any number of layouts is read in one pass without a shuffle.
+Large files should first be cut up by :mod:`rollcall.sources.csv_pieces`.
 
 Records end in LF or CRLF, and empty lines are no records. A field in double quotes may hold
 separators, line breaks and doubled quotes; a quote in the middle of a bare field is plain text.
@@ -19,14 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.literals import literal, literals, named
-from rollcall.operators.conform import normalize_nulls
+from rollcall.functions.values import unless_missing
 
 # SQL over a file: it holds at least a header. Any other file is unreadable.
 HAS_RECORDS = r"coalesce(CAST(content AS string) RLIKE '[^\r\n]|\r(?!\n)', false)"
 # SQL over a record: it is a row. Records with more fields than their header are not.
 FITS_HEADER = "size(fields) <= header_fields"
-
-_RECORDS_PER_BLOCK = 1000
+# An optional column of a piece of a file: the number of records in the pieces before it.
+RECORDS_BEFORE = "records_before"
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,10 @@ class CsvFormat:
     def quoted_field(self) -> str:
         return rf'(?<![^{self.separator_pattern}\n])"(?:[^"]++|"")*+"'
 
+    @property
+    def record(self) -> str:
+        return rf'(?:[^"\r\n]++|{self.quoted_field}|"|\r(?!\n))++'
+
 
 CENSUS_CSV = CsvFormat()
 
@@ -62,29 +68,30 @@ def rename_aliases(names: str, aliases: Mapping[str, str]) -> str:
     return f"transform({names}, name -> coalesce(try_element_at(map({pairs}), name), name))"
 
 
+def with_header(files: DataFrame, csv: CsvFormat = CENSUS_CSV) -> DataFrame:
+    """Replace ``content`` by the array ``header`` of normalized names; null if it is unreadable."""
+    first_record = f"regexp_extract({_text(csv)}, {literal(csv.record)}, 0)"
+    names = f"IF(header != '', {_names('header', csv)}, NULL)"
+    first = files.withColumn("header", F.expr(first_record)).drop("content")
+    return first.withColumn("header", F.expr(names))
+
+
 def read_headers(files: DataFrame, csv: CsvFormat = CENSUS_CSV) -> DataFrame:
     """One row per readable file, with its normalized names as the array ``header``."""
-    first_record = f"regexp_extract({_text(csv)}, {_record_pattern(csv)}, 0)"
-    return (
-        files.where(HAS_RECORDS)
-        .withColumn("header", F.expr(first_record))
-        .withColumn("header", F.expr(normalize_headers(_fields("header", csv))))
-        .drop("content")
-    )
+    return with_header(files.where(HAS_RECORDS), csv)
 
 
 def read_records(files: DataFrame, csv: CsvFormat = CENSUS_CSV, **per_header: str) -> DataFrame:
     """One row per record after the header: ``header_fields``, ``fields`` and ``record_no``.
 
     Each ``per_header`` expression over the normalized array ``header`` adds a column; it is
-    evaluated once per block of records, not once per record.
+    evaluated once per file, not once per record.
     """
-    return (
-        _blocks(files, csv, per_header)
-        .selectExpr("*", f"posexplode({_split_block(csv)}) AS (offset, fields)")
-        .withColumn("record_no", F.expr("CAST(first_no AS bigint) + offset"))
-        .drop("first_no", "block", "offset")
-    )
+    before = RECORDS_BEFORE if RECORDS_BEFORE in files.columns else "0L"
+    unquoted = f"transform(fields, f -> {_unquoted('f')})"
+    values = named(fields=unquoted, record_no=f"{before} + place")
+    records = _records_of(files, csv, per_header)
+    return records.select(*_carried(files), "header_fields", *per_header, *values)
 
 
 def scan_csv(
@@ -92,44 +99,40 @@ def scan_csv(
     columns: Sequence[str],
     aliases: Mapping[str, str] | None = None,
     csv: CsvFormat = CENSUS_CSV,
+    headed: str | None = None,
 ) -> DataFrame:
     """The rows of all files as the text ``columns``.
 
     Records with more fields than their header are skipped. Of equal header names the first counts.
     Missing values, and columns that a file or a short record lacks, are null; everything else stays
-    as written.
+    as written. ``headed`` is SQL for the columns' names in a file, where those differ by file.
     """
-    useful_aliases = {old: new for old, new in (aliases or {}).items() if new in columns}
-    header = rename_aliases("header", useful_aliases)
-    places = f"transform(array({literals(columns)}), c -> int(array_position({header}, c)) - 1)"
-    row = ", ".join(f"get(fields, places[{n}]) AS {name}" for n, name in enumerate(columns))
-    kept = f"filter({_split_block(csv)}, fields -> {FITS_HEADER})"
-    rows = _blocks(files, csv, {"places": places}).selectExpr(
-        *_carried(files), f"inline(transform({kept}, fields -> struct({row})))"
+    header = rename_aliases("header", aliases or {})
+    headed = headed or f"array({literals(columns)})"
+    places = f"transform({headed}, c -> int(array_position(names, c)) - 1)"
+    places = f"transform(array({header}), names -> {places})[0]"
+    carried = _carried(files)
+    return (
+        _records_of(files, csv, {"places": places})
+        # Unlike a filter, this is not pushed below the splitting, which would then be done twice.
+        .selectExpr("*", f"explode(IF({FITS_HEADER}, array(true), array())) AS fits")
+        .selectExpr(*carried, *(f"get(fields, places[{n}]) AS {c}" for n, c in enumerate(columns)))
+        .selectExpr(*carried, *(f"{_unquoted(column)} AS {column}" for column in columns))
+        .selectExpr(*carried, *(f"{unless_missing(column)} AS {column}" for column in columns))
     )
-    return normalize_nulls(rows, columns)
 
 
-def _blocks(files: DataFrame, csv: CsvFormat, per_header: Mapping[str, str]) -> DataFrame:
-    """Each file's records in arrays named ``block``, with the number of the first as ``first_no``.
-
-    Blocks are shuffled before they are split into fields, which is most of the work. That spreads a
-    large file over the whole cluster.
-    """
+def _records_of(files: DataFrame, csv: CsvFormat, per_header: Mapping[str, str]) -> DataFrame:
+    """One row per record after the header, with its ``place`` and its ``fields`` as written."""
     carried = _carried(files)
-    cut_into_blocks = f"""
-        inline(transform(
-            sequence(1, greatest(size(records) - 1, 1), {_RECORDS_PER_BLOCK}),
-            first_no -> named_struct(
-                'header', get(records, 0),
-                'first_no', first_no,
-                'block', slice(records, first_no + 1, {_RECORDS_PER_BLOCK}))))"""
+    per_file = [*carried, "header_fields", *per_header]
     return (
         files.select(*carried, *named(records=_records(csv)))
-        .selectExpr(*carried, cut_into_blocks)
-        .repartition(*carried, "first_no", F.expr("get(block, 0)"))
-        .withColumn("header", F.expr(normalize_headers(_fields("header", csv))))
-        .select(*carried, "first_no", "block", *named(header_fields="size(header)", **per_header))
+        .withColumn("header", F.expr(_names("get(records, 0)", csv)))
+        .select(*carried, "records", *named(header_fields="size(header)", **per_header))
+        .selectExpr(*per_file, "posexplode_outer(records) AS (place, record)")
+        .where("place > 0")
+        .select(*per_file, "place", *named(fields=_fields("record", csv)))
     )
 
 
@@ -137,32 +140,30 @@ def _carried(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "content"]
 
 
-def _split_block(csv: CsvFormat) -> str:
-    return f"transform(block, record -> {_fields('record', csv)})"
-
-
 def _text(csv: CsvFormat) -> str:
     return f"decode(content, {literal(csv.encoding)})"
 
 
-def _record_pattern(csv: CsvFormat) -> str:
-    return literal(rf'(?:[^"\r\n]++|{csv.quoted_field}|"|\r(?!\n))++')
-
-
 def _records(csv: CsvFormat) -> str:
     """SQL: a file's records. Files without quotes take a plain split."""
     return rf"""IF(contains(content, X'22'),
-        regexp_extract_all({_text(csv)}, {_record_pattern(csv)}, 0),
+        regexp_extract_all({_text(csv)}, {literal(csv.record)}, 0),
         array_remove(split(replace({_text(csv)}, '\r\n', '\n'), '\n'), ''))"""
 
 
 def _fields(record: str, csv: CsvFormat) -> str:
-    """SQL: the unquoted fields of a record. Records without quotes take a plain split."""
+    """SQL: the fields of a record, with their quotes. Records without quotes take a plain split."""
     separator = csv.separator_pattern
     field = literal(rf"\G((?:{csv.quoted_field})?+[^{separator}]*+){separator}")
-    as_written = f"regexp_extract_all(concat({record}, {literal(csv.separator)}), {field}, 1)"
-    unquoted = """IF(startswith(field, '"') AND endswith(field, '"'),
-        replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     return f"""IF(contains({record}, '"'),
-        transform({as_written}, field -> {unquoted}),
+        regexp_extract_all(concat({record}, {literal(csv.separator)}), {field}, 1),
         split({record}, {literal(re.escape(csv.separator))}))"""
+
+
+def _unquoted(field: str) -> str:
+    return f"""IF(startswith({field}, '"') AND endswith({field}, '"'),
+        replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+
+
+def _names(record: str, csv: CsvFormat) -> str:
+    return normalize_headers(f"transform({_fields(record, csv)}, f -> {_unquoted('f')})")

@@ -1,13 +1,16 @@
 """Tables in a relational database, written in batches and read back in parallel.
 
-Each row is stored with a ``ROW_ID``. It splits the read evenly however skewed the data is, and it
-exposes the rows of a task that committed, was lost with its executor, and ran again.
+A table holds just the columns that it is given. One that Spark is to read back can be ``numbered``:
+each row then gets a ``ROW_ID``, which is unique and spread evenly over all 64-bit numbers. It
+splits the read evenly however skewed the data is, and it exposes the rows of a task that committed,
+was lost with its executor, and ran again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +33,15 @@ class Database:
         return spark.read.format("jdbc").options(**options)
 
 
-def write_jdbc(rows: DataFrame, database: Database, table: str) -> None:
+def write_jdbc(rows: DataFrame, database: Database, table: str, numbered: bool = False) -> None:
     """Create or empty ``table``, then append ``rows`` in batches, one transaction per task.
 
-    ``rows`` must come in the same order on every attempt, as file scans and checkpoints do.
+    Rows to be ``numbered`` must come in the same order on every attempt, as those of files do.
     """
-    writer = rows.withColumn(ROW_ID, F.monotonically_increasing_id()).write.format("jdbc")
-    writer.options(
+    if numbered:
+        # On a single long, this hash is a permutation.
+        rows = rows.withColumn(ROW_ID, F.xxhash64(F.monotonically_increasing_id()))
+    rows.write.format("jdbc").options(
         url=database.url,
         dbtable=table,
         truncate=True,
@@ -51,23 +56,23 @@ def read_jdbc(spark: SparkSession, database: Database, query: str) -> DataFrame:
     return database.reader(spark).option("query", query).load()
 
 
-def read_jdbc_table(spark: SparkSession, database: Database, table: str) -> DataFrame:
-    """The rows that :func:`write_jdbc` stored, each once, through several connections."""
-    row_id = f'"{ROW_ID}"'
-    extent = f"""
-        SELECT MIN({row_id}) AS lowest, MAX({row_id}) AS highest,
-               COUNT(*) - COUNT(DISTINCT {row_id}) AS doubled
-        FROM {table}"""
-    lowest, highest, doubled = read_jdbc(spark, database, extent).first()
-    rows = (
-        database.reader(spark)
-        .options(
-            dbtable=table,
-            partitionColumn=ROW_ID,
-            lowerBound=lowest or 0,
-            upperBound=(highest or 0) + 1,
-            numPartitions=database.connections,
-        )
-        .load()
-    )
-    return (rows.dropDuplicates([ROW_ID]) if doubled else rows).drop(ROW_ID)
+def count_jdbc_rows(spark: SparkSession, database: Database, table: str) -> int:
+    return read_jdbc(spark, database, f"SELECT COUNT(*) AS n FROM {table}").first()[0]
+
+
+def read_jdbc_table(
+    spark: SparkSession, database: Database, table: str, written_rows: int | None = None
+) -> DataFrame:
+    """A table's rows. Those of a numbered one come each once, through all connections.
+
+    If the table has just the ``written_rows``, none is doubled and nothing needs to be shuffled.
+    """
+    whole = database.reader(spark).option("dbtable", table).load()
+    if ROW_ID not in whole.columns:
+        return whole
+    cuts = [n * 2**64 // database.connections - 2**63 for n in range(database.connections + 1)]
+    ranges = [f'"{ROW_ID}" BETWEEN {low} AND {high - 1}' for low, high in pairwise(cuts)]
+    rows = database.reader(spark).jdbc(database.url, table, predicates=ranges)
+    if written_rows is None or written_rows != count_jdbc_rows(spark, database, table):
+        rows = rows.dropDuplicates([ROW_ID])
+    return rows.drop(ROW_ID)

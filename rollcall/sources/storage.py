@@ -22,13 +22,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
-    def count(self, pattern: str) -> int:
-        return len(self._files.globStatus(self._path(pattern)) or ())
-
-    def names(self, pattern: str) -> list[str]:
-        """The last path segment of everything that matches a glob pattern."""
+    def names(self, pattern: str, segments: int = 1) -> list[str]:
+        """The last path ``segments`` of everything that matches a glob pattern."""
         matches = self._files.globStatus(self._path(pattern)) or ()
-        return sorted(match.getPath().getName() for match in matches)
+        paths = (match.getPath().toString() for match in matches)
+        return sorted("/".join(path.split("/")[-segments:]) for path in paths)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
@@ -45,7 +43,11 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all; raise ``FileExistsError`` if it is taken."""
+        """Make a new file appear whole or not at all; raise ``FileExistsError`` if it is taken.
+
+        Of two calls in the same instant, one is sure to fail only where renaming is atomic and
+        never replaces a file, as on HDFS.
+        """
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         self.write_text(draft, text)
         if self.exists(name) or not self._files.rename(self._path(draft), self._path(name)):

@@ -1,49 +1,39 @@
-"""Parquet tables that change together: write to new folders first, then publish.
+"""Parquet tables that change together: write to new partitions first, then move one pointer.
 
-A load has to reach all its tables or none, and plain Parquet has no transactions. So Spark always
-writes to fresh folders, and one small numbered commit file says which folders make up each table.
-Readers follow the newest commit. Nothing is overwritten or removed, so a run may stop at any point,
-and a DataFrame that was opened earlier keeps seeing the tables as they were.
+Each table is an ordinary partitioned Parquet folder. Its first partition column, ``write``, names
+the write that made the files; history is further partitioned by year and by a ``bucket`` of
+schools. A load has to reach all its tables or none, and Parquet has no transactions. So one small
+numbered commit file says which partitions are current. Nothing is overwritten or removed, so a run
+may stop at any point, and a DataFrame that was opened earlier keeps seeing the tables as they were.
 """
 
 from __future__ import annotations
 
 import json
-import os.path
 import uuid
-from collections.abc import Collection
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcall.functions.literals import literal
+from rollcall.functions.literals import is_one_of
 from rollcall.session import scratch_folder
+from rollcall.sources import catalog
 from rollcall.sources.storage import Folder
 
-OTHER_YEARS = 0
-_OWN_FOLDER_YEARS = (1995, 2039)
-_PART = "part"
+BUCKETS_SETTING = "spark.rollcall.keyBuckets"
 
+# A year, which may be null, and a bucket.
+Partition = tuple[int | None, int]
 
-def year_part(year: str) -> str:
-    """The part of a table that holds a year.
-
-    Null and implausible years share one part, so no input can cause more than 46 of them.
-    """
-    first, last = _OWN_FOLDER_YEARS
-    return f"IF({year} BETWEEN {first} AND {last}, {year}, {OTHER_YEARS})"
-
-
-def _part_of(folder: str) -> int | None:
-    """A folder's part; None if it is not split by year and so may hold any."""
-    name, _, value = folder.rpartition("/")[2].partition("=")
-    return int(value) if name == _PART else None
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Snapshot:
-    """The tables as of one commit. ``marks`` are progress notes that were committed with them."""
+    """The tables as of one commit. ``marks`` are notes that were committed with them."""
 
     def __init__(self, warehouse: Warehouse, version: int):
         self.warehouse = warehouse
@@ -51,38 +41,55 @@ class Snapshot:
         stored = json.loads(warehouse.folder.read_text(_commit_file(version))) if version else {}
         self.tables: dict[str, dict] = stored.get("tables", {})
         self.marks: dict[str, Any] = stored.get("marks", {})
+        self.buckets: int = stored.get("buckets") or _buckets_for_new_warehouse(warehouse.spark)
 
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
-    def folders(self, table: str, parts: Collection[int] | None = None) -> list[str]:
-        """The table's folders, or only those that may hold rows of ``parts``."""
-        folders = self.tables[table]["folders"] if table in self else []
-        return [f for f in folders if parts is None or _part_of(f) in (None, *parts)]
+    def schema(self, table: str) -> StructType:
+        return StructType.fromJson(self.tables[table]["schema"])
+
+    def partition_of(self, year: str, school: str | None = None) -> str:
+        """SQL for a row's :data:`Partition`. Rows that belong to no school have one bucket."""
+        bucket = f"int(pmod(xxhash64({school}), {self.buckets}))" if school else "0"
+        return f"named_struct('year', {year}, 'bucket', {bucket})"
+
+    def partitions(self, table: str) -> dict[Partition, str]:
+        """The current write of each partition."""
+        current = self.tables.get(table, {}).get("current", [])
+        return {(year, bucket): write for write, year, bucket in current}
+
+    def partition_values(self, table: str) -> tuple[list[str], list[list]]:
+        """The table's partition columns, and their values in the folders that are current."""
+        entry = self.tables[table]
+        notes = self.warehouse.folder.names(f"{entry['notes']}/*") if entry.get("appends") else []
+        earlier = [note.split(".") for note in notes]
+        earlier = [[write] for number, write in earlier if int(number) < entry["appends"]]
+        columns = ["write", entry["by"][0], "bucket"] if entry["by"] else ["write"]
+        return columns, earlier + entry["current"]
 
     def read(
-        self, table: str, parts: Collection[int] | None = None, if_absent: StructType | None = None
+        self,
+        table: str,
+        partitions: Collection[Partition] | None = None,
+        if_absent: StructType | None = None,
     ) -> DataFrame:
-        """The rows of :meth:`folders`; folders of other parts are not even listed.
+        """The table's rows, or those in ``partitions``.
 
         A table that was never written raises ``KeyError``, or is empty with schema ``if_absent``.
         """
         is_new = table not in self and if_absent is not None
-        schema = if_absent if is_new else StructType.fromJson(self.tables[table]["schema"])
-        paths = [self.warehouse.locate(folder) for folder in self.folders(table, parts)]
-        spark = self.warehouse.spark
-        if not paths:
+        schema = if_absent if is_new else self.schema(table)
+        columns, current = ([], []) if is_new else self.partition_values(table)
+        spark, root = self.warehouse.spark, self.warehouse.table_root(table)
+        if not current:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
             return spark.range(1).selectExpr(*nulls).limit(0)
-        return spark.read.schema(schema).parquet(*paths)
-
-    def parts_changed_since(
-        self, earlier_folders: Collection[str], tables: Collection[str]
-    ) -> set[int] | None:
-        """The parts of ``tables`` that may differ from what those folders held; None if any may."""
-        current = {folder for table in tables for folder in self.folders(table)}
-        parts = set(map(_part_of, current.symmetric_difference(earlier_folders)))
-        return None if None in parts else parts
+        folders = [f"{root}/{_folder(columns, values)}" for values in current]
+        rows = spark.read.schema(schema).option("basePath", root).parquet(*folders)
+        if partitions is not None:
+            rows = rows.where(is_one_of(columns[1:], partitions))
+        return rows.selectExpr(*schema.names)
 
     def begin(self, resume_as: str | None = None) -> Change:
         """Start a change, which can be committed only if this is still the newest snapshot."""
@@ -118,43 +125,67 @@ class Change(Snapshot):
         self,
         table: str,
         rows: DataFrame,
-        by_year: str | None = None,
-        parts: Collection[int] | None = None,
+        by: Sequence[str] = (),
+        partitions: Collection[Partition] | None = None,
     ) -> None:
-        """Put ``rows`` in the place of what ``read(table, parts)`` returns."""
-        replaced = self.folders(table, parts)
-        kept = [folder for folder in self.folders(table) if folder not in replaced]
-        self._set(table, rows.schema, kept + self._write(table, rows, by_year))
+        """Put ``rows`` in the place of what ``read(table, partitions)`` returns.
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        self._set(table, rows.schema, self.folders(table) + self._write(table, rows, None))
+        ``by`` names the year column of a partitioned table, and its school column if it has one.
+        """
+        before = {} if partitions is None else self.partitions(table)
+        kept = [[write, *part] for part, write in before.items() if part not in partitions]
+        self._set(table, rows.schema, by, kept + self._write(table, rows, by))
 
-    def adopt(self, table: str, location: str, schema: StructType) -> None:
-        """Start a table from Parquet data that lies elsewhere, without copying or changing it."""
-        self._set(table, schema, [Folder(self.warehouse.spark, location).uri])
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table that is not partitioned by year.
 
-    def clear(self, table: str, schema: StructType) -> None:
-        self._set(table, schema, [])
+        The commit names only the newest write. The one before it gets a note of its own, so commits
+        do not grow with the age of a stream.
+        """
+        before = self.tables.get(table, {})
+        notes = before.get("notes") or f"_appends/{table}-{uuid.uuid4().hex[:8]}"
+        appends = before.get("appends", 0)
+        if table in self.written:
+            raise ValueError(f"{table} was already written in this change.")
+        for (write,) in before.get("current", []):
+            self.warehouse.folder.write_text(f"{notes}/{appends}.{write}", "")
+            appends += 1
+        newest = self._write(table, rows, ())
+        self._set(table, rows.schema, (), newest, notes=notes, appends=appends)
+
+    def clear(self, table: str, schema: StructType, by: Sequence[str] = ()) -> None:
+        self._set(table, schema, by, [])
+
+    def include(self, other: Change) -> None:
+        """Publish with this change the tables that another, uncommitted one has replaced whole."""
+        for table in other.written:
+            self.tables[table] = {**other.tables[table], "version": self.version + 1}
+        self.written.update(other.written)
 
     def commit(self) -> Snapshot:
         """Publish all writes at once. Raises ``FileExistsError`` if another writer came first."""
-        stored = json.dumps({"tables": self.tables, "marks": self.marks})
+        stored = json.dumps({"tables": self.tables, "marks": self.marks, "buckets": self.buckets})
         self.warehouse.folder.publish_text(_commit_file(self.version + 1), stored)
         published = self.warehouse.snapshot(self.version + 1)
-        self.warehouse.update_catalog(published, self.written)
+        catalog.catch_up(published, self.written)
         return published
 
-    def _write(self, table: str, rows: DataFrame, by_year: str | None) -> list[str]:
-        folder = f"{table.replace('.', '/')}/{self.version + 1}-{uuid.uuid4().hex[:8]}"
-        path = self.warehouse.locate(folder)
-        if by_year is None:
-            rows.write.parquet(path)
-            return [folder]
-        rows.withColumn(_PART, F.expr(year_part(by_year))).write.partitionBy(_PART).parquet(path)
-        return [f"{folder}/{part}" for part in self.warehouse.folder.names(f"{folder}/{_PART}=*")]
-
-    def _set(self, table: str, schema: StructType, folders: list[str]) -> None:
-        entry = {"schema": schema.jsonValue(), "folders": folders}
+    def _write(self, table: str, rows: DataFrame, by: Sequence[str]) -> list[list]:
+        write = f"v{self.version + 1}-{uuid.uuid4().hex[:8]}"
+        target = Folder(self.warehouse.spark, f"{self.warehouse.table_root(table)}/write={write}")
+        if not by:
+            rows.write.parquet(target.uri)
+            return [[write]]
+        bucketed = rows.withColumn("bucket", F.expr(f"{self.partition_of(*by)}.bucket"))
+        columns = by[0], "bucket"
+        bucketed.hint("rebalance", *columns).write.partitionBy(*columns).parquet(target.uri)
+        return [[write, *_values(folder)] for folder in target.names("*/bucket=*", segments=2)]
+
+    def _set(
+        self, table: str, schema: StructType, by: Sequence[str], current: list[list], **more: Any
+    ) -> None:
+        layout = {"schema": schema.jsonValue(), "by": list(by)}
+        entry = {**layout, "current": current, "version": self.version + 1, **more}
         if self._notes:
             self.warehouse.folder.publish_text(f"{self._notes}/{table}.json", json.dumps(entry))
         self.tables[table] = entry
@@ -164,14 +195,17 @@ class Change(Snapshot):
 class Warehouse:
     """Tables named ``layer.table`` under one root folder, with one writer at a time.
 
-    With a ``catalog_prefix``, which may be empty, Spark's catalog tables
-    ``<prefix><layer>.<table>`` are moved to the new folders after every commit.
+    ``catalog_prefix``, which may be empty, is what new catalog names begin with. Names that were
+    declared before follow every commit anyway, and catch up on opening if a crash left them behind.
     """
 
     def __init__(self, spark: SparkSession, root: str, catalog_prefix: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, root)
         self.catalog_prefix = catalog_prefix
+        if self.version:
+            newest = self.snapshot()
+            catalog.catch_up(newest, newest.tables)
 
     @classmethod
     def for_job(
@@ -185,8 +219,15 @@ class Warehouse:
 
     @property
     def version(self) -> int:
-        """The number of commits so far."""
-        return self.folder.count("_commits/*.json")
+        """The number of commits so far, found by bisection instead of by listing them."""
+
+        def is_future(version: int) -> bool:
+            return not self.folder.exists(_commit_file(version))
+
+        beyond = 1
+        while not is_future(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_future)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         return Snapshot(self, self.version if version is None else version)
@@ -197,37 +238,36 @@ class Warehouse:
     def begin(self) -> Change:
         return Change(self, self.version)
 
-    def create_if_absent(self, table: str, schema: StructType) -> None:
+    def create_if_absent(self, table: str, schema: StructType, by: Sequence[str] = ()) -> None:
         change = self.begin()
         if table not in change:
-            change.clear(table, schema)
+            change.clear(table, schema, by)
             change.commit()
 
     def locate(self, folder: str) -> str:
-        return folder if ":" in folder else f"{self.folder.uri}/{folder}"
+        return f"{self.folder.uri}/{folder}"
+
+    def table_root(self, table: str) -> str:
+        return self.locate(table.replace(".", "/"))
 
     def catalog_name(self, name: str) -> str:
         if self.catalog_prefix is None:
             raise ValueError("This warehouse was opened without a catalog prefix.")
         return self.catalog_prefix + name
 
-    def catalog_location(self, snapshot: Snapshot, table: str) -> str:
-        """A path pattern that matches exactly the table's folders, as a SQL literal."""
-        folders = snapshot.folders(table) or [f"{table.replace('.', '/')}/empty"]
-        paths = [self.locate(folder) for folder in folders]
-        if len(paths) == 1:
-            return literal(paths[0])
-        parent = os.path.commonprefix(paths).rpartition("/")[0] + "/"
-        return literal(parent + "{" + ",".join(path.removeprefix(parent) for path in paths) + "}")
 
-    def update_catalog(self, snapshot: Snapshot, tables: Collection[str]) -> None:
-        if self.catalog_prefix is None:
-            return
-        for table in sorted(tables):
-            name = self.catalog_name(table)
-            if self.spark.catalog.tableExists(name):
-                location = self.catalog_location(snapshot, table)
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+def _buckets_for_new_warehouse(spark: SparkSession) -> int:
+    configured = spark.conf.get(BUCKETS_SETTING, None)
+    return int(configured or max(2, spark.sparkContext.defaultParallelism // 8))
+
+
+def _folder(columns: Sequence[str], values: Sequence) -> str:
+    return "/".join(f"{c}={_NULL_FOLDER if v is None else v}" for c, v in zip(columns, values))
+
+
+def _values(folder: str) -> list[int | None]:
+    values = (segment.partition("=")[2] for segment in folder.split("/"))
+    return [None if value == _NULL_FOLDER else int(value) for value in values]
 
 
 def _commit_file(version: int) -> str:

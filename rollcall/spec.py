@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 LOAD_ID = "load_id"
 LOADED_AT = "_loaded_at"
+# Stored history also says where its load came from, and when that was fetched if order goes by it.
+SOURCE = "_source"
+FETCHED_AT = "_fetched_at"
 
 
 @dataclass(frozen=True)
@@ -26,14 +29,13 @@ class Field:
 class TableSpec:
     """A table that arrives as text and is kept as typed history.
 
-    ``key`` is what a load replaces by; it need not be unique. ``year_column`` is the part of the
-    key that history is stored by. ``member_pattern`` finds the table's file in a release archive.
+    ``key`` is what a load replaces by; it need not be unique. It is a year and a school, and
+    history is stored by both. ``member_pattern`` finds the table's file in a release archive.
     """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...]
-    year_column: str
     member_pattern: str
 
     @property
@@ -62,3 +64,7 @@ class TableSpec:
     @property
     def quarantine_table(self) -> str:
         return f"quarantine.{self.name}"
+
+    @property
+    def replaced_table(self) -> str:
+        return f"replaced.{self.name}"

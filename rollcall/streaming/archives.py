@@ -11,7 +11,7 @@ from rollcall.census import SCHOOL, TABLES
 from rollcall.functions.literals import named
 from rollcall.operators.conform import stamp_loaded_at, utc_now
 from rollcall.operators.frames import per_table, use_all_cores
-from rollcall.plans.deliveries import read_table_files
+from rollcall.plans.deliveries import already_cut, read_table_files
 from rollcall.plans.layers import stored_schema
 from rollcall.session import scratch_table, side_by_side
 from rollcall.sources.archives import unpack_routed
@@ -38,7 +38,7 @@ def start_archive_ingest(
         unpacked = scratch_table(unpack_routed(arrived, TABLES), "table_name")
         files = unpacked.selectExpr(f"archive_id AS {LOAD_ID}", "table_name", "content")
         failed = unpacked.where("table_name IS NULL").select("archive_id", "url", "status")
-        appended = {spec.raw_table: read_table_files(files, spec) for spec in TABLES}
+        appended = {spec.raw_table: read_table_files(files, spec, already_cut) for spec in TABLES}
         loaded_at = utc_now()
         side_by_side(
             batch.sparkSession,

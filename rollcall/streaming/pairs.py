@@ -3,8 +3,8 @@
 Two rows pair if they share load and key and were staged within an hour of each other. Spark's
 stream-stream outer join needs a watermark, which drops late rows, and it keeps all rows of a key
 in one task. So the rows seen so far are kept as tables, and each batch appends just the pairs that
-it completes. That a row has no partner is only certain once its load is complete, which the caller
-declares with :func:`settle_unpaired`.
+it completes. A partner may come after any delay, so the rows that still lack one are in a second
+table, which they leave in the commit that pairs them.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.census import KEY, MATRICULAS, TURMAS
+from rollcall.functions.literals import named
 from rollcall.operators.conform import cast_typed
 from rollcall.operators.frames import union_all
 from rollcall.operators.joins import salted_join
@@ -25,9 +26,9 @@ from rollcall.sources.warehouse import Change, Warehouse
 from rollcall.spec import LOAD_ID, LOADED_AT
 from rollcall.streaming.sink import start_stream
 
-PAIRS = "pairing.pairs"
+PAIRS, UNPAIRED = "pairing.pairs", "pairing.unpaired"
 
-_STREAM, _SETTLED = "pair_counts", "pair_counts_settled"
+_STREAM = "pair_counts"
 _ENROLMENTS, _CLASSES = "pairing.seen_matriculas", "pairing.seen_turmas"
 _SENT_WITH = [LOAD_ID, *KEY]
 _ENROLMENT = [*_SENT_WITH, "qt_mat_bas", "matriculas_at"]
@@ -38,7 +39,7 @@ _PAIR = [*_ENROLMENT, "qt_tur_bas", "turmas_at"]
 def start_pairing(
     raw_matriculas: DataFrame, raw_turmas: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Append every pair to ``pairing.pairs`` as soon as its second row arrives."""
+    """Append every pair to ``pairing.pairs``, and keep ``pairing.unpaired`` current."""
     enrolments = cast_typed(raw_matriculas, MATRICULAS, "drop")
     classes = cast_typed(raw_turmas, TURMAS, "drop").where(HAS_KEY)
     arrivals = union_all(
@@ -48,13 +49,19 @@ def start_pairing(
         ]
     )
     warehouse.create_if_absent(PAIRS, arrivals.schema)
+    warehouse.create_if_absent(UNPAIRED, arrivals.select(_ENROLMENT).schema, KEY)
     return start_stream(arrivals, warehouse, _STREAM, _pair_batch, every)
 
 
 def _pair_batch(change: Change, batch: DataFrame) -> None:
     spark, batch_id = batch.sparkSession, change.marks[_STREAM]
     numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    arrived, loads = measured_checkpoint(numbered, first=f"min({LOAD_ID})", last=f"max({LOAD_ID})")
+    arrived, loads = measured_checkpoint(
+        numbered,
+        first=f"min({LOAD_ID})",
+        last=f"max({LOAD_ID})",
+        partitions=f"collect_set({change.partition_of(*KEY)})",
+    )
 
     def remember(table: str, columns: list[str], staged_at: str) -> DataFrame:
         """Store one side's arrivals, and return its rows so far that may share a load with any."""
@@ -81,30 +88,33 @@ def _pair_batch(change: Change, batch: DataFrame) -> None:
         return joined.where("abs(matriculas_at - turmas_at) <= INTERVAL 1 HOUR").select(_PAIR)
 
     change.append(PAIRS, pairs("=", "<=").union(pairs("<", "=")))
+    partitions = set(map(tuple, loads["partitions"]))
+    newcomers = arrived.where("matriculas_at IS NOT NULL").select(_ENROLMENT)
+    waiting = change.read(UNPAIRED, partitions).union(newcomers)
+    change.overwrite(UNPAIRED, _still_alone(waiting, classes), KEY, partitions)
 
 
-def _hour(timestamp: str) -> str:
-    """Whole hours since a fixed moment; unlike ``timestampdiff``, free of the session's zone."""
-    return f"(({timestamp} - TIMESTAMP_NTZ '1900-01-01') div INTERVAL 1 HOUR)"
+def _still_alone(waiting: DataFrame, classes: DataFrame) -> DataFrame:
+    """The enrolment rows without a class row within an hour, found without making their pairs.
 
+    Any class row of the same hour will do. Of the hour before only the last can, and of the hour
+    after only the first.
+    """
+    keys, sent = [*_SENT_WITH, "hour"], _hour("turmas_at")
+    nearest = named(
+        earlier=f"max(turmas_at) FILTER (WHERE {sent} <= hour)",
+        later=f"min(turmas_at) FILTER (WHERE {sent} > hour)",
+    )
+    waiting = waiting.withColumn("hour", F.expr(_hour("matriculas_at")))
+    offers = classes.groupBy(*keys).agg(*nearest)
+    gap = "least(abs(matriculas_at - earlier), later - matriculas_at)"
+    met = salted_join(waiting, offers, keys, "left", hot_keys(waiting, keys))
+    return met.where(f"({gap} <= INTERVAL 1 HOUR) IS NOT TRUE").select(_ENROLMENT)
 
-def settle_unpaired(warehouse: Warehouse) -> None:
-    """Append the enrolment rows that have found no partner, each once, with null class columns.
 
-    Call it between runs of the stream, when the loads received so far are complete.
-    """
-    change = warehouse.begin()
-    newest, settled = change.marks.get(_STREAM, -1), change.marks.get(_SETTLED, -1)
-    if newest == settled:
-        return
-    keys = [*_SENT_WITH, "matriculas_at"]
-    waiting = change.read(_ENROLMENTS).where(f"batch_id > {settled}")
-    paired = change.read(PAIRS).where("turmas_at IS NOT NULL").select(keys).distinct()
-    alone = salted_join(waiting, paired, keys, "left_anti", hot_keys(waiting, keys))
-    no_class = ["CAST(NULL AS int) AS qt_tur_bas", "CAST(NULL AS timestamp_ntz) AS turmas_at"]
-    change.append(PAIRS, alone.selectExpr(*_ENROLMENT, *no_class))
-    change.marks[_SETTLED] = newest
-    change.commit()
+def _hour(timestamp: str) -> str:
+    """Whole hours since a fixed moment; unlike ``timestampdiff``, free of the session's zone."""
+    return f"(({timestamp} - TIMESTAMP_NTZ '1900-01-01') div INTERVAL 1 HOUR)"
 
 
 def stream_pair_counts(
@@ -115,5 +125,4 @@ def stream_pair_counts(
     warehouse = Warehouse.for_job(spark, "stream_pair_counts", warehouse_dir)
     streams = data.stream("raw_matriculas"), data.stream("raw_turmas")
     start_pairing(*streams, warehouse).awaitTermination()
-    settle_unpaired(warehouse)
-    return warehouse.read(PAIRS)
+    return union_all(map(warehouse.snapshot().read, (PAIRS, UNPAIRED)))

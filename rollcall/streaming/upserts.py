@@ -7,17 +7,25 @@ however many rows one key has.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.census import ESCOLAS, FEATURES, IS_ACTIVE, KEY, MATRICULAS, STATE, YEAR
 from rollcall.functions.literals import named
 from rollcall.operators.conform import cast_typed, faulty_rows, stamp_loaded_at
 from rollcall.operators.replace import merge_by_turn
-from rollcall.plans.layers import of_no_load, refresh_by_year, start_history, stored_schema
+from rollcall.plans.layers import (
+    as_stored,
+    of_no_load,
+    refresh_by_year,
+    start_history,
+    stored_schema,
+)
+from rollcall.plans.loads import RAW_SOURCE
 from rollcall.session import measured_checkpoint, side_by_side
 from rollcall.sources.dataset import Dataset
-from rollcall.sources.warehouse import Change, Warehouse, year_part
-from rollcall.spec import LOAD_ID, TableSpec
+from rollcall.sources.warehouse import Change, Warehouse
+from rollcall.spec import LOAD_ID, SOURCE, TableSpec
 from rollcall.streaming.sink import start_stream
 
 STATE_TOTALS = "gold.state_totals"
@@ -25,11 +33,12 @@ _COUNTED_SCHOOLS = "live.counted_schools"
 
 
 def merge_batch(change: Change, table: str, typed_rows: DataFrame) -> None:
-    """Merge rows into the years of a table that they touch; per key, the highest load wins."""
-    batch, found = measured_checkpoint(typed_rows, parts=f"collect_set({year_part(YEAR)})")
-    if parts := found["parts"]:
-        merged = merge_by_turn(change.read(table, parts), batch, KEY, LOAD_ID)
-        change.overwrite(table, merged, YEAR, parts)
+    """Merge rows into the partitions that they touch; per key, the highest load wins."""
+    touched = f"collect_set({change.partition_of(*KEY)})"
+    batch, found = measured_checkpoint(typed_rows, partitions=touched)
+    if partitions := set(map(tuple, found["partitions"])):
+        merged = merge_by_turn(change.read(table, partitions), batch, KEY, LOAD_ID)
+        change.overwrite(table, merged, KEY, partitions)
 
 
 def start_upserts(
@@ -38,14 +47,15 @@ def start_upserts(
     """Keep a silver table current, and set faulty rows aside in its quarantine table."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        typed = stamp_loaded_at(cast_typed(batch, spec, "drop"))
+        sound = cast_typed(batch, spec, "drop").withColumn(SOURCE, F.lit(RAW_SOURCE))
+        typed = as_stored(stamp_loaded_at(sound), spec.silver_table)
         side_by_side(
             batch.sparkSession,
             lambda: merge_batch(change, spec.silver_table, typed),
             lambda: change.append(spec.quarantine_table, faulty_rows(batch, spec)),
         )
 
-    warehouse.create_if_absent(spec.silver_table, stored_schema(spec.silver_table))
+    warehouse.create_if_absent(spec.silver_table, stored_schema(spec.silver_table), spec.key)
     return start_stream(raw_rows, warehouse, f"upsert_{spec.name}", apply, every)
 
 
@@ -66,7 +76,7 @@ def start_state_totals(
 
     first = warehouse.begin()
     if _COUNTED_SCHOOLS not in first:
-        first.overwrite(_COUNTED_SCHOOLS, _counted_columns(of_no_load(history)), YEAR)
+        first.overwrite(_COUNTED_SCHOOLS, _counted_columns(of_no_load(history)), KEY)
         refresh_totals(first)
         first.commit()
     return start_stream(raw_schools, warehouse, "state_totals", apply, every)

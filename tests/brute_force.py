@@ -8,7 +8,9 @@ import io
 import re
 import tempfile
 import zipfile
+import zlib
 from collections import Counter, defaultdict
+from contextlib import suppress
 from html.parser import HTMLParser
 
 from rollcall.census import COUNTS, TABLES
@@ -102,9 +104,15 @@ class Archive:
             self.zip = None
         self.names = self.zip.namelist() if self.zip else []
         self.matches = {t: [n for n in self.names if self._feeds(n.lower(), t)] for t in SPECS}
-        self.files = {t: self.zip.read(names[0]) for t, names in self.matches.items() if names}
+        self.files = {t: self._read(names[0]) for t, names in self.matches.items() if names}
         self.status = "ok" if len(self.files) == 3 else "incomplete" if self.zip else "unreadable"
 
+    def _read(self, name):
+        """A damaged member reads as empty, which is unreadable."""
+        with suppress(zipfile.BadZipFile, zlib.error):
+            return self.zip.read(name)
+        return b""
+
     @staticmethod
     def _feeds(path, table):
         words = {
@@ -215,12 +223,16 @@ def stream_latest_release(folder):
 
 @job("site url year found_by archive_id status csv_bytes")
 def extract_latest_releases(folder):
+    return _latest_releases(folder, "{site}/dados_abertos/microdados_censo_{year}.zip")
+
+
+def _latest_releases(folder, fallback):
     stored = {archive.url: archive for archive in archives(folder)}
     for site, page in {page["site"]: page for page in pages(folder)}.items():
         tries = [(*_best(page), "link")] if page["candidates"] else []
         for age in range(5):
             year = page["fetched_at"].year - age
-            if (url := f"{site}/dados_abertos/microdados_censo_{year}.zip") in stored:
+            if (url := fallback.format(site=site, year=year)) in stored:
                 tries.append((url, year, "fallback"))
         if not tries:
             yield site, None, None, None, None, "no_release", None
@@ -398,3 +410,38 @@ def load_csv_deliveries(folder):
     for delivery_id, (accepted, read, deleted) in deliver_all(folder)[1].items():
         for table, rows in read.items():
             yield delivery_id, table, accepted, rows, deleted[table], rows if accepted else 0
+
+
+@job(
+    "site table_name found_by archive_id status member raw_rows absent_columns deleted inserted"
+    " checks_passed"
+)
+def daily_release_update(folder):
+    fallback = "https://dados.nacional.example/dados_abertos/microdados_censo_{year}.zip"
+    sites = list(_latest_releases(folder, fallback))
+    silver, figures = {table: read_rows(folder, table) for table in SPECS}, {}
+    for archive in sorted(archives(folder), key=lambda archive: archive.id):
+        if archive.id not in {site[4] for site in sites}:
+            continue
+        if archive.status == "ok":
+            accepted, read, deleted = apply_load(silver, archive.files.items(), archive.id)
+        for table, spec in SPECS.items():
+            member = next(iter(archive.matches[table]), None)
+            figures[archive.id, table] = archive.status, member, None, None, 0, 0, None
+            if archive.status != "ok":
+                continue
+            form = None, None
+            for header in records(archive.files[table])[:1]:
+                names = [name.strip().lower() for name in header]
+                form = read[table], ",".join(c for c in spec.columns if c not in names)
+            effect = 0, 0, None
+            if accepted:
+                keys = [_key(typed_row(r, table)) for r in text_rows(archive.files[table], table)]
+                sound = all(s is not None and y in (None, *range(2020, 2031)) for y, s in keys)
+                effect = deleted[table], read[table], sound
+            verdict = "accepted" if accepted else "rejected"
+            figures[archive.id, table] = verdict, member, *form, *effect
+    for site, _, _, found_by, archive_id, status, _ in sites:
+        for table in SPECS:
+            nothing = status, None, None, None, 0, 0, None
+            yield site, table, found_by, archive_id, *figures.get((archive_id, table), nothing)

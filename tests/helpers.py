@@ -141,3 +141,9 @@ def settings(spark, values):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def rewritten(before, after, *tables):
+    """The partitions of ``tables`` whose files differ between two snapshots."""
+    changes = (before.partitions(t).items() ^ after.partitions(t).items() for t in tables)
+    return {partition for change in changes for partition, _ in change}

@@ -87,6 +87,28 @@ def test_a_full_run_reports_failed_checks_and_can_be_repeated(
     assert (tmp_path / "warehouse" / "dashboard.html").exists()
 
 
+def test_updates_fall_back_to_another_host_and_need_a_usable_release(
+    rollcall, enrolment, warehouse, tmp_path, caplog
+):
+    def crawl(name, content):
+        download = {"archive_id": 7, "url": "https://mirror.example/2025.zip", "content": content}
+        page = {"page_id": 1, "site": "https://portal.example", "html": "closed"}
+        folder = write_dataset(tmp_path / name, index_pages=[page], release_zips=[download])
+        return "--data", folder, "--fallback", "https://mirror.example/{year}.zip"
+
+    sound = crawl("sound", release(year=2024, n=80))
+    assert rollcall("setup", "--keep-replaced") == 0
+    assert rollcall("update", *sound) == rollcall("update", *sound) == 0
+    assert enrolment() == {2024: 80} and warehouse.read("silver.matriculas").count() == 2
+
+    version, partial = warehouse.version, crawl("partial", zipped({"turmas.csv": CLASSES}))
+    assert rollcall("update", *partial) == rollcall("run", *partial) == 1
+    assert "Missing tables: escolas, matriculas." in caplog.text and warehouse.version == version
+
+    assert rollcall("withdraw", "7", "--source", "archives") == 0
+    assert enrolment() == {}
+
+
 def test_a_result_can_be_handed_to_a_database(spark, tmp_path):
     folder = write_dataset(tmp_path / "data", escolas=[school(2024, 1), school(2024, 2)])
     database = jdbc.Database(f"jdbc:derby:{tmp_path}/db;create=true")

@@ -9,12 +9,22 @@ from rollcall.census import MATRICULAS, TABLES, TURMAS
 from rollcall.operators.conform import conform_columns
 from rollcall.plans import deliveries, gold, load_audits, loads
 from rollcall.plans.indicators import GROUP, indicators
-from rollcall.plans.layers import LOAD_LOG, start_history
+from rollcall.plans.layers import LOAD_LOG, SILVER_TABLES, start_history
 from rollcall.plans.promotion import Promotion
 from rollcall.sources.dataset import Dataset
 from rollcall.sources.warehouse import Change
 from tests import brute_force
-from tests.helpers import NOON, bag, classes, pupils, raw, read_rows, school, write_dataset
+from tests.helpers import (
+    NOON,
+    bag,
+    classes,
+    pupils,
+    raw,
+    read_rows,
+    rewritten,
+    school,
+    write_dataset,
+)
 
 
 @pytest.fixture(scope="module")
@@ -97,24 +107,23 @@ def test_a_staged_table_is_not_reused_for_a_load_that_was_corrected_since(spark,
 
 
 def test_a_merge_keeps_the_files_of_other_years(spark, pending_dir, warehouse, caplog):
-    start_history(warehouse, Dataset(spark, pending_dir), copy=True)
-    tables = [spec.silver_table for spec in TABLES]
-    before = [folder for table in tables for folder in warehouse.snapshot().folders(table)]
+    start_history(warehouse, Dataset(spark, pending_dir))
+    before = warehouse.snapshot()
     loads.replace_by_key(spark, pending_dir, warehouse.folder.uri)
-    assert warehouse.snapshot().parts_changed_since(before, tables) == {2024}
+    assert {year for year, _ in rewritten(before, warehouse.snapshot(), *SILVER_TABLES)} == {2024}
     assert "Left out 1 faulty matriculas rows" in caplog.text
 
 
 def test_a_gold_refresh_redoes_changed_years_and_equals_a_rebuild(spark, pending_dir, warehouse):
-    start_history(warehouse, Dataset(spark, pending_dir), copy=True)
+    start_history(warehouse, Dataset(spark, pending_dir))
     gold.refresh_indicators(warehouse)
-    before = warehouse.snapshot().folders(gold.INDICATOR_TABLE)
+    before = warehouse.snapshot()
     correction = spark.sql("SELECT 2024 AS ` NU_ANO_CENSO`, '1' AS co_entidade, 9 AS qt_tur_bas")
     loads.load_frames(warehouse, {TURMAS: correction}, load_id=5)
 
     changed = gold.refresh_indicators(warehouse)
     assert bag(changed, "nu_ano_censo", "change", "total_turmas") == {(2024, "update", 9): 1}
-    assert warehouse.snapshot().parts_changed_since(before, [gold.INDICATOR_TABLE]) == {2024}
+    assert rewritten(before, warehouse.snapshot(), gold.INDICATOR_TABLE) == {(2024, 0)}
     rebuilt = indicators(*(warehouse.read(spec.silver_table) for spec in TABLES), by=GROUP)
     assert bag(warehouse.read(gold.INDICATOR_TABLE)) == bag(rebuilt)
     assert gold.refresh_indicators(warehouse).isEmpty()
@@ -155,3 +164,28 @@ def test_dropped_records_and_superseded_rows_are_stored(spark, awkward_dir, pend
     load_audits.superseded_rows(spark, pending_dir, warehouse.folder.uri)
     stored = warehouse.read(load_audits.SUPERSEDED_ROWS)
     assert bag(stored, "qt_bas", "replaced_by") == {(5, 1): 1, (50, 1): 1}
+
+
+def test_a_first_load_rewrites_only_its_own_year_and_logs_its_deletions(
+    spark, pending_dir, warehouse, caplog
+):
+    promotion = loads.pending_loads(warehouse, Dataset(spark, pending_dir)).run()
+    changed = rewritten(promotion.before, warehouse.snapshot(), *SILVER_TABLES)
+    assert {year for year, _ in changed} == {2024}
+    logged = bag(warehouse.read(LOAD_LOG).where("applied"), "table_name", "deleted", "inserted")
+    assert set(logged) == {("escolas", 1, 1), ("turmas", 1, 2), ("matriculas", 1, 1)}
+    with caplog.at_level("INFO", "rollcall"):
+        promotion.log_counts()
+    assert "turmas: 2 new rows read, 1 deleted, 2 inserted" in caplog.text
+
+
+def test_every_unknown_table_and_absent_column_is_recorded(spark, tmp_path, warehouse, caplog):
+    header = ";".join(TURMAS.columns[:-1]).encode()
+    names = [None, *(f"other{n}" for n in range(24))]
+    files = [{"delivery_id": 1, "table_name": n, "content": header} for n in [*names, "turmas"]]
+    folder = write_dataset(tmp_path / "data", csv_files=files)
+    deliveries.load_csv_deliveries(spark, folder, warehouse.folder.uri)
+    received = warehouse.read(deliveries.RECEIVED_FILES).collect()
+    absent = {row.table_name: row.absent_columns for row in received}
+    assert absent == {**dict.fromkeys(names), "turmas": ["qt_tur_eja"]}
+    assert "Ignored 25 files" in caplog.text and "turmas without qt_tur_eja" in caplog.text

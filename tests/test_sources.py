@@ -12,12 +12,14 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from rollcall.census import TABLES
+from rollcall.plans import releases
 from rollcall.sources import archives, delimited, jdbc
 from rollcall.sources.blobs import list_files
-from rollcall.sources.csv_pieces import cut_stream, open_csv_files
+from rollcall.sources.csv_pieces import cut_large_cells, cut_stream, open_spans, plan_spans
+from rollcall.sources.dataset import Dataset
 from rollcall.sources.links import extract_links
 from tests.brute_force import records
-from tests.helpers import bag, zipped
+from tests.helpers import bag, physical_plan, zipped
 
 RELEASE = {
     "../../Tabela_Escola.csv": "no_entidade\r\nSão José\r\n".encode("latin-1"),
@@ -62,10 +64,10 @@ def test_other_separators_encodings_and_aliases(spark):
     assert bag(rows, "k", "name") == {("1", "é|;"): 1, ("2", "b;c"): 1}
 
 
-def test_records_keep_their_numbers_across_blocks_and_may_be_very_long(spark):
+def test_records_keep_their_numbers_across_pieces_and_may_be_very_long(spark):
     long_field = '"' + 'x""\n' * 100_000 + '"'
     content = "\n".join(["n", *map(str, range(1, 6001)), f"6001;{long_field}"]).encode()
-    found = delimited.read_records(files(spark, content))
+    found = delimited.read_records(cut_large_cells(files(spark, content), piece_bytes=5000))
     summary = found.selectExpr("count_if(fields[0] = record_no)", "max(length(get(fields, 1)))")
     assert tuple(summary.first()) == (6001, 300_000)
 
@@ -84,10 +86,11 @@ def test_a_stored_file_is_read_in_ranges_whatever_its_quoting(spark, tmp_path, p
     long_tail = '"x\n' + "y" * 99 + '"'
     tails = ['"a\n\n1;looks like a row\n"', '5" tall', '"\n"', '"\n"";""\n;"', "plain", long_tail]
     content = "\n\nk;v\n" + "\n".join(f"{k};{tails[k % len(tails)]}" for k in range(60))
-    (tmp_path / "big 100%.csv").write_text(content)
+    (tmp_path / "big+ 100%.csv").write_text(content)
     (tmp_path / "empty.csv").touch()
     listed = list_files(spark, f"{tmp_path}/*.csv").select("path", "n_bytes")
-    pieces = open_csv_files(listed, piece_bytes=piece_bytes).toArrow()["content"].to_pylist()
+    spans = plan_spans(listed, piece_bytes=piece_bytes)
+    pieces = open_spans(spans).toArrow()["content"].to_pylist()
 
     assert pieces.count(b"") == 1 and len(pieces) > 10
     assert {tuple(records(piece)[0]) for piece in pieces if piece} == {("k", "v")}
@@ -118,6 +121,28 @@ def test_only_routed_members_are_inflated_and_a_damaged_one_is_unreadable(spark)
     assert bag(unreadable, "archive_id", "table_name") == {(1, "matriculas"): 1}
 
 
+@pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_a_member_that_cannot_be_inflated_stops_no_other_archive(spark, method):
+    sound = zipped(RELEASE, method)
+    start = sound.index(b"turmas.csv") + len("turmas.csv")
+    stored = files(spark, sound[: start + 4] + b"\xff" * 8 + sound[start + 12 :], sound)
+    unreadable = archives.unpack_routed(stored, TABLES).where(f"NOT {delimited.HAS_RECORDS}")
+    assert bag(unreadable, "archive_id", "table_name") == {(0, "turmas"): 1}
+    assert bag(archives.fingerprint(stored, TABLES), "archive_id") == {(1,): 1}
+
+
+def test_zipped_counts_are_read_in_one_scan(spark, awkward_dir):
+    plan = physical_plan(releases.scan_zipped_csv(spark, awkward_dir))
+    assert plan.count("FileScan") == plan.count("MapInArrow") == 1
+
+
+def test_archives_are_sifted_before_they_are_shuffled(spark, awkward_dir, as_if_large):
+    data = Dataset(spark, awkward_dir)
+    latest = releases.LatestReleases(data.read("index_pages"), data.read("release_zips"))
+    above_scan = physical_plan(latest.archives).partition("FileScan")[0]
+    assert "_bits" in above_scan.rpartition("Exchange hashpartitioning")[2]
+
+
 LINK_CASES = {
     "<a href>x</a><a href=>y</a><a/href='/z'/>z</a>": [("", "x"), ("", "y"), ("/z", "z")],
     "<a href=/1>one <a href=/2>two</a> out <a href=/3> end": [
@@ -150,10 +175,23 @@ def test_a_database_table_is_emptied_first_and_survives_a_repeated_task(spark, t
     database = jdbc.Database(f"jdbc:derby:{tmp_path}/db;create=true", connections=3)
     text = "elt(int(id % 3) + 1, '', NULL, 'é ') AS s"
     rows = spark.range(0, 40, 1, 4).selectExpr("id % 5 AS n", text)
-    jdbc.write_jdbc(rows.limit(3), database, "kept")
-    jdbc.write_jdbc(rows, database, "kept")
+    jdbc.write_jdbc(rows.limit(3), database, "kept", numbered=True)
+    jdbc.write_jdbc(rows, database, "kept", numbered=True)
     assert tuple(jdbc.read_jdbc(spark, database, "SELECT COUNT(*) AS n FROM kept").first()) == (40,)
 
     first_task = jdbc.read_jdbc(spark, database, "SELECT * FROM kept WHERE ROW_ID < 10")
     spark.createDataFrame(first_task.toArrow()).write.jdbc(database.url, "kept", mode="append")
     assert bag(jdbc.read_jdbc_table(spark, database, "kept")) == bag(rows)
+    assert bag(jdbc.read_jdbc_table(spark, database, "kept", written_rows=40)) == bag(rows)
+
+
+def test_an_export_has_only_its_own_columns_and_a_numbered_table_reads_evenly(spark, tmp_path):
+    database = jdbc.Database(f"jdbc:derby:{tmp_path}/db;create=true", connections=8)
+    rows = spark.range(0, 4000, 1, 3).selectExpr("1 AS n")
+    jdbc.write_jdbc(rows.limit(2), database, "exported")
+    assert jdbc.read_jdbc(spark, database, "SELECT * FROM exported").columns == ["n"]
+
+    jdbc.write_jdbc(rows, database, "numbered", numbered=True)
+    read_back = jdbc.read_jdbc_table(spark, database, "numbered", written_rows=4000)
+    sizes = bag(read_back.selectExpr("spark_partition_id()")).values()
+    assert len(sizes) == 8 and sum(sizes) == 4000 and max(sizes) < 600

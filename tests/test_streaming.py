@@ -6,7 +6,6 @@ import pytest
 
 from rollcall.plans.promotion_sql import WITH_LOADS
 from rollcall.session import in_parallel
-from rollcall.sources.dataset import Dataset
 from rollcall.sources.warehouse import Warehouse
 from rollcall.streaming import archives, pairs
 from tests import awkward, brute_force
@@ -34,11 +33,7 @@ def restarted(spark, tmp_path_factory):
     folder = write_dataset(base / "data", **history)
 
     def catch_up(name):
-        if name == "stream_pair_counts":
-            streams = map(Dataset(spark, folder).stream, ("raw_matriculas", "raw_turmas"))
-            pairs.start_pairing(*streams, Warehouse(spark, str(base / name))).awaitTermination()
-        else:
-            JOBS[name](spark, folder, str(base / name))
+        JOBS[name](spark, folder, str(base / name))
         forget_last_batch(base / name)
 
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
@@ -69,8 +64,7 @@ def test_failed_archives_are_recorded_once(spark, restarted):
     assert failed and recorded == {(archive.id, archive.status): 1 for archive in failed}
 
 
-def test_settling_twice_adds_no_unpaired_row_twice(spark, restarted):
-    stored = Warehouse(spark, str(restarted / "stream_pair_counts"))
-    pairs.settle_unpaired(stored)
-    pairs.settle_unpaired(stored)
-    assert_right(stored.read(pairs.PAIRS), "stream_pair_counts", restarted / "data")
+def test_a_run_without_arrivals_adds_no_unpaired_row_twice(spark, restarted):
+    arguments = spark, str(restarted / "data"), str(restarted / "stream_pair_counts")
+    pairs.stream_pair_counts(*arguments)
+    assert_right(pairs.stream_pair_counts(*arguments), "stream_pair_counts", restarted / "data")

@@ -1,16 +1,20 @@
+import re
 import uuid
 from types import SimpleNamespace
 
 import pytest
 
 from rollcall import session
-from rollcall.plans.layers import set_up_layers
-from rollcall.sources.warehouse import OTHER_YEARS, Warehouse
-from tests.helpers import bag
+from rollcall.census import KEY
+from rollcall.plans.gold import publish_indicators
+from rollcall.plans.layers import as_stored, set_up_layers
+from rollcall.sources import catalog
+from rollcall.sources.warehouse import Warehouse
+from tests.helpers import bag, physical_plan, rewritten
 
 
 def years(spark, *values):
-    return spark.range(1).selectExpr(f"explode(array({', '.join(values)})) AS year")
+    return spark.range(1).selectExpr(f"explode(array({', '.join(values)})) AS year", "id")
 
 
 def test_writes_appear_together_and_only_at_the_commit(spark, warehouse):
@@ -36,17 +40,50 @@ def test_an_open_reader_is_not_disturbed_and_a_second_writer_loses(spark, wareho
     assert (reader.count(), warehouse.read("a.t").count()) == (1, 3)
 
 
-def test_parts_are_read_and_replaced_alone_and_odd_years_share_one(spark, warehouse):
+def test_every_year_is_a_partition_that_is_read_and_replaced_alone(spark, warehouse):
     change = warehouse.begin()
-    change.overwrite("a.t", years(spark, "2023", "2024", "24", "99999", "NULL"), "year")
+    change.overwrite("a.t", years(spark, "2023", "2024", "-24", "2042", "NULL"), ["year"])
     before = change.commit()
-    assert bag(before.read("a.t", [OTHER_YEARS])) == {(24,): 1, (99999,): 1, (None,): 1}
+    assert bag(before.read("a.t", {(None, 0), (-24, 0)}), "year") == {(-24,): 1, (None,): 1}
 
     change = warehouse.begin()
-    change.overwrite("a.t", years(spark, "2024", "2024"), "year", parts=[2024, OTHER_YEARS])
+    change.overwrite("a.t", years(spark, "2024", "2024"), ["year"], {(2024, 0), (None, 0)})
     after = change.commit()
-    assert bag(after.read("a.t")) == {(2023,): 1, (2024,): 2}
-    assert after.parts_changed_since(before.folders("a.t"), ["a.t"]) == {2024, OTHER_YEARS}
+    assert bag(after.read("a.t"), "year") == {(2023,): 1, (2024,): 2, (-24,): 1, (2042,): 1}
+    assert rewritten(before, after, "a.t") == {(2024, 0), (None, 0)}
+
+
+def test_commits_do_not_grow_with_appends_and_abandoned_ones_stay_unseen(spark, warehouse):
+    for n in range(9):
+        warehouse.begin().append("a.t", spark.range(-1, 0, numPartitions=1))
+        change = warehouse.begin()
+        change.append("a.t", spark.range(n, n + 1, numPartitions=1))
+        change.commit()
+    commits = warehouse.folder.names("_commits/*.json", segments=2)
+    assert len({len(warehouse.folder.read_text(commit)) for commit in commits}) == 1
+    assert warehouse.version == len(commits) == 9
+    assert bag(warehouse.read("a.t")) == bag(spark.range(9))
+    assert bag(warehouse.snapshot(4).read("a.t")) == bag(spark.range(4))
+
+
+def test_the_catalog_catches_up_after_a_crash_and_prunes_by_year(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path), f"t{uuid.uuid4().hex}_")
+    set_up_layers(warehouse)
+    view = publish_indicators(warehouse)
+    columns = "year AS nu_ano_censo", "1L AS co_entidade", "1S AS tp_situacao_funcionamento"
+    schools = years(spark, "2023", "2024", "NULL").selectExpr(*columns)
+    change = warehouse.begin()
+    change.overwrite("silver.escolas", as_stored(schools, "silver.escolas"), KEY)
+    with monkeypatch.context() as crash:
+        crash.setattr(catalog, "catch_up", lambda *arguments: None)
+        change.commit()
+    assert spark.table(view).isEmpty()
+
+    Warehouse(spark, str(tmp_path))
+    assert set(bag(spark.table(view), "nu_ano_censo")) == {(2023,), (2024,), (None,)}
+    plan = physical_plan(spark.table(view).where("nu_ano_censo = 2024"))
+    assert re.search(r"PartitionFilters: \[[^\]]*nu_ano_censo", plan)
+    assert "InMemoryFileIndex(1 paths)" in plan
 
 
 def test_setting_up_layers_leaves_a_foreign_table_alone(spark, tmp_path):
