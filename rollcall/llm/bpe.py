@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Hashable, Iterable
 from functools import cached_property
 from itertools import islice
 from pathlib import Path
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rollcall.llm.texts import Shared, Words, in_batches, per_text, to_list
+from rollcall.llm.texts import Shared, Value, Words, in_batches, per_text, to_list
 
 ID_BYTES = 4
 
@@ -36,7 +36,7 @@ _NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 # Latin letters and signs, which every version of Unicode normalises and classifies alike.
-_PLAIN = re.compile("[!-~\xa1-\u024f]*")
+_PLAIN = "^[!-~\xa1-\u024f]*$"
 
 # Byte-level vocabularies spell these bytes as the Latin-1 characters, and the rest from U+0100 on.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -46,7 +46,8 @@ _TO_BYTES = dict(enumerate(_HIDDEN_BYTES, start=256))
 # Words are strings of symbols: one character per byte, and this much higher for the last one.
 _WORD_END = 256
 _NEVER = 1 << 32
-_REMEMBERED_WORDS = 400_000
+# The most words, trie steps and verdicts on pairs of tokens that a process keeps for later texts.
+_REMEMBERED = 400_000
 
 
 class Vocabulary:
@@ -94,20 +95,24 @@ class TrieEncoder:
                 numbers[left + right] = self._merged[halves] = len(tokens)
                 tokens.append(left + right)
                 self._halves.append(halves)
-        self._packed = [ids[token].to_bytes(ID_BYTES, "little") for token in tokens]
-        # Every start of a token, with the token's number if it is the whole of one, or else -1.
-        spelled = {vocabulary.symbols(token): number for token, number in numbers.items()}
-        self._starts = {word[:n]: -1 for word in spelled for n in range(1, len(word))} | spelled
+        # Every start of a token; for a whole one, with its length, number and packed id.
+        spelled = {
+            word: (len(word), numbers[token], ids[token].to_bytes(ID_BYTES, "little"))
+            for token, word in zip(tokens, map(vocabulary.symbols, tokens))
+        }
+        self._starts = {word[:n]: None for word in spelled for n in range(1, len(word))} | spelled
+        self._steps: dict[str, tuple] = {}
+        self._verdicts: dict[int, bool] = {}
 
     def encode(self, words: Iterable[str]) -> dict[str, bytes]:
         """The packed ids of each word.
 
         Sorted words are the leaves of their trie from left to right, so walking it depth first
-        needs only the current path. Each node on it holds its prefix's last token and ids, and the
-        earliest place where a token that is still open may have begun.
+        needs only the current path. Each node on it holds its prefix's last token, and the
+        longest end of the prefix that some token begins with.
         """
-        starts, packed, can_follow = self._starts, self._packed, self._can_follow
-        encoded, previous, path = {}, "", [(-1, b"", 0)]
+        steps, verdicts, n_tokens = self._steps, self._verdicts, len(self._halves)
+        encoded, previous, path = {}, "", [(-1, 0, b"", "")]
         for word in sorted(words):
             depth = 0
             for ours, theirs in zip(word, previous):
@@ -115,19 +120,33 @@ class TrieEncoder:
                     break
                 depth += 1
             del path[depth + 1 :]
-            earliest = path[depth][2]
-            for end in range(depth + 1, len(word) + 1):
-                while (token := starts.get(word[earliest:end])) is None:
-                    earliest += 1
-                begin = earliest
-                # If no longer token fits, the single symbol must.
-                while token < 0 or (0 < begin < end - 1 and not can_follow(path[begin][0], token)):
-                    begin += 1
-                    token = starts.get(word[begin:end], -1)
-                path.append((token, path[begin][1] + packed[token], earliest))
-            encoded[word], previous = path[-1][1], word
+            tail = path[depth][3]
+            for symbol in word[depth:]:
+                tail, candidates = steps.get(tail + symbol) or self._step(tail + symbol)
+                for length, token, packed in candidates:
+                    before = path[-length][0]
+                    # If no longer token fits, the single symbol must.
+                    if before < 0 or length == 1:
+                        break
+                    if (fits := verdicts.get(pair := before * n_tokens + token)) is None:
+                        fits = _remember(verdicts, pair, self._can_follow(before, token))
+                    if fits:
+                        break
+                path.append((token, length, packed, tail))
+            backwards, depth = [], len(word)
+            while depth:
+                _, length, packed, _ = path[depth]
+                backwards.append(packed)
+                depth -= length
+            encoded[word], previous = b"".join(backwards[::-1]), word
         return encoded
 
+    def _step(self, symbols: str) -> tuple[str, tuple[tuple[int, int, bytes], ...]]:
+        """The longest end of ``symbols`` that begins a token, and the tokens that end them."""
+        ends = [symbols[at:] for at in range(len(symbols)) if symbols[at:] in self._starts]
+        tokens = tuple(filter(None, map(self._starts.get, ends)))
+        return _remember(self._steps, symbols, (ends[0], tokens))
+
     def _can_follow(self, left: int, right: int) -> bool:
         """Whether the text of two tokens is encoded as just those two.
 
@@ -147,27 +166,39 @@ class TrieEncoder:
 
 
 class TextEncoder:
-    """Encodes batches of texts. It remembers the first 400,000 words that its process meets."""
+    """Encodes batches of texts. Only words that it does not remember go into the trie."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._trie = TrieEncoder(vocabulary)
         self._definition = vocabulary.definition
-        self._word = regex.compile(vocabulary.word_pattern)
+        self._word_or_space = regex.compile(f" |{vocabulary.word_pattern}")
         specials = sorted(vocabulary.specials, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
+        self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or ' '})")
         self._known = {s: vocabulary.specials[s].to_bytes(ID_BYTES, "little") for s in specials}
+        self._known[" "] = b""
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        # No token, and no step of normalising, reaches across ASCII white space.
+        """Each text's packed ids.
+
+        No token, and no step of normalising, reaches across ASCII white space. So only the distinct
+        chunks between it are split into words: the plain ones all at once, with a space after each.
+        """
         chunks = Words.of(texts)
-        words, ends = [], [0]
-        for chunk in to_list(chunks.distinct):
-            words += self._split(chunk)
-            ends.append(len(words))
+        is_plain = pc.and_not(
+            pc.match_substring_regex(chunks.distinct, _PLAIN),
+            pc.match_substring_regex(chunks.distinct, self._special.pattern),
+        )
+        plain = " ".join([*to_list(chunks.distinct.filter(is_plain)), ""])
+        words = self._word_or_space.findall(plain.lower())
+        for chunk in to_list(chunks.distinct.filter(pc.invert(is_plain))):
+            words += [*self._split(chunk), " "]
+
         coded = pa.array(words, pa.string()).dictionary_encode()
         by_word = self._encode_words(to_list(coded.dictionary))
-        by_chunk = _concatenate(by_word.take(coded.indices), ends, b"")
-        return _concatenate(by_chunk.take(chunks.codes), chunks.bounds, b"")
+        ends = np.flatnonzero(coded.indices.to_numpy() == pc.index(coded.dictionary, " ").as_py())
+        by_chunk = _concatenate(by_word.take(coded.indices), np.append(0, ends + 1), b"")
+        places = np.argsort(pc.sort_indices(pc.invert(is_plain)).to_numpy())
+        return _concatenate(by_chunk.take(places[chunks.codes]), chunks.bounds, b"")
 
     def _encode_words(self, words: list[str]) -> pa.Array:
         ids = list(map(self._known.get, words))
@@ -178,21 +209,16 @@ class TextEncoder:
         }
         for symbols, packed in self._trie.encode(new).items():
             ids[new[symbols]] = packed
-        room = max(0, _REMEMBERED_WORDS - len(self._known))
+        room = max(0, _REMEMBERED - len(self._known))
         self._known.update((words[at], ids[at]) for at in islice(new.values(), room))
         return pa.array(ids, pa.binary())
 
     def _split(self, chunk: str) -> list[str]:
         """The special tokens and normalised words in a run of characters without white space."""
-        if not self._special.search(chunk):
-            return self._words_of(chunk)
         parts = enumerate(self._special.split(chunk))
         return [word for n, part in parts for word in ([part] if n % 2 else self._words_of(part))]
 
     def _words_of(self, text: str) -> list[str]:
-        if _PLAIN.fullmatch(text):
-            lowered = text.lower()
-            return [lowered] if lowered.isalpha() else self._word.findall(lowered)
         text = self._unicode_rules.normalizer.normalize_str(text)
         return [text[a:b] for _, (a, b) in self._unicode_rules.pre_tokenizer.pre_tokenize_str(text)]
 
@@ -237,6 +263,12 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, readable: bool = Fals
     return encoded.withColumn("decoded", in_batches(decode, F.col("ids"), "string"))
 
 
+def _remember(memory: dict, key: Hashable, value: Value) -> Value:
+    if len(memory) < _REMEMBERED:
+        memory[key] = value
+    return value
+
+
 def _ended(symbols: str) -> str:
     return symbols[:-1] + chr(ord(symbols[-1]) + _WORD_END)
 
