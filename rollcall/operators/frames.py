@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rollcall.functions.literals import literal
 from rollcall.session import in_parallel
@@ -17,6 +18,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def with_schema(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the columns of ``schema``, cast to its types. Absent ones are null."""
+    given = {name: name for name in rows.columns}
+    casts = (f"{given.get(f.name, 'NULL')}::{f.dataType.simpleString()} {f.name}" for f in schema)
+    return rows.selectExpr(*casts)
+
+
 def per_table(specs: Iterable[TableSpec], build: Callable[[TableSpec], DataFrame]) -> DataFrame:
     """The rows that ``build`` gives for each table, behind a ``table_name`` column."""
     return union_all(

@@ -7,7 +7,7 @@ it. Stored rows also say which load brought them; the catalog leaves that out.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from rollcall.census import KEY, TABLES, YEAR
 from rollcall.functions.literals import is_one_of, literal, named
-from rollcall.operators.frames import union_all
+from rollcall.operators.frames import union_all, with_schema
 from rollcall.session import in_parallel, side_by_side
 from rollcall.sources.catalog import declare_tables
 from rollcall.sources.dataset import Dataset
@@ -32,6 +32,7 @@ DECLARED_COLUMNS = {
 SILVER_TABLES = [spec.silver_table for spec in TABLES]
 
 
+@cache
 def stored_schema(table: str) -> StructType:
     origin = f", {SOURCE} string, {FETCHED_AT} timestamp_ntz" if table in SILVER_TABLES else ""
     return StructType.fromDDL(f"{DECLARED_COLUMNS[table]}, {LOAD_ID} bigint{origin}")
@@ -39,13 +40,7 @@ def stored_schema(table: str) -> StructType:
 
 def as_stored(rows: DataFrame, table: str) -> DataFrame:
     """The stored columns of a raw or silver table, with nulls for those that ``rows`` lack."""
-    given = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f.name if f.name in given else f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
-            for f in stored_schema(table)
-        )
-    )
+    return with_schema(rows, stored_schema(table))
 
 
 def set_up_layers(warehouse: Warehouse, reset: bool = False) -> None:

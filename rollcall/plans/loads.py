@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +47,8 @@ def pending_loads(
     warehouse: Warehouse, data: Dataset, specs: Sequence[TableSpec] = TABLES
 ) -> Promotion:
     """The promotion of a dataset's raw loads onto its history, judged but not yet run."""
-    start_history(warehouse, data, specs)
-    return Promotion(warehouse, data.raw_tables, RAW_SOURCE, specs)
+    start = partial(start_history, warehouse, data, specs)
+    return Promotion(warehouse, data.raw_tables, RAW_SOURCE, specs, meanwhile=start)
 
 
 def load_frames(

@@ -8,7 +8,7 @@ judged in one pass and applied in one more.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -102,6 +102,7 @@ class Promotion:
     changed since; then it is applied again, and adds no row twice.
 
     ``files`` says for each file that the rows came from, if any, whether it was ``readable``.
+    ``meanwhile`` runs while the loads are judged, and may store the history that they start from.
     """
 
     def __init__(
@@ -111,19 +112,12 @@ class Promotion:
         source: str,
         specs: Sequence[TableSpec] = TABLES,
         files: DataFrame | None = None,
+        meanwhile: Callable[[], None] = lambda: None,
     ):
         self.spark, self.raw, self.source, self.specs = warehouse.spark, raw, source, specs
+        judge = partial(self._judge, warehouse.snapshot(), files)
+        (self.tally, self._found), _ = side_by_side(self.spark, judge, meanwhile)
         self.before = warehouse.snapshot()
-        self.tally, self._found = measured_checkpoint(
-            self._mark_pending(judge_loads(self.before, raw, files)),
-            pending="count_if(pending)",
-            tables_with_skips="collect_set(IF(pending, NULL, table_name))",
-            revised_tables="collect_set(IF(pending AND revised, table_name, NULL))",
-            accepted_loads="count_if(opens_load AND accepted)",
-            rejected_loads="count_if(opens_load AND NOT accepted)",
-            first_rejected=f"min(IF(accepted, NULL, {LOAD_ID}))",
-            fingerprint=f"bit_xor(xxhash64({literal(source)}, {self.before.buckets}, *))",
-        )
         self.change = self.before.begin(resume_as=f"loads{self._found['fingerprint']}")
         self.loaded_at = datetime.fromisoformat(self.change.remember("started", str(utc_now())))
         searches = self._find_touched, self._find_skipped
@@ -139,13 +133,25 @@ class Promotion:
             message = "Applying loads again whose %s rows have changed; %s marks them as revised"
             log.warning(message, revised, LOAD_LOG)
 
-    def _mark_pending(self, tally: DataFrame) -> DataFrame:
+    def _judge(self, stored: Snapshot, files: DataFrame | None) -> tuple[DataFrame, dict]:
+        return measured_checkpoint(
+            self._mark_pending(stored, judge_loads(stored, self.raw, files)),
+            pending="count_if(pending)",
+            tables_with_skips="collect_set(IF(pending, NULL, table_name))",
+            revised_tables="collect_set(IF(pending AND revised, table_name, NULL))",
+            accepted_loads="count_if(opens_load AND accepted)",
+            rejected_loads="count_if(opens_load AND NOT accepted)",
+            first_rejected=f"min(IF(accepted, NULL, {LOAD_ID}))",
+            fingerprint=f"bit_xor(xxhash64({literal(self.source)}, {stored.buckets}, *))",
+        )
+
+    def _mark_pending(self, stored: Snapshot, tally: DataFrame) -> DataFrame:
         """Add ``pending``, for what this run applies, and ``revised``, for what has changed."""
         wanted = F.col("accepted") & F.col("table_name").isin([spec.name for spec in self.specs])
-        if LOAD_LOG not in self.before:
+        if LOAD_LOG not in stored:
             return tally.withColumns({"pending": wanted, "revised": F.lit(False)})
         content = "struct(raw_rows, checksum)"
-        entries = self.before.read(LOAD_LOG).where(f"applied AND source = {literal(self.source)}")
+        entries = stored.read(LOAD_LOG).where(f"applied AND source = {literal(self.source)}")
         known = entries.groupBy(*_LOAD_TABLE).agg(*named(known=f"max_by({content}, {LOADED_AT})"))
         differs = F.expr(f"NOT known <=> {content}")
         marks = {"pending": wanted & differs, "revised": F.isnotnull("known") & differs}

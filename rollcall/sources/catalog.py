@@ -51,12 +51,15 @@ def declare_tables(change: Change, shown: Mapping[str, Sequence[str]]) -> None:
 def catch_up(snapshot: Snapshot, tables: Collection[str]) -> None:
     """Move the views of ``tables`` to ``snapshot``, unless another warehouse took their names."""
     spark = snapshot.warehouse.spark
-    for name, (table, _) in snapshot.marks.get(_NAMES, {}).items():
-        if table in tables:
-            owner, _, version = (_comment(spark, name) or "").rpartition(" at commit ")
-            is_own = owner == _SIGNATURE + snapshot.warehouse.folder.uri
-            if is_own and int(version) < snapshot.tables[table]["version"]:
-                _point(snapshot, name)
+    names = {name: t for name, (t, _) in snapshot.marks.get(_NAMES, {}).items() if t in tables}
+
+    def move(name: str) -> None:
+        owner, _, version = (_comment(spark, name) or "").rpartition(" at commit ")
+        is_own = owner == _SIGNATURE + snapshot.warehouse.folder.uri
+        if is_own and int(version) < snapshot.tables[names[name]]["version"]:
+            _point(snapshot, name)
+
+    in_parallel(spark, move, names)
 
 
 def _point(snapshot: Snapshot, name: str) -> None:

@@ -14,6 +14,7 @@ from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
+from rollcall.functions.literals import literal, named
 from rollcall.session import checkpoint, measured_checkpoint
 from rollcall.sources.blobs import FileRow, map_files, open_file
 from rollcall.sources.delimited import CENSUS_CSV, RECORDS_BEFORE, CsvFormat
@@ -40,19 +41,40 @@ def cut_large_cells(
 ) -> DataFrame:
     """Cut each ``content`` of over ``piece_bytes`` into pieces, and spread those over the cluster.
 
-    Smaller files stay where they are. ``records_before`` lets records keep their numbers.
+    Only a piece at a time is decoded, and smaller files stay where they are. ``records_before``
+    lets records keep their numbers.
     """
 
-    def cut(file: FileRow) -> Iterator[tuple[int, bytes]]:
-        before, record = 0, re.compile(csv.record.encode())
-        for piece in cut_stream(open_file(file), csv, piece_bytes):
-            yield before, piece
-            before += len(record.findall(piece)) - 1
-
-    is_large = f"octet_length(content) > {piece_bytes}"
-    pieces = map_files(files.where(is_large), cut, f"{RECORDS_BEFORE} bigint, content binary")
-    whole = files.where(f"({is_large}) IS NOT TRUE").selectExpr("*", f"0L AS {RECORDS_BEFORE}")
-    return whole.unionByName(pieces.repartition(*pieces.drop("content").columns))
+    def length_of(pattern: str, start: str, end: str | int) -> str:
+        # Latin-1 has one character per byte, so it serves for counting in any encoding.
+        text = f"decode(substring(content, {start} + 1, {end} - {start}), 'ISO-8859-1')"
+        return f"length(regexp_extract({text}, {literal('^' + pattern)}, 0))"
+
+    size, last = "octet_length(content)", "element_at(cuts, -1)"
+    cuts = f"""aggregate(
+        filter(sequence({piece_bytes}, {size}, {piece_bytes}), reach -> header_bytes > 0),
+        array(header_bytes),
+        (cuts, reach) -> cuts || array({last} + {length_of(_lines(csv), last, "reach")}),
+        cuts -> array_distinct(cuts) || array({size}))"""
+    pieces = """transform(
+        slice(cuts, 2, size(cuts)),
+        (cut, n) -> substring(content, 1, header_bytes)
+                    || substring(content, cuts[n] + 1, cut - cuts[n]))"""
+    records = f"regexp_count(decode(piece, 'ISO-8859-1'), {literal(csv.record)}) - 1"
+    before = f"aggregate(slice(records, 1, n), 0L, (sum, more) -> sum + more) AS {RECORDS_BEFORE}"
+    carried = files.drop("content").columns
+    cut = (
+        files.where(f"{size} > {piece_bytes}")
+        .select("*", *named(header_bytes=length_of(_header(csv), "0", piece_bytes)))
+        .select("*", *named(cuts=cuts))
+        .select(*carried, *named(pieces=pieces))
+        .select("*", *named(records=f"transform(pieces, piece -> {records})"))
+        .selectExpr(*carried, "records", "posexplode_outer(pieces) AS (n, content)")
+        .repartition(*carried, "n")
+        .selectExpr(*files.columns, before)
+    )
+    whole = files.where(f"nvl({size}, 0) <= {piece_bytes}")
+    return whole.selectExpr("*", f"0L AS {RECORDS_BEFORE}").union(cut)
 
 
 def open_csv_headers(files: DataFrame, csv: CsvFormat = CENSUS_CSV) -> DataFrame:
@@ -135,7 +157,7 @@ def _next_line_start(stream: BinaryIO, offset: int) -> int:
 
 def _read_header(stream: BinaryIO, csv: CsvFormat, read_bytes: int) -> tuple[bytes, bytes]:
     """The header up to its line break, if it has one, and whatever was read beyond it."""
-    header = re.compile(rf"(?:\r?\n)*+{_line(csv)}".encode())
+    header = re.compile(_header(csv).encode())
     seen = b""
     while more := stream.read(max(read_bytes, len(seen))):
         seen += more
@@ -145,7 +167,15 @@ def _read_header(stream: BinaryIO, csv: CsvFormat, read_bytes: int) -> tuple[byt
 
 
 def _whole_records(csv: CsvFormat) -> re.Pattern[bytes]:
-    return re.compile(f"(?:{_line(csv)})*+".encode())
+    return re.compile(_lines(csv).encode())
+
+
+def _header(csv: CsvFormat) -> str:
+    return rf"(?:\r?\n)*+{_line(csv)}"
+
+
+def _lines(csv: CsvFormat) -> str:
+    return f"(?:{_line(csv)})*+"
 
 
 def _line(csv: CsvFormat) -> str:

@@ -117,8 +117,7 @@ def scan_csv(
         # Unlike a filter, this is not pushed below the splitting, which would then be done twice.
         .selectExpr("*", f"explode(IF({FITS_HEADER}, array(true), array())) AS fits")
         .selectExpr(*carried, *(f"get(fields, places[{n}]) AS {c}" for n, c in enumerate(columns)))
-        .selectExpr(*carried, *(f"{_unquoted(column)} AS {column}" for column in columns))
-        .selectExpr(*carried, *(f"{unless_missing(column)} AS {column}" for column in columns))
+        .selectExpr(*carried, *(f"{_value(column)} AS {column}" for column in columns))
     )
 
 
@@ -165,5 +164,10 @@ def _unquoted(field: str) -> str:
         replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
+def _value(field: str) -> str:
+    """Most census fields are a single digit, which can be neither quoted nor missing."""
+    return f"IF(octet_length({field}) = 1, {field}, {unless_missing(_unquoted(field))})"
+
+
 def _names(record: str, csv: CsvFormat) -> str:
     return normalize_headers(f"transform({_fields(record, csv)}, f -> {_unquoted('f')})")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.functions.literals import is_one_of
+from rollcall.operators.frames import with_schema
 from rollcall.session import scratch_folder
 from rollcall.sources import catalog
 from rollcall.sources.storage import Folder
@@ -41,7 +42,7 @@ class Snapshot:
         stored = json.loads(warehouse.folder.read_text(_commit_file(version))) if version else {}
         self.tables: dict[str, dict] = stored.get("tables", {})
         self.marks: dict[str, Any] = stored.get("marks", {})
-        self.buckets: int = stored.get("buckets") or _buckets_for_new_warehouse(warehouse.spark)
+        self.buckets: int = stored.get("buckets") or warehouse.buckets_if_new
 
     def __contains__(self, table: str) -> bool:
         return table in self.tables
@@ -83,8 +84,7 @@ class Snapshot:
         columns, current = ([], []) if is_new else self.partition_values(table)
         spark, root = self.warehouse.spark, self.warehouse.table_root(table)
         if not current:
-            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
-            return spark.range(1).selectExpr(*nulls).limit(0)
+            return with_schema(spark.range(1).select(), schema).limit(0)
         folders = [f"{root}/{_folder(columns, values)}" for values in current]
         rows = spark.read.schema(schema).option("basePath", root).parquet(*folders)
         if partitions is not None:
@@ -203,6 +203,8 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.catalog_prefix = catalog_prefix
+        by_cluster_size = max(2, spark.sparkContext.defaultParallelism // 8)
+        self.buckets_if_new = int(spark.conf.get(BUCKETS_SETTING, str(by_cluster_size)))
         if self.version:
             newest = self.snapshot()
             catalog.catch_up(newest, newest.tables)
@@ -256,11 +258,6 @@ class Warehouse:
         return self.catalog_prefix + name
 
 
-def _buckets_for_new_warehouse(spark: SparkSession) -> int:
-    configured = spark.conf.get(BUCKETS_SETTING, None)
-    return int(configured or max(2, spark.sparkContext.defaultParallelism // 8))
-
-
 def _folder(columns: Sequence[str], values: Sequence) -> str:
     return "/".join(f"{c}={_NULL_FOLDER if v is None else v}" for c, v in zip(columns, values))
 

@@ -1,9 +1,11 @@
 """The gold table, its reports and the quality checks, on cases worked out by hand."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 from rollcall.census import ESCOLAS
 from rollcall.jobs import all_jobs
+from rollcall.operators.expectations import try_measure
 from rollcall.plans import indicators, quality, reports
 from tests.helpers import bag, classes, physical_plan, pupils, raw, school, write_dataset
 
@@ -105,3 +107,8 @@ def test_an_unreadable_table_fails_its_checks_and_the_others_still_run(spark, tm
         ("matriculas", 0, True, True, False): 3,
     }
     assert "Cannot read escolas" in caplog.text and "turmas fails year_in_range" in caplog.text
+
+
+def test_a_failed_job_is_not_mistaken_for_an_unreadable_table(spark):
+    with pytest.raises(PySparkException, match="cancelled"):
+        try_measure("sound", lambda: spark.range(1), ["count(raise_error('cancelled'))"])

@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections import Counter
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -98,6 +99,18 @@ def test_a_stored_file_is_read_in_ranges_whatever_its_quoting(spark, tmp_path, p
     assert found == sorted(records(content.encode())[1:])
 
 
+@pytest.mark.parametrize("piece_bytes", [3, 11])
+def test_cutting_cells_changes_no_record_and_no_number(spark, piece_bytes):
+    random, tokens = Random(1), ["é", ";", "\n", "\r\n", ';"x\n""y";']
+    contents = ["".join(random.choices(tokens, k=n % 30)).encode("latin-1") for n in range(300)]
+    whole = files(spark, None, *contents)
+    pieces = cut_large_cells(whole, piece_bytes=piece_bytes)
+    assert pieces.count() > 400
+    assert sorted(delimited.read_records(pieces).drop("records_before").collect()) == sorted(
+        delimited.read_records(whole).collect()
+    )
+
+
 def test_extraction_writes_only_routed_members_of_sound_archives(spark, tmp_path):
     incomplete = zipped({"turmas.csv": b"x"})
     bad_checksum = zipped(RELEASE, zipfile.ZIP_STORED).replace(b"\n20\n", b"\n99\n")
