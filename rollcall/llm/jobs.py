@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rollcall.functions.literals import named
 from rollcall.llm.bpe import ID_BYTES, Vocabulary, decode_ids, encode_texts
@@ -16,11 +17,12 @@ from rollcall.llm.exact_dedup import CONTENT, find_exact_copies
 from rollcall.llm.language import fit_language_model, identify_languages
 from rollcall.llm.licenses import scan_licenses
 from rollcall.llm.near_dedup import find_near_copies
-from rollcall.llm.packing import cut_into_pieces, pack_pieces
+from rollcall.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from rollcall.llm.quality import score_quality
 from rollcall.llm.secrets import find_secrets
 from rollcall.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from rollcall.llm.urls import UrlRule, judge_urls
+from rollcall.operators.frames import with_schema
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -46,7 +48,9 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Just the declared columns of a table, with their declared types. Absent ones are null."""
+    stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return with_schema(stored, StructType.fromDDL(SCHEMAS[name]))
 
 
 def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
@@ -151,6 +155,15 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return plan_sequences(read_table(spark, data_dir, "documents"), load_vocabulary(tokenizer_dir))
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The sequences of :func:`packing_plan` themselves, as packed token ids."""
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), load_vocabulary(tokenizer_dir))
+    pieces = cut_into_pieces(encoded, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS))
+
+
 def plan_sequences(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Pack ``docs``, with a checksum in the place of each piece's ids."""
     pieces = cut_into_pieces(encode_texts(docs, vocabulary), SEQUENCE_TOKENS, END_OF_DOCUMENT)
