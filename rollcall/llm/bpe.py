@@ -108,8 +108,8 @@ class TrieEncoder:
         """The packed ids of each word.
 
         Sorted words are the leaves of their trie from left to right, so walking it depth first
-        needs only the current path. Each node on it holds its prefix's last token, and the
-        longest end of the prefix that some token begins with.
+        needs only the current path. Each node on it holds its prefix's last token, and the longest
+        end of the prefix that some token begins with.
         """
         steps, verdicts, n_tokens = self._steps, self._verdicts, len(self._halves)
         encoded, previous, path = {}, "", [(-1, 0, b"", "")]

@@ -123,15 +123,17 @@ class ChosenPath:
 
     def links(self, sets: Sequence[np.ndarray], labels: np.ndarray) -> Iterator[tuple[int, int]]:
         """Just enough pairs of similar sets to connect all that similar pairs would."""
-        wanted = Fraction(str(self.threshold))
-
-        def is_similar(one: np.ndarray, other: np.ndarray) -> bool:
-            shared = int(np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other))
-            union = len(one) + len(other) - shared
-            return shared * wanted.denominator >= union * wanted.numerator
+        wanted = Fraction(self.threshold).limit_denominator()
+        sizes = np.array([len(shingles) for shingles in sets])
+        starts = np.cumsum(sizes) - sizes
+        distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
 
         def similar(row: int, others: np.ndarray) -> np.ndarray:
-            return np.array([is_similar(sets[row], sets[other]) for other in others], bool)
+            own = np.zeros(len(distinct), bool)
+            own[codes[starts[row] : starts[row] + sizes[row]]] = True
+            shared = np.add.reduceat(own[codes], starts, dtype=np.int64)[others]
+            union = sizes[row] + sizes[others] - shared
+            return shared * wanted.denominator >= union * wanted.numerator
 
         for tree in _spanning_trees(labels, similar):
             yield from tree
@@ -155,7 +157,8 @@ def _spanning_trees(
         while frontier and len(waiting):
             row = frontier.pop()
             hits = labels[waiting] != labels[row]
-            hits[hits] = related(row, waiting[hits])
+            if hits.any():
+                hits[hits] = related(row, waiting[hits])
             reached, waiting = waiting[hits].tolist(), waiting[~hits]
             tree += [(row, other) for other in reached]
             frontier += reached

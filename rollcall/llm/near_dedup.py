@@ -162,8 +162,9 @@ def _open_nodes(members: DataFrame) -> DataFrame:
 def _shortlists(members: DataFrame, sets: DataFrame, join: ChosenPath) -> DataFrame:
     """The sets whose tokens agree well enough for a link, in lists of bounded length.
 
-    The trees find much the same groups again and again. Naming a list after its last set outside
-    the core merges those, so that a full set is shipped only a few times.
+    The trees find much the same groups again and again. A list is named after the two of its sets
+    that draw the lowest lots. That merges groups which mostly overlap and hardly any others, so a
+    full set is shipped only a few times and a list stays near the size of a block.
     """
     fields = ["set_id", "label", "fingerprint", "first_doc"]
 
@@ -171,12 +172,13 @@ def _shortlists(members: DataFrame, sets: DataFrame, join: ChosenPath) -> DataFr
         for batch in batches:
             held = pa.RecordBatch.from_struct_array(batch["sets"].flatten())
             tokens, labels = _token_matrix(held["tokens"], join), held["label"].to_numpy()
-            offers, bounds = held["name"].to_numpy(), batch["sets"].offsets.to_numpy()
+            lots, bounds = held["lot"].to_numpy(), batch["sets"].offsets.to_numpy()
             rows, names = [], []
             for start, end in zip(bounds, bounds[1:]):
                 for group in join.plausible_groups(tokens[start:end], labels[start:end]):
                     rows += [start + row for row in group]
-                    names += [offers[start:end][group].max()] * len(group)
+                    lowest, second = np.sort(lots[start:end][group])[:2]
+                    names += [lowest ^ second] * len(group)
             listed = held.select(fields).take(pa.array(rows, pa.int64()))
             yield listed.append_column("shortlist", pa.array(names, pa.int64()))
 
@@ -186,13 +188,13 @@ def _shortlists(members: DataFrame, sets: DataFrame, join: ChosenPath) -> DataFr
         own = f"array(pmod(xxhash64(set_id), {rounded}))"
         return f"explode(IF({in_one_if}, {own}, sequence(0L, {rounded} - 1)))"
 
-    name = f"IF(label = core, {-(2**63) + 1}L, xxhash64(fingerprint, core_block))"
+    lot = "xxhash64(fingerprint, rest_block, core_block)"
     return (
         members.join(sets, "set_id")
         .select("*", *named(rest_block=blocks("rest_blocks", "label != core")))
         .select("*", *named(core_block=blocks("core_blocks", "label = core")))
         .groupBy("node", "rest_block", "core_block")
-        .agg(*named(sets=f"collect_list(struct({', '.join(fields)}, tokens, {name} AS name))"))
+        .agg(*named(sets=f"collect_list(struct({', '.join(fields)}, tokens, {lot} AS lot))"))
         .select("sets")
         .mapInArrow(
             shortlist,

@@ -59,6 +59,14 @@ def test_a_flood_of_near_copies_with_outsiders_is_split_into_blocks(spark):
     assert bag(find_near_copies(documents(spark, texts), ChosenPath(block_sets=16))) == expected
 
 
+def test_texts_that_share_a_template_stay_apart(spark):
+    texts = [f"{prose(8, 80)} {prose(seed, 20)}" for seed in range(100, 400)]
+    texts += [edited(text, 1, 2) for text in texts[:30]]
+    expected = brute_force(texts)
+    assert sum(kept for *_, kept in expected) == 300
+    assert bag(find_near_copies(documents(spark, texts), ChosenPath(block_sets=128))) == expected
+
+
 def test_pairs_at_the_threshold_share_a_node_as_often_as_promised():
     join, random = ChosenPath(recall=0.9), np.random.default_rng(4)
     roots, found = np.array(join.roots).view(np.uint64), 0
