@@ -40,7 +40,10 @@ class Lookup:
         return salted_join(rows, table, self.keys, how, hot, null_safe=self.null_safe)
 
     def pick(self, rows: DataFrame) -> DataFrame:
-        """A semi join for bulky rows, such as files: most that do not match are never shuffled."""
+        """A semi join for bulky rows, such as files: most that do not match are never shuffled.
+
+        For this alone, the table may repeat a key.
+        """
         if not self.is_small:
             key = f"struct({', '.join(self.keys)})"
             rows = BloomFilter(self.table, key).sift(rows, key)

@@ -11,7 +11,7 @@ from rollcall.plans.gold import publish_indicators
 from rollcall.plans.layers import set_up_layers
 from rollcall.plans.releases import ARCHIVE_SOURCE, LatestReleases
 from rollcall.plans.reports import write_dashboard
-from rollcall.session import side_by_side
+from rollcall.session import checkpoint, side_by_side
 from rollcall.sources.dataset import Dataset
 from rollcall.sources.warehouse import Warehouse
 from rollcall.spec import LOAD_ID
@@ -23,35 +23,37 @@ QUALITY_CHECKS = "audit.quality_checks"
 
 
 def run_census(warehouse: Warehouse, latest: LatestReleases) -> DataFrame:
-    """Rebuild a warehouse from each portal's latest release, and return the indicator view.
+    """Rebuild a warehouse from each portal's latest release, and return what its view shows.
 
     Bad archives, rejected loads and failed checks are reported, in the log and in the ``audit``
     tables, and stop nothing. Any other failure raises.
     """
     spark = warehouse.spark
-    log.info("Setting up empty layers in %s", warehouse.folder.uri)
-    set_up_layers(warehouse, reset=True)
-
-    log.info("Extracting the latest releases")
-    releases, files = latest.extract(warehouse.locate(f"extracted/{warehouse.version}"))
+    log.info("Setting up empty layers in %s and extracting the releases", warehouse.folder.uri)
+    folder = warehouse.locate(f"extracted/{warehouse.version + 1}")
+    _, (releases, files) = side_by_side(
+        spark, lambda: set_up_layers(warehouse, reset=True), lambda: latest.extract(folder)
+    )
 
     log.info("Loading raw and silver")
     files = files.withColumnRenamed("archive_id", LOAD_ID)
     promotion = load_stored_files(warehouse, files, ARCHIVE_SOURCE)
 
-    log.info("Checking quality")
+    def publish() -> DataFrame:
+        indicators = checkpoint(spark.table(publish_indicators(warehouse)))
+        write_dashboard(indicators, warehouse.folder.uri)
+        return indicators
+
+    log.info("Checking quality, and publishing the indicators and the dashboard")
     audit = warehouse.begin()
-    side_by_side(
+    indicators, *_ = side_by_side(
         spark,
+        publish,
         promotion.log_counts,
         lambda: audit.overwrite(RELEASES, releases),
         lambda: audit.overwrite(QUALITY_CHECKS, promotion.check_quality()),
     )
     audit.commit()
-
-    log.info("Publishing the indicators and the dashboard")
-    indicators = spark.table(publish_indicators(warehouse))
-    write_dashboard(indicators, warehouse.folder.uri)
     return indicators
 
 

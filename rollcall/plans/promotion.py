@@ -120,8 +120,8 @@ class Promotion:
         self.before = warehouse.snapshot()
         self.change = self.before.begin(resume_as=f"loads{self._found['fingerprint']}")
         self.loaded_at = datetime.fromisoformat(self.change.remember("started", str(utc_now())))
-        searches = self._find_touched, self._find_skipped
-        self._touched, self._skipped = side_by_side(self.spark, *searches)
+        skipped = self.tally.where("NOT pending").select(_LOAD_TABLE)
+        self._skipped = Lookup(skipped, _LOAD_TABLE) if self._found["tables_with_skips"] else None
         self._contests: dict[TableSpec, tuple[DataFrame, Lookup]] = {}
         self.accepted_loads: int = self._found["accepted_loads"]
         self.rejected_loads: int = self._found["rejected_loads"]
@@ -134,16 +134,24 @@ class Promotion:
             log.warning(message, revised, LOAD_LOG)
 
     def _judge(self, stored: Snapshot, files: DataFrame | None) -> tuple[DataFrame, dict]:
-        return measured_checkpoint(
-            self._mark_pending(stored, judge_loads(stored, self.raw, files)),
-            pending="count_if(pending)",
+        """The tally, and all that the run needs to know about it, from a single pass."""
+        tally = self._mark_pending(stored, judge_loads(stored, self.raw, files))
+        by_part = tally.selectExpr("*", "posexplode_outer(partitions) AS (place, part)")
+        by_part = by_part.withColumn("once", F.expr("nvl(place, 0) = 0")).drop("partitions")
+        offered = "sum(IF(once AND table_name = '{}' AND (pending OR NOT accepted), raw_rows, 0))"
+        by_part, found = measured_checkpoint(
+            by_part,
+            touched="collect_set(IF(pending AND place >= 0, struct(table_name, part), NULL))",
+            pending="count_if(once AND pending)",
             tables_with_skips="collect_set(IF(pending, NULL, table_name))",
             revised_tables="collect_set(IF(pending AND revised, table_name, NULL))",
-            accepted_loads="count_if(opens_load AND accepted)",
-            rejected_loads="count_if(opens_load AND NOT accepted)",
+            accepted_loads="count_if(once AND opens_load AND accepted)",
+            rejected_loads="count_if(once AND opens_load AND NOT accepted)",
             first_rejected=f"min(IF(accepted, NULL, {LOAD_ID}))",
             fingerprint=f"bit_xor(xxhash64({literal(self.source)}, {stored.buckets}, *))",
+            **{f"offered_{spec.name}": offered.format(spec.name) for spec in self.specs},
         )
+        return by_part.where("once").drop("place", "part", "once"), found
 
     def _mark_pending(self, stored: Snapshot, tally: DataFrame) -> DataFrame:
         """Add ``pending``, for what this run applies, and ``revised``, for what has changed."""
@@ -157,17 +165,9 @@ class Promotion:
         marks = {"pending": wanted & differs, "revised": F.isnotnull("known") & differs}
         return tally.join(known, _LOAD_TABLE, "left").withColumns(marks).drop("known")
 
-    def _find_touched(self) -> list[tuple[str, Partition]]:
-        parts = self.tally.where("pending").selectExpr("table_name", "explode(partitions) AS part")
-        return parts.selectExpr("collect_set(struct(table_name, part))").first()[0]
-
-    def _find_skipped(self) -> Lookup | None:
-        skipped = self.tally.where("NOT pending").select(_LOAD_TABLE)
-        return Lookup(skipped, _LOAD_TABLE) if self._found["tables_with_skips"] else None
-
     def partitions(self, spec: TableSpec) -> set[Partition]:
         """The partitions of a silver table that this run changes."""
-        return {tuple(part) for table_name, part in self._touched if table_name == spec.name}
+        return {tuple(part) for table, part in self._found["touched"] if table == spec.name}
 
     def stage(self, spec: TableSpec) -> None:
         """Write the changed partitions of one silver table, unseen by readers."""
@@ -268,12 +268,10 @@ class Promotion:
         Older history and loads that were applied earlier are left out. With them, the volume check
         could never pass a second time.
         """
-        offered = self.tally.where("pending OR NOT accepted").groupBy("table_name").sum("raw_rows")
-        raw_rows = dict(offered.take(len(self.raw)))
 
         def added_rows(spec: TableSpec) -> DataFrame:
             rows = self.change.read(spec.silver_table, self.partitions(spec))
             return rows.where(f"{LOADED_AT} = TIMESTAMP_NTZ '{self.loaded_at}'")
 
-        expected = {spec: raw_rows.get(spec.name, 0) for spec in self.specs}
+        expected = {spec: self._found[f"offered_{spec.name}"] or 0 for spec in self.specs}
         return check_tables(self.spark, added_rows, expected)

@@ -42,8 +42,8 @@ class LatestReleases:
     """The release that is ``chosen`` for each site, and those ``archives``. Sites may share one."""
 
     def __init__(self, pages: DataFrame, archives: DataFrame, fallback: str = USUAL_ADDRESS):
-        self.chosen = checkpoint(choose_releases(pages, archives, fallback))
-        wanted = Lookup(self.chosen.select("archive_id").distinct(), ["archive_id"])
+        wanted = Lookup(choose_releases(pages, archives, fallback), ["archive_id"])
+        self.chosen = wanted.table
         self.archives = use_all_cores(with_body(archives, "archive_id"), "archive_id", wanted.pick)
 
     def extract(self, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,7 @@ from rollcall.functions.literals import named
 from rollcall.operators.ordering import rank_rows, top_k
 from rollcall.plans.dashboard_page import render_page
 from rollcall.plans.indicators import COLUMNS, indicator_table
-from rollcall.session import checkpoint, scratch_folder
+from rollcall.session import checkpoint, in_parallel, scratch_folder
 from rollcall.sources.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -85,8 +85,9 @@ def write_dashboard(gold: DataFrame, folder: str, groups: int = 3) -> DataFrame:
         "pct_com_acessibilidade",
         "pct_escolas_conectadas",
     )
-    table = format_report(top.orderBy("rank"))
-    page = render_page(cards.orderBy("rank").take(groups), HEADINGS, table.take(groups))
+    parts = cards.orderBy("rank"), format_report(top.orderBy("rank"))
+    card_rows, table_rows = in_parallel(gold.sparkSession, lambda part: part.take(groups), parts)
+    page = render_page(card_rows, HEADINGS, table_rows)
     Folder(gold.sparkSession, folder).write_text(DASHBOARD_FILE, page)
     log.info("Wrote %s/%s", folder, DASHBOARD_FILE)
     return cards

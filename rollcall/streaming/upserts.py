@@ -21,23 +21,23 @@ from rollcall.plans.layers import (
     start_history,
     stored_schema,
 )
-from rollcall.plans.loads import RAW_SOURCE
 from rollcall.session import measured_checkpoint, side_by_side
 from rollcall.sources.dataset import Dataset
 from rollcall.sources.warehouse import Change, Warehouse
 from rollcall.spec import LOAD_ID, SOURCE, TableSpec
 from rollcall.streaming.sink import start_stream
 
+STREAM_SOURCE = "stream"
 STATE_TOTALS = "gold.state_totals"
 _COUNTED_SCHOOLS = "live.counted_schools"
 
 
-def merge_batch(change: Change, table: str, typed_rows: DataFrame) -> None:
-    """Merge rows into the partitions that they touch; per key, the highest load wins."""
+def merge_batch(change: Change, table: str, typed_rows: DataFrame, turn: str = LOAD_ID) -> None:
+    """Merge rows into the partitions that they touch; per key, the highest ``turn`` wins."""
     touched = f"collect_set({change.partition_of(*KEY)})"
     batch, found = measured_checkpoint(typed_rows, partitions=touched)
     if partitions := set(map(tuple, found["partitions"])):
-        merged = merge_by_turn(change.read(table, partitions), batch, KEY, LOAD_ID)
+        merged = merge_by_turn(change.read(table, partitions), batch, KEY, turn)
         change.overwrite(table, merged, KEY, partitions)
 
 
@@ -45,13 +45,15 @@ def start_upserts(
     raw_rows: DataFrame, warehouse: Warehouse, spec: TableSpec, every: str | None = None
 ) -> StreamingQuery:
     """Keep a silver table current, and set faulty rows aside in its quarantine table."""
+    # If a batch job has applied the same load, the streamed rows take the place of its rows.
+    turn = f"struct({LOAD_ID}, {SOURCE} <=> '{STREAM_SOURCE}')"
 
     def apply(change: Change, batch: DataFrame) -> None:
-        sound = cast_typed(batch, spec, "drop").withColumn(SOURCE, F.lit(RAW_SOURCE))
+        sound = cast_typed(batch, spec, "drop").withColumn(SOURCE, F.lit(STREAM_SOURCE))
         typed = as_stored(stamp_loaded_at(sound), spec.silver_table)
         side_by_side(
             batch.sparkSession,
-            lambda: merge_batch(change, spec.silver_table, typed),
+            lambda: merge_batch(change, spec.silver_table, typed, turn),
             lambda: change.append(spec.quarantine_table, faulty_rows(batch, spec)),
         )
 
