@@ -15,7 +15,6 @@ import json
 import re
 from collections.abc import Hashable, Iterable
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -174,8 +173,9 @@ class TextEncoder:
         self._word_or_space = regex.compile(f" |{vocabulary.word_pattern}")
         specials = sorted(vocabulary.specials, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or ' '})")
-        self._known = {s: vocabulary.specials[s].to_bytes(ID_BYTES, "little") for s in specials}
-        self._known[" "] = b""
+        ids = [vocabulary.specials[token].to_bytes(ID_BYTES, "little") for token in specials]
+        # As Arrow arrays, remembered words take a fraction of the memory of a dict.
+        self._known_words, self._known_ids = pa.array([" ", *specials]), pa.array([b"", *ids])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's packed ids.
@@ -194,24 +194,22 @@ class TextEncoder:
             words += [*self._split(chunk), " "]
 
         coded = pa.array(words, pa.string()).dictionary_encode()
-        by_word = self._encode_words(to_list(coded.dictionary))
+        by_word = self._encode_words(coded.dictionary)
         ends = np.flatnonzero(coded.indices.to_numpy() == pc.index(coded.dictionary, " ").as_py())
         by_chunk = _concatenate(by_word.take(coded.indices), np.append(0, ends + 1), b"")
         places = np.argsort(pc.sort_indices(pc.invert(is_plain)).to_numpy())
         return _concatenate(by_chunk.take(places[chunks.codes]), chunks.bounds, b"")
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        ids = list(map(self._known.get, words))
-        new = {
-            _ended(words[at].encode().decode("latin-1")): at
-            for at, known in enumerate(ids)
-            if known is None
-        }
-        for symbols, packed in self._trie.encode(new).items():
-            ids[new[symbols]] = packed
-        room = max(0, _REMEMBERED - len(self._known))
-        self._known.update((words[at], ids[at]) for at in islice(new.values(), room))
-        return pa.array(ids, pa.binary())
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(words, self._known_words)
+        new_words = words.filter(places.is_null())
+        symbols = [_ended(word.decode("latin-1")) for word in to_list(new_words.cast(pa.binary()))]
+        new_ids = pa.array(map(self._trie.encode(symbols).get, symbols), pa.binary())
+        ids = pa.concat_arrays([self._known_ids, new_ids])
+        new_places = np.arange(len(self._known_ids), len(ids), dtype=np.int32)
+        self._known_words = pa.concat_arrays([self._known_words, new_words])[:_REMEMBERED]
+        self._known_ids = ids[:_REMEMBERED]
+        return ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
 
     def _split(self, chunk: str) -> list[str]:
         """The special tokens and normalised words in a run of characters without white space."""

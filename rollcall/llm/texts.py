@@ -41,8 +41,10 @@ def in_batches(compute: Callable[[pa.Array], pa.Array], values: Column, returns:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, slices(batch.fill_null("")))
+        pa.default_memory_pool().release_unused()
 
-    return F.arrow_udf(run, returns)(values)
+    # Or Spark would run it a second time, in a second process, for any filter on its result.
+    return F.arrow_udf(run, returns).asNondeterministic()(values)
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
