@@ -20,6 +20,7 @@ from rollcall.llm.near_dedup import find_near_copies
 from rollcall.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from rollcall.llm.quality import score_quality
 from rollcall.llm.secrets import find_secrets
+from rollcall.llm.texts import prefer_small_batches
 from rollcall.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from rollcall.llm.urls import UrlRule, judge_urls
 from rollcall.operators.frames import with_schema
@@ -48,7 +49,11 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Just the declared columns of a table, with their declared types. Absent ones are null."""
+    """Just the declared columns of a table, with their declared types. Absent ones are null.
+
+    Every job starts here, so this also sizes the session's Arrow batches for texts.
+    """
+    prefer_small_batches(spark)
     stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
     return with_schema(stored, StructType.fromDDL(SCHEMAS[name]))
 

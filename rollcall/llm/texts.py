@@ -27,10 +27,21 @@ def boxed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").alias("doc"))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a slice at a time, unless the session sets a size of its own.
+
+    Batches of the default size take several hundred megabytes outside an executor's heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, _SLICE_BYTES)
+
+
 def slices(rows: Rows, values: pa.Array | None = None) -> Iterator[Rows]:
     """Cut ``rows`` into runs of about 4 MB of whole ``values``, by default the rows themselves."""
     sizes = pc.binary_length(rows if values is None else values).to_numpy()
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // _SLICE_BYTES, prepend=-1)).tolist()
+    slice_numbers = (np.cumsum(sizes) - sizes) // _SLICE_BYTES
+    starts = np.flatnonzero(np.diff(slice_numbers, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], len(rows)]):
         yield rows[start:end]
 
