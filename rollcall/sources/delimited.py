@@ -2,9 +2,9 @@
 
 Spark's own CSV source binds columns by position, reads paths but not table cells, and has no mode
 that drops long records while it pads short ones. With quoted line breaks it also reads each file in
-one task and rewrites the line ends in values. So files are split with built-in string functions
-instead, each by its own header, and any number of layouts is read in one pass without a shuffle.
-Large files should first be cut up by :mod:`rollcall.sources.csv_pieces`.
+one task. So files are split with built-in string functions instead, each by its own header, and any
+number of layouts is read in one pass without a shuffle. Large files should first be cut up by
+:mod:`rollcall.sources.csv_pieces`.
 
 Records end in LF or CRLF, and empty lines are no records. A field in double quotes may hold
 separators, line breaks and doubled quotes; a quote in the middle of a bare field is plain text.

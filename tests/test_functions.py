@@ -93,7 +93,7 @@ def test_the_row_check_agrees_with_the_fault_of_each_value(spark, kind, bits, re
         expected[text] = "missing_key" if required else None, None
 
     field = Field("x", kind, required)
-    spec = TableSpec("t", (Field("w", kind), field, Field("y", kind)), ("x",), "x", "t")
+    spec = TableSpec("t", (Field("w", kind), field, Field("y", kind)), ("x",), "t")
     checks = [values.is_faulty(spec), values.fault(field), values.parse_integer("x", kind)]
     neighbours = ["1"] * len(expected)
     found = evaluate(spark, checks, w=neighbours, x=list(expected), y=neighbours)
