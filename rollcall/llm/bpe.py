@@ -201,7 +201,9 @@ class TextEncoder:
         return _concatenate(by_chunk.take(places[chunks.codes]), chunks.bounds, b"")
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._known_words)
+        # This way round, the hash table is built over the few words and not over the many.
+        sightings = pc.index_in(self._known_words, words)
+        places = pc.inverse_permutation(sightings, max_index=len(words))[: len(words)]
         new_words = words.filter(places.is_null())
         symbols = [_ended(word.decode("latin-1")) for word in to_list(new_words.cast(pa.binary()))]
         new_ids = pa.array(map(self._trie.encode(symbols).get, symbols), pa.binary())

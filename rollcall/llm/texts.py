@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # A null text counts as empty everywhere, and invalid bytes as U+FFFD.
 TEXT = "coalesce(make_valid_utf8(text), '')"
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 Value = TypeVar("Value")
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
@@ -38,7 +38,7 @@ def prefer_small_batches(spark: SparkSession) -> None:
 
 
 def slices(rows: Rows, values: pa.Array | None = None) -> Iterator[Rows]:
-    """Cut ``rows`` into runs of about 4 MB of whole ``values``, by default the rows themselves."""
+    """Cut ``rows`` into runs of about 2 MB of whole ``values``, by default the rows themselves."""
     sizes = pc.binary_length(rows if values is None else values).to_numpy()
     slice_numbers = (np.cumsum(sizes) - sizes) // _SLICE_BYTES
     starts = np.flatnonzero(np.diff(slice_numbers, prepend=-1)).tolist()
@@ -51,8 +51,11 @@ def in_batches(compute: Callable[[pa.Array], pa.Array], values: Column, returns:
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, slices(batch.fill_null("")))
-        pa.default_memory_pool().release_unused()
+            for part in slices(batch.fill_null("")):
+                # Both allocators would otherwise keep the most that any step has ever needed.
+                pa.default_memory_pool().release_unused()
+                pa.system_memory_pool().release_unused()
+                yield compute(part)
 
     # Or Spark would run it a second time, in a second process, for any filter on its result.
     return F.arrow_udf(run, returns).asNondeterministic()(values)

@@ -4,7 +4,7 @@ from rollcall.llm.texts import Words, prefer_small_batches, slices
 
 
 def test_slices_keep_every_text_whole_and_in_order():
-    texts = ["", "a" * 9_000_000, "b", *["c" * 1_000_000] * 9]
+    texts = ["", "a" * 4_500_000, "b", *["c" * 500_000] * 9]
     parts = [part.to_pylist() for part in slices(pa.array(texts))]
     assert sum(parts, []) == texts and list(map(len, parts)) == [2, 5, 4, 1]
 
