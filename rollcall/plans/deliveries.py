@@ -21,14 +21,15 @@ from rollcall.census import (
 )
 from rollcall.functions.literals import literal, literals, named
 from rollcall.operators.conform import stamp_loaded_at, utc_now
-from rollcall.operators.frames import per_table, union_all
+from rollcall.operators.frames import per_table, union_all, use_all_cores
 from rollcall.plans.layers import start_history
 from rollcall.plans.promotion import Promotion
 from rollcall.session import checkpoint, in_parallel, side_by_side
 from rollcall.sources import delimited
 from rollcall.sources.blobs import list_files
-from rollcall.sources.csv_pieces import cut_large_cells, open_csv_headers, open_spans, plan_spans
+from rollcall.sources.csv_pieces import cut_large_cells, open_csv_headers, plan_spans
 from rollcall.sources.dataset import Dataset
+from rollcall.sources.stored_csv import scan_spans
 from rollcall.sources.warehouse import Change, Warehouse
 from rollcall.spec import LOAD_ID, TableSpec
 
@@ -55,8 +56,16 @@ def already_cut(pieces: DataFrame) -> DataFrame:
 
 def read_table_files(files: DataFrame, spec: TableSpec, opener: Opener = open_cells) -> DataFrame:
     """The text rows of the files whose ``table_name`` is that of ``spec``."""
-    own = files.where(f"table_name = {literal(spec.name)}").drop("table_name")
-    return delimited.scan_csv(opener(own), spec.columns, HEADER_ALIASES)
+    return delimited.scan_csv(opener(_meant_for(files, spec)), spec.columns, HEADER_ALIASES)
+
+
+def read_table_spans(spans: DataFrame, spec: TableSpec) -> DataFrame:
+    """Like :func:`read_table_files`, for the spans of files on storage."""
+    return scan_spans(_meant_for(spans, spec), spec.columns, HEADER_ALIASES)
+
+
+def _meant_for(files: DataFrame, spec: TableSpec) -> DataFrame:
+    return files.where(f"table_name = {literal(spec.name)}").drop("table_name")
 
 
 def read_count_files(files: DataFrame, opener: Opener = open_cells) -> DataFrame:
@@ -66,24 +75,23 @@ def read_count_files(files: DataFrame, opener: Opener = open_cells) -> DataFrame
     return delimited.scan_csv(opener(own), columns, HEADER_ALIASES, headed=TABLE_COLUMNS)
 
 
-def stage_raw(
-    warehouse: Warehouse,
-    files: DataFrame,
-    opener: Opener = open_cells,
-    heads: DataFrame | None = None,
-) -> Change:
+def stage_raw(warehouse: Warehouse, files: DataFrame, opener: Opener = open_cells) -> Change:
     """Write the rows of ``files`` as the whole raw layer. A table without files ends empty.
 
     ``audit.received_files`` gets every file's table name, known or not, whether it is ``readable``,
-    and its ``absent_columns``. Those come from the ``content`` of ``heads``, or else of ``files``.
+    and its ``absent_columns``.
     """
+    return _stage(warehouse, partial(read_table_files, files, opener=opener), files)
+
+
+def _stage(warehouse: Warehouse, read: Callable[[TableSpec], DataFrame], heads: DataFrame) -> Change:
+    """``heads`` has one row per file, with at least its header as ``content``."""
     change, loaded_at = warehouse.begin(), utc_now()
 
     def write(spec: TableSpec) -> None:
-        rows = read_table_files(files, spec, opener)
-        change.overwrite(spec.raw_table, stamp_loaded_at(rows, loaded_at))
+        change.overwrite(spec.raw_table, stamp_loaded_at(read(spec), loaded_at))
 
-    receipts = partial(_record_files, change, files if heads is None else heads)
+    receipts = partial(_record_files, change, heads)
     side_by_side(warehouse.spark, *(partial(write, spec) for spec in TABLES), receipts)
     return change
 
@@ -139,12 +147,16 @@ def load_csv_paths(
 
 def load_stored_files(warehouse: Warehouse, files: DataFrame, source: str) -> Promotion:
     """Load files given by ``load_id``, ``table_name``, ``path`` and ``n_bytes``."""
-    staged = stage_raw(warehouse, plan_spans(files), open_spans, heads=open_csv_headers(files))
+    staged = _stage(warehouse, partial(read_table_spans, plan_spans(files)), open_csv_headers(files))
     return promote_raw(staged, source)
 
 
+def _files_to_parse(data: Dataset) -> DataFrame:
+    return use_all_cores(data.read("csv_files"), "file_id")
+
+
 def _delivered_files(data: Dataset) -> DataFrame:
-    return data.read("csv_files").selectExpr(f"delivery_id AS {LOAD_ID}", "table_name", "content")
+    return _files_to_parse(data).selectExpr(f"delivery_id AS {LOAD_ID}", "table_name", "content")
 
 
 def load_csv_deliveries(
@@ -190,13 +202,13 @@ def refresh_raw(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all delivered school files, as text in the table's own columns."""
-    files = Dataset(spark, data_dir).read("csv_files")
+    files = _files_to_parse(Dataset(spark, data_dir))
     return read_table_files(files.select("file_id", "table_name", "content"), ESCOLAS)
 
 
 def skip_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A receipt for every delivered file: the records that loading keeps, pads and skips."""
-    files = Dataset(spark, data_dir).read("csv_files")
+    files = _files_to_parse(Dataset(spark, data_dir))
     counts = named(
         kept=f"count_if({delimited.FITS_HEADER})",
         padded="count_if(size(fields) < header_fields)",
@@ -217,7 +229,7 @@ def malformed_csv_records(
 
     The dropped ones are also stored, in ``quarantine.csv_records``, for their senders to fix.
     """
-    files = Dataset(spark, data_dir).read("csv_files").select("file_id", "content")
+    files = _files_to_parse(Dataset(spark, data_dir)).select("file_id", "content")
     described = named(
         record_fields="size(fields)",
         action=f"IF({delimited.FITS_HEADER}, 'padded', 'dropped')",

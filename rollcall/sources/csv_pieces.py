@@ -1,7 +1,7 @@
 """Cutting large CSV files into pieces that fit a table cell.
 
 Cuts fall between records, never in a quoted line break, and every piece starts with the header. So
-a piece is a CSV file in its own right, and :mod:`rollcall.sources.delimited` reads it like any.
+a piece is a CSV file in its own right, and is read like any other.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def cut_stream(
     """Cut a file that can only be read front to back, like a ZIP member, into one piece or more."""
     header, pending = _read_header(stream, csv, piece_bytes)
     while ahead := stream.read(max(piece_bytes, len(pending) - piece_bytes)):
-        if end := _whole_records(csv).match(pending).end():
+        if end := re.match(_lines(csv).encode(), pending).end():
             yield header + pending[:end]
         pending = pending[end:] + ahead
     yield header + pending
@@ -108,16 +108,24 @@ def plan_spans(
     return checkpoint(spans).repartition(tasks)
 
 
-def open_spans(spans: DataFrame, csv: CsvFormat = CENSUS_CSV) -> DataFrame:
-    """Replace each span of :func:`plan_spans` by the ``content`` of a piece."""
+def read_span(span: FileRow, csv: CsvFormat = CENSUS_CSV) -> bytes:
+    """The piece that one row of :func:`plan_spans` stands for."""
+    with open_file(span) as stream:
+        header, _ = _read_header(stream, csv, io.DEFAULT_BUFFER_SIZE)
+        start = stream.seek(max(span["start"], len(header)))
+        return header + stream.read(max(span["end"] - start, 0))
 
-    def read(span: FileRow) -> Iterator[tuple[bytes]]:
-        with open_file(span) as stream:
-            header, _ = _read_header(stream, csv, io.DEFAULT_BUFFER_SIZE)
-            start = stream.seek(max(span["start"], len(header)))
-            yield (header + stream.read(max(span["end"] - start, 0)),)
 
-    return map_files(spans, read, "content binary").drop("n_bytes", "start", "end")
+def header_of(piece: bytes, csv: CsvFormat = CENSUS_CSV) -> bytes:
+    """The bytes up to the line break that ends the first record; none without such a break."""
+    found = re.match(_header(csv).encode(), piece)
+    return found.group() if found else b""
+
+
+def leaves_quote_open(lines: bytes, csv: CsvFormat = CENSUS_CSV) -> bool:
+    """Whether lines that begin with a record end inside a quoted field."""
+    closed = rf'(?:[^"]++|{csv.quoted_field}|{_stray_quote(csv)})*+'
+    return not re.fullmatch(closed.encode(), lines)
 
 
 def _find_spans(files: DataFrame, csv: CsvFormat, piece_bytes: int, tasks: int) -> DataFrame:
@@ -133,7 +141,7 @@ def _find_spans(files: DataFrame, csv: CsvFormat, piece_bytes: int, tasks: int)
             start, end = (_next_line_start(stream, offset) for offset in offsets)
             stream.seek(start)
             lines = stream.read(end - start)
-        yield end, *(not _whole_records(csv).fullmatch(before + lines) for before in (b"", b'"'))
+        yield end, *(leaves_quote_open(before + lines, csv) for before in (b"", b'"'))
 
     offsets = f"explode(sequence(0L, greatest(n_bytes - 1, 0), {piece_bytes}L)) AS offset"
     stretches = files.selectExpr("*", offsets).repartition(tasks)
@@ -157,19 +165,14 @@ def _next_line_start(stream: BinaryIO, offset: int) -> int:
 
 def _read_header(stream: BinaryIO, csv: CsvFormat, read_bytes: int) -> tuple[bytes, bytes]:
     """The header up to its line break, if it has one, and whatever was read beyond it."""
-    header = re.compile(_header(csv).encode())
     seen = b""
     while more := stream.read(max(read_bytes, len(seen))):
         seen += more
-        if found := header.match(seen):
-            return found.group(), seen[found.end() :]
+        if header := header_of(seen, csv):
+            return header, seen[len(header) :]
     return b"", seen
 
 
-def _whole_records(csv: CsvFormat) -> re.Pattern[bytes]:
-    return re.compile(_lines(csv).encode())
-
-
 def _header(csv: CsvFormat) -> str:
     return rf"(?:\r?\n)*+{_line(csv)}"
 
@@ -179,5 +182,8 @@ def _lines(csv: CsvFormat) -> str:
 
 
 def _line(csv: CsvFormat) -> str:
-    stray_quote = rf'(?<=[^{csv.separator_pattern}\n])"'
-    return rf'(?:[^"\n]++|{csv.quoted_field}|{stray_quote})*+\n'
+    return rf'(?:[^"\n]++|{csv.quoted_field}|{_stray_quote(csv)})*+\n'
+
+
+def _stray_quote(csv: CsvFormat) -> str:
+    return rf'(?<=[^{csv.separator_pattern}\n])"'

@@ -4,7 +4,7 @@ Spark's own CSV source binds columns by position, reads paths but not table cell
 that drops long records while it pads short ones. With quoted line breaks it also reads each file in
 one task. So files are split with built-in string functions instead, each by its own header, and any
 number of layouts is read in one pass without a shuffle. Large files should first be cut up by
-:mod:`rollcall.sources.csv_pieces`.
+:mod:`rollcall.sources.csv_pieces`; those on storage are read by :mod:`rollcall.sources.stored_csv`.
 
 Records end in LF or CRLF, and empty lines are no records. A field in double quotes may hold
 separators, line breaks and doubled quotes; a quote in the middle of a bare field is plain text.
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.literals import literal, literals, named
-from rollcall.functions.values import unless_missing
+from rollcall.functions.values import MISSING_TOKENS
 
 # SQL over a file: it holds at least a header. Any other file is unreadable.
 HAS_RECORDS = r"coalesce(CAST(content AS string) RLIKE '[^\r\n]|\r(?!\n)', false)"
@@ -166,7 +166,9 @@ def _unquoted(field: str) -> str:
 
 def _value(field: str) -> str:
     """Most census fields are a single digit, which can be neither quoted nor missing."""
-    return f"IF(octet_length({field}) = 1, {field}, {unless_missing(_unquoted(field))})"
+    missing = literals([*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS)])
+    value = f"IF({field} IN ({missing}), NULL, {_unquoted(field)})"
+    return f"IF(octet_length({field}) = 1, {field}, {value})"
 
 
 def _names(record: str, csv: CsvFormat) -> str:

@@ -16,7 +16,7 @@ from rollcall.census import TABLES
 from rollcall.plans import releases
 from rollcall.sources import archives, delimited, jdbc
 from rollcall.sources.blobs import list_files
-from rollcall.sources.csv_pieces import cut_large_cells, cut_stream, open_spans, plan_spans
+from rollcall.sources.csv_pieces import cut_large_cells, cut_stream, plan_spans, read_span
 from rollcall.sources.dataset import Dataset
 from rollcall.sources.links import extract_links
 from tests.brute_force import records
@@ -91,7 +91,7 @@ def test_a_stored_file_is_read_in_ranges_whatever_its_quoting(spark, tmp_path, p
     (tmp_path / "empty.csv").touch()
     listed = list_files(spark, f"{tmp_path}/*.csv").select("path", "n_bytes")
     spans = plan_spans(listed, piece_bytes=piece_bytes)
-    pieces = open_spans(spans).toArrow()["content"].to_pylist()
+    pieces = [read_span(span) for span in spans.toArrow().to_pylist()]
 
     assert pieces.count(b"") == 1 and len(pieces) > 10
     assert {tuple(records(piece)[0]) for piece in pieces if piece} == {("k", "v")}
