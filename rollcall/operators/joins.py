@@ -23,14 +23,22 @@ class Lookup:
     """A table with one row per key, computed once and then joined to rows of any skew.
 
     It is broadcast if its measured size is within ``spark.sql.autoBroadcastJoinThreshold``. With
-    ``null_safe``, null keys match each other, as they do in a grouping.
+    ``null_safe``, null keys match each other, as they do in a grouping. A table that is already
+    stored, and whose :func:`total_bytes` are at most ``n_bytes``, is used as it is.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], null_safe: bool = False):
-        self.keys, self.null_safe = list(keys), null_safe
-        row_bytes = " + ".join(_bytes_of(f"`{f.name}`", f.dataType) for f in table.schema)
-        self.table, size = measured_checkpoint(table, bytes=f"coalesce(sum({row_bytes}), 0)")
-        self.is_small = size["bytes"] <= _broadcast_limit(table.sparkSession)
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        null_safe: bool = False,
+        n_bytes: int | None = None,
+    ):
+        if n_bytes is None:
+            table, size = measured_checkpoint(table, bytes=total_bytes(table.schema))
+            n_bytes = size["bytes"]
+        self.table, self.keys, self.null_safe = table, list(keys), null_safe
+        self.is_small = n_bytes <= _broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows`` joined to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
@@ -119,6 +127,12 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def total_bytes(schema: StructType) -> str:
+    """An SQL aggregate for the approximate size of these columns in Spark's row format."""
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in schema)
+    return f"coalesce(sum({row_bytes}), 0)"
+
+
 def _deal(rows: DataFrame, salt: str) -> DataFrame:
     """Give the rows of each hot key its ``_ways`` salts in turn, which parts even equal rows.
 

@@ -20,7 +20,7 @@ from rollcall.functions.literals import literal, named
 from rollcall.functions.values import is_faulty, parse_integer
 from rollcall.operators.conform import cast_typed, stamp_loaded_at, utc_now
 from rollcall.operators.frames import per_table, per_table_in_parallel, union_all
-from rollcall.operators.joins import Lookup
+from rollcall.operators.joins import Lookup, total_bytes
 from rollcall.operators.ordering import with_neighbours
 from rollcall.plans.layers import LOAD_LOG, as_stored, stored_schema
 from rollcall.plans.quality import check_tables
@@ -121,7 +121,7 @@ class Promotion:
         self.change = self.before.begin(resume_as=f"loads{self._found['fingerprint']}")
         self.loaded_at = datetime.fromisoformat(self.change.remember("started", str(utc_now())))
         skipped = self.tally.where("NOT pending").select(_LOAD_TABLE)
-        self._skipped = Lookup(skipped, _LOAD_TABLE) if self._found["tables_with_skips"] else None
+        self._skipped = Lookup(skipped, _LOAD_TABLE, n_bytes=self._found["id_bytes"])
         self._contests: dict[TableSpec, tuple[DataFrame, Lookup]] = {}
         self.accepted_loads: int = self._found["accepted_loads"]
         self.rejected_loads: int = self._found["rejected_loads"]
@@ -143,6 +143,7 @@ class Promotion:
             by_part,
             touched="collect_set(IF(pending AND place >= 0, struct(table_name, part), NULL))",
             pending="count_if(once AND pending)",
+            id_bytes=total_bytes(tally.select(_LOAD_TABLE).schema),
             tables_with_skips="collect_set(IF(pending, NULL, table_name))",
             revised_tables="collect_set(IF(pending AND revised, table_name, NULL))",
             accepted_loads="count_if(once AND opens_load AND accepted)",

@@ -19,6 +19,8 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Census rows compress so well that the default of 1 MB would leave whole years to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # One load generates more classes than the default of 100, and would compile them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
