@@ -15,9 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from rollcall.functions.literals import literal, literals, named
+from rollcall.llm.host_graph import HostGraph
 from rollcall.operators.frames import union_all
-from rollcall.operators.joins import look_up, salted_join
-from rollcall.operators.skew import hot_keys
+from rollcall.operators.joins import look_up
 from rollcall.session import measured_table, scratch_table
 
 
@@ -82,25 +82,13 @@ def propagate(
     stays there. A step moves only the last step's inflow, until that is under ``tolerance`` of the
     seeds' weight. Repeated links count once, and a host's links to itself not at all.
     """
-    arcs = links.where("source != target").distinct().selectExpr(
-        "stack(2, true, source, target, false, target, source) AS (forward, host, neighbour)"
-    )
-    keys = ["forward", "host"]
-    arcs = scratch_table(arcs)
-    arcs = scratch_table(look_up(arcs, arcs.groupBy(*keys).agg(*named(degree="count(*)")), keys))
-    hubs = hot_keys(arcs, keys)
-
     sown = seeds.selectExpr("stack(2, true, trust, false, distrust) AS (forward, mass)", "host")
     wave, start = measured_table(sown.where("mass > 0"), mass="nvl(sum(mass), 0)")
     waves, moving = [wave], start
-    while moving["mass"] > tolerance * start["mass"]:
-        inflow = (
-            salted_join(arcs, wave, keys, "inner", hubs)
-            .groupBy("forward", *named(host="neighbour"))
-            .agg(*named(mass=f"{damping}D * sum(mass / degree)"))
-        )
-        wave, moving = measured_table(inflow, mass="nvl(sum(mass), 0)")
-        waves.append(wave)
+    with HostGraph(links) as graph:
+        while moving["mass"] > tolerance * start["mass"]:
+            wave, moving = measured_table(graph.inflow(wave, damping), mass="nvl(sum(mass), 0)")
+            waves.append(wave)
     kept = f"{1 - damping}D * mass"
     scores = named(trust=f"sum(IF(forward, {kept}, 0))", distrust=f"sum(IF(forward, 0, {kept}))")
     return union_all(waves).groupBy("host").agg(*scores)

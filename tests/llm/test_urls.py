@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.llm import jobs
+from rollcall.llm.host_graph import HostGraph
 from rollcall.llm.urls import UrlRule, judge_urls, propagate
-from tests.helpers import bag
+from tests.helpers import bag, physical_plan
 from tests.llm.corpus import CLASHING
 
 BY_RULES = {
@@ -78,6 +79,20 @@ def test_scores_solve_the_pagerank_equations_around_a_hub(spark, as_if_large):
         assert found == pytest.approx(exact, abs=3e-3)
 
 
+def test_a_step_shuffles_no_links_and_a_hub_is_spread_over_buckets(spark, as_if_large):
+    star = spark.range(1, 401).selectExpr("0L AS source", "id AS target")
+    wave = spark.range(1).selectExpr("id = 0 AS forward", "id AS host", "800D AS mass")
+    before = {table.name for table in spark.catalog.listTables()}
+    with HostGraph(star) as graph:
+        inflow = graph.inflow(wave, damping=0.5)
+        below_join = physical_plan(inflow).partition("SortMergeJoin")[2]
+        assert "Bucketed: true" in below_join.partition("Exchange")[0]
+        assert bag(inflow, "forward", "mass") == {(True, 1.0): 400}
+        (name,) = {table.name for table in spark.catalog.listTables()} - before
+        assert max(bag(spark.table(name).where("forward"), "lane").values()) < 200
+    assert not spark.catalog.tableExists(name)
+
+
 def test_null_ids_repeated_rows_no_rules_and_no_rows(spark):
     twice = pages(spark, ["http://a.org/"] * 2, ["", ""], [None, None])
     assert bag(judge_urls(twice, [], []), "page_id", "verdict") == {(None, "allow"): 2}
