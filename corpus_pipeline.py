@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes all that the one before it kept, and its result is stored as Parquet in the shared
-folder, where it outlives any executor. All stages but the last return the columns they were given.
+Each stage takes all that the one before it kept, and its result is stored as Parquet, where it
+outlives any executor and the session. All stages but the last return the columns they were given.
 
 Every stage accepts nulls in any column, empty and very long texts, extra columns and no rows at
 all. Null and blank texts are copies of each other, as repeated rows are, so one of each remains. A
@@ -10,14 +10,18 @@ null text stays null and is packed as an empty document.
 
 from __future__ import annotations
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.llm import jobs
 from rollcall.llm.exact_dedup import drop_exact_copies
 from rollcall.llm.near_dedup import drop_near_copies
 from rollcall.llm.secrets import redact_secrets
+from rollcall.llm.stages import run_stages
 from rollcall.llm.toxicity import drop_toxic
-from rollcall.session import scratch_table
+from rollcall.session import build_session, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +58,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in ``sf_dir``, and return the last one's rows."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table in ``sf_dir``, and return the last one's rows.
+
+    Every stage's rows are kept in ``output_dir``, by default a new folder in the shared one. A run
+    that was stopped goes on from there after its last finished stage.
+    """
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(STAGES, docs, sf_dir, output_dir or scratch_folder(spark, "corpus"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("rollcall").setLevel(logging.INFO)
+    run(build_session(), options.data, options.output)
