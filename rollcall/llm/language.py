@@ -60,7 +60,7 @@ class LanguageModel:
         evidence = self._log_likelihoods(words.distinct)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_pylist()
         results = [
-            self._infer(evidence[codes]) if known and self.languages else (UNDETERMINED, 0.0, [])
+            self._infer(evidence, codes) if known and self.languages else (UNDETERMINED, 0.0, [])
             for known, codes in zip(has_letter, words.by_text(words.codes))
         ]
         return pa.array(results, _ARROW_RESULT)
@@ -75,17 +75,23 @@ class LanguageModel:
         evidence = (totals - totals.max(axis=0, initial=-np.inf)) / _LONGEST_GRAM
         return np.maximum(evidence, np.log(_LOANWORD_ODDS)).T.copy()
 
-    def _infer(self, evidence: np.ndarray) -> tuple[str, float, list[tuple[str, float]]]:
-        """Start from the best single language and add others while they pay their penalty."""
-        n_words, alone, likelihoods = len(evidence), evidence.sum(axis=0), np.exp(evidence)
+    def _infer(self, by_word: np.ndarray, codes: np.ndarray) -> tuple[str, float, list[tuple]]:
+        """Start from the best single language and add others while they pay their penalty.
+
+        Each distinct word is weighed by its uses, so memory follows a text's vocabulary and not
+        its length.
+        """
+        distinct, uses = np.unique(codes, return_counts=True)
+        evidence, uses = by_word[distinct], uses.astype(float)
+        n_words, alone, likelihoods = len(codes), uses @ evidence, np.exp(evidence)
         price = self.penalty * np.log1p(n_words) + self.penalty_per_word * n_words
         chosen, shares, fit = [int(alone.argmax())], np.ones(1), alone.max()
         while True:
             # A language gains at most what it would if it took just the words that it fits better.
             current = np.log(likelihoods[:, chosen] @ shares)
-            at_most = np.maximum(evidence - current[:, None], 0).sum(axis=0)
+            at_most = uses @ np.maximum(evidence - current[:, None], 0)
             hopeful = [lang for lang in np.flatnonzero(at_most > price) if lang not in chosen]
-            trials = {lang: _fit_shares(likelihoods[:, [*chosen, lang]]) for lang in hopeful}
+            trials = {lang: _fit_shares(likelihoods[:, [*chosen, lang]], uses) for lang in hopeful}
             best = max(trials, key=lambda lang: trials[lang][1], default=None)
             if best is None or trials[best][1] - fit <= price:
                 break
@@ -157,14 +163,14 @@ def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield owners[shift:][inside], (mix(grams[inside]) & np.uint64(_BUCKETS - 1)).view(np.int64)
 
 
-def _fit_shares(likelihoods: np.ndarray) -> tuple[np.ndarray, float]:
-    """The likeliest proportions of the columns, and their log-likelihood."""
-    n_words, n_languages = likelihoods.shape
+def _fit_shares(likelihoods: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, float]:
+    """The columns' likeliest proportions and log-likelihood, given the ``uses`` of each row."""
+    n_words, n_languages = uses.sum(), likelihoods.shape[1]
     shares, fit = np.full(n_languages, 1 / n_languages), -np.inf
     for _ in range(_MAX_STEPS):
         mixed = likelihoods @ shares
-        before, fit = fit, np.log(mixed).sum()
+        before, fit = fit, uses @ np.log(mixed)
         if fit - before < _LEAST_GAIN:
             break
-        shares = shares * (1 / mixed @ likelihoods) / n_words
+        shares = shares * (uses / mixed @ likelihoods) / n_words
     return shares, fit
