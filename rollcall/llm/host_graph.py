@@ -28,9 +28,9 @@ class HostGraph:
     """
 
     def __init__(self, links: DataFrame):
-        both_ways = "stack(2, true, source, target, false, target, source)"
+        arcs = "stack(2, true, source, target, false, target, source) AS (forward, host, neighbour)"
         distinct = links.where("source != target").select("source", "target").distinct()
-        self._arcs = scratch_table(distinct.selectExpr(f"{both_ways} AS (forward, host, neighbour)"))
+        self._arcs = scratch_table(distinct.selectExpr(arcs))
         self._hubs = hot_keys(self._arcs, _SENDER)
         self._spark, self._table = links.sparkSession, f"host_graph_{uuid.uuid4().hex}"
 
