@@ -84,7 +84,9 @@ def stage_raw(warehouse: Warehouse, files: DataFrame, opener: Opener = open_cell
     return _stage(warehouse, partial(read_table_files, files, opener=opener), files)
 
 
-def _stage(warehouse: Warehouse, read: Callable[[TableSpec], DataFrame], heads: DataFrame) -> Change:
+def _stage(
+    warehouse: Warehouse, read: Callable[[TableSpec], DataFrame], heads: DataFrame
+) -> Change:
     """``heads`` has one row per file, with at least its header as ``content``."""
     change, loaded_at = warehouse.begin(), utc_now()
 
@@ -147,8 +149,8 @@ def load_csv_paths(
 
 def load_stored_files(warehouse: Warehouse, files: DataFrame, source: str) -> Promotion:
     """Load files given by ``load_id``, ``table_name``, ``path`` and ``n_bytes``."""
-    staged = _stage(warehouse, partial(read_table_spans, plan_spans(files)), open_csv_headers(files))
-    return promote_raw(staged, source)
+    read = partial(read_table_spans, plan_spans(files))
+    return promote_raw(_stage(warehouse, read, open_csv_headers(files)), source)
 
 
 def _files_to_parse(data: Dataset) -> DataFrame:

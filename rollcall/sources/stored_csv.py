@@ -88,7 +88,7 @@ def parse_piece(
 
 
 def _with_plain_quoting(piece: bytes, csv: CsvFormat) -> bytes:
-    """Quote the bare fields if one holds a lone CR or opens a quote, which Arrow takes for syntax."""
+    """Quote the bare fields if one holds a lone CR or an open quote, which Arrow would misread."""
     if not re.search(rb"\r(?!\n)", piece) and not leaves_quote_open(piece, csv):
         return piece
     bare = rf"(?:[^{csv.separator_pattern}\r\n]|\r(?!\n))"

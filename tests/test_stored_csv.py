@@ -35,7 +35,8 @@ def test_stored_files_read_as_cells_do(spark, tmp_path, piece_bytes):
 
     expected = bag(scan_csv(cells, COLUMNS, ALIASES))
     assert expected.total() > 200
-    assert bag(scan_spans(plan_spans(stored, piece_bytes=piece_bytes), COLUMNS, ALIASES)) == expected
+    spans = plan_spans(stored, piece_bytes=piece_bytes)
+    assert bag(scan_spans(spans, COLUMNS, ALIASES)) == expected
 
 
 def test_a_quote_that_never_closes_swallows_no_rows():
