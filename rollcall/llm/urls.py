@@ -53,7 +53,8 @@ def judge_urls(
     The longest rule that fits gives the verdict, the first among equally long ones. Without one, a
     page is blocked if its host's distrust reaches ``min_distrust`` and exceeds its trust. A host is
     a blocked seed if rules block most of its pages or its name has one of the ``blocked_words``,
-    and otherwise a trusted one if rules allow most of them.
+    and otherwise a trusted one if rules allow most of them. Scores are right to within a hundredth
+    of ``min_distrust``.
 
     A URL that is null or lacks ``://`` has an empty host and path, and is allowed. Null HTML has no
     links. Repeated rows are each judged, other columns are ignored, and no rows give no rows.
@@ -61,7 +62,8 @@ def judge_urls(
     parsed = scratch_table(_parse(pages, rules))
     on_hosts = parsed.where("host != ''")
     links = on_hosts.selectExpr("host AS source", "explode(linked_hosts) AS target")
-    scores = propagate(_seeds(on_hosts, blocked_words), links, damping)
+    tolerance = max(min_distrust / 100, 1e-12)
+    scores = propagate(_seeds(on_hosts, blocked_words), links, damping, tolerance)
     by_links = f"IF(distrust >= {min_distrust} AND distrust > trust, 'block', 'allow')"
     return look_up(parsed.drop("linked_hosts"), scores, ["host"]).select(
         "page_id",
@@ -79,14 +81,15 @@ def propagate(
 
     Each score solves ``score = (1 - damping) * seed + damping * inflow``. Scores are not divided by
     the number of seeds, so a threshold means the same on any graph, and what reaches a dead end
-    stays there. A step moves only the last step's inflow, until that is under ``tolerance`` of the
-    seeds' weight. Repeated links count once, and a host's links to itself not at all.
+    stays there. A step moves only the last step's inflow, until all of that together is at most
+    ``tolerance``. So no score lacks more than that, however many seeds there are, and even if many
+    small shares meet in one host. Repeated links count once, and links to oneself not at all.
     """
     sown = seeds.selectExpr("stack(2, true, trust, false, distrust) AS (forward, mass)", "host")
-    wave, start = measured_table(sown.where("mass > 0"), mass="nvl(sum(mass), 0)")
-    waves, moving = [wave], start
+    wave, moving = measured_table(sown.where("mass > 0"), mass="nvl(sum(mass), 0)")
+    waves = [wave]
     with HostGraph(links) as graph:
-        while moving["mass"] > tolerance * start["mass"]:
+        while moving["mass"] > tolerance:
             wave, moving = measured_table(graph.inflow(wave, damping), mass="nvl(sum(mass), 0)")
             waves.append(wave)
     kept = f"{1 - damping}D * mass"

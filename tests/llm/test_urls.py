@@ -62,6 +62,24 @@ def test_hosts_answer_for_their_links_unless_trusted_hosts_vouch_for_them(spark)
     assert [row.verdict for row in judged] == [verdict for _, verdict in sites.values()]
 
 
+def test_thousands_of_unrelated_seeds_change_no_verdict(spark):
+    urls = [f"http://{name}.test/" for name in ("bad", "feeder", "second-hand")]
+    html = [None, *(f'<a href="{url}">' for url in urls[:2])]
+    others = [f"http://{name}-{n}.com/" for name in ("shop", "casino") for n in range(2000)]
+    rules = [UrlRule("allow", "com", "/"), UrlRule("block", "bad.test", "/")]
+    alone = judge_urls(pages(spark, urls, html), rules)
+    crowded = judge_urls(pages(spark, urls + others, html + [None] * len(others)), rules)
+    assert bag(alone, "verdict") == {("block",): 3}
+    assert bag(crowded.where("page_id < 3")) == bag(alone)
+
+
+def test_tiny_shares_that_meet_again_in_one_host_are_not_lost(spark):
+    fan = spark.range(2, 5002).selectExpr("stack(2, 0L, id, id, 1L) AS (source, target)")
+    seeds = spark.range(-2000, 1).selectExpr("id AS host", "1D AS trust", "0D AS distrust")
+    (meeting,) = propagate(seeds, fan).where("host = 1").collect()
+    assert meeting.trust == pytest.approx(0.15 * 0.85**2)
+
+
 def test_scores_solve_the_pagerank_equations_around_a_hub(spark, as_if_large):
     random, damping, n = Random(3), 0.3, 12
     edges = [(random.randrange(n), random.choice([0, random.randrange(n)])) for _ in range(50)]
