@@ -107,10 +107,11 @@ _CLAUSES = {
 SENTENCES = {**_CLAUSES, **{f"names_{name}": pattern for name, (pattern, _) in _NAMES.items()}}
 
 # Every sentence above matches one of these patterns as it is written, before it is normalised.
-# Their first three characters are plain.
+# So none relies on what separates two words. Their first two characters are plain.
 KEYWORDS = (
     *"licen right permission redistribut software public commons apache gpl bsd bsl cc0".split(),
-    *("cc by", "cc-by", "mpl[ -]v?2", "epl[ -]v?[12]", "under (the )?mit"),
+    *(f"{word}(?<![a-z]{word})(?![a-z])" for word in ("mpl", "epl", "mit", "isc")),
+    "cc[^a-z0-9]++by",
 )
 
 _BSD = ("bsd_grant", "bsd_source", "bsd_binary")

@@ -64,10 +64,10 @@ def scan_licenses(
 
 
 def _any_of(keywords: Sequence[str]) -> str:
-    """Trying each keyword at each position is slow, so three character classes go ahead."""
-    places = ({keyword[n] for keyword in keywords} for n in range(3))
+    """Trying each keyword at each position is slow, so two character classes go ahead."""
+    places = ({keyword[n] for keyword in keywords} for n in range(2))
     gate = "".join(f"[{re.escape(''.join(sorted(characters)))}]" for characters in places)
-    return f"(?i){gate}(?<=(?={'|'.join(keywords)})...)"
+    return f"(?i){gate}(?<=(?={'|'.join(keywords)})..)"
 
 
 def _normalise(sentence: Column) -> Column:

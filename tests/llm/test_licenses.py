@@ -49,6 +49,24 @@ def test_notices_and_full_texts_are_recognised(spark):
     assert [(" ".join(row.licenses), row.category) for row in found] == list(CASES.values())
 
 
+def test_the_keywords_let_through_all_that_the_catalogue_knows(spark):
+    notices = {
+        "Distributed under the MPL version 2.0": "MPL-2.0",
+        "EPL, v. 1.0": "EPL-1.0",
+        "Photo: CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "Released under the MIT": "MIT",
+        "Identifier: MIT": "MIT",
+        "Identifier: ISC": "ISC",
+    }
+    spelled = {
+        notice.replace(" ", gap): [name]
+        for notice, name in notices.items()
+        for gap in (" ", "\n", "\N{NO-BREAK SPACE}", "_", "\n * ", "\N{EN DASH}")
+    }
+    found = scan_licenses(documents(spark, list(spelled))).orderBy("doc_id").collect()
+    assert [row.licenses for row in found] == list(spelled.values())
+
+
 def test_the_report_finds_every_notice_of_the_sample_in_one_native_scan(spark, sample_dir):
     notices = {
         "Apache License, Version 2.0.": "Apache-2.0",
