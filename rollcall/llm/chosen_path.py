@@ -29,9 +29,9 @@ _SHINGLES_AT_ONCE = 1024
 class ChosenPath:
     """The parameters of a join of sets whose Jaccard similarity is ``threshold`` or more.
 
-    A pair right at the threshold is found with probability ``recall``, provided that its nodes are
-    small after ``2 * levels`` levels; more similar pairs are found more surely. A node is small if
-    it has up to ``block_sets`` sets and ``block_shingles`` shingles.
+    A pair right at the threshold is found with probability ``recall``, in trees of ``2 * levels``
+    levels whose leaves are compared exhaustively; more similar pairs are found more surely. A node
+    is small if it has up to ``block_sets`` sets and ``block_shingles`` shingles.
     """
 
     threshold: float = 0.75

@@ -5,13 +5,16 @@ shingle has its whole word sequence instead. Documents are linked if their full
 enough, and a group is all that links connect. A null or blank text has no shingles and no links.
 
 Equal sets are merged first. All others start at the roots of the trees of
-:mod:`rollcall.llm.chosen_path`, and each pass takes them a few levels down:
+:mod:`rollcall.llm.chosen_path`, and two passes take them a few levels down each:
 
 1. Nodes whose sets are already all connected are finished. Most hold a single set.
 2. A small node is compared exhaustively, first by minwise tokens and then on the full sets.
 3. In a large node, the heaviest connected group is its *core*. The rest is compared with the core,
    block against block, and then goes on to the next pass without it.
 
+Any further level would part more similar pairs than the recall allows. A third pass therefore stays
+in the nodes that are still open, and compares the blocks of their rest with each other as well.
+
 So a flood of near copies is joined through its first core set in linear time, tasks hold only
 blocks, and they emit spanning trees instead of all pairs.
 """
@@ -112,17 +115,17 @@ def _connect(docs: DataFrame, sets: DataFrame, join: ChosenPath) -> DataFrame:
     block_share = f"least(1D, greatest(1 / {join.block_sets}, n_shingles / {join.block_shingles}))"
     sets = sets.select("set_id", "fingerprint", "first_doc", "tokens", *named(weight=block_share))
     active = sets.select("*", F.lit(join.roots).alias("nodes"), *named(label="set_id"))
-    while True:
-        members = _descend(active, join)
+    for is_last in (False, False, True):
+        members = _stay(active) if is_last else _descend(active, join)
         nodes, size = measured_table(_open_nodes(members), most_blocks="nvl(max(rest_blocks), 0)")
         if not size["most_blocks"]:
-            return labels
+            break
         members = scratch_table(look_up(members.drop("weight"), nodes, ["node"], "inner"))
-        links = _confirm(docs, _shortlists(members, sets, join), join)
+        links = _confirm(docs, _shortlists(members, sets, join, is_last), join)
         connected = connected_components(links.union(labels))
         labels = scratch_table(connected.selectExpr("node AS set_id", "component AS label"))
-        if size["most_blocks"] == 1:
-            return labels
+        if is_last or size["most_blocks"] == 1:
+            break
         onward = members.where("rest_blocks > 1 AND label != core").groupBy("set_id")
         active = (
             sets.join(onward.agg(*named(nodes="collect_list(node)")), "set_id")
@@ -130,6 +133,12 @@ def _connect(docs: DataFrame, sets: DataFrame, join: ChosenPath) -> DataFrame:
             .withColumn("label", F.coalesce("label", "set_id"))
         )
         active = scratch_table(active)
+    return labels
+
+
+def _stay(active: DataFrame) -> DataFrame:
+    """One row for each ``node`` among a set's ``nodes``."""
+    return active.selectExpr("set_id", "label", "weight", "explode(nodes) AS node")
 
 
 def _descend(active: DataFrame, join: ChosenPath) -> DataFrame:
@@ -159,7 +168,25 @@ def _open_nodes(members: DataFrame) -> DataFrame:
     )
 
 
-def _shortlists(members: DataFrame, sets: DataFrame, join: ChosenPath) -> DataFrame:
+def _pair_blocks(members: DataFrame, whole: bool) -> DataFrame:
+    """A copy of each member for every ``rest_block`` and ``other_block`` that it is compared in.
+
+    Each block of a node's rest meets each of its core, and with ``whole`` each of its rest too.
+    """
+    # Powers of two make nodes of about the same size divide their sets alike.
+    rest, core = (f"bigint(pow(2, ceil(log2({part}_blocks))))" for part in ("rest", "core"))
+    own = f"pmod(xxhash64(set_id), IF(label = core, {core}, {rest}))"
+    # The blocks of the core are numbered from 0 up, and those of the rest from -1 down.
+    first = f"IF(label = core OR {whole}, -{rest}, 0L)"
+    met = f"explode(sequence({first}, IF(label = core, -1L, {core} - 1)))"
+    return (
+        members.select("*", *named(own=f"IF(label = core, {own}, -1 - {own})", met=met))
+        .where("own != met")
+        .select("*", *named(rest_block="-1 - least(own, met)", other_block="greatest(own, met)"))
+    )
+
+
+def _shortlists(members: DataFrame, sets: DataFrame, join: ChosenPath, whole: bool) -> DataFrame:
     """The sets whose tokens agree well enough for a link, in lists of bounded length.
 
     The trees find much the same groups again and again. A list is named after the two of its sets
@@ -182,18 +209,10 @@ def _shortlists(members: DataFrame, sets: DataFrame, join: ChosenPath) -> DataFr
             listed = held.select(fields).take(pa.array(rows, pa.int64()))
             yield listed.append_column("shortlist", pa.array(names, pa.int64()))
 
-    def blocks(n_blocks: str, in_one_if: str) -> str:
-        # Powers of two make nodes of about the same size divide their sets alike.
-        rounded = f"bigint(pow(2, ceil(log2({n_blocks}))))"
-        own = f"array(pmod(xxhash64(set_id), {rounded}))"
-        return f"explode(IF({in_one_if}, {own}, sequence(0L, {rounded} - 1)))"
-
-    lot = "xxhash64(fingerprint, rest_block, core_block)"
+    lot = "xxhash64(fingerprint, rest_block, other_block)"
     return (
-        members.join(sets, "set_id")
-        .select("*", *named(rest_block=blocks("rest_blocks", "label != core")))
-        .select("*", *named(core_block=blocks("core_blocks", "label = core")))
-        .groupBy("node", "rest_block", "core_block")
+        _pair_blocks(members.join(sets, "set_id"), whole)
+        .groupBy("node", "rest_block", "other_block")
         .agg(*named(sets=f"collect_list(struct({', '.join(fields)}, tokens, {lot} AS lot))"))
         .select("sets")
         .mapInArrow(

@@ -67,6 +67,23 @@ def test_texts_that_share_a_template_stay_apart(spark):
     assert bag(find_near_copies(documents(spark, texts), ChosenPath(block_sets=128))) == expected
 
 
+def test_no_pair_is_lost_in_a_node_that_is_still_large_at_the_planned_depth(spark):
+    class PartsLate(ChosenPath):
+        """Keeps all sets in one node for the planned levels, and would then part them all."""
+
+        roots = [2**40]
+
+        def branch(self, nodes, rows, tokens):
+            apart = tokens[rows].sum(axis=1, dtype=np.uint64)
+            return np.where(nodes < self.roots[0] + 2, nodes + 1, apart), rows
+
+    texts = [prose(seed, 100) for seed in range(20)]
+    texts += [edited(text, 1, 2) for text in texts]
+    expected = brute_force(texts)
+    assert sum(kept for *_, kept in expected) == 20
+    assert bag(find_near_copies(documents(spark, texts), PartsLate(block_sets=4))) == expected
+
+
 def test_pairs_at_the_threshold_share_a_node_as_often_as_promised():
     join, random = ChosenPath(recall=0.9), np.random.default_rng(4)
     roots, found = np.array(join.roots).view(np.uint64), 0
