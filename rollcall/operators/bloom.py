@@ -9,6 +9,8 @@ from rollcall.functions.literals import named
 from rollcall.session import checkpoint
 
 _BITS_PER_KEY = 4
+_KEYS_PER_WORD = 8
+_MOST_WORDS = 1 << 22
 
 
 class BloomFilter:
@@ -19,11 +21,16 @@ class BloomFilter:
     misses a key, so an exact step behind it makes the result exact.
     """
 
-    def __init__(self, rows: DataFrame, key: str, words: int = 1 << 22):
+    def __init__(self, rows: DataFrame, key: str, words: int = _MOST_WORDS):
         self._words = words
         bits = rows.select(*named(_word=self._word(key), _bits=self._mask(key)))
         self._table = checkpoint(bits.groupBy("_word").agg(*named(_bits="bit_or(_bits)")))
 
+    @classmethod
+    def sized_for(cls, rows: DataFrame, key: str, n_keys: int) -> BloomFilter:
+        """A filter that is no larger than ``n_keys`` values need."""
+        return cls(rows, key, min(n_keys // _KEYS_PER_WORD + 1, _MOST_WORDS))
+
     def mark(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """Add the boolean ``name``: whether the filter may hold the row's ``key``."""
         located = rows.withColumn("_word", F.expr(self._word(key)))
@@ -35,6 +42,11 @@ class BloomFilter:
         """The rows whose ``key`` the filter may hold."""
         return self.mark(rows, key, "_passes").where("_passes").drop("_passes")
 
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose ``key`` the filter may hold, and those whose key it surely does not."""
+        others = self.mark(rows, key, "_passes").where("NOT _passes").drop("_passes")
+        return self.sift(rows, key), others
+
     def _word(self, key: str) -> str:
         return f"shiftrightunsigned(xxhash64({key}), {6 * _BITS_PER_KEY}) % {self._words}"
 

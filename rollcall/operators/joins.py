@@ -38,6 +38,7 @@ class Lookup:
             table, size = measured_checkpoint(table, bytes=total_bytes(table.schema))
             n_bytes = size["bytes"]
         self.table, self.keys, self.null_safe = table, list(keys), null_safe
+        self.n_bytes = n_bytes
         self.is_small = n_bytes <= _broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
@@ -57,6 +58,20 @@ class Lookup:
             rows = BloomFilter(self.table, key).sift(rows, key)
         return self.join(rows, "left_semi")
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that match and those that do not. Most of the latter are never shuffled."""
+        if self.is_small:
+            return self.join(rows, "left_semi"), self.join(rows, "left_anti")
+        key = f"struct({', '.join(self.keys)})"
+        most_keys = self.n_bytes // (8 * len(self.table.columns))
+        likely, others = BloomFilter.sized_for(self.table, key, most_keys).split(rows, key)
+        table, hot = self.table.hint("merge"), hot_keys(likely, self.keys)
+        matched, unmatched = (
+            salted_join(likely, table, self.keys, how, hot, null_safe=self.null_safe)
+            for how in ("left_semi", "left_anti")
+        )
+        return matched, unmatched.unionByName(others)
+
 
 def look_up(
     rows: DataFrame,

@@ -56,7 +56,7 @@ def withdraw(warehouse: Warehouse, load_ids: DataFrame, source: str = RAW_SOURCE
 
     def restore(spec: TableSpec) -> None:
         table, columns = spec.silver_table, change.schema(spec.silver_table).names
-        vacated = withdrawn.join(change.read(table), "left_semi").select(*KEY).distinct()
+        vacated = withdrawn.pick(change.read(table)).select(*KEY).distinct()
         touched = f"collect_set({change.partition_of(*KEY)})"
         vacated, found = measured_checkpoint(vacated, parts=touched)
         partitions = set(map(tuple, found["parts"]))
@@ -66,8 +66,8 @@ def withdraw(warehouse: Warehouse, load_ids: DataFrame, source: str = RAW_SOURCE
         latest = earlier.groupBy(*KEY).agg(*named(latest="max(turn)"))
         earlier = look_up(earlier, latest.join(vacated, list(KEY), "left_semi"), KEY)
         restored = earlier.where("turn = latest").select(columns)
-        kept = withdrawn.join(change.read(table, partitions), "left_anti").select(columns)
-        change.overwrite(table, kept.union(restored), KEY, partitions)
+        _, kept = withdrawn.split(change.read(table, partitions))
+        change.overwrite(table, restored, KEY, partitions, kept.select(columns))
         change.overwrite(spec.replaced_table, earlier.where("NOT turn <=> latest").select(columns))
 
     in_parallel(warehouse.spark, restore, TABLES)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.functions.literals import is_one_of
-from rollcall.operators.frames import with_schema
+from rollcall.operators.frames import union_all, with_schema
 from rollcall.session import scratch_folder
 from rollcall.sources import catalog
 from rollcall.sources.storage import Folder
@@ -31,6 +31,8 @@ BUCKETS_SETTING = "spark.rollcall.keyBuckets"
 Partition = tuple[int | None, int]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# By default, a task that scans stored rows is given no more files than this.
+_OPEN_FILES = 32
 
 
 class Snapshot:
@@ -127,14 +129,17 @@ class Change(Snapshot):
         rows: DataFrame,
         by: Sequence[str] = (),
         partitions: Collection[Partition] | None = None,
+        carried_over: DataFrame | None = None,
     ) -> None:
         """Put ``rows`` in the place of what ``read(table, partitions)`` returns.
 
         ``by`` names the year column of a partitioned table, and its school column if it has one.
+        Rows that are ``carried_over`` from a read of the table are written too, but not shuffled,
+        since they come partition by partition already.
         """
         before = {} if partitions is None else self.partitions(table)
         kept = [[write, *part] for part, write in before.items() if part not in partitions]
-        self._set(table, rows.schema, by, kept + self._write(table, rows, by))
+        self._set(table, rows.schema, by, kept + self._write(table, rows, by, carried_over))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table that is not partitioned by year.
@@ -170,15 +175,21 @@ class Change(Snapshot):
         catalog.catch_up(published, self.written)
         return published
 
-    def _write(self, table: str, rows: DataFrame, by: Sequence[str]) -> list[list]:
+    def _write(
+        self, table: str, rows: DataFrame, by: Sequence[str], carried_over: DataFrame | None = None
+    ) -> list[list]:
         write = f"v{self.version + 1}-{uuid.uuid4().hex[:8]}"
         target = Folder(self.warehouse.spark, f"{self.warehouse.table_root(table)}/write={write}")
+        in_place = [] if carried_over is None else [carried_over]
         if not by:
-            rows.write.parquet(target.uri)
+            union_all([rows, *in_place]).write.parquet(target.uri)
             return [[write]]
-        bucketed = rows.withColumn("bucket", F.expr(f"{self.partition_of(*by)}.bucket"))
-        columns = by[0], "bucket"
-        bucketed.hint("rebalance", *columns).write.partitionBy(*columns).parquet(target.uri)
+        bucket, columns = F.expr(f"{self.partition_of(*by)}.bucket"), (by[0], "bucket")
+        moved = rows.withColumn("bucket", bucket).hint("rebalance", *columns)
+        if in_place:
+            _prefer_unsorted_writes(self.warehouse.spark)
+        bucketed = union_all([moved, *(part.withColumn("bucket", bucket) for part in in_place)])
+        bucketed.write.partitionBy(*columns).parquet(target.uri)
         return [[write, *_values(folder)] for folder in target.names("*/bucket=*", segments=2)]
 
     def _set(
@@ -258,6 +269,16 @@ class Warehouse:
         return self.catalog_prefix + name
 
 
+def _prefer_unsorted_writes(spark: SparkSession) -> None:
+    """Let a task write to several partitions at once, unless the session sets a number of its own.
+
+    It would otherwise sort its rows by partition first, and a whole Parquet split spills in a sort.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, _OPEN_FILES)
+
+
 def _folder(columns: Sequence[str], values: Sequence) -> str:
     return "/".join(f"{c}={_NULL_FOLDER if v is None else v}" for c, v in zip(columns, values))
 

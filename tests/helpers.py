@@ -147,3 +147,16 @@ def rewritten(before, after, *tables):
     """The partitions of ``tables`` whose files differ between two snapshots."""
     changes = (before.partitions(t).items() ^ after.partitions(t).items() for t in tables)
     return {partition for change in changes for partition, _ in change}
+
+
+def shuffled_bytes(spark, action):
+    """How much the Spark jobs that ``action`` runs write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
