@@ -2,7 +2,8 @@
 
 import pytest
 
-from rollcall.plans import corrections, loads
+from rollcall.plans import corrections, gold, loads
+from rollcall.plans.indicators import indicator_table
 from rollcall.plans.layers import start_history
 from rollcall.sources.dataset import Dataset
 from tests.helpers import bag, classes, raw, school, shuffled_bytes, write_dataset
@@ -38,3 +39,20 @@ def test_loading_and_withdrawing_leave_other_rows_in_place(spark, data, warehous
     assert shuffled_bytes(spark, load_and_withdraw) < history_bytes / 2
     assert bag(warehouse.read("silver.turmas"), "qt_tur_bas") == {(1,): SCHOOLS - 10, (2,): 10}
     assert bag(warehouse.read("replaced.turmas"), "qt_tur_bas") == {(1,): 10}
+
+
+def run_job(job, data, warehouse):
+    """The job's rows, and the bytes that it shuffled."""
+    spark, folders, rows = data.spark, (data.folder, warehouse.folder.uri), []
+    return rows, shuffled_bytes(spark, lambda: rows.extend(job(spark, *folders).collect()))
+
+
+@pytest.fixture
+def indicator_bytes(spark, data, as_if_large):
+    return shuffled_bytes(spark, indicator_table(spark, data.folder).collect)
+
+
+def test_a_refresh_shuffles_little_but_two_builds(data, warehouse, history_bytes, indicator_bytes):
+    rows, shuffled = run_job(gold.refresh_materialized_indicators, data, warehouse)
+    assert [(row.change, row.total_turmas) for row in rows] == [("update", 35)]
+    assert shuffled < 2 * indicator_bytes + history_bytes / 2
