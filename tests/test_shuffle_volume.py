@@ -56,3 +56,9 @@ def test_a_refresh_shuffles_little_but_two_builds(data, warehouse, history_bytes
     rows, shuffled = run_job(gold.refresh_materialized_indicators, data, warehouse)
     assert [(row.change, row.total_turmas) for row in rows] == [("update", 35)]
     assert shuffled < 2 * indicator_bytes + history_bytes / 2
+
+
+def test_the_view_shuffles_little_but_one_build(data, warehouse, history_bytes, indicator_bytes):
+    rows, shuffled = run_job(gold.publish_indicator_view, data, warehouse)
+    assert [(row.total_escolas, row.total_turmas) for row in rows] == [(20, 35)]
+    assert shuffled < indicator_bytes + history_bytes / 2
