@@ -62,3 +62,13 @@ def test_the_view_shuffles_little_but_one_build(data, warehouse, history_bytes,
     rows, shuffled = run_job(gold.publish_indicator_view, data, warehouse)
     assert [(row.total_escolas, row.total_turmas) for row in rows] == [(20, 35)]
     assert shuffled < indicator_bytes + history_bytes / 2
+
+
+def test_a_restart_shuffles_little_but_its_totals(spark, data, warehouse, history_bytes):
+    rows, shuffled = run_job(loads.resume_interrupted_load, data, warehouse)
+    assert sorted(map(tuple, rows)) == [
+        ("escolas", 2024, 20, 0, 20, None),
+        ("turmas", 2024, SCHOOLS, 10, SCHOOLS, SCHOOLS + 15),
+    ]
+    totals_bytes = shuffled_bytes(spark, loads.yearly_totals(warehouse.snapshot()).collect)
+    assert shuffled < totals_bytes + history_bytes / 2
