@@ -85,7 +85,7 @@ def start_history(warehouse: Warehouse, data: Dataset, specs: Sequence[TableSpec
 
 
 def _copy_silver(change: Change, data: Dataset, spec: TableSpec) -> None:
-    change.overwrite(spec.silver_table, as_stored(data.silver(spec), spec.silver_table), spec.key)
+    change.copy_in(spec.silver_table, as_stored(data.silver(spec), spec.silver_table), spec.key)
 
 
 def of_no_load(rows: DataFrame) -> DataFrame:

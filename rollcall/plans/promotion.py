@@ -27,7 +27,7 @@ from rollcall.operators.ordering import with_neighbours
 from rollcall.plans.layers import LOAD_LOG, as_stored, stored_schema
 from rollcall.plans.quality import check_tables
 from rollcall.plans.schools import HAS_KEY
-from rollcall.session import measured_checkpoint, side_by_side
+from rollcall.session import measured_checkpoint, scratch_table, side_by_side
 from rollcall.sources.warehouse import Partition, Snapshot, Warehouse
 from rollcall.spec import FETCHED_AT, LOAD_ID, LOADED_AT, SOURCE, TableSpec
 
@@ -135,8 +135,6 @@ class Promotion:
         self.before = warehouse.snapshot()
         self.change = self.before.begin(resume_as=f"loads{self._found['fingerprint']}")
         self.loaded_at = datetime.fromisoformat(self.change.remember("started", str(utc_now())))
-        skipped = self.tally.where("NOT pending").select(_LOAD_TABLE)
-        self._skipped = Lookup(skipped, _LOAD_TABLE, n_bytes=self._found["id_bytes"])
         self._contests: dict[TableSpec, _Contest] = {}
         self.accepted_loads: int = self._found["accepted_loads"]
         self.rejected_loads: int = self._found["rejected_loads"]
@@ -154,18 +152,18 @@ class Promotion:
         by_part = tally.selectExpr("*", "posexplode_outer(partitions) AS (place, part)")
         by_part = by_part.withColumn("once", F.expr("nvl(place, 0) = 0")).drop("partitions")
         offered = "sum(IF(once AND table_name = '{}' AND (pending OR NOT accepted), raw_rows, 0))"
+        skipped = "count_if(once AND table_name = '{}' AND NOT pending)"
         by_part, found = measured_checkpoint(
             by_part,
             touched="collect_set(IF(pending AND place >= 0, struct(table_name, part), NULL))",
             pending="count_if(once AND pending)",
-            id_bytes=total_bytes(tally.select(_LOAD_TABLE).schema),
-            tables_with_skips="collect_set(IF(pending, NULL, table_name))",
             revised_tables="collect_set(IF(pending AND revised, table_name, NULL))",
             accepted_loads="count_if(once AND opens_load AND accepted)",
             rejected_loads="count_if(once AND opens_load AND NOT accepted)",
             first_rejected=f"min(IF(accepted, NULL, {LOAD_ID}))",
             fingerprint=f"bit_xor(xxhash64({literal(self.source)}, {stored.buckets}, *))",
             **{f"offered_{spec.name}": offered.format(spec.name) for spec in self.specs},
+            **{f"skipped_{spec.name}": skipped.format(spec.name) for spec in self.specs},
         )
         return by_part.where("once").drop("place", "part", "once"), found
 
@@ -245,14 +243,29 @@ class Promotion:
         key = f"struct({', '.join(KEY)})"
         return BloomFilter.sized_for(rivals, key, n_rivals).split(stored, key)
 
+    def _pending_rows(self, spec: TableSpec) -> DataFrame:
+        """The rows that this run applies to a table, as they are to be stored.
+
+        If the other loads are too many to broadcast, little more than their rows is shuffled to
+        leave them out. The result is then kept, since the merge reads it several times.
+        """
+
+        def typed(raw: DataFrame) -> DataFrame:
+            rows = cast_typed(raw, spec, "none").withColumn(SOURCE, F.lit(self.source))
+            return as_stored(stamp_loaded_at(rows, self.loaded_at), spec.silver_table)
+
+        n_skipped = self._found[f"skipped_{spec.name}"]
+        if not n_skipped:
+            return typed(self.raw[spec])
+        ids = self.tally.where(f"table_name = {literal(spec.name)} AND NOT pending").select(LOAD_ID)
+        skipped = Lookup(ids, [LOAD_ID], n_bytes=8 * n_skipped)
+        _, pending = skipped.split(self.raw[spec])
+        return typed(pending) if skipped.is_small else scratch_table(typed(pending))
+
     def _rows_in_turn(self, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
         """The stored rows of the changed partitions and the pending rows, with their ``turn``."""
-        table, raw = spec.silver_table, self.raw[spec]
+        table, new = spec.silver_table, self._pending_rows(spec)
         stored = self.before.read(table, self.partitions(spec), if_absent=stored_schema(table))
-        if spec.name in self._found["tables_with_skips"]:
-            raw = self._skipped.join(raw.withColumn("table_name", F.lit(spec.name)), "left_anti")
-        typed = cast_typed(raw, spec, "none").withColumn(SOURCE, F.lit(self.source))
-        new = as_stored(stamp_loaded_at(typed, self.loaded_at), table)
         if spec.name in self._found["revised_tables"]:
             # Rows without a key replace nothing, so those that are stored must not come again.
             keyless = f"NOT ({HAS_KEY})"

@@ -134,13 +134,25 @@ class Change(Snapshot):
         """Put ``rows`` in the place of what ``read(table, partitions)`` returns.
 
         ``by`` names the year column of a partitioned table, and its school column if it has one.
-        Rows that are ``carried_over`` from a read of the table are written too, but not shuffled,
-        since they come partition by partition already.
+        Rows that are ``carried_over`` are written too, but not shuffled. Each of their tasks should
+        hold few partitions, as in a read of the table.
         """
         before = {} if partitions is None else self.partitions(table)
         kept = [[write, *part] for part, write in before.items() if part not in partitions]
         self._set(table, rows.schema, by, kept + self._write(table, rows, by, carried_over))
 
+    def copy_in(self, table: str, scan: DataFrame, by: Sequence[str]) -> None:
+        """:meth:`overwrite` a partitioned table with a plain scan, without shuffling most of it.
+
+        Each task writes the large years itself, as many as it can keep files open for. The rows of
+        all other years are gathered first, or every task would leave small files of them.
+        """
+        sizes = scan.groupBy(by[0]).count().orderBy(F.desc("count"))
+        largest = dict(sizes.take(_OPEN_FILES // self.buckets))
+        least_rows = sum(largest.values()) / _OPEN_FILES
+        is_large = is_one_of(by[:1], [(year,) for year, n in largest.items() if n >= least_rows])
+        self.overwrite(table, scan.where(f"NOT {is_large}"), by, carried_over=scan.where(is_large))
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table that is not partitioned by year.
 

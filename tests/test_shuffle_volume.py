@@ -2,10 +2,12 @@
 
 import pytest
 
+from rollcall.census import KEY, TABLES, TURMAS
 from rollcall.plans import corrections, gold, loads
 from rollcall.plans.indicators import indicator_table
-from rollcall.plans.layers import start_history
+from rollcall.plans.layers import as_stored
 from rollcall.sources.dataset import Dataset
+from rollcall.sources.warehouse import Warehouse
 from tests.helpers import bag, classes, raw, school, shuffled_bytes, write_dataset
 
 SCHOOLS = 60_000
@@ -26,8 +28,16 @@ def data(spark, tmp_path_factory):
 
 @pytest.fixture
 def history_bytes(spark, data, warehouse, as_if_large):
-    """Store the history, which shuffles it once."""
-    return shuffled_bytes(spark, lambda: start_history(warehouse, data))
+    """Store the history in a way that shuffles it once."""
+
+    def store():
+        change = warehouse.begin()
+        for spec in TABLES:
+            table = spec.silver_table
+            change.overwrite(table, as_stored(data.silver(spec), table), spec.key)
+        change.commit()
+
+    return shuffled_bytes(spark, store)
 
 
 def test_loading_and_withdrawing_leave_other_rows_in_place(spark, data, warehouse, history_bytes):
@@ -72,3 +82,31 @@ def test_a_restart_shuffles_little_but_its_totals(spark, data, warehouse, histor
     ]
     totals_bytes = shuffled_bytes(spark, loads.yearly_totals(warehouse.snapshot()).collect)
     assert shuffled < totals_bytes + history_bytes / 2
+
+
+@pytest.fixture
+def new_warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "new"))
+
+
+def test_a_first_refresh_stores_history_unshuffled(
+    data, new_warehouse, history_bytes, indicator_bytes
+):
+    rows, shuffled = run_job(gold.refresh_materialized_indicators, data, new_warehouse)
+    assert [(row.change, row.total_turmas) for row in rows] == [("update", 35)]
+    assert shuffled < 2 * indicator_bytes + history_bytes / 2
+
+
+def test_a_rejected_load_does_not_shuffle_the_accepted_ones(spark, tmp_path, as_if_large):
+    release = [raw(1, classes(2025, n, 1, qt_tur_inf=n * n % 9973)) for n in range(SCHOOLS)]
+    # Deliberately not a number; made up for the test.
+    faulty = raw(2, classes(2025, 0, "many"))
+
+    def load(name, rows):
+        data = Dataset(spark, write_dataset(tmp_path / name, raw_turmas=rows))
+        warehouse = Warehouse(spark, str(tmp_path / name / "warehouse"))
+        shuffled = shuffled_bytes(spark, loads.pending_loads(warehouse, data, [TURMAS]).run)
+        assert bag(warehouse.read("silver.turmas"), "load_id", "qt_tur_bas") == {(1, 1): SCHOOLS}
+        return shuffled
+
+    assert load("mixed", [*release, faulty]) < 1.1 * load("sound", release)

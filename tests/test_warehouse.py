@@ -9,8 +9,8 @@ from rollcall.census import KEY
 from rollcall.plans.gold import publish_indicators
 from rollcall.plans.layers import as_stored, set_up_layers
 from rollcall.sources import catalog
-from rollcall.sources.warehouse import Warehouse
-from tests.helpers import bag, physical_plan, rewritten
+from rollcall.sources.warehouse import BUCKETS_SETTING, Warehouse
+from tests.helpers import bag, physical_plan, rewritten, settings
 
 
 def years(spark, *values):
@@ -53,6 +53,18 @@ def test_every_year_is_a_partition_that_is_read_and_replaced_alone(spark, wareho
     assert rewritten(before, after, "a.t") == {(2024, 0), (None, 0)}
 
 
+@pytest.mark.parametrize("buckets", [2, 33])
+def test_a_copy_keeps_every_row_and_gathers_small_years(spark, tmp_path, buckets):
+    year = "CASE WHEN id % 100 = 0 THEN 1900 WHEN id % 3 > 0 THEN 2024 END AS year"
+    rows = spark.range(1200, numPartitions=4).selectExpr(year, "id % 2 AS school")
+    with settings(spark, {BUCKETS_SETTING: buckets}):
+        change = Warehouse(spark, str(tmp_path)).begin()
+    change.copy_in("a.t", rows, ["year", "school"])
+    stored = change.commit().read("a.t")
+    assert bag(stored) == bag(rows)
+    assert sum("year=1900" in file for file in stored.inputFiles()) == 1
+
+
 def test_commits_do_not_grow_with_appends_and_abandoned_ones_stay_unseen(spark, warehouse):
     for n in range(9):
         warehouse.begin().append("a.t", spark.range(-1, 0, numPartitions=1))
