@@ -110,3 +110,11 @@ def test_a_rejected_load_does_not_shuffle_the_accepted_ones(spark, tmp_path, as_
         return shuffled
 
     assert load("mixed", [*release, faulty]) < 1.1 * load("sound", release)
+
+
+def test_a_first_view_stores_history_unshuffled(
+    data, new_warehouse, history_bytes, indicator_bytes
+):
+    rows, shuffled = run_job(gold.publish_indicator_view, data, new_warehouse)
+    assert [(row.total_escolas, row.total_turmas) for row in rows] == [(20, 35)]
+    assert shuffled < indicator_bytes + history_bytes / 2
