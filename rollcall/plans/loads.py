@@ -109,16 +109,21 @@ def resume_interrupted_load(
 
 
 def yearly_totals(stored: Snapshot) -> DataFrame:
-    """Control totals of the silver tables, per table and year."""
+    """Control totals of the silver tables, per table and year.
+
+    Schools are counted apart, since a distinct count would shuffle all other totals with each key.
+    """
 
     def rows(spec: TableSpec) -> DataFrame:
         count = count_columns(spec)["bas"] if spec in COUNT_TABLES else "NULL"
-        return stored.read(spec.silver_table).select(YEAR, SCHOOL, LOAD_ID, *named(total=count))
+        table = stored.read(spec.silver_table)
+        values = table.select(YEAR, LOAD_ID, *named(is_row="true", total=f"bigint({count})"))
+        return union_all([values, table.select(YEAR, SCHOOL).distinct()])
 
     totals = named(
-        n_rows="count(*)",
+        n_rows="count(is_row)",
         loaded_rows=f"count({LOAD_ID})",
-        schools=f"count(DISTINCT {SCHOOL})",
+        schools=f"count({SCHOOL})",
         total="sum(total)",
     )
     return per_table(TABLES, rows).groupBy("table_name", YEAR).agg(*totals)

@@ -118,3 +118,17 @@ def test_a_first_view_stores_history_unshuffled(
     rows, shuffled = run_job(gold.publish_indicator_view, data, new_warehouse)
     assert [(row.total_escolas, row.total_turmas) for row in rows] == [(20, 35)]
     assert shuffled < indicator_bytes + history_bytes / 2
+
+
+def test_control_totals_shuffle_little_but_the_keys(spark, tmp_path, warehouse, as_if_large):
+    counts = [n * n % 9973 for n in range(SCHOOLS)]
+    history = [classes(2024, n, count) for n, count in enumerate(counts)]
+    history += [classes(2024, 0, 5), classes(2024, None, 2), classes(None, None, None)]
+    data = Dataset(spark, write_dataset(tmp_path, turmas=history))
+    rows, shuffled = run_job(loads.resume_interrupted_load, data, warehouse)
+    assert sorted(map(tuple, rows), key=str) == [
+        ("turmas", 2024, SCHOOLS + 2, 0, SCHOOLS, sum(counts) + 7),
+        ("turmas", None, 1, 0, 0, None),
+    ]
+    key_bytes = shuffled_bytes(spark, warehouse.read("silver.turmas").select(*KEY).distinct().count)
+    assert shuffled < 1.1 * key_bytes
