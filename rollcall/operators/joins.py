@@ -59,12 +59,32 @@ class Lookup:
         return self.join(rows, "left_semi")
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that match and those that do not. Most of the latter are never shuffled."""
+        """The rows that match and those that do not. Few of either are shuffled whole.
+
+        A large table is joined to keys alone, to find those that pass its Bloom filter by mistake.
+        """
         if self.is_small:
-            return self.join(rows, "left_semi"), self.join(rows, "left_anti")
+            return self._split_by_join(rows)
+        likely, others = self._split_by_filter(rows)
+        passed, table = likely.select(self.keys).distinct(), self.table.hint("merge")
+        unknown = join_on(passed, table, self.keys, "left_anti", self.null_safe)
+        mistaken = Lookup(unknown, self.keys, null_safe=True)
+        if not mistaken.n_bytes:
+            return likely, others
+        unmatched, matched = mistaken._split_by_join(likely)
+        return matched, unmatched.unionByName(others)
+
+    def _split_by_filter(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may match and those that surely do not."""
         key = f"struct({', '.join(self.keys)})"
         most_keys = self.n_bytes // (8 * len(self.table.columns))
-        likely, others = BloomFilter.sized_for(self.table, key, most_keys).split(rows, key)
+        return BloomFilter.sized_for(self.table, key, most_keys).split(rows, key)
+
+    def _split_by_join(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Like :meth:`split`, but a large table has all rows shuffled that may match."""
+        if self.is_small:
+            return self.join(rows, "left_semi"), self.join(rows, "left_anti")
+        likely, others = self._split_by_filter(rows)
         table, hot = self.table.hint("merge"), hot_keys(likely, self.keys)
         matched, unmatched = (
             salted_join(likely, table, self.keys, how, hot, null_safe=self.null_safe)

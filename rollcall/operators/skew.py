@@ -13,6 +13,7 @@ HOT_KEY_ROWS_SETTING = "spark.rollcall.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 2000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 20
 _LEAST_HOT_SHARE = 1e-6
+_SLOTS = 1 << 12
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -52,5 +53,42 @@ def with_heat(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -
     return hashed.join(F.broadcast(ways), "_hash", "left").drop("_hash")
 
 
+def sums_by_key(table: str, keys: Sequence[str], by: Sequence[str] = (), **values: str) -> str:
+    """SQL for the sums of ``values`` per ``keys`` and ``by``, ready for a join on ``keys``.
+
+    This is for tables with about one row per key, where a grouping fills large hash tables and
+    saves nothing. The rows are shuffled and sorted once, and the join needs neither again.
+    """
+    group = ", ".join(dict.fromkeys([*keys, *by]))
+    in_order = f"PARTITION BY {group} ORDER BY _weight"
+    whole = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    sums = (f"sum(_weight * ({value})) OVER ({whole}) AS {name}" for name, value in values.items())
+    return f"""
+        SELECT {group}, {", ".join(values)} FROM (
+            SELECT {group}, {", ".join(sums)}, row_number() OVER ({in_order}) AS _place
+            FROM (SELECT * FROM ({_fold_hot_rows(table, keys)}) DISTRIBUTE BY {", ".join(keys)})
+        ) WHERE _place = 1"""
+
+
+def _fold_hot_rows(table: str, keys: Sequence[str]) -> str:
+    """SQL for the rows with a ``_weight``. Equal rows of a hot key become one; few others move.
+
+    Rows are counted per slot of key hashes, which bounds both the count and the broadcast. The
+    query does that itself, so a view keeps up with its tables.
+    """
+    slot = f"({_hash(keys)} & {_SLOTS - 1})"
+    return f"""
+        WITH _slots AS (
+            SELECT {slot} AS _slot, count(*) AS size FROM {table} GROUP BY ALL
+        ), _hot AS (
+            SELECT _slot FROM _slots
+            WHERE size > (SELECT 2 * sum(size) / {_SLOTS} + {_DEFAULT_HOT_KEY_ROWS} FROM _slots)
+        )
+        SELECT /*+ BROADCAST(_hot) */ *, 1L AS _weight FROM {table} ANTI JOIN _hot ON _slot = {slot}
+        UNION ALL
+        SELECT /*+ BROADCAST(_hot) */ *, count(*) FROM {table} SEMI JOIN _hot ON _slot = {slot}
+        GROUP BY ALL"""
+
+
 def _hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"

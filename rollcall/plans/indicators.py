@@ -14,6 +14,7 @@ from rollcall.census import (
     LOCATION,
     MUNICIPALITY,
     OWNER,
+    SCHOOL,
     SCHOOL_NAME,
     STATE,
     YEAR,
@@ -27,6 +28,7 @@ from rollcall.functions.aggregates import (
 )
 from rollcall.functions.literals import named
 from rollcall.operators.joins import join_facts
+from rollcall.operators.skew import sums_by_key
 from rollcall.plans.schools import active_schools, filter_active, shown_by_any_row, with_counts
 from rollcall.sources.dataset import Dataset
 
@@ -58,29 +60,42 @@ def indicator_query(by: Sequence[str] | None = None) -> str:
 
     The figures are defined on the plain left join of the three tables, in which repeated keys
     multiply rows. Those rows are never made. Each table is reduced to one row per key, and every
-    sum is weighted by the number of rows that the other two tables have for that key.
+    sum is weighted by the number of rows that the other two tables have for that key. Rows are
+    shuffled by key alone, so the join takes no shuffle of its own, however large the counts are.
 
     ``by`` names any school columns to group by. Without it, the groups are those of the gold table.
     They are formed by code and shown by label, so several rows may carry the same labels.
     """
-    key, group = ", ".join(KEY), ", ".join(by or GROUP)
-    school_in_group = ", ".join(dict.fromkeys([*KEY, *(by or GROUP)]))
-    rows_with = {feature: f"count_if({condition})" for feature, condition in FEATURES.items()}
-    weighted = {feature: f"e.{feature} * nvl(t.n, 1) * nvl(m.n, 1)" for feature in FEATURES}
+    # The school comes first, since a sort is fastest if its first column tells most rows apart.
+    key, columns = (SCHOOL, YEAR), by or GROUP
+    group, school_in_group = ", ".join(columns), ", ".join(dict.fromkeys([*key, *columns]))
+    # The features cross the shuffle as the bits of one number.
+    packed = " + ".join(f"IF({has}, {1 << bit}, 0)" for bit, has in enumerate(FEATURES.values()))
+    rows_with = {feature: f"getbit(packed, {bit})" for bit, feature in enumerate(FEATURES)}
+    reported = {
+        "class_rows": "nullif(count_if(of_classes), 0)",
+        "pupil_rows": "nullif(count_if(NOT of_classes), 0)",
+        "classes": "sum(IF(of_classes, amount, NULL))",
+        "pupils": "sum(IF(of_classes, NULL, amount))",
+    }
+    weighted = {name: f"e.{name} * nvl(class_rows, 1) * nvl(pupil_rows, 1)" for name in FEATURES}
     shown = group if by else f"{YEAR}, {STATE}, {_select_list(LABELS)}"
     return f"""
-        WITH e AS (
-            SELECT {school_in_group}, count(*) AS n, {_select_list(rows_with)}
-            FROM {{escolas}} WHERE {IS_ACTIVE} GROUP BY ALL
-        ), t AS (
-            SELECT {key}, count(*) AS n, sum(qt_tur_bas) AS total FROM {{turmas}} GROUP BY ALL
-        ), m AS (
-            SELECT {key}, count(*) AS n, sum(qt_mat_bas) AS total FROM {{matriculas}} GROUP BY ALL
+        WITH active AS (
+            SELECT {school_in_group}, {packed} AS packed FROM {{escolas}} WHERE {IS_ACTIVE}
+        ), counts AS (
+            SELECT {SCHOOL}, {YEAR}, true AS of_classes, qt_tur_bas AS amount FROM {{turmas}}
+            UNION ALL
+            SELECT {SCHOOL}, {YEAR}, false, qt_mat_bas FROM {{matriculas}}
+        ), e AS (
+            {sums_by_key("active", key, columns, n="1", **rows_with)}
+        ), c AS (
+            SELECT {SCHOOL}, {YEAR}, {_select_list(reported)} FROM counts GROUP BY ALL
         ), schools AS (
             SELECT {group}, {_select_list(weighted)},
-                   t.total * e.n * nvl(m.n, 1) AS classes,
-                   m.total * e.n * nvl(t.n, 1) AS pupils
-            FROM e LEFT JOIN t USING ({key}) LEFT JOIN m USING ({key})
+                   c.classes * e.n * nvl(pupil_rows, 1) AS classes,
+                   c.pupils * e.n * nvl(class_rows, 1) AS pupils
+            FROM e LEFT JOIN c USING ({SCHOOL}, {YEAR})
         )
         SELECT {shown}, {_select_list(FIGURES)} FROM schools GROUP BY {group}"""
 

@@ -3,12 +3,24 @@
 import pytest
 
 from rollcall.census import KEY, TABLES, TURMAS
+from rollcall.operators.joins import Lookup
 from rollcall.plans import corrections, gold, loads
 from rollcall.plans.indicators import indicator_table
-from rollcall.plans.layers import as_stored
+from rollcall.plans.indicators_sql import INDICATOR_TABLE
+from rollcall.plans.layers import as_stored, set_up_layers, start_history
 from rollcall.sources.dataset import Dataset
 from rollcall.sources.warehouse import Warehouse
-from tests.helpers import bag, classes, raw, school, shuffled_bytes, write_dataset
+from tests.helpers import (
+    assert_matches_sql,
+    bag,
+    classes,
+    pupils,
+    raw,
+    school,
+    settings,
+    shuffled_bytes,
+    write_dataset,
+)
 
 SCHOOLS = 60_000
 
@@ -132,3 +144,62 @@ def test_control_totals_shuffle_little_but_the_keys(spark, tmp_path, warehouse,
     ]
     key_bytes = shuffled_bytes(spark, warehouse.read("silver.turmas").select(*KEY).distinct().count)
     assert shuffled < 1.1 * key_bytes
+
+
+def test_the_view_shuffles_no_more_once_counts_outgrow_a_broadcast(spark, tmp_path, as_if_large):
+    ids = range(SCHOOLS)
+    folder = write_dataset(
+        tmp_path,
+        escolas=[school(2024, n, in_internet=n % 2) for n in ids],
+        turmas=[classes(2024, n, 2) for n in ids],
+        matriculas=[pupils(2024, n, 50) for n in ids],
+    )
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "outgrown_")
+    start_history(warehouse, Dataset(spark, folder))
+    set_up_layers(warehouse)
+    view = gold.publish_indicators(warehouse)
+
+    def read():
+        figures = bag(spark.table(view), "total_escolas", "pct_com_internet", "razao_alunos_turma")
+        assert figures == {(SCHOOLS, 50, 25): 1}
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100m"}):
+        with_broadcast = shuffled_bytes(spark, read)
+    assert shuffled_bytes(spark, read) < 1.05 * with_broadcast
+
+
+def test_a_much_repeated_school_is_folded_before_its_shuffle(spark, tmp_path, as_if_large):
+    def copies(school_id):
+        mixed = (n * n % 9973 for n in range(SCHOOLS))
+        return [school(2024, school_id, tp_localizacao=n % 3, in_internet=n % 2) for n in mixed]
+
+    folder = write_dataset(
+        tmp_path,
+        files=2,
+        escolas=[*copies(1), *copies(2)[:9], *copies(3)[:2], school(2024, 4)],
+        turmas=[classes(2024, *row) for row in [(1, 2), (1, 3), (2, None), (None, 7)]],
+        matriculas=[pupils(2024, *row) for row in [(1, 40), (2, 5), (2, 6), (3, 8)]],
+    )
+    assert_matches_sql(indicator_table(spark, folder), folder, INDICATOR_TABLE)
+    assert shuffled_bytes(spark, indicator_table(spark, folder).collect) < SCHOOLS / 4
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("broadcast_limit", ["-1", "16k"])
+def test_a_large_lookup_splits_wide_rows_in_place(spark, as_if_large, null_safe, broadcast_limit):
+    ids, text_bytes = range(20_000), 128
+    rows = spark.range(len(ids)).selectExpr(
+        "id", "IF(id < 50, NULL, id) AS k", "sha2(string(id), 512) AS text"
+    )
+    parts = []
+
+    def split():
+        even = rows.where("id % 2 = 0").select("k").distinct()
+        for part in Lookup(even, ["k"], null_safe).split(rows):
+            parts.append(sorted(row.id for row in part.collect()))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        shuffled = shuffled_bytes(spark, split)
+    matching = {n for n in ids if (null_safe if n < 50 else n % 2 == 0)}
+    assert parts == [sorted(matching), sorted(set(ids) - matching)]
+    assert shuffled < len(matching) * text_bytes / 2
