withdraw_loads: keep the rows that several steps need

Symptom: Applying loads read the stored history six times, and a withdrawal ran its join of the replaced rows twice.
Evidence: On 4.8 million input rows the job read 58.1 million in 78 table scans; every merge step filtered all 3.8 million stored rows again to reach the same 0.2 million.
Fix: Checkpoint what is used more than once: the incoming keys, the stored rows that they may replace, and the withdrawal's join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1637 -> 1559 s, shuffle 0.93 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 4.15 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 5458 -> 5054 s, shuffle 6.77 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 37.40 -> 24.77 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 948 -> 948 MB; with hot keys, at 1 GB of input CPU 1851 -> 1477 s, shuffle 0.93 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 4.11 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -64,7 +64,8 @@ def withdraw(warehouse: Warehouse, load_ids: DataFrame, source: str = RAW_SOURCE
         earlier = withdrawn.join(change.read(spec.replaced_table), "left_anti")
         earlier = earlier.withColumn("turn", F.expr(turn))
         latest = earlier.groupBy(*KEY).agg(*named(latest="max(turn)"))
-        earlier = look_up(earlier, latest.join(vacated, list(KEY), "left_semi"), KEY)
+        # Both tables are written from this join, which would otherwise run once for each.
+        earlier = checkpoint(look_up(earlier, latest.join(vacated, list(KEY), "left_semi"), KEY))
         restored = earlier.where("turn = latest").select(columns)
         _, kept = withdrawn.split(change.read(table, partitions))
         change.overwrite(table, restored, KEY, partitions, kept.select(columns))

@@ -27,7 +27,7 @@ from rollcall.operators.ordering import with_neighbours
 from rollcall.plans.layers import LOAD_LOG, as_stored, stored_schema
 from rollcall.plans.quality import check_tables
 from rollcall.plans.schools import HAS_KEY
-from rollcall.session import measured_checkpoint, scratch_table, side_by_side
+from rollcall.session import checkpoint, measured_checkpoint, scratch_table, side_by_side
 from rollcall.sources.warehouse import Partition, Snapshot, Warehouse
 from rollcall.spec import FETCHED_AT, LOAD_ID, LOADED_AT, SOURCE, TableSpec
 
@@ -234,14 +234,20 @@ class Promotion:
     def _split_stored(
         self, spec: TableSpec, stored: DataFrame, new: DataFrame
     ) -> tuple[DataFrame, DataFrame]:
-        """The stored rows that may share their key with a new one, and those that surely do not."""
+        """The stored rows that may share their key with a new one, and those that surely do not.
+
+        The former are kept, or each step of the merge would search all of history for them again.
+        """
         shared = self.partitions(spec) & self.before.partitions(spec.silver_table).keys()
+        if not shared:
+            return stored.limit(0), stored
         rivals = new.where(HAS_KEY).where(is_one_of([YEAR], {(year,) for year, _ in shared}))
-        n_rivals = rivals.count() if shared else 0
-        if not n_rivals:
+        rivals, size = measured_checkpoint(rivals.select(*KEY), keys="count(*)")
+        if not size["keys"]:
             return stored.limit(0), stored
         key = f"struct({', '.join(KEY)})"
-        return BloomFilter.sized_for(rivals, key, n_rivals).split(stored, key)
+        challenged, untouched = BloomFilter.sized_for(rivals, key, size["keys"]).split(stored, key)
+        return checkpoint(challenged), untouched
 
     def _pending_rows(self, spec: TableSpec) -> DataFrame:
         """The rows that this run applies to a table, as they are to be stored.

@@ -2,6 +2,7 @@
 
 import io
 import math
+import uuid
 import zipfile
 from collections import Counter
 from contextlib import contextmanager
@@ -160,3 +161,18 @@ def shuffled_bytes(spark, action):
     before = so_far()
     action()
     return so_far() - before
+
+
+def scanned_rows(spark, action):
+    """How many rows the Spark jobs that ``action`` runs read from tables."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
