@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from rollcall.operators.bloom import BloomFilter
 from rollcall.operators.skew import hot_after_join, hot_keys, with_heat
-from rollcall.session import in_parallel, measured_checkpoint
+from rollcall.session import checkpoint, in_parallel, measured_checkpoint
 
 
 class Lookup:
@@ -58,33 +59,59 @@ class Lookup:
             rows = BloomFilter(self.table, key).sift(rows, key)
         return self.join(rows, "left_semi")
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def split(
+        self, rows: DataFrame, other_keys: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """The rows that match and those that do not. Few of either are shuffled whole.
 
         A large table is joined to keys alone, to find those that pass its Bloom filter by mistake.
+        ``other_keys`` spares that join and a pass over ``rows``. It must list, once each, the keys
+        of ``rows`` that the table lacks; those with a null are needed only if nulls can match.
         """
         if self.is_small:
             return self._split_by_join(rows)
         likely, others = self._split_by_filter(rows)
-        passed, table = likely.select(self.keys).distinct(), self.table.hint("merge")
-        unknown = join_on(passed, table, self.keys, "left_anti", self.null_safe)
-        mistaken = Lookup(unknown, self.keys, null_safe=True)
+        if other_keys is None:
+            passed, table = likely.select(self.keys).distinct(), self.table.hint("merge")
+            unknown = join_on(passed, table, self.keys, "left_anti", self.null_safe)
+        else:
+            unknown, _ = self._split_by_filter(other_keys.select(self.keys))
+        mistaken = Lookup(unknown.withColumn("_mistaken", F.lit(True)), self.keys, self.null_safe)
         if not mistaken.n_bytes:
             return likely, others
         unmatched, matched = mistaken._split_by_join(likely)
-        return matched, unmatched.unionByName(others)
+        if not mistaken.is_small:
+            return matched, unmatched.unionByName(others)
+        # One pass gives both the rows that the filter stops and those that it passes by mistake.
+        marked = mistaken.join(self._mark_likely(rows))
+        return matched, marked.where("_mistaken OR NOT _likely").select(rows.columns)
+
+    @property
+    def _key(self) -> str:
+        return f"struct({', '.join(self.keys)})"
+
+    @cached_property
+    def _filter(self) -> BloomFilter:
+        most_keys = self.n_bytes // (8 * len(self.table.columns))
+        return BloomFilter.sized_for(self.table, self._key, most_keys)
+
+    def _mark_likely(self, rows: DataFrame) -> DataFrame:
+        """Add ``_likely``, which is false for the rows that surely do not match."""
+        present = [] if self.null_safe else [f"{key} IS NOT NULL" for key in self.keys]
+        marked = self._filter.mark(rows, self._key, "_likely")
+        return marked.withColumn("_likely", F.expr(" AND ".join(["_likely", *present])))
 
     def _split_by_filter(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that may match and those that surely do not."""
-        key = f"struct({', '.join(self.keys)})"
-        most_keys = self.n_bytes // (8 * len(self.table.columns))
-        return BloomFilter.sized_for(self.table, key, most_keys).split(rows, key)
+        marked = self._mark_likely(rows)
+        return marked.where("_likely").drop("_likely"), marked.where("NOT _likely").drop("_likely")
 
     def _split_by_join(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Like :meth:`split`, but a large table has all rows shuffled that may match."""
         if self.is_small:
             return self.join(rows, "left_semi"), self.join(rows, "left_anti")
         likely, others = self._split_by_filter(rows)
+        likely = checkpoint(likely)
         table, hot = self.table.hint("merge"), hot_keys(likely, self.keys)
         matched, unmatched = (
             salted_join(likely, table, self.keys, how, hot, null_safe=self.null_safe)
@@ -162,9 +189,14 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def total_bytes(schema: StructType) -> str:
-    """An SQL aggregate for the approximate size of these columns in Spark's row format."""
+def total_bytes(schema: StructType, where: str | None = None) -> str:
+    """An SQL aggregate for the approximate size of these columns in Spark's row format.
+
+    With ``where``, only the rows that meet that condition count.
+    """
     row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in schema)
+    if where:
+        row_bytes = f"IF({where}, {row_bytes}, 0)"
     return f"coalesce(sum({row_bytes}), 0)"
 
 

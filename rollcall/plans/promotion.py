@@ -92,7 +92,7 @@ def key_versions(history: DataFrame, loaded: DataFrame, **measures: str) -> Data
 
 
 class _Contest(NamedTuple):
-    """The rows of a table's changed partitions, and the ``versions`` of keys that have several.
+    """The rows of a table's changed partitions, and the ``versions`` of the keys at stake.
 
     Stored rows that no pending row can replace are ``untouched``. All other ``rows`` have a
     ``turn``, and those that match ``replaced`` have to go.
@@ -190,7 +190,8 @@ class Promotion:
             log.info("%s is already staged", table)
         elif partitions:
             contest = self._contest(spec)
-            replaced, kept = contest.replaced.split(contest.rows)
+            latest = contest.versions.where("NOT replaced")
+            replaced, kept = contest.replaced.split(contest.rows, other_keys=latest)
             if spec.replaced_table in change and spec.replaced_table not in change.written:
                 change.append(spec.replaced_table, as_stored(replaced, table))
             change.overwrite(table, as_stored(kept, table), spec.key, partitions, contest.untouched)
@@ -223,12 +224,12 @@ class Promotion:
             most_versions = self._found["pending"] + 1
             chained = with_neighbours(versions, KEY, ["turn"], ["count"], most_versions)
             fate = named(deleted="previous.count", replaced="next IS NOT NULL")
-            contested = chained.select(*KEY, "turn", *fate)
-            contested = contested.where("deleted > 0 OR replaced")
-            contested, size = measured_checkpoint(contested, bytes=total_bytes(contested.schema))
-            replaced = Lookup(contested.where("replaced"), [*KEY, "turn"], n_bytes=size["bytes"])
+            decided = chained.select(*KEY, "turn", *fate)
+            contested_bytes = total_bytes(decided.schema, where="deleted > 0 OR replaced")
+            decided, size = measured_checkpoint(decided, bytes=contested_bytes)
+            replaced = Lookup(decided.where("replaced"), [*KEY, "turn"], n_bytes=size["bytes"])
             untouched = as_stored(untouched, spec.silver_table)
-            self._contests[spec] = _Contest(untouched, rows, contested, replaced)
+            self._contests[spec] = _Contest(untouched, rows, decided, replaced)
         return self._contests[spec]
 
     def _split_stored(

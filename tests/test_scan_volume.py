@@ -2,7 +2,8 @@
 
 import pytest
 
-from rollcall.plans import corrections, loads
+from rollcall.operators.joins import Lookup
+from rollcall.plans import corrections, gold, loads
 from rollcall.plans.layers import start_history
 from rollcall.sources.dataset import Dataset
 from tests.expected import assert_right
@@ -20,8 +21,9 @@ from tests.helpers import (
 SCHOOLS = 20_000
 
 
-@pytest.fixture(params=["-1", "10m"])
+@pytest.fixture(params=["-1", "16k", "10m"])
 def any_broadcast_limit(spark, request):
+    """Broadcast no lookup, only the mistakes of a Bloom filter, or every lookup."""
     with settings(spark, {**AS_IF_LARGE, "spark.sql.autoBroadcastJoinThreshold": request.param}):
         yield
 
@@ -58,7 +60,7 @@ def odd_dir(tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("job", [corrections.withdraw_loads])
+@pytest.mark.parametrize("job", [corrections.withdraw_loads, gold.refresh_materialized_indicators])
 def test_odd_rows_end_as_in_plain_sql(spark, odd_dir, any_broadcast_limit, job):
     assert_right(job(spark, odd_dir), job.__name__, odd_dir)
 
@@ -83,3 +85,28 @@ def test_a_withdrawal_joins_the_replaced_rows_once(spark, tmp_path, warehouse):
     assert bag(warehouse.read("silver.turmas"), "qt_tur_bas") == {(1,): SCHOOLS}
     assert warehouse.read("replaced.turmas").isEmpty()
     assert SCHOOLS < scanned < 2.5 * SCHOOLS
+
+
+@pytest.mark.parametrize(("broadcast_limit", "passes"), [("-1", 5), ("64k", 4)])
+def test_a_large_merge_reads_raw_rows_few_times(
+    spark, tmp_path, warehouse, broadcast_limit, passes
+):
+    sent = [raw(load, classes(2024, n, load)) for load in (1, 2) for n in range(SCHOOLS)]
+    folder = write_dataset(tmp_path / "data", turmas=[classes(2024, 0, 0)], raw_turmas=sent)
+    data = Dataset(spark, folder)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        scanned = scanned_rows(spark, lambda: loads.pending_loads(warehouse, data).run())
+    assert bag(warehouse.read("silver.turmas"), "qt_tur_bas") == {(2,): SCHOOLS}
+    assert len(sent) < scanned < (passes + 0.5) * len(sent)
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_a_split_by_known_keys_keeps_nulls_and_repeats(spark, any_broadcast_limit, null_safe):
+    keys = spark.range(8000).selectExpr("id", "IF(id % 3 = 0, NULL, 1) AS k")
+    rows, other_keys = keys.union(keys), keys.where("id % 2 = 1")
+    lookup = Lookup(keys.where("id % 2 = 0"), ["id", "k"], null_safe)
+    matched, unmatched = lookup.split(rows, other_keys if null_safe else other_keys.dropna())
+    matching = {n for n in range(0, 8000, 2) if null_safe or n % 3}
+    assert bag(matched, "id") == {(n,): 2 for n in matching}
+    assert bag(unmatched, "id") == {(n,): 2 for n in set(range(8000)) - matching}
+    assert matched.columns == unmatched.columns == rows.columns
