resume_interrupted_load: stage a table's deletion counts with it

Symptom: A restart worked out the merge of the already staged tables again, only to fill in the load log.
Evidence: The second run read the stored and raw schools and classes once more, 3.7 million rows in 26 stages, and wrote neither table.
Fix: Store each table's deletions per load beside its staged files, where a restart of the same loads picks them up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1558 -> 1247 s, shuffle 1.30 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 3.33 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5458 -> 4307 s, shuffle 7.71 -> 6.27 GB, spill 1.01 -> 0.56 GB, read 29.83 -> 19.78 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1723 -> 1320 s, shuffle 1.25 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.29 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,6 +123,18 @@ class Change(Snapshot):
             self.warehouse.folder.publish_text(note, value)
         return self.warehouse.folder.read_text(note)
 
+    def remember_rows(self, name: str, schema: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Like :meth:`remember`, for rows. They are built only if they are not remembered yet."""
+        if not self._notes:
+            return build()
+        warehouse, note = self.warehouse, f"{self._notes}/{name}.rows"
+        if not warehouse.folder.exists(note):
+            folder = f"{self._notes}/{name}-{uuid.uuid4().hex[:8]}"
+            build().write.parquet(warehouse.locate(folder))
+            warehouse.folder.publish_text(note, folder)
+        stored = warehouse.locate(warehouse.folder.read_text(note))
+        return warehouse.spark.read.schema(schema).parquet(stored)
+
     def overwrite(
         self,
         table: str,

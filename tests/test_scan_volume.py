@@ -2,10 +2,12 @@
 
 import pytest
 
+from rollcall.census import TURMAS
 from rollcall.operators.joins import Lookup
 from rollcall.plans import corrections, gold, loads
-from rollcall.plans.layers import start_history
+from rollcall.plans.layers import LOAD_LOG, start_history
 from rollcall.sources.dataset import Dataset
+from rollcall.sources.warehouse import Warehouse
 from tests.expected import assert_right
 from tests.helpers import (
     AS_IF_LARGE,
@@ -60,7 +62,14 @@ def odd_dir(tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("job", [corrections.withdraw_loads, gold.refresh_materialized_indicators])
+@pytest.mark.parametrize(
+    "job",
+    [
+        corrections.withdraw_loads,
+        gold.refresh_materialized_indicators,
+        loads.resume_interrupted_load,
+    ],
+)
 def test_odd_rows_end_as_in_plain_sql(spark, odd_dir, any_broadcast_limit, job):
     assert_right(job(spark, odd_dir), job.__name__, odd_dir)
 
@@ -110,3 +119,12 @@ def test_a_split_by_known_keys_keeps_nulls_and_repeats(spark, any_broadcast_limi
     assert bag(matched, "id") == {(n,): 2 for n in matching}
     assert bag(unmatched, "id") == {(n,): 2 for n in set(range(8000)) - matching}
     assert matched.columns == unmatched.columns == rows.columns
+
+
+def test_a_restart_logs_a_staged_table_without_reading_its_history(spark, corrected, warehouse):
+    loads.pending_loads(warehouse, corrected).stage(TURMAS)
+    reopened = Warehouse(spark, warehouse.folder.uri)
+    scanned = scanned_rows(spark, lambda: loads.pending_loads(reopened, corrected).run())
+    logged = bag(reopened.read(LOAD_LOG), "load_id", "deleted", "inserted")
+    assert logged == {(1, 200, 200): 1, (2, 100, 100): 1}
+    assert 0 < scanned < SCHOOLS / 10

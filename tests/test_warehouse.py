@@ -40,6 +40,18 @@ def test_an_open_reader_is_not_disturbed_and_a_second_writer_loses(spark, wareho
     assert (reader.count(), warehouse.read("a.t").count()) == (1, 3)
 
 
+def test_remembered_rows_reach_only_a_restart_of_the_same_change(spark, warehouse):
+    def remembered(change, n_rows):
+        resumed = warehouse.snapshot().begin(resume_as=change)
+        return resumed.remember_rows("ids", "id bigint", lambda: spark.range(n_rows)).count()
+
+    assert [remembered("one", 2), remembered("one", 3)] == [2, 2]
+    assert [remembered("other", 0), remembered("other", 3)] == [0, 0]
+    assert [remembered(None, 2), remembered(None, 3)] == [2, 3]
+    assert warehouse.snapshot().begin(resume_as="one").commit().tables == {}
+    assert remembered("one", 3) == 3
+
+
 def test_every_year_is_a_partition_that_is_read_and_replaced_alone(spark, warehouse):
     change = warehouse.begin()
     change.overwrite("a.t", years(spark, "2023", "2024", "-24", "2042", "NULL"), ["year"])
